@@ -1,0 +1,78 @@
+"""The stored portfolio series and market summary, refreshed for the dates that updates affect."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barloom.functions.groupings import traded_on
+from barloom.jobs.technical_table import TechnicalTable
+from barloom.operators.market import (
+    PORTFOLIO_DAY_COLUMNS,
+    market_days,
+    market_summary,
+    portfolio_performance,
+)
+from barloom.settings import DEFAULT_INDICATORS, IndicatorSettings
+from barloom.sinks.keyed_table import KeyedTable
+
+_TECHNICAL_COLUMNS = ("daily_return", "rsi", "ma_signal", "rsi_signal")
+
+
+class DailyTable:
+    """A table with one row per date, on top of a technical table of its own.
+
+    ``per_date`` picks a date's own columns from the market's days, and ``across_dates`` adds those
+    that depend on other dates. Use :func:`portfolio_table` or :func:`summary_table`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        settings: IndicatorSettings,
+        per_date: Callable[[DataFrame], DataFrame],
+        across_dates: Callable[[DataFrame], DataFrame] = lambda days: days,
+    ) -> None:
+        self._per_date, self._across_dates = per_date, across_dates
+        self._technical = TechnicalTable(spark, f"{folder}/technical", settings, _TECHNICAL_COLUMNS)
+        schema = dict(across_dates(self._days(self._technical.read())).dtypes)
+        self._table = KeyedTable(spark, f"{folder}/daily", schema, ("trade_date",))
+
+    def exists(self) -> bool:
+        return self._table.exists()
+
+    def read(self) -> DataFrame:
+        """The current rows. Later refreshes don't change what the DataFrame returns."""
+        return self._table.read()
+
+    def build(self, raw: DataFrame) -> None:
+        """Start over from raw bars."""
+        self._technical.build(raw)
+        self._table.replace(self._across_dates(self._days(self._technical.read())))
+
+    def refresh(self, updates: DataFrame) -> None:
+        """Aggregate anew the dates on which updates change a technical row, and keep the others.
+
+        A date that is left without bars drops out. After a stop, the same updates can be repeated.
+        """
+        changed = self._technical.refresh(updates).select("trade_date").distinct()
+        dates = [row.trade_date for row in changed.collect()]
+        if dates:
+            fresh = self._days(self._technical.read().where(traded_on(dates)))
+            kept = self._table.read().where(~traded_on(dates)).select(*fresh.columns)
+            # At one row per date, a new snapshot is as cheap as a change set.
+            self._table.replace(self._across_dates(kept.union(fresh)).repartition(1))
+
+    def _days(self, technical: DataFrame) -> DataFrame:
+        return self._per_date(market_days(technical))
+
+
+def portfolio_table(spark: SparkSession, folder: str, settings: IndicatorSettings = DEFAULT_INDICATORS) -> DailyTable:
+    """The equal-weight portfolio. A restated date carries over into all later cumulative values."""
+    return DailyTable(spark, folder, settings, lambda days: days.select(*PORTFOLIO_DAY_COLUMNS), portfolio_performance)
+
+
+def summary_table(spark: SparkSession, folder: str, settings: IndicatorSettings = DEFAULT_INDICATORS) -> DailyTable:
+    """The daily market summary."""
+    return DailyTable(spark, folder, settings, market_summary)
