@@ -24,9 +24,18 @@ def sector_or_unknown() -> Column:
     return F.coalesce("sector", F.lit(UNKNOWN)).alias("sector")
 
 
-def date_array(dates: Iterable[date]) -> Column:
-    """The dates as one constant array."""
-    return F.expr(f"cast(array({_date_literals(dates)}) as array<date>)")
+def values_along(dates: Iterable[date], points: Column, missing: float | None) -> Column:
+    """Spread ``points``, an array of ``trade_date`` and ``value``, into one value per date.
+
+    The points may be in any order, but each has to lie on a different one of ``dates``.
+    """
+    axis = F.expr(f"cast(array({_date_literals(dates)}) as array<date>)")
+    filler = F.lit(missing).cast("double").alias("value")
+    gaps = F.transform(
+        F.array_except(axis, points["trade_date"]),
+        lambda day: F.struct(day.alias("trade_date"), filler),
+    )
+    return F.sort_array(F.concat(points, gaps))["value"]
 
 
 def traded_on(dates: Iterable[date]) -> Column:

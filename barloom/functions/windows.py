@@ -22,6 +22,11 @@ class Series:
         """The series without a frame, for ranking and offset functions."""
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 
+    def sql(self) -> str:
+        """The series as the text of a SQL window."""
+        partition = f"partition by {', '.join(self.keys)} " if self.keys else ""
+        return f"{partition}order by {', '.join(self.order)}"
+
     def last(self, rows: int) -> WindowSpec:
         """The latest ``rows`` rows including the current one; fewer at the start."""
         return self.ordered().rowsBetween(1 - rows, Window.currentRow)
@@ -30,9 +35,9 @@ class Series:
         """All rows up to and including the current one."""
         return self.ordered().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def earlier(self, rows: int | None = None) -> WindowSpec:
-        """The ``rows`` rows before the current one, or all of them."""
-        return self.ordered().rowsBetween(-rows if rows else Window.unboundedPreceding, -1)
+    def earlier(self) -> WindowSpec:
+        """All rows before the current one."""
+        return self.ordered().rowsBetween(Window.unboundedPreceding, -1)
 
     def whole(self) -> WindowSpec:
         """Every row of the series. It shares its sort with the other frames."""

@@ -9,6 +9,7 @@ from barloom.functions.measures import (
     deviation,
     value_from_100,
 )
+from barloom.functions.rolling import rolling_sum
 from barloom.functions.windows import HISTORY, TIMELINE
 from barloom.operators.cleaning import with_known_return
 
@@ -56,16 +57,23 @@ def betas(bars: DataFrame, benchmark: str, min_sessions: int = 20) -> DataFrame:
 
 def rolling_correlation(bars: DataFrame, benchmark: str, period: int = 50) -> DataFrame:
     """Each stock's correlation and beta over its last ``period`` dates shared with the benchmark."""
-    own, market, recent = F.col("daily_return"), F.col("benchmark_return"), HISTORY.last(period)
-    moments = {
-        "covariance": F.covar_samp(own, market).over(recent),
-        "own_spread": F.stddev_samp(own).over(recent),
-        "market_spread": F.stddev_samp(market).over(recent),
-    }
-    beta, correlation = _sensitivity(*(F.col(name) for name in moments))
+    sums = {"x": "x", "y": "y", "xx": "x * x", "yy": "y * y", "xy": "x * y"}
+    runs = {f"run_{name}": HISTORY.run_number(name) for name in "xy"}
+
+    def covariance(a: str, b: str) -> Column:
+        return F.expr(f"(sum_{a}{b} - sum_{a} * sum_{b} / {period}) / {period - 1}")
+
+    def spread(name: str) -> Column:
+        # Sums of squares don't cancel exactly, so a constant stretch is recognised by its run.
+        varies = F.col(f"run_{name}") != HISTORY.lag(f"run_{name}", period - 1)
+        return F.when(varies, F.sqrt(F.greatest(covariance(name, name), F.lit(0.0)))).otherwise(0.0)
+
+    beta, correlation = _sensitivity(covariance("x", "y"), F.col("spread_x"), F.col("spread_y"))
     return (
         _with_benchmark_return(bars, benchmark)
-        .withColumns(moments | {"sessions": HISTORY.number()})
+        .withColumnsRenamed({"daily_return": "x", "benchmark_return": "y"})
+        .withColumns(runs | {f"sum_{n}": rolling_sum(v, HISTORY, period) for n, v in sums.items()})
+        .withColumns({"spread_x": spread("x"), "spread_y": spread("y"), "sessions": HISTORY.number()})
         .where(F.col("sessions") >= period)
         .select("symbol", "trade_date", correlation.alias("correlation"), beta.alias("beta"))
     )

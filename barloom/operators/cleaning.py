@@ -5,8 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.windows import HISTORY
 from barloom.schemas import BAR_KEY, BAR_NUMBERS, BAR_TAGS, require_columns
 
+# A century of sessions. A symbol with more raw rows has been loaded over and over.
+HOT_SYMBOL_ROWS = 25_000
+# With more such symbols than this, all symbols are treated as hot instead of listing them.
+MAX_HOT_SYMBOLS = 1_000
+
 
 def is_positive(column: str) -> Column:
     """Whether a number is known and above 0. Spark sorts NaN above all numbers, so it is named."""
@@ -18,16 +24,25 @@ def is_usable() -> Column:
     return is_positive("close_price") & is_positive("volume")
 
 
-def distinct_bars(raw: DataFrame, tags: Sequence[str] = BAR_TAGS) -> DataFrame:
-    """One row per symbol and date, with the numbers and the chosen ``tags``.
+def distinct_bars(raw: DataFrame, tags: Sequence[str] = BAR_TAGS, keep: Column | None = None) -> DataFrame:
+    """One row per symbol and date that passes ``keep``, with the numbers and the chosen ``tags``.
 
-    Repeats are merged before the shuffle and spread by date, so a symbol that comes with every load
-    can't overload a task. Asking for fewer tags keeps their text out of the scan and the shuffle.
+    The rows come partitioned by symbol and sorted by date, so windows and aggregations per symbol
+    need no further shuffle. To make that safe, a quick count first finds the symbols with more rows
+    than a calendar can explain. Their repeats are merged ahead of time, spread over all tasks.
+    Asking for fewer tags keeps their text out of the scan and the shuffle.
     """
     columns = ["trade_date", *BAR_NUMBERS, "symbol", *tags]
     require_columns(raw, columns, "raw bars")
-    # Repeats agree in their tags. As part of the key, text doesn't force a sort-based aggregation.
-    return raw.select(*columns).dropDuplicates([*BAR_KEY, *tags])
+    bars = (raw if keep is None else raw.where(keep)).select(*columns)
+    hot = _hot_symbols(raw)
+    if len(hot) > MAX_HOT_SYMBOLS:
+        bars = bars.dropDuplicates([*BAR_KEY, *tags])
+    elif hot:
+        is_hot = F.col("symbol").isin(hot)
+        bars = bars.where(~is_hot).union(bars.where(is_hot).dropDuplicates([*BAR_KEY, *tags]))
+    is_repeat = F.col("trade_date").eqNullSafe(HISTORY.lag("trade_date"))
+    return bars.withColumn("is_repeat", is_repeat).where("not is_repeat").drop("is_repeat")
 
 
 def with_session_measures(bars: DataFrame) -> DataFrame:
@@ -46,8 +61,7 @@ def with_session_measures(bars: DataFrame) -> DataFrame:
 
 def clean_bars(raw: DataFrame, tags: Sequence[str] = BAR_TAGS) -> DataFrame:
     """The distinct usable bars with their session measures: the input of nearly every analysis."""
-    require_columns(raw, [*BAR_KEY, *BAR_NUMBERS, *tags], "raw bars")
-    return with_session_measures(distinct_bars(raw.where(is_usable()), tags))
+    return with_session_measures(distinct_bars(raw, tags, keep=is_usable()))
 
 
 def usable_bars(raw: DataFrame) -> DataFrame:
@@ -58,3 +72,8 @@ def usable_bars(raw: DataFrame) -> DataFrame:
 def with_known_return(bars: DataFrame) -> DataFrame:
     """The clean bars that have a ``daily_return``, which takes an open other than 0."""
     return bars.where(F.col("daily_return").isNotNull())
+
+
+def _hot_symbols(raw: DataFrame) -> list[str]:
+    crowded = raw.groupBy("symbol").count().where(F.col("count") > HOT_SYMBOL_ROWS)
+    return [row.symbol for row in crowded.orderBy("symbol").limit(MAX_HOT_SYMBOLS + 1).collect()]

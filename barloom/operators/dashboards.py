@@ -24,12 +24,8 @@ def stock_overview(bars: DataFrame) -> DataFrame:
     ``is_current`` is false for symbols that stopped trading before the rest of the market.
     """
     close, age = F.col("close_price"), F.col("age")
-    newest_first = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
-    last_year = (
-        bars.withColumn("recency", F.row_number().over(newest_first))
-        .where(F.col("recency") <= SESSIONS_PER_YEAR + 1)
-        .withColumn("age", F.col("recency") - 1)
-    )
+    aged = bars.withColumn("age", F.count("*").over(HISTORY.whole()) - HISTORY.number())
+    last_year = aged.where(age <= SESSIONS_PER_YEAR)
     changes = (
         growth(close, HISTORY.lag(close, period)).alias(f"change_{period}") for period in _CHANGE_PERIODS
     )
@@ -62,9 +58,7 @@ def period_bars(bars: DataFrame, grains: Sequence[str] = ("week", "month", "year
     opened_on = F.when(F.col("open_price") > 0, F.col("trade_date"))
     same_grain = Series(keys=("symbol", "grain"), order=("period_start",))
     return (
-        # Gathering symbols first lets all grains and the change share one shuffle of daily rows.
-        bars.repartition("symbol")
-        .select("*", F.inline(F.array(*periods)))
+        bars.select("*", F.inline(F.array(*periods)))
         .groupBy("symbol", "grain", "period_start")
         .agg(
             F.min_by("open_price", opened_on).alias("open_price"),

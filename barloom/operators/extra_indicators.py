@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.rolling import rolling_mean
 from barloom.functions.windows import HISTORY
 
 
 def price_bands(bars: DataFrame, period: int = 20, width: float = 2.0) -> DataFrame:
     """Add ``band_upper`` and ``band_lower``, ``width`` deviations around the mean close."""
-    middle = F.avg("close_price").over(HISTORY.last(period))
+    middle = rolling_mean("close_price", HISTORY, period)
     reach = width * F.stddev_samp("close_price").over(HISTORY.last(period))
-    return bars.withColumns({"band_upper": middle + reach, "band_lower": middle - reach})
+    bands = {"band_upper": F.expr("_middle + _reach"), "band_lower": F.expr("_middle - _reach")}
+    return bars.withColumns({"_middle": middle, "_reach": reach}).withColumns(bands).drop("_middle", "_reach")
 
 
 def true_range(bars: DataFrame, period: int = 14) -> DataFrame:

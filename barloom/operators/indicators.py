@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions import signals
+from barloom.functions.rolling import rolling_mean
 from barloom.functions.windows import HISTORY
+from barloom.operators.cleaning import clean_bars, is_usable
 from barloom.plans.lookback import with_lookback
+from barloom.schemas import BAR_TAGS
 from barloom.settings import DEFAULT_INDICATORS, CustomIndicator, IndicatorSettings
 
 
@@ -26,12 +29,10 @@ def with_indicators(
     """
     close, previous = F.col("close_price"), F.col("previous_close")
     change = close - previous
-    gain, loss = signals.gain(change), signals.loss(change)
-    rsi_period = HISTORY.last(settings.rsi_period)
     short, mid, long = (F.col(name) for name in settings.average_columns)
 
     averages = {
-        name: F.avg(close).over(HISTORY.last(period))
+        name: rolling_mean("close_price", HISTORY, period)
         for name, period in settings.average_columns.items()
     }
     volatility = F.stddev_samp("daily_return").over(HISTORY.last(settings.volatility_period))
@@ -39,10 +40,12 @@ def with_indicators(
         "price_change_1d": change,
         "price_change_pct_1d": change / previous,
         settings.volatility_column: volatility,
-        "price_gain": gain,
-        "price_loss": loss,
-        settings.gain_column: F.avg(gain).over(rsi_period),
-        settings.loss_column: F.avg(loss).over(rsi_period),
+        "price_gain": signals.gain(change),
+        "price_loss": signals.loss(change),
+    }
+    average_moves = {
+        settings.gain_column: rolling_mean("price_gain", HISTORY, settings.rsi_period),
+        settings.loss_column: rolling_mean("price_loss", HISTORY, settings.rsi_period),
     }
     rsi = signals.relative_strength_index(F.col(settings.gain_column), F.col(settings.loss_column))
     verdicts = {
@@ -54,6 +57,7 @@ def with_indicators(
     technical = (
         bars.withColumns(averages | {"previous_close": HISTORY.lag(close)})
         .withColumns(momentum)
+        .withColumns(average_moves)
         .withColumns(verdicts)
         .drop("previous_close")
     )
@@ -63,18 +67,23 @@ def with_indicators(
 
 
 def indicators_between(
-    bars: DataFrame, first: date, last: date, settings: IndicatorSettings = DEFAULT_INDICATORS
+    raw: DataFrame,
+    first: date,
+    last: date,
+    settings: IndicatorSettings = DEFAULT_INDICATORS,
+    tags: Sequence[str] = BAR_TAGS,
 ) -> DataFrame:
-    """The technical rows from ``first`` to ``last``, with the same values as in a full run.
+    """The technical rows of raw bars from ``first`` to ``last``, with the values of a full run.
 
     Only the bars that their periods reach back to are shuffled, not the whole history.
     """
     if first > last:
         raise ValueError(f"the range starts on {first}, after its end on {last}")
-    in_range = F.col("trade_date").between(first, last)
-    starts = bars.where(in_range).select("symbol", F.lit(first).alias("start_date")).distinct()
-    needed = with_lookback(bars.where(F.col("trade_date") <= last), starts, settings.lookback, first)
-    return with_indicators(needed, settings).where(in_range)
+    in_range = F.col("trade_date") >= first
+    usable = raw.where(is_usable() & (F.col("trade_date") <= last))
+    starts = usable.where(in_range).select("symbol", F.lit(first).alias("start_date")).distinct()
+    needed = with_lookback(usable, starts, settings.lookback, first)
+    return with_indicators(clean_bars(needed, tags), settings).where(in_range)
 
 
 def signals_by_kind(technical: DataFrame, *carried: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barloom.functions import signals
 from barloom.functions.groupings import sector_or_unknown, trade_year
 from barloom.functions.measures import value_from_100
+from barloom.functions.rolling import rolling_max, rolling_min
 from barloom.functions.windows import HISTORY, TIMELINE, Series
 from barloom.operators.cleaning import with_known_return
 from barloom.settings import SESSIONS_PER_YEAR
@@ -71,11 +72,10 @@ def market_breadth(technical: DataFrame, extreme_period: int = SESSIONS_PER_YEAR
     A new high or low has to beat a full ``extreme_period`` of earlier closes.
     """
     close, change = F.col("close_price"), F.col("price_change_1d")
-    earlier = HISTORY.earlier(extreme_period)
     seasoned = HISTORY.number() > extreme_period
     extremes = {
-        "is_high": seasoned & (close > F.max(close).over(earlier)),
-        "is_low": seasoned & (close < F.min(close).over(earlier)),
+        "is_high": seasoned & (close > HISTORY.lag(rolling_max("close_price", HISTORY, extreme_period))),
+        "is_low": seasoned & (close < HISTORY.lag(rolling_min("close_price", HISTORY, extreme_period))),
     }
     advancers, decliners = F.count_if(change > 0), F.count_if(change < 0)
     return (

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.windows import HISTORY, TIMELINE
-from barloom.operators.cleaning import distinct_bars, is_positive, is_usable
+from barloom.operators.cleaning import is_positive, is_usable
 from barloom.schemas import BAR_KEY, BAR_NUMBERS
 
 
@@ -15,7 +15,7 @@ def drop_reason() -> Column:
 
 def dropped_bars(raw: DataFrame) -> DataFrame:
     """The distinct raw bars that cleaning drops, with the ``reason``."""
-    return distinct_bars(raw.where(~is_usable())).withColumn("reason", drop_reason())
+    return raw.where(~is_usable()).distinct().withColumn("reason", drop_reason())
 
 
 def quality_by_symbol(raw: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.groupings import date_array, traded_on
+from barloom.functions.groupings import traded_on, values_along
 from barloom.operators.cleaning import distinct_bars
 from barloom.plans.lookback import latest_dates
 from barloom.settings import COMPACT_SESSIONS
@@ -33,17 +33,16 @@ def close_matrix(bars: DataFrame, tickers: Sequence[str]) -> DataFrame:
 def close_vectors(raw: DataFrame, sessions: int = COMPACT_SESSIONS) -> DataFrame:
     """The close matrix of a whole market: per symbol, an array over the market's latest dates."""
     dates = latest_dates(raw, sessions)
-    axis = date_array(dates)
-    close_by_date = F.map_from_entries(F.collect_list(F.struct("trade_date", "close_price")))
+    points = F.collect_list(F.struct("trade_date", F.col("close_price").alias("value")))
     return (
         distinct_bars(raw.where(traded_on(dates)), tags=())
         .groupBy("symbol")
-        .agg(close_by_date.alias("close_by_date"), F.count("close_price").cast("int").alias("filled"))
+        .agg(points.alias("points"), F.count("close_price").cast("int").alias("filled"))
         .select(
             "symbol",
-            F.array_min(axis).alias("axis_start"),
-            F.array_max(axis).alias("axis_end"),
-            F.transform(axis, lambda day: F.col("close_by_date")[day]).alias("closes"),
+            F.lit(min(dates, default=None)).cast("date").alias("axis_start"),
+            F.lit(max(dates, default=None)).cast("date").alias("axis_end"),
+            values_along(dates, F.col("points"), missing=None).alias("closes"),
             "filled",
         )
     )

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.groupings import date_array, traded_on
+from barloom.functions.groupings import traded_on, values_along
 from barloom.operators.cleaning import clean_bars, is_usable
 from barloom.plans.lookback import latest_dates
 from barloom.settings import SESSIONS_PER_YEAR
@@ -31,14 +31,13 @@ def recent_return_vectors(
     Symbols with fewer than ``min_moves`` non-zero returns in that time are left out.
     """
     dates = latest_dates(raw.where(is_usable()), sessions)
-    move_by_date = F.map_from_entries(F.collect_list(F.struct("trade_date", "daily_return")))
-    returns = F.transform(date_array(dates), lambda day: F.coalesce(F.col("moves")[day], F.lit(0.0)))
+    moves = F.collect_list(F.struct("trade_date", F.col("daily_return").alias("value")))
     rows = (
         clean_bars(raw.where(traded_on(dates)), tags=())
         .where(F.col("daily_return") != 0)
         .groupBy("symbol")
-        .agg(move_by_date.alias("moves"))
+        .agg(moves.alias("moves"))
         .where(F.size("moves") >= min_moves)
-        .select("symbol", returns.alias("returns"))
+        .select("symbol", values_along(dates, F.col("moves"), missing=0.0).alias("returns"))
     )
     return ReturnVectors(rows, len(dates))

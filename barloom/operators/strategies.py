@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barloom.functions import signals
 from barloom.functions.groupings import month_start
 from barloom.functions.measures import deviation, exceeds, for_ranking, growth, sharpe_ratio
+from barloom.functions.rolling import rolling_mean
 from barloom.functions.windows import HISTORY, Series
 from barloom.operators.indicators import signals_by_kind
 from barloom.operators.risk import by_falling_sharpe_ratio
@@ -129,24 +130,26 @@ def average_period_sweep(
     if not pairs or pairs[0][0] < 1:
         raise ValueError("the sweep needs a positive fast period that is shorter than a slow one")
     averages = {
-        f"prior_{period}": F.avg("close_price").over(HISTORY.earlier(period))
+        f"ma_{period}": rolling_mean("close_price", HISTORY, period)
         for period in sorted({period for pair in pairs for period in pair})
     }
+    next_bar = {"next_earning": HISTORY.lead(_earning(F.lit(True)))}
 
     def outcome(fast: int, slow: int) -> Column:
-        held = exceeds(F.col(f"prior_{fast}"), F.col(f"prior_{slow}"))
+        holds_next = exceeds(F.col(f"ma_{fast}"), F.col(f"ma_{slow}"))
+        earning = F.when(holds_next, F.col("next_earning"))
         return F.struct(
             F.lit(fast).alias("fast_period"),
             F.lit(slow).alias("slow_period"),
-            F.count_if(held).alias("sessions_held"),
-            F.sum(_earning(held)).alias("strategy_return"),
+            F.count(earning).alias("sessions_held"),
+            F.coalesce(F.sum(earning), F.lit(0.0)).alias("strategy_return"),
         )
 
     best_first = Window.partitionBy("symbol").orderBy(
         for_ranking("strategy_return").desc(), "fast_period", "slow_period"
     )
     return (
-        bars.withColumns(averages)
+        bars.withColumns(averages | next_bar)
         .groupBy("symbol")
         .agg(F.array(*(outcome(*pair) for pair in pairs)).alias("outcomes"))
         .select("symbol", F.inline("outcomes"))
@@ -160,8 +163,7 @@ def sharpe_rotation(bars: DataFrame, min_returns: int = 10) -> DataFrame:
     next_month = F.add_months("month_start", 1)
     next_earning = F.when(months.lead("month_start") == next_month, months.lead("earning"))
     monthly, market = materialize_measured(
-        bars.repartition("symbol")
-        .groupBy("symbol", month_start())
+        bars.groupBy("symbol", month_start())
         .agg(
             F.count("daily_return").alias("returns"),
             F.sum("daily_return").alias("earning"),

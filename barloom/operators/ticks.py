@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions import signals
 from barloom.functions.measures import exceeds, growth
+from barloom.functions.rolling import rolling_mean, rolling_sum
 from barloom.functions.windows import Series
 from barloom.operators.cleaning import is_positive
 from barloom.plans.joins import latest_bar_as_of, salted_join
@@ -39,10 +40,10 @@ def trade_indicators(
     series = Series(keys=("symbol", "chunk"), order=("session", "row_index"))
     session = Series(keys=("symbol", "chunk", "session"), order=("row_index",))
     price, change = F.col("price"), F.col("change")
-    averages = {n: F.avg(price).over(series.last(p)) for n, p in settings.average_columns.items()}
+    averages = {n: rolling_mean("price", series, p) for n, p in settings.average_columns.items()}
     rsi = signals.relative_strength_index(
-        F.avg(signals.gain(change)).over(series.last(settings.rsi_period)),
-        F.avg(signals.loss(change)).over(series.last(settings.rsi_period)),
+        rolling_sum("gain", series, settings.rsi_period),
+        rolling_sum("loss", series, settings.rsi_period),
     )
 
     def session_total(column: str) -> Column:
@@ -52,6 +53,7 @@ def trade_indicators(
     return (
         overlapping_chunks(indexed, chunk_rows, settings.lookback)
         .withColumns(averages | {"change": price - series.lag(price)})
+        .withColumns({"gain": signals.gain(change), "loss": signals.loss(change)})
         .withColumn("rsi", rsi)
         .where(~F.col("is_overlap"))
         .withColumns({name: F.sum(name).over(session.so_far()) for name in ("turnover", "shares")})

@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from barloom.schemas import ddl
 
 
 def map_histories(
@@ -16,27 +17,15 @@ def map_histories(
 ) -> DataFrame:
     """Add the double columns ``results``, which ``compute`` derives from ``column`` in date order.
 
-    ``bars`` has one row per symbol and date, so a history is bounded by the calendar. It crosses to
-    Python as one array, many histories to a batch. NaN in a result becomes null.
+    ``bars`` has one row per symbol and date, so the calendar bounds what a call holds in memory.
+    NaN in a result becomes null.
     """
 
-    @F.arrow_udf(", ".join(f"{name} array<double>" for name in results))
-    def computed(histories: pa.Array) -> pa.Array:
-        outputs = [compute(history.values.to_numpy(zero_copy_only=False)) for history in histories]
-        arrays = [
-            pa.array([output[i] for output in outputs], pa.list_(pa.float64()), from_pandas=True)
-            for i in range(len(results))
-        ]
-        return pa.StructArray.from_arrays(arrays, names=list(results))
-
-    carried = [name for name in bars.columns if name not in ("symbol", "trade_date")]
-    in_date_order = F.sort_array(F.collect_list(F.struct("trade_date", *carried)))
-    return (
-        bars.repartition("symbol")
-        .groupBy("symbol")
-        .agg(in_date_order.alias("bar"))
-        .select("symbol", "bar", computed(F.col("bar")[column]).alias("result"))
-        .select("symbol", "bar", "result.*")
-        .select("symbol", F.inline(F.arrays_zip("bar", *results)))
-        .select("symbol", "bar.*", *results)
-    )
+    def extend(history: pa.Table) -> pa.Table:
+        history = history.sort_by("trade_date")
+        for name, values in zip(results, compute(history[column].to_numpy()), strict=True):
+            history = history.append_column(name, pa.array(values, from_pandas=True))
+        return history
+
+    schema = dict(bars.dtypes) | dict.fromkeys(results, "double")
+    return bars.groupBy("symbol").applyInArrow(extend, ddl(schema))

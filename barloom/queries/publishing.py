@@ -1,5 +1,7 @@
 """The four dashboard datasets, the runs that publish them and the reports that close a run."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.datasets import PORTFOLIO, RAW, RISK, SUMMARY, TECHNICAL, Dataset
@@ -88,11 +90,9 @@ def latest_technical_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_portfolio_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the portfolio's five most recent days."""
-    bars = read_bars(spark, data_dir)
-    if dates := latest_dates(bars, _LATEST_ROWS):
-        technical = indicators.indicators_between(bars, dates[0], dates[-1])
-    else:
-        technical = indicators.with_indicators(bars)
+    raw = read_raw(spark, data_dir)
+    dates = latest_dates(cleaning.usable_bars(raw), _LATEST_ROWS) or [date.max]
+    technical = indicators.indicators_between(raw, dates[0], dates[-1], tags=())
     return reports.latest_portfolio(market.market_days(technical), _LATEST_ROWS)
 
 

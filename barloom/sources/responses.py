@@ -20,6 +20,14 @@ PROVIDER_FIELDS = {
 OK = "ok"
 NOT_ASKED = "not_asked"
 
+_PARTS = "array<struct<daily: map<string, map<string, string>>, seal: string>>"
+_SEALED = f"parts {_PARTS}, rejected string"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "rejected",
+}
+
 
 def check_responses(responses: DataFrame, required: Sequence[str] = BAR_NUMBERS) -> DataFrame:
     """Parse each ``body`` and add ``daily``, ``entries``, ``status`` and ``missing_columns``.
@@ -92,18 +100,20 @@ def _with_daily(responses: DataFrame) -> DataFrame:
     """Add ``readable`` and ``daily``, the entries as a map from date to field name to text.
 
     Spark's JSON parsers stop after the first value and overlook trailing text. So the body is
-    parsed as the first element of an array, and is whole if its own hash turns up as the second.
+    parsed as the first part of an array, and is whole if its own hash turns up as the second.
     """
-    body, document = F.col("body"), F.col("document")
-    seal = F.xxhash64(body).cast("string")
-    sealed = F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]'))
-    is_whole = F.try_variant_get(document, "$[1]", "string").eqNullSafe(seal)
-    daily = F.try_variant_get(document, "$[0].daily", "map<string,map<string,string>>")
+    seal = F.xxhash64("body").cast("string")
+    sealed = F.concat(F.lit('{"parts":['), "body", F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    # The fast parser also rejects valid JSON of another shape. The slower one tells the two apart.
+    second_look = F.try_variant_get(F.try_parse_json("parsed.rejected"), "$.parts", _PARTS)
+    parts = F.when(F.col("parsed.rejected").isNull(), F.col("parsed.parts")).otherwise(second_look)
+    answer, ending = F.get("parts", 0), F.get("parts", 1)
     return (
-        responses.withColumn("document", F.try_parse_json(sealed))
-        .withColumn("readable", is_whole & body.rlike(r"\A\s*\{"))
-        .withColumn("daily", F.when(F.col("readable"), daily))
-        .drop("document")
+        responses.withColumn("parsed", F.from_json(sealed, _SEALED, _STRICT_JSON))
+        .withColumn("parts", parts)
+        .withColumn("readable", answer.isNotNull() & ending["seal"].eqNullSafe(seal))
+        .withColumn("daily", F.when(F.col("readable"), answer["daily"]))
+        .drop("parsed", "parts")
     )
 
 
