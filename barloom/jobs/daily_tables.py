@@ -3,14 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barloom.functions.groupings import traded_on
 from barloom.jobs.technical_table import TechnicalTable
 from barloom.operators.market import (
-    PORTFOLIO_DAY_COLUMNS,
     market_days,
     market_summary,
+    portfolio_days,
     portfolio_performance,
 )
 from barloom.settings import DEFAULT_INDICATORS, IndicatorSettings
@@ -68,11 +67,15 @@ class DailyTable:
         return self._per_date(market_days(technical))
 
 
-def portfolio_table(spark: SparkSession, folder: str, settings: IndicatorSettings = DEFAULT_INDICATORS) -> DailyTable:
+def portfolio_table(
+    spark: SparkSession, folder: str, settings: IndicatorSettings = DEFAULT_INDICATORS
+) -> DailyTable:
     """The equal-weight portfolio. A restated date carries over into all later cumulative values."""
-    return DailyTable(spark, folder, settings, lambda days: days.select(*PORTFOLIO_DAY_COLUMNS), portfolio_performance)
+    return DailyTable(spark, folder, settings, portfolio_days, portfolio_performance)
 
 
-def summary_table(spark: SparkSession, folder: str, settings: IndicatorSettings = DEFAULT_INDICATORS) -> DailyTable:
+def summary_table(
+    spark: SparkSession, folder: str, settings: IndicatorSettings = DEFAULT_INDICATORS
+) -> DailyTable:
     """The daily market summary."""
     return DailyTable(spark, folder, settings, market_summary)

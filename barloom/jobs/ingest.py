@@ -36,7 +36,11 @@ class Load:
 
 
 def extract_bars(
-    responses: DataFrame, symbols: Symbols, metadata: DataFrame, folder: str, output_size: str = "full"
+    responses: DataFrame,
+    symbols: Symbols,
+    metadata: DataFrame,
+    folder: str,
+    output_size: str = "full",
 ) -> Load:
     """Write each listed symbol's first usable answer as tagged raw CSV, and list those without one.
 
@@ -46,9 +50,10 @@ def extract_bars(
     if output_size not in OUTPUT_SIZES:
         raise ValueError(f"output size must be one of {', '.join(OUTPUT_SIZES)}")
     listed = distinct_symbols(responses.sparkSession, symbols)
+    checked = check_responses(matching(responses, listed))
     # Tagging while a symbol is still one row keeps the bars themselves out of the join.
     outcomes, counts = materialize_measured(
-        with_company_tags(listed_outcomes(check_responses(matching(responses, listed)), listed), metadata),
+        with_company_tags(listed_outcomes(checked, listed), metadata),
         expected=F.count("*"),
         loaded=F.count("response_id"),
     )
@@ -60,6 +65,25 @@ def extract_bars(
     return Load(write_raw_csv(bars, f"{folder}/{RAW.name}"), failed)
 
 
+def select_symbols(raw: DataFrame, symbols: Symbols, folder: str) -> Load:
+    """Keep the stored bars of the chosen symbols, and list those without any.
+
+    The list goes to ``missing_symbols`` in ``folder``. If no symbol has bars, the job fails.
+    """
+    stored = raw.select("symbol", F.lit(True).alias("has_bars")).distinct()
+    chosen, counts = materialize_measured(
+        distinct_symbols(raw.sparkSession, symbols).join(stored, "symbol", "left"),
+        chosen=F.count("*"),
+        found=F.count("has_bars"),
+    )
+    without_bars = chosen.where("has_bars is null").select("symbol")
+    missing = write_csv(without_bars, f"{folder}/missing_symbols")
+    _log.info("%(found)d of %(chosen)d chosen symbols have bars", counts)
+    if not counts["found"]:
+        raise NoDataError("none of the chosen symbols has any bars")
+    return Load(matching(raw, chosen.select("symbol")), missing)
+
+
 def export_close_matrix(
     responses: DataFrame, tickers: Sequence[str], folder: str, sessions: int = COMPACT_SESSIONS
 ) -> Load:
@@ -67,7 +91,8 @@ def export_close_matrix(
 
     A ticker without a usable answer is reported and leaves its column empty.
     """
-    checked = check_responses(responses.where(F.col("symbol").isin(*tickers)), required=["close_price"])
+    answers = responses.where(F.col("symbol").isin(*tickers))
+    checked = check_responses(answers, required=["close_price"])
     outcomes, found = materialize_measured(
         listed_outcomes(checked, distinct_symbols(responses.sparkSession, tickers)),
         failed=F.collect_list(F.when(F.col("response_id").isNull(), F.col("symbol"))),
@@ -75,7 +100,8 @@ def export_close_matrix(
     if found["failed"]:
         _log.warning("no closes for %s", ", ".join(sorted(found["failed"])))
     matrix = close_matrix(unpack_bars(outcomes, latest=sessions), tickers)
-    return Load(write_report_csv(matrix, f"{folder}/closing_prices", ["trade_date"]), failures(outcomes))
+    written = write_report_csv(matrix, f"{folder}/closing_prices", ["trade_date"])
+    return Load(written, failures(outcomes))
 
 
 def screen_responses(responses: DataFrame, quarantine_path: str) -> DataFrame:
@@ -91,7 +117,9 @@ def screen_responses(responses: DataFrame, quarantine_path: str) -> DataFrame:
 def load_csv_lines(lines: DataFrame, folder: str) -> Load:
     """Write the well-formed lines to ``raw_bars`` and the malformed ones to ``quarantine``."""
     text_if_faulty = F.when(F.col("outcome") != csv_lines.GOOD, F.col("line_text"))
-    classified = materialize(csv_lines.classify_lines(lines).withColumn("line_text", text_if_faulty))
+    classified = materialize(
+        csv_lines.classify_lines(lines).withColumn("line_text", text_if_faulty)
+    )
     return Load(
         write_parquet(csv_lines.good_lines(classified), f"{folder}/raw_bars"),
         write_parquet(csv_lines.malformed_lines(classified), f"{folder}/quarantine"),

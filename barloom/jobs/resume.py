@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barloom import storage
 from barloom.datasets import Dataset
 from barloom.jobs.analysis import publish_datasets
+from barloom.operators.cleaning import clean_bars
 from barloom.operators.reports import control_totals
 from barloom.schemas import RAW_BARS
 from barloom.settings import DEFAULT_ANALYSIS, AnalysisSettings
@@ -37,7 +38,7 @@ def run_resumable(
 ) -> ResumedRun:
     """Publish the four datasets, keeping those that an earlier run finished from the same input."""
     journal = _Journal(raw.sparkSession, output, _fingerprint(raw, settings))
-    datasets = publish_datasets(raw, journal, settings)
+    datasets = publish_datasets(clean_bars(raw), journal, settings)
     return ResumedRun(datasets, {dataset: journal.finished_in(dataset) for dataset in datasets})
 
 
@@ -57,8 +58,8 @@ class _Journal:
     def finished_in(self, dataset: Dataset) -> int | None:
         events = [(run, event) for run, name, event in self._entries() if name == dataset.name]
         run, event = max(events, default=(None, None))
-        is_finished = event == self._finished and storage.exists(self._spark, self._output.path(dataset))
-        return run if is_finished else None
+        is_present = storage.exists(self._spark, self._output.path(dataset))
+        return run if event == self._finished and is_present else None
 
     def publish(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
         if run := self.finished_in(dataset):

@@ -39,10 +39,12 @@ _SOLUTION = (
 )
 
 
-def min_variance_weights(holdings: DataFrame, vectors: ReturnVectors, entrants: int = ENTRANTS) -> DataFrame:
+def min_variance_weights(
+    holdings: DataFrame, vectors: ReturnVectors, entrants: int = ENTRANTS
+) -> DataFrame:
     """Each portfolio's least volatile weights, with its volatility under them and equal weights."""
     members = _members(holdings, vectors)
-    solutions = _optimize(members, vectors.sessions, lambda r: np.full(len(r), _UNIT_REWARD), entrants)
+    solutions = _optimize(members, vectors.sessions, _equal_reward, entrants)
     equal_weights = (
         members.select("portfolio_id", F.posexplode("returns").alias("session", "daily_return"))
         .groupBy("portfolio_id", "session")
@@ -50,35 +52,54 @@ def min_variance_weights(holdings: DataFrame, vectors: ReturnVectors, entrants:
         .groupBy("portfolio_id")
         .agg(annualized_volatility(F.stddev_samp("daily_return")).alias("equal_weight_volatility"))
     )
-    figures = solutions.select(
-        "portfolio_id", "weights", annualized_volatility(F.col("spread")).alias("annualized_volatility")
-    )
+    volatility = annualized_volatility(F.col("spread")).alias("annualized_volatility")
+    figures = solutions.select("portfolio_id", "weights", volatility)
     return _per_member(members, figures.join(equal_weights, "portfolio_id"))
 
 
-def max_sharpe_weights(holdings: DataFrame, vectors: ReturnVectors, entrants: int = ENTRANTS) -> DataFrame:
-    """Each portfolio's weights with the highest Sharpe ratio; none if no member gains on average."""
+def max_sharpe_weights(
+    holdings: DataFrame, vectors: ReturnVectors, entrants: int = ENTRANTS
+) -> DataFrame:
+    """Each portfolio's weights with the highest Sharpe ratio; none if no member has gained."""
     members = _members(holdings, vectors)
-    solutions = _optimize(members, vectors.sessions, lambda returns: returns.mean(axis=1), entrants)
+    solutions = _optimize(members, vectors.sessions, _mean_reward, entrants)
     ratio = sharpe_ratio(F.col("mean"), F.col("spread")).alias("sharpe_ratio")
-    return _per_member(members, solutions.where(F.size("weights") > 0).select("portfolio_id", "weights", ratio))
+    figures = solutions.where(F.size("weights") > 0).select("portfolio_id", "weights", ratio)
+    return _per_member(members, figures)
+
+
+def _equal_reward(returns: np.ndarray) -> np.ndarray:
+    return np.full(len(returns), _UNIT_REWARD)
+
+
+def _mean_reward(returns: np.ndarray) -> np.ndarray:
+    return returns.mean(axis=1)
 
 
 def _members(holdings: DataFrame, vectors: ReturnVectors) -> DataFrame:
     held = positions(holdings).select("portfolio_id", "symbol")
     return materialize(
-        salted_join(held, vectors.rows, ["symbol"], spread_by="portfolio_id", rows_per_lane=_VECTORS_PER_LANE)
+        salted_join(
+            held,
+            vectors.rows,
+            ["symbol"],
+            spread_by="portfolio_id",
+            rows_per_lane=_VECTORS_PER_LANE,
+        )
     )
 
 
 def _with_portfolio(members: DataFrame, portfolios: DataFrame) -> DataFrame:
-    return salted_join(members, portfolios, ["portfolio_id"], spread_by="symbol", rows_per_lane=_VECTORS_PER_LANE)
+    return salted_join(
+        members, portfolios, ["portfolio_id"], spread_by="symbol", rows_per_lane=_VECTORS_PER_LANE
+    )
 
 
 def _per_member(members: DataFrame, figures: DataFrame) -> DataFrame:
     weight = F.coalesce(F.col("weights")[F.col("symbol")], F.lit(0.0)).alias("weight")
     shared = [name for name in figures.columns if name not in ("portfolio_id", "weights")]
-    return _with_portfolio(members.drop("returns"), figures).select("portfolio_id", "symbol", weight, *shared)
+    joined = _with_portfolio(members.drop("returns"), figures)
+    return joined.select("portfolio_id", "symbol", weight, *shared)
 
 
 def _optimize(members: DataFrame, sessions: int, reward: Reward, entrants: int) -> DataFrame:
@@ -96,7 +117,9 @@ def _optimize(members: DataFrame, sessions: int, reward: Reward, entrants: int)
 
     is_held = F.col("is_held")
     best_first = Window.partitionBy("portfolio_id").orderBy(F.desc("gain"), "symbol")
-    scored = members.withColumns({"is_held": F.lit(False), "gain": F.lit(1.0), "distance": F.lit(math.inf)})
+    scored = members.withColumns(
+        {"is_held": F.lit(False), "gain": F.lit(1.0), "distance": F.lit(math.inf)}
+    )
     finished = []
     while True:
         entering = (
@@ -105,8 +128,9 @@ def _optimize(members: DataFrame, sessions: int, reward: Reward, entrants: int)
             .where(F.col("place") <= entrants)
             .drop("place")
         )
+        working_sets = entering.union(scored.where(is_held)).groupBy("portfolio_id")
         solutions, progress = materialize_measured(
-            entering.union(scored.where(is_held)).groupBy("portfolio_id").applyInArrow(solve, _SOLUTION),
+            working_sets.applyInArrow(solve, _SOLUTION),
             unfinished=F.count_if(~F.col("is_final")),
         )
         finished.append(solutions.where("is_final"))

@@ -42,14 +42,13 @@ def _quality(forecasts: DataFrame) -> dict[str, float | None]:
     """Area under the ROC curve and accuracy, from counts per rounded probability."""
     ups, downs, score = F.col("ups"), F.col("downs"), F.col("score")
     rising = Series(keys=(), order=("score",))
+    area = F.try_divide(F.sum(ups * F.col("downs_below")), F.sum(ups) * F.sum(downs))
+    accuracy = F.sum(F.when(score > 0.5, ups).otherwise(downs)) / F.sum(ups + downs)
     return (
         forecasts.groupBy(F.round("prob_up", _SCORE_DECIMALS).alias("score"))
         .agg(F.sum("label").alias("ups"), F.sum(1 - F.col("label")).alias("downs"))
         .withColumn("downs_below", F.sum(downs).over(rising.so_far()) - downs / 2)
-        .agg(
-            F.try_divide(F.sum(ups * F.col("downs_below")), F.sum(ups) * F.sum(downs)).alias("roc_area"),
-            (F.sum(F.when(score > 0.5, ups).otherwise(downs)) / F.sum(ups + downs)).alias("accuracy"),
-        )
+        .agg(area.alias("roc_area"), accuracy.alias("accuracy"))
         .first()
         .asDict()
     )

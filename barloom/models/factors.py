@@ -33,15 +33,17 @@ def factor_loadings(vectors: ReturnVectors, factors: int = 3) -> DataFrame:
     products, total = _date_products(series, sessions)
     eigenvalues, eigenvectors = np.linalg.eigh(products)
     leading = [i for i in np.argsort(-eigenvalues)[:factors] if eigenvalues[i] >= _MIN_EIGENVALUE]
-    drivers = eigenvectors[:, leading] * np.where(total @ eigenvectors[:, leading] < 0, -1, 1)
+    axes = eigenvectors[:, leading] * np.where(total @ eigenvectors[:, leading] < 0, -1, 1)
     shares = F.lit((eigenvalues[leading] / size["count"]).tolist())
 
     @F.arrow_udf("array<double>")
     def loadings(returns: pa.Array) -> pa.Array:
-        return pa.array(list(unit_rows(as_matrix(returns, sessions)) @ drivers), pa.list_(pa.float64()))
+        projected = unit_rows(as_matrix(returns, sessions)) @ axes
+        return pa.array(list(projected), pa.list_(pa.float64()))
 
     index = F.col("index")
-    return series.select("symbol", F.posexplode(loadings("returns")).alias("index", "loading")).select(
+    by_factor = series.select("symbol", F.posexplode(loadings("returns")).alias("index", "loading"))
+    return by_factor.select(
         "symbol", (index + 1).alias("factor"), shares[index].alias("explained_share"), "loading"
     )
 

@@ -43,7 +43,9 @@ class Evaluation:
     quality: Mapping[str, float | None]
 
 
-def fit_and_evaluate(task: ForecastTask, technical: DataFrame, cutoff: date, model_path: str) -> Evaluation:
+def fit_and_evaluate(
+    task: ForecastTask, technical: DataFrame, cutoff: date, model_path: str
+) -> Evaluation:
     """Fit on the labels known before ``cutoff``, save the model and forecast from ``cutoff`` on.
 
     Examples that straddle the cutoff belong to neither side, so nothing leaks into the training.
@@ -76,7 +78,7 @@ def predict(task: ForecastTask, model: Model | None, examples: DataFrame) -> Dat
 
 
 def clipped(value: Column, limit: float) -> Column:
-    """The value held within ``limit`` of 0, so that stray prices can't steer a fit; 0 if unknown."""
+    """The value held within ``limit`` of 0, so stray prices can't steer a fit; 0 if unknown."""
     return F.greatest(F.least(F.coalesce(value, F.lit(0.0)), F.lit(limit)), F.lit(-limit))
 
 

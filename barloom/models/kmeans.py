@@ -25,11 +25,12 @@ def with_standardized_point(rows: DataFrame, features: Sequence[str]) -> DataFra
         aggregates[f"mean_{name}"] = F.avg(name)
         aggregates[f"spread_{name}"] = F.when(F.max(name) > F.min(name), F.stddev_pop(name))
     rows, found = materialize_measured(rows, **aggregates)
-    coordinates = (
-        (F.col(name) - found[f"mean_{name}"]) / found[f"spread_{name}"] if found[f"spread_{name}"] else F.lit(0.0)
-        for name in features
-    )
-    return rows.withColumn("point", F.array(*coordinates))
+
+    def coordinate(name: str) -> Column:
+        mean, spread = found[f"mean_{name}"], found[f"spread_{name}"]
+        return (F.col(name) - mean) / spread if spread else F.lit(0.0)
+
+    return rows.withColumn("point", F.array(*map(coordinate, features)))
 
 
 def nearest_centre(centres: Centres) -> Column:
@@ -46,7 +47,7 @@ def cluster_points(
     settled_share: float = 0.99,
     max_steps: int = 100,
 ) -> tuple[Column, dict[int, list[float]]]:
-    """Improve the grouping ``start`` until ``settled_share`` of the points are at their nearest mean.
+    """Improve the grouping ``start`` until ``settled_share`` of points are at their nearest mean.
 
     Returns an expression that assigns any ``point`` to its cluster, and each cluster's mean. Every
     step is one aggregation; only a row per cluster is collected.
@@ -57,14 +58,16 @@ def cluster_points(
     assignment, means = start, {}
     for _ in range(max_steps):
         nearest = nearest_centre(centres)
+        distance = F.array_min(_distances(centres)).alias("distance")
         groups = _groups(
             points,
             nearest,
             dimensions,
             F.count_if(nearest == assignment).alias("stayed"),
-            F.max(F.struct(F.array_min(_distances(centres)).alias("distance"), "point")).alias("farthest"),
+            F.max(F.struct(distance, "point")).alias("farthest"),
         )
-        outliers = sorted((g.farthest for g in groups if g.farthest.distance > _SAME_POINT), reverse=True)
+        farthest = sorted((group.farthest for group in groups), reverse=True)
+        outliers = [point for point in farthest if point.distance > _SAME_POINT]
         settled = sum(g.stayed for g in groups) >= settled_share * sum(g.size for g in groups)
         if means and settled and (len(means) == clusters or not outliers):
             return assignment, means
@@ -78,12 +81,14 @@ def cluster_points(
 
 def _distances(centres: Centres) -> Column:
     def squared_distance(centre: list[float]) -> str:
-        return " + ".join(f"pow(point[{axis}] - {value!r}d, 2)" for axis, value in enumerate(centre))
+        return " + ".join(
+            f"pow(point[{axis}] - {value!r}d, 2)" for axis, value in enumerate(centre)
+        )
 
     return F.expr(f"array({', '.join(map(squared_distance, centres))})")
 
 
 def _groups(points: DataFrame, cluster: Column, dimensions: int, *aggregates: Column) -> list[Row]:
     mean = F.expr(f"array({', '.join(f'avg(point[{axis}])' for axis in range(dimensions))})")
-    groups = points.groupBy(cluster.alias("cluster")).agg(mean.alias("mean"), F.count("*").alias("size"), *aggregates)
-    return sorted(groups.collect())
+    groups = points.groupBy(cluster.alias("cluster"))
+    return sorted(groups.agg(mean.alias("mean"), F.count("*").alias("size"), *aggregates).collect())

@@ -26,8 +26,10 @@ def solve_non_negative(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
     return amounts / lengths
 
 
-def _refit(columns: np.ndarray, target: np.ndarray, amounts: np.ndarray, entering: int) -> np.ndarray:
-    """Move towards the free optimum of the used columns, dropping each that reaches 0 on the way."""
+def _refit(
+    columns: np.ndarray, target: np.ndarray, amounts: np.ndarray, entering: int
+) -> np.ndarray:
+    """Move towards the free optimum of the used columns, dropping those that reach 0."""
     used = np.union1d(np.flatnonzero(amounts), entering)
     current = amounts[used]
     while True:

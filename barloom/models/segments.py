@@ -24,14 +24,17 @@ def risk_profiles(bars: DataFrame, clusters: int = 5, min_returns: int = 50) ->
     """
     profiles = (
         bars.groupBy("symbol")
-        .agg(F.count("daily_return").alias("returns"), F.log(F.avg("volume")).alias("log_volume"), *annualized_measures())
+        .agg(
+            F.count("daily_return").alias("returns"),
+            F.log(F.avg("volume")).alias("log_volume"),
+            *annualized_measures(),
+        )
         .where(F.col("returns") >= max(min_returns, 2))
         .select("symbol", *_PROFILE)
     )
     points = with_standardized_point(profiles, _PROFILE)
-    banded = materialize(
-        with_place(points, [], ["annualized_volatility", "symbol"]).select("point", _band(clusters).alias("band"))
-    )
+    placed = with_place(points, [], ["annualized_volatility", "symbol"])
+    banded = materialize(placed.select("point", _band(clusters).alias("band")))
     assignment, means = cluster_points(banded, F.col("band"), clusters, len(_PROFILE))
     volatility = _PROFILE.index("annualized_volatility")
     calmest_first = sorted(means, key=lambda cluster: means[cluster][volatility])

@@ -9,12 +9,16 @@ from barloom.functions.measures import annualized_return
 from barloom.functions.windows import HISTORY
 
 
-def trend_forecast(adjusted: DataFrame, horizons: Sequence[int] = (1, 5, 20), min_bars: int = 50) -> DataFrame:
+def trend_forecast(
+    adjusted: DataFrame, horizons: Sequence[int] = (1, 5, 20), min_bars: int = 50
+) -> DataFrame:
     """Fit a line to each symbol's logarithmic ``adj_close`` and extend it by ``horizons`` bars."""
     first_close = F.first("adj_close").over(HISTORY.whole())
     level, bar_no, sessions = F.col("level"), F.col("bar_no"), F.col("sessions")
     slope = F.regr_slope(level, bar_no)
-    unexplained = F.greatest(F.regr_syy(level, bar_no) - slope * F.regr_sxy(level, bar_no), F.lit(0.0))
+    unexplained = F.greatest(
+        F.regr_syy(level, bar_no) - slope * F.regr_sxy(level, bar_no), F.lit(0.0)
+    )
     projected = F.col("intercept") + F.col("slope") * (sessions + F.col("horizon"))
     return (
         adjusted.withColumns(

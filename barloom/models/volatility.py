@@ -29,6 +29,7 @@ def _examples(technical: DataFrame) -> DataFrame:
     def log_ratio(other: Column) -> Column:
         return F.when(other > TOLERANCE, F.log(other / current))
 
+    inputs = F.array(*(clipped(log_ratio(F.col(view)), _MAX_LOG_RATIO) for view in views))
     return (
         technical.withColumns(
             views
@@ -44,13 +45,17 @@ def _examples(technical: DataFrame) -> DataFrame:
             "trade_date",
             current,
             actual,
-            F.array(*(clipped(log_ratio(F.col(view)), _MAX_LOG_RATIO) for view in views)).alias("inputs"),
+            inputs.alias("inputs"),
             log_ratio(actual).alias("label"),
             "known_on",
         )
     )
 
 
+def _forecast() -> Column:
+    return F.col("current_volatility") * F.exp(clipped(F.col("prediction"), _MAX_LOG_RATIO))
+
+
 def _quality(forecasts: DataFrame) -> dict[str, float | None]:
     """The mean squared logarithmic error of the model, and of assuming no change."""
 
@@ -69,7 +74,7 @@ NEXT_MONTH_VOLATILITY = ForecastTask(
     examples=_examples,
     estimator=lambda: LinearRegression(solver="normal", regParam=0.001),
     load_model=LinearRegressionModel.load,
-    forecast=lambda: F.col("current_volatility") * F.exp(clipped(F.col("prediction"), _MAX_LOG_RATIO)),
+    forecast=_forecast,
     fallback=lambda: F.col("current_volatility"),
     quality=_quality,
 )

@@ -19,6 +19,7 @@ def portfolio_against_benchmark(bars: DataFrame, benchmark: str, period: int = 2
     is_benchmark, daily = F.col("symbol") == benchmark, F.col("daily_return")
     portfolio, market = F.avg(F.when(~is_benchmark, daily)), F.max(F.when(is_benchmark, daily))
     tracking = F.stddev_samp("excess_return").over(TIMELINE.last(period))
+    so_far = TIMELINE.so_far()
     return (
         bars.groupBy("trade_date")
         .agg(
@@ -29,8 +30,8 @@ def portfolio_against_benchmark(bars: DataFrame, benchmark: str, period: int = 2
         .where(F.col("excess_return").isNotNull())
         .withColumns(
             {
-                "portfolio_value": value_from_100(F.sum("portfolio_return").over(TIMELINE.so_far())),
-                "benchmark_value": value_from_100(F.sum("benchmark_return").over(TIMELINE.so_far())),
+                "portfolio_value": value_from_100(F.sum("portfolio_return").over(so_far)),
+                "benchmark_value": value_from_100(F.sum("benchmark_return").over(so_far)),
                 f"tracking_error_{period}d": annualized_volatility(tracking),
             }
         )
@@ -56,7 +57,7 @@ def betas(bars: DataFrame, benchmark: str, min_sessions: int = 20) -> DataFrame:
 
 
 def rolling_correlation(bars: DataFrame, benchmark: str, period: int = 50) -> DataFrame:
-    """Each stock's correlation and beta over its last ``period`` dates shared with the benchmark."""
+    """Each stock's correlation and beta over its last ``period`` dates with the benchmark."""
     sums = {"x": "x", "y": "y", "xx": "x * x", "yy": "y * y", "xy": "x * y"}
     runs = {f"run_{name}": HISTORY.run_number(name) for name in "xy"}
 
@@ -73,7 +74,9 @@ def rolling_correlation(bars: DataFrame, benchmark: str, period: int = 50) -> Da
         _with_benchmark_return(bars, benchmark)
         .withColumnsRenamed({"daily_return": "x", "benchmark_return": "y"})
         .withColumns(runs | {f"sum_{n}": rolling_sum(v, HISTORY, period) for n, v in sums.items()})
-        .withColumns({"spread_x": spread("x"), "spread_y": spread("y"), "sessions": HISTORY.number()})
+        .withColumns(
+            {"spread_x": spread("x"), "spread_y": spread("y"), "sessions": HISTORY.number()}
+        )
         .where(F.col("sessions") >= period)
         .select("symbol", "trade_date", correlation.alias("correlation"), beta.alias("beta"))
     )
@@ -82,12 +85,14 @@ def rolling_correlation(bars: DataFrame, benchmark: str, period: int = 50) -> Da
 def _with_benchmark_return(bars: DataFrame, benchmark: str) -> DataFrame:
     returns = with_known_return(bars).select("symbol", "trade_date", "daily_return")
     is_benchmark = F.col("symbol") == benchmark
-    market = returns.where(is_benchmark).selectExpr("trade_date", "daily_return as benchmark_return")
+    market = returns.where(is_benchmark).drop("symbol").toDF("trade_date", "benchmark_return")
     # One symbol's distinct bars: the calendar bounds the broadcast.
     return returns.where(~is_benchmark).join(F.broadcast(market), "trade_date")
 
 
-def _sensitivity(covariance: Column, own_spread: Column, market_spread: Column) -> tuple[Column, Column]:
+def _sensitivity(
+    covariance: Column, own_spread: Column, market_spread: Column
+) -> tuple[Column, Column]:
     """Beta and correlation, each null if a series that it divides by is constant."""
     return (
         F.try_divide(covariance, market_spread * market_spread),

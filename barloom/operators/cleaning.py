@@ -24,7 +24,9 @@ def is_usable() -> Column:
     return is_positive("close_price") & is_positive("volume")
 
 
-def distinct_bars(raw: DataFrame, tags: Sequence[str] = BAR_TAGS, keep: Column | None = None) -> DataFrame:
+def distinct_bars(
+    raw: DataFrame, tags: Sequence[str] = BAR_TAGS, keep: Column | None = None
+) -> DataFrame:
     """One row per symbol and date that passes ``keep``, with the numbers and the chosen ``tags``.
 
     The rows come partitioned by symbol and sorted by date, so windows and aggregations per symbol

@@ -53,11 +53,12 @@ def live_values(held: DataFrame, prices: DataFrame) -> DataFrame:
     """Value :func:`positions` at one price per symbol, which is live if it has a ``traded_at``."""
     is_live, is_priced = F.col("traded_at").isNotNull(), F.col("price").isNotNull()
     kinds = {"live_lots": is_live, "stale_lots": is_priced & ~is_live, "unpriced_lots": ~is_priced}
+    lots = F.col("lots")
     return (
         salted_join(held, prices, ["symbol"], spread_by="portfolio_id", how="left")
         .groupBy("portfolio_id")
         .agg(
-            *(F.sum(F.when(kind, F.col("lots")).otherwise(0)).alias(n) for n, kind in kinds.items()),
+            *(F.sum(F.when(kind, lots).otherwise(0)).alias(name) for name, kind in kinds.items()),
             F.coalesce(F.sum(F.col("shares") * F.col("price")), F.lit(0.0)).alias("market_value"),
             F.max("traded_at").alias("last_traded_at"),
         )
@@ -65,7 +66,7 @@ def live_values(held: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def monthly_performance(holdings: DataFrame, bars: DataFrame) -> DataFrame:
-    """Each portfolio month by month, with every symbol weighted equally from the day after purchase."""
+    """Each portfolio month by month; symbols weigh equally from the day after purchase."""
     bought_month = F.trunc("held_after", "month")
     days_before = F.when(bought_month == F.col("month_start"), F.day("held_after")).otherwise(0)
     daily_means = _by_day("avg(if({day} > days_before, {column}, null))")
@@ -91,9 +92,11 @@ def monthly_performance(holdings: DataFrame, bars: DataFrame) -> DataFrame:
 
 def valued_lots(holdings: DataFrame, adjusted: DataFrame) -> DataFrame:
     """Every open lot at its purchase price and its latest price, both in today's shares."""
-    lots = open_lots(holdings).withColumn("as_of", F.coalesce("bought_on", F.expr("date'0001-01-01'")))
+    before_any_bar = F.expr("date'0001-01-01'")
+    lots = open_lots(holdings).withColumn("as_of", F.coalesce("bought_on", before_any_bar))
+    quotes = _purchase_quotes(lots, adjusted)
     valued = materialize(
-        salted_join(lots, _purchase_quotes(lots, adjusted), ["symbol", "as_of"], spread_by="holding_id").select(
+        salted_join(lots, quotes, ["symbol", "as_of"], spread_by="holding_id").select(
             "holding_id",
             "portfolio_id",
             "symbol",
@@ -113,7 +116,9 @@ def valued_lots(holdings: DataFrame, adjusted: DataFrame) -> DataFrame:
     )
 
 
-def value_at_risk(holdings: DataFrame, bars: DataFrame, confidences: Sequence[int] = (95, 99)) -> DataFrame:
+def value_at_risk(
+    holdings: DataFrame, bars: DataFrame, confidences: Sequence[int] = (95, 99)
+) -> DataFrame:
     """One-day value at risk and expected shortfall, replaying history on today's positions.
 
     Every date on which a held symbol has a return is a scenario. The value at risk is the smallest
@@ -121,8 +126,12 @@ def value_at_risk(holdings: DataFrame, bars: DataFrame, confidences: Sequence[in
     """
     if not confidences or not all(0 < confidence < 100 for confidence in confidences):
         raise ValueError("confidences are percentages between 0 and 100")
-    priced = salted_join(positions(holdings), latest_closes(bars), ["symbol"], spread_by="portfolio_id")
-    exposures = materialize(priced.selectExpr("portfolio_id", "symbol", "shares * price as exposure"))
+    exposure = (F.col("shares") * F.col("price")).alias("exposure")
+    priced = salted_join(
+        positions(holdings), latest_closes(bars), ["symbol"], spread_by="portfolio_id"
+    )
+    exposures = materialize(priced.select("portfolio_id", "symbol", exposure))
+    market_values = exposures.groupBy("portfolio_id").agg(F.sum("exposure").alias("market_value"))
     tail_size = F.expr("cast((scenarios * (100 - confidence) + 99) div 100 as int)")
     threshold = F.element_at("tail", -1)
     beyond = F.aggregate("tail", F.lit(0.0), lambda total, loss: total + (loss - threshold))
@@ -133,7 +142,7 @@ def value_at_risk(holdings: DataFrame, bars: DataFrame, confidences: Sequence[in
         # By now a portfolio has at most one loss per calendar day.
         .groupBy("portfolio_id")
         .agg(F.sort_array(F.flatten(F.collect_list("losses")), asc=False).alias("losses"))
-        .join(exposures.groupBy("portfolio_id").agg(F.sum("exposure").alias("market_value")), "portfolio_id")
+        .join(market_values, "portfolio_id")
         .withColumn("scenarios", F.size("losses").cast("bigint"))
         .withColumn("confidence", F.explode(F.lit(list(confidences))))
         .withColumn("tail", F.slice("losses", 1, tail_size))
@@ -166,14 +175,19 @@ def _with_monthly_returns(holders: DataFrame, bars: DataFrame) -> DataFrame:
 
     That makes a twentieth of the rows that a join by day would hash and shuffle.
     """
-    days = (F.expr(f"max(if(day_no = {day}, daily_return, null)) as {c}") for day, c in _DAY_COLUMNS.items())
+    days = (
+        F.expr(f"max(if(day_no = {day}, daily_return, null)) as {c}")
+        for day, c in _DAY_COLUMNS.items()
+    )
     monthly = (
         with_known_return(bars)
         .select("symbol", month_start(), F.day("trade_date").alias("day_no"), "daily_return")
         .groupBy("symbol", "month_start")
         .agg(F.max("day_no").alias("last_day"), *days)
     )
-    return salted_join(holders, monthly, ["symbol"], spread_by="portfolio_id", rows_per_lane=_HOLDERS_PER_LANE)
+    return salted_join(
+        holders, monthly, ["symbol"], spread_by="portfolio_id", rows_per_lane=_HOLDERS_PER_LANE
+    )
 
 
 def _by_day(template: str) -> Column:

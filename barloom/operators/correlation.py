@@ -58,7 +58,10 @@ def industry_correlations(
 
 
 def correlation_clusters(
-    bars: DataFrame, threshold: float = 0.7, min_sessions: int = 50, block_series: int = _BLOCK_SERIES
+    bars: DataFrame,
+    threshold: float = 0.7,
+    min_sessions: int = 50,
+    block_series: int = _BLOCK_SERIES,
 ) -> DataFrame:
     """Group the stocks of an industry that a chain of correlations of ``threshold`` or more links.
 
@@ -72,14 +75,19 @@ def correlation_clusters(
 
     histories = _return_histories(bars)
     schema = "symbol string, local_root string, links bigint"
-    linked = materialize(_map_industries(histories, local_clusters, schema, min_sessions, block_series))
-    roots = component_roots(linked.select("symbol", "local_root")).withColumnRenamed("node", "symbol")
+    linked = materialize(
+        _map_industries(histories, local_clusters, schema, min_sessions, block_series)
+    )
+    roots = component_roots(linked.select("symbol", "local_root")).toDF("symbol", "root")
     members = materialize(
         histories.select("symbol", F.lit(0).alias("links"))
         .union(linked.select("symbol", "links"))
         .unionByName(roots, allowMissingColumns=True)
         .groupBy("symbol")
-        .agg(F.coalesce(F.min("root"), "symbol").alias("cluster_symbol"), F.sum("links").alias("links"))
+        .agg(
+            F.coalesce(F.min("root"), "symbol").alias("cluster_symbol"),
+            F.sum("links").alias("links"),
+        )
     )
     sizes = members.groupBy("cluster_symbol").agg(F.count("*").alias("cluster_size"))
     sized = salted_join(members, sizes, ["cluster_symbol"], spread_by="symbol")
@@ -92,7 +100,10 @@ def _return_histories(bars: DataFrame) -> DataFrame:
     point = F.when(daily.isNotNull(), F.struct(F.unix_date("trade_date").alias("day"), daily))
     return materialize(
         bars.groupBy("symbol")
-        .agg(F.max_by("industry", "trade_date").alias("industry"), F.collect_list(point).alias("points"))
+        .agg(
+            F.max_by("industry", "trade_date").alias("industry"),
+            F.collect_list(point).alias("points"),
+        )
         .selectExpr("symbol", "industry", "points.day as days", "points.daily_return as returns")
     )
 
@@ -112,14 +123,15 @@ def _aligned(block: pa.Table, axis: np.ndarray) -> np.ndarray:
     """A block's returns as a matrix of symbols by the days of ``axis``; NaN where there is none."""
     days = block["days"].combine_chunks()
     matrix = np.full((block.num_rows, len(axis)), np.nan)
-    cells = pc.list_parent_indices(days).to_numpy(), np.searchsorted(axis, days.flatten().to_numpy())
-    matrix[cells] = pc.list_flatten(block["returns"]).to_numpy()
+    rows = pc.list_parent_indices(days).to_numpy()
+    columns = np.searchsorted(axis, days.flatten().to_numpy())
+    matrix[rows, columns] = pc.list_flatten(block["returns"]).to_numpy()
     return matrix
 
 
 def _pair_statistics(tile: Tile, min_sessions: int) -> _PairStatistics:
     """Moments of every pair over its shared days, from products with the presence masks."""
-    axis = np.union1d(*(pc.list_flatten(block["days"]).to_numpy() for block in (tile.left, tile.right)))
+    axis = np.union1d(pc.list_flatten(tile.left["days"]), pc.list_flatten(tile.right["days"]))
     left, right = _aligned(tile.left, axis), _aligned(tile.right, axis)
     has_x, has_y = (np.isfinite(side).astype(float) for side in (left, right))
     x, y = (np.nan_to_num(side - np.nanmean(side, axis=1, keepdims=True)) for side in (left, right))
@@ -135,7 +147,8 @@ def _pair_statistics(tile: Tile, min_sessions: int) -> _PairStatistics:
     doubtful = (spread_x <= _CANCELLATION * squares_x) | (spread_y <= _CANCELLATION * squares_y)
     for i in np.flatnonzero(doubtful.any(axis=1)):
         cells = i, doubtful[i]
-        spread_x[cells], spread_y[cells], shared[cells] = _exact_moments(left[i], right[doubtful[i]])
+        exact = _exact_moments(left[i], right[doubtful[i]])
+        spread_x[cells], spread_y[cells], shared[cells] = exact
 
     valid = enough & (spread_x > 0) & (spread_y > 0)
     correlation = shared / np.sqrt(np.where(valid, spread_x * spread_y, np.nan))

@@ -27,7 +27,8 @@ def stock_overview(bars: DataFrame) -> DataFrame:
     aged = bars.withColumn("age", F.count("*").over(HISTORY.whole()) - HISTORY.number())
     last_year = aged.where(age <= SESSIONS_PER_YEAR)
     changes = (
-        growth(close, HISTORY.lag(close, period)).alias(f"change_{period}") for period in _CHANGE_PERIODS
+        growth(close, HISTORY.lag(close, period)).alias(f"change_{period}")
+        for period in _CHANGE_PERIODS
     )
     close_in_year = F.when(age < SESSIONS_PER_YEAR, close)
     overview = with_indicators(last_year).select(
@@ -43,7 +44,9 @@ def stock_overview(bars: DataFrame) -> DataFrame:
         F.max(close_in_year).over(HISTORY.whole()).alias(f"high_{SESSIONS_PER_YEAR}"),
         F.min(close_in_year).over(HISTORY.whole()).alias(f"low_{SESSIONS_PER_YEAR}"),
     )
-    latest, market = materialize_measured(overview.where(age == 0).drop("age"), today=F.max("trade_date"))
+    latest, market = materialize_measured(
+        overview.where(age == 0).drop("age"), today=F.max("trade_date")
+    )
     return latest.withColumn("is_current", F.col("trade_date") == F.lit(market["today"]))
 
 
@@ -75,7 +78,8 @@ def period_bars(bars: DataFrame, grains: Sequence[str] = ("week", "month", "year
 def chart_points(bars: DataFrame, slots: int = 100) -> DataFrame:
     """Thin each history to the first, last, lowest and highest bar of ``slots`` equal stretches."""
     close = F.col("close_price")
-    slot = F.floor(slots * (HISTORY.number() - 1).cast("bigint") / F.count("*").over(HISTORY.whole()))
+    bars_before = (HISTORY.number() - 1).cast("bigint")
+    slot = F.floor(slots * bars_before / F.count("*").over(HISTORY.whole()))
     in_slot = Series(keys=("symbol", "slot"), order=("trade_date",))
 
     def is_earliest_with_least(value: Column) -> Column:
@@ -83,6 +87,7 @@ def chart_points(bars: DataFrame, slots: int = 100) -> DataFrame:
         return F.col("trade_date") == F.min(ranked).over(in_slot.whole())["trade_date"]
 
     is_end = in_slot.lag(close).isNull() | in_slot.lead(close).isNull()
+    is_extreme = is_earliest_with_least(close) | is_earliest_with_least(-close)
     return (
         bars.select(
             "symbol",
@@ -91,7 +96,7 @@ def chart_points(bars: DataFrame, slots: int = 100) -> DataFrame:
             close,
             (100 * close / F.first(close).over(HISTORY.whole())).alias("indexed_close"),
         )
-        .withColumn("is_kept", is_end | is_earliest_with_least(close) | is_earliest_with_least(-close))
+        .withColumn("is_kept", is_end | is_extreme)
         .where("is_kept")
         .drop("is_kept")
     )
@@ -114,7 +119,8 @@ def signal_distribution(technical: DataFrame) -> DataFrame:
     """How often each signal occurs by sector and year, and in how many symbols."""
     field = ["sector", "trade_year", "signal_kind"]
     # A symbol's rows are already in one task, so the counts per symbol need no shuffle.
-    combinations = technical.groupBy("symbol", sector_or_unknown(), trade_year(), *signals.SIGNAL_COLUMNS).count()
+    per_symbol = ["symbol", sector_or_unknown(), trade_year(), *signals.SIGNAL_COLUMNS]
+    combinations = technical.groupBy(*per_symbol).count()
     bars = F.sum("bars")
     return (
         signals_by_kind(combinations, "symbol", "sector", "trade_year", "count")
@@ -142,13 +148,18 @@ def signal_reach(technical: DataFrame) -> DataFrame:
         "overbought_symbols": zone == signals.OVERBOUGHT,
     }
     bars = F.sum("bars").alias("bars")
+    sketches = (
+        F.hll_sketch_agg(F.when(F.col(name), symbol), _SKETCH_BITS).alias(name)
+        for name in conditions
+    )
     months = (
         technical.groupBy("symbol", month_start())
         .agg(F.count("*").alias("bars"), *(F.bool_or(c).alias(n) for n, c in conditions.items()))
         .groupBy("month_start")
-        .agg(bars, *(F.hll_sketch_agg(F.when(F.col(n), symbol), _SKETCH_BITS).alias(n) for n in conditions))
+        .agg(bars, *sketches)
     )
-    periods = F.array(*(F.date_format("month_start", form) for form in ("yyyy-MM", "yyyy")), F.lit("all"))
+    month = F.col("month_start")
+    periods = F.array(F.date_format(month, "yyyy-MM"), F.date_format(month, "yyyy"), F.lit("all"))
     return (
         months.withColumn("period", F.explode(periods))
         .groupBy("period")
@@ -158,8 +169,12 @@ def signal_reach(technical: DataFrame) -> DataFrame:
 
 def trend_streaks(technical: DataFrame) -> DataFrame:
     """Each history cut into unbroken runs of one trend signal."""
-    first_close, last_close = F.min_by("close_price", "trade_date"), F.max_by("close_price", "trade_date")
-    marks = {"run": HISTORY.run_number("trend_signal"), "is_last": HISTORY.lead("trade_date").isNull()}
+    first_close = F.min_by("close_price", "trade_date")
+    last_close = F.max_by("close_price", "trade_date")
+    marks = {
+        "run": HISTORY.run_number("trend_signal"),
+        "is_last": HISTORY.lead("trade_date").isNull(),
+    }
     return (
         technical.withColumns(marks)
         .groupBy("symbol", "run", "trend_signal")
@@ -170,5 +185,13 @@ def trend_streaks(technical: DataFrame) -> DataFrame:
             growth(last_close, first_close).alias("change_pct"),
             F.bool_or("is_last").alias("is_latest"),
         )
-        .select("symbol", "start_date", "end_date", "trend_signal", "sessions", "change_pct", "is_latest")
+        .select(
+            "symbol",
+            "start_date",
+            "end_date",
+            "trend_signal",
+            "sessions",
+            "change_pct",
+            "is_latest",
+        )
     )

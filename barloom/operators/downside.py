@@ -47,7 +47,9 @@ def max_drawdowns(adjusted: DataFrame) -> DataFrame:
     )
 
 
-def var_breaches(bars: DataFrame, period: int = SESSIONS_PER_YEAR, confidence: int = 99) -> DataFrame:
+def var_breaches(
+    bars: DataFrame, period: int = SESSIONS_PER_YEAR, confidence: int = 99
+) -> DataFrame:
     """Per symbol and year, how often a return fell below the rolling value at risk.
 
     The limit is the worst ``100 - confidence`` percent point of the ``period`` returns before,
@@ -97,6 +99,6 @@ def return_quantiles(
             F.lit(list(levels)).alias("level"),
             F.percentile_approx("daily_return", fractions, accuracy).alias("return_quantile"),
         )
-        .select("sector", "trade_year", "observations", F.inline(F.arrays_zip("level", "return_quantile")))
-        .select("sector", "trade_year", "level", "observations", "return_quantile")
+        .withColumn("point", F.explode(F.arrays_zip("level", "return_quantile")))
+        .select("sector", "trade_year", "point.level", "observations", "point.return_quantile")
     )

@@ -12,7 +12,11 @@ def price_bands(bars: DataFrame, period: int = 20, width: float = 2.0) -> DataFr
     middle = rolling_mean("close_price", HISTORY, period)
     reach = width * F.stddev_samp("close_price").over(HISTORY.last(period))
     bands = {"band_upper": F.expr("_middle + _reach"), "band_lower": F.expr("_middle - _reach")}
-    return bars.withColumns({"_middle": middle, "_reach": reach}).withColumns(bands).drop("_middle", "_reach")
+    return (
+        bars.withColumns({"_middle": middle, "_reach": reach})
+        .withColumns(bands)
+        .drop("_middle", "_reach")
+    )
 
 
 def true_range(bars: DataFrame, period: int = 14) -> DataFrame:

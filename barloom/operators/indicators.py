@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions import signals
 from barloom.functions.rolling import rolling_mean
-from barloom.functions.windows import HISTORY
+from barloom.functions.windows import HISTORY, Series
 from barloom.operators.cleaning import clean_bars, is_usable
 from barloom.plans.lookback import with_lookback
 from barloom.schemas import BAR_TAGS
@@ -20,32 +20,33 @@ def with_indicators(
     bars: DataFrame,
     settings: IndicatorSettings = DEFAULT_INDICATORS,
     custom: Sequence[CustomIndicator] = (),
+    series: Series = HISTORY,
 ) -> DataFrame:
     """Turn clean bars into the technical dataset, then apply the caller's ``custom`` indicators.
 
     Periods count a symbol's bars, not days, and are shorter at the start of its history. The RSI
     uses plain means. All windows share one shuffle and one sort, and Spark skips those whose
-    columns are never read.
+    columns are never read. A finer ``series`` keeps several versions of a history apart.
     """
     close, previous = F.col("close_price"), F.col("previous_close")
     change = close - previous
     short, mid, long = (F.col(name) for name in settings.average_columns)
 
     averages = {
-        name: rolling_mean("close_price", HISTORY, period)
+        name: rolling_mean("close_price", series, period)
         for name, period in settings.average_columns.items()
     }
-    volatility = F.stddev_samp("daily_return").over(HISTORY.last(settings.volatility_period))
+    volatility = F.stddev_samp("daily_return").over(series.last(settings.volatility_period))
     momentum = {
         "price_change_1d": change,
-        "price_change_pct_1d": change / previous,
+        "price_change_pct_1d": F.try_divide(change, previous),
         settings.volatility_column: volatility,
         "price_gain": signals.gain(change),
         "price_loss": signals.loss(change),
     }
     average_moves = {
-        settings.gain_column: rolling_mean("price_gain", HISTORY, settings.rsi_period),
-        settings.loss_column: rolling_mean("price_loss", HISTORY, settings.rsi_period),
+        settings.gain_column: rolling_mean("price_gain", series, settings.rsi_period),
+        settings.loss_column: rolling_mean("price_loss", series, settings.rsi_period),
     }
     rsi = signals.relative_strength_index(F.col(settings.gain_column), F.col(settings.loss_column))
     verdicts = {
@@ -55,7 +56,7 @@ def with_indicators(
         "trend_signal": signals.trend_signal(short, mid, long),
     }
     technical = (
-        bars.withColumns(averages | {"previous_close": HISTORY.lag(close)})
+        bars.withColumns(averages | {"previous_close": series.lag(close)})
         .withColumns(momentum)
         .withColumns(average_moves)
         .withColumns(verdicts)
@@ -103,4 +104,4 @@ def _extend(technical: DataFrame, indicator: CustomIndicator) -> DataFrame:
     try:
         return extended.select(*(technical[name] for name in technical.columns), *added)
     except AnalysisException as error:
-        raise ValueError("a custom indicator must leave the existing columns as they are") from error
+        raise ValueError("a custom indicator may only add columns") from error

@@ -14,16 +14,6 @@ from barloom.functions.windows import HISTORY, TIMELINE, Series
 from barloom.operators.cleaning import with_known_return
 from barloom.settings import SESSIONS_PER_YEAR
 
-PORTFOLIO_DAY_COLUMNS = (
-    "trade_date",
-    "avg_portfolio_price",
-    "total_volume",
-    "avg_daily_return",
-    "portfolio_volatility",
-    "active_stocks",
-    "avg_rsi",
-)
-
 _SIGNAL_COUNTS = {
     "buy_signals": ("ma_signal", signals.BUY),
     "sell_signals": ("ma_signal", signals.SELL),
@@ -45,13 +35,25 @@ def market_days(technical: DataFrame) -> DataFrame:
     )
 
 
+def portfolio_days(days: DataFrame) -> DataFrame:
+    """The portfolio's figures that depend on a single date, from :func:`market_days`."""
+    return days.select(
+        "trade_date",
+        "avg_portfolio_price",
+        "total_volume",
+        "avg_daily_return",
+        "portfolio_volatility",
+        "active_stocks",
+        "avg_rsi",
+    )
+
+
 def portfolio_performance(days: DataFrame) -> DataFrame:
     """The portfolio that holds every symbol in equal parts, from :func:`market_days`.
 
     ``portfolio_volatility`` is the spread of returns across symbols. Returns add up, uncompounded.
     """
-    portfolio = days.select(*PORTFOLIO_DAY_COLUMNS)
-    return _with_growth(portfolio, TIMELINE, "portfolio_value_normalized")
+    return _with_growth(portfolio_days(days), TIMELINE, "portfolio_value_normalized")
 
 
 def market_summary(days: DataFrame) -> DataFrame:
@@ -73,9 +75,11 @@ def market_breadth(technical: DataFrame, extreme_period: int = SESSIONS_PER_YEAR
     """
     close, change = F.col("close_price"), F.col("price_change_1d")
     seasoned = HISTORY.number() > extreme_period
+    earlier_high = HISTORY.lag(rolling_max("close_price", HISTORY, extreme_period))
+    earlier_low = HISTORY.lag(rolling_min("close_price", HISTORY, extreme_period))
     extremes = {
-        "is_high": seasoned & (close > HISTORY.lag(rolling_max("close_price", HISTORY, extreme_period))),
-        "is_low": seasoned & (close < HISTORY.lag(rolling_min("close_price", HISTORY, extreme_period))),
+        "is_high": seasoned & (close > earlier_high),
+        "is_low": seasoned & (close < earlier_low),
     }
     advancers, decliners = F.count_if(change > 0), F.count_if(change < 0)
     return (
@@ -129,5 +133,5 @@ def return_attribution(bars: DataFrame) -> DataFrame:
 
 
 def _with_growth(days: DataFrame, series: Series, value_column: str) -> DataFrame:
-    cumulative = days.withColumn("cumulative_return", F.sum("avg_daily_return").over(series.so_far()))
-    return cumulative.withColumn(value_column, value_from_100(F.col("cumulative_return")))
+    total = F.sum("avg_daily_return").over(series.so_far())
+    return days.withColumns({"cumulative_return": total, value_column: value_from_100(total)})

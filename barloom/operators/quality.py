@@ -10,7 +10,8 @@ from barloom.schemas import BAR_KEY, BAR_NUMBERS
 
 def drop_reason() -> Column:
     """Why cleaning drops a raw bar: ``bad_close``, else ``bad_volume``; null if it is kept."""
-    return F.when(~is_positive("close_price"), "bad_close").when(~is_positive("volume"), "bad_volume")
+    no_close, no_volume = ~is_positive("close_price"), ~is_positive("volume")
+    return F.when(no_close, "bad_close").when(no_volume, "bad_volume")
 
 
 def dropped_bars(raw: DataFrame) -> DataFrame:
@@ -58,7 +59,9 @@ def session_gaps(raw: DataFrame, calendar: DataFrame) -> DataFrame:
     """
     day, usable, is_session = F.col("trade_date"), F.col("usable"), F.col("is_session")
     usable_day = F.when(usable, day)
-    is_outermost = day.isin(F.min(usable_day).over(HISTORY.whole()), F.max(usable_day).over(HISTORY.whole()))
+    is_outermost = day.isin(
+        F.min(usable_day).over(HISTORY.whole()), F.max(usable_day).over(HISTORY.whole())
+    )
     edges = (
         raw.select(*BAR_KEY, is_usable().alias("usable"))
         .distinct()

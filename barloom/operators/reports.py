@@ -10,6 +10,7 @@ from barloom.datasets import RISK, Dataset
 from barloom.functions.groupings import trade_year
 from barloom.functions.measures import for_ranking
 from barloom.operators.cleaning import is_usable
+from barloom.settings import DEFAULT_INDICATORS, IndicatorSettings
 
 
 def date_span() -> list[Column]:
@@ -20,7 +21,9 @@ def date_span() -> list[Column]:
 def load_by_symbol(raw: DataFrame) -> DataFrame:
     """How many rows and distinct sessions each symbol loaded, and the dates they span."""
     return raw.groupBy("symbol").agg(
-        F.count("*").alias("records"), F.count_distinct("trade_date").alias("sessions"), *date_span()
+        F.count("*").alias("records"),
+        F.count_distinct("trade_date").alias("sessions"),
+        *date_span(),
     )
 
 
@@ -42,7 +45,9 @@ def load_total(raw: DataFrame, universe: DataFrame) -> DataFrame:
 def dataset_totals(bars: DataFrame) -> DataFrame:
     """One row with the number of bars and symbols, and the dates they span."""
     return bars.agg(
-        F.count("*").alias("total_records"), F.count_distinct("symbol").alias("symbols"), *date_span()
+        F.count("*").alias("total_records"),
+        F.count_distinct("symbol").alias("symbols"),
+        *date_span(),
     )
 
 
@@ -76,9 +81,12 @@ def latest_traded_symbols(raw: DataFrame, count: int) -> DataFrame:
     return raw.join(F.broadcast(leaders), "symbol", "left_semi")
 
 
-def latest_technical(technical: DataFrame, count: int = 5) -> DataFrame:
+def latest_technical(
+    technical: DataFrame, count: int = 5, settings: IndicatorSettings = DEFAULT_INDICATORS
+) -> DataFrame:
     """The most recent technical rows with their main indicators."""
-    shown = technical.select("trade_date", "symbol", "close_price", "ma_20", "rsi", "ma_signal", "rsi_signal")
+    indicators = (settings.signal_average_column, "rsi", "ma_signal", "rsi_signal")
+    shown = technical.select("trade_date", "symbol", "close_price", *indicators)
     return _top(shown, [F.desc("trade_date"), "symbol"], count)
 
 
@@ -93,7 +101,12 @@ def latest_portfolio(portfolio: DataFrame, count: int = 5) -> DataFrame:
 def risk_ranking(risk: DataFrame, count: int = 10) -> DataFrame:
     """The stocks with the highest annualised return, with their risk figures."""
     return _best_returns(risk, count).select(
-        "place", "symbol", "annualized_return", "annualized_volatility", "sharpe_ratio", "risk_category"
+        "place",
+        "symbol",
+        "annualized_return",
+        "annualized_volatility",
+        "sharpe_ratio",
+        "risk_category",
     )
 
 

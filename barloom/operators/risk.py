@@ -1,4 +1,4 @@
-"""Return against volatility per stock: the risk dataset, its matrix and the yearly ranking."""
+"""Return against volatility per stock: the risk dataset, total returns, matrix and ranking."""
 
 from itertools import product
 
@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from barloom.functions.groupings import sector_or_unknown, trade_year
 from barloom.functions.measures import (
+    TOLERANCE,
     annualized_return,
     annualized_volatility,
     deviation,
     for_ranking,
+    growth,
     sharpe_ratio,
 )
-from barloom.functions.windows import Series
+from barloom.functions.windows import HISTORY, Series
 from barloom.plans.ordering import with_place
 from barloom.settings import DEFAULT_RISK, SESSIONS_PER_YEAR, RiskSettings
 
@@ -67,21 +69,51 @@ def with_categories(measures: DataFrame, settings: RiskSettings = DEFAULT_RISK)
     )
 
 
+def total_return_metrics(adjusted: DataFrame, sessions: int = SESSIONS_PER_YEAR) -> DataFrame:
+    """What holding each stock really earned: from close to close, compounded and across splits.
+
+    The risk dataset measures only the move within each session. ``overnight_return`` is the part
+    that it misses, and ``sortino_ratio`` relates the mean return to the falls alone.
+    """
+    change, changes = F.col("adj_change_pct"), F.count("adj_change_pct")
+    first, last = F.min_by("adj_close", "trade_date"), F.max_by("adj_close", "trade_date")
+    opening = F.when(F.col("adj_open") > 0, F.col("adj_open"))
+    fall = F.least(change, F.lit(0.0))
+    downside = F.sqrt(F.try_divide(F.sum(fall * fall), changes))
+    mean = F.avg(change)
+    sortino = F.when(downside > TOLERANCE, sharpe_ratio(mean, downside, sessions))
+    return (
+        adjusted.withColumn("overnight", growth(opening, HISTORY.lag("adj_close")))
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("sessions"),
+            growth(last, first).alias("total_return"),
+            F.try_divide(sessions * F.log(last / first), changes).alias("annualized_log_growth"),
+            annualized_return(F.avg("overnight"), sessions).alias("overnight_return"),
+            annualized_volatility(deviation(change), sessions).alias("annualized_volatility"),
+            sharpe_ratio(mean, deviation(change), sessions).alias("sharpe_ratio"),
+            sortino.alias("sortino_ratio"),
+        )
+    )
+
+
 def risk_return_matrix(risk: DataFrame) -> DataFrame:
     """The risk dataset by sector and both categories, with every subtotal marked ``(all)``.
 
     The grand total holds every stock, and Spark's ``median`` would gather them in one task's
     memory. So each cell is ranked by a distributed sort, and its middle places are averaged.
     """
+    own_or_all = ((F.col(axis), F.lit(ALL).alias(axis)) for axis in _MATRIX_AXES)
     cells = (
-        F.struct(
-            F.lit(number).alias("grouping"),
-            *((F.lit(ALL) if total else F.col(a)).alias(a) for a, total in zip(_MATRIX_AXES, totals)),
-        )
-        for number, totals in enumerate(product((False, True), repeat=len(_MATRIX_AXES)))
+        F.struct(F.lit(number).alias("grouping"), *labels)
+        for number, labels in enumerate(product(*own_or_all))
     )
     members = risk.withColumn("sector", sector_or_unknown()).select(
-        F.inline(F.array(*cells)), "symbol", "annualized_return", "annualized_volatility", "sharpe_ratio"
+        F.inline(F.array(*cells)),
+        "symbol",
+        "annualized_return",
+        "annualized_volatility",
+        "sharpe_ratio",
     )
     cell = ["grouping", *_MATRIX_AXES]
     is_middle = F.abs(2 * F.col("place") - F.col("group_size") - 1) <= 1
@@ -127,4 +159,5 @@ def yearly_risk_ranking(bars: DataFrame, min_returns: int = 20) -> DataFrame:
 
 
 def _first_label(rules: dict[str, Column], otherwise: str) -> Column:
-    return F.coalesce(*(F.when(applies, label) for label, applies in rules.items()), F.lit(otherwise))
+    labels = (F.when(applies, label) for label, applies in rules.items())
+    return F.coalesce(*labels, F.lit(otherwise))

@@ -29,7 +29,9 @@ class Banding:
     bits: int
 
     @classmethod
-    def for_search(cls, series: int, bucket_series: int, threshold: float, miss_rate: float) -> "Banding":
+    def for_search(
+        cls, series: int, bucket_series: int, threshold: float, miss_rate: float
+    ) -> "Banding":
         """Enough bits for buckets of the wanted size, and enough bands to keep the miss rate."""
         bits = max(_MIN_BITS, math.ceil(math.log2(max(series, 1) / bucket_series)))
         found_per_band = (1 - math.acos(threshold) / math.pi) ** bits

@@ -11,12 +11,16 @@ def split_adjusted(bars: DataFrame, splits: DataFrame) -> DataFrame:
     """Prices and volumes in the shares of the symbol's latest bar. Later splits don't count."""
     factor = F.col("split_factor")
     later_splits = _combined_ratio(after=F.col("trade_date"), through=F.col("last_date"))
-    prices = ((F.col(f"{p}_price") / factor).alias(f"adj_{p}") for p in ("open", "high", "low", "close"))
+    prices = (
+        (F.col(f"{p}_price") / factor).alias(f"adj_{p}") for p in ("open", "high", "low", "close")
+    )
     dated = bars.withColumn("last_date", F.max("trade_date").over(HISTORY.whole()))
     return (
         _with_splits(dated, splits)
         .withColumn("split_factor", F.coalesce(later_splits, F.lit(1.0)))
-        .select("symbol", "trade_date", factor, *prices, (F.col("volume") * factor).alias("adj_volume"))
+        .select(
+            "symbol", "trade_date", factor, *prices, (F.col("volume") * factor).alias("adj_volume")
+        )
         .withColumn("adj_change_pct", growth(F.col("adj_close"), HISTORY.lag("adj_close")))
     )
 

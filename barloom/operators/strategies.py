@@ -16,7 +16,9 @@ from barloom.plans.lineage import materialize_measured
 from barloom.plans.ordering import with_place
 
 
-def crossovers(technical: DataFrame, pairs: Sequence[tuple[int, int]] = ((5, 20), (20, 50))) -> DataFrame:
+def crossovers(
+    technical: DataFrame, pairs: Sequence[tuple[int, int]] = ((5, 20), (20, 50))
+) -> DataFrame:
     """The bars on which a fast average has changed to the other side of a slow one.
 
     Touching and turning back is no crossover, so BUY and SELL alternate.
@@ -44,7 +46,9 @@ def crossovers(technical: DataFrame, pairs: Sequence[tuple[int, int]] = ((5, 20)
 def signal_effectiveness(technical: DataFrame, horizons: Sequence[int] = (1, 5, 20)) -> DataFrame:
     """What closes did some bars after each signal. ``edge`` is the lead over all bars' mean."""
     outcomes = (
-        F.struct(F.lit(horizon).alias("horizon"), HISTORY.lead("close_price", horizon).alias("later"))
+        F.struct(
+            F.lit(horizon).alias("horizon"), HISTORY.lead("close_price", horizon).alias("later")
+        )
         for horizon in horizons
     )
     observed = (
@@ -70,7 +74,7 @@ def signal_effectiveness(technical: DataFrame, horizons: Sequence[int] = (1, 5,
 
 
 def average_signal_backtest(technical: DataFrame) -> DataFrame:
-    """Per symbol: holding from the bar after a BUY through the next SELL, against always holding."""
+    """Per symbol: holding after each BUY through the next SELL, against always holding."""
     held, earning = F.col("held"), F.col("earning")
     standing_signal = HISTORY.latest_before(F.nullif("ma_signal", F.lit(signals.HOLD)))
     return (
@@ -94,12 +98,13 @@ def rsi_trades(technical: DataFrame) -> DataFrame:
     A trade still open at the end of the history has no exit and no return.
     """
     zone, day, close = F.col("rsi_signal"), F.col("trade_date"), F.col("close_price")
+    last_extreme = HISTORY.latest_before(F.nullif(zone, F.lit(signals.NEUTRAL)))
     was_open = F.col("last_extreme").eqNullSafe(signals.OVERSOLD)
     enters = ~was_open & (zone == signals.OVERSOLD)
     exits = zone == signals.OVERBOUGHT
     entry_price, exit_price = F.min_by(close, day), F.max(F.when(exits, close))
     return (
-        technical.withColumn("last_extreme", HISTORY.latest_before(F.nullif(zone, F.lit(signals.NEUTRAL))))
+        technical.withColumn("last_extreme", last_extreme)
         .where(was_open | enters)
         .withColumn("trade_no", F.count_if(enters).over(HISTORY.so_far()))
         .groupBy("symbol", "trade_no")

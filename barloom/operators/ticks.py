@@ -1,5 +1,7 @@
 """Single trades: indicators, intraday bars, price alerts and last prices."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,12 @@ def distinct_trades(ticks: DataFrame) -> DataFrame:
     return valid_trades(ticks).dropDuplicates(["trade_id", "symbol"])
 
 
+def session_dates(ticks: DataFrame) -> list[date]:
+    """The dates that the feed covers, as plain values that can filter a scan of the bars."""
+    dates = ticks.select(F.col("traded_at").cast("date").alias("day")).distinct()
+    return sorted(row.day for row in dates.collect())
+
+
 def trade_indicators(
     trades: DataFrame, settings: IndicatorSettings = DEFAULT_INDICATORS, chunk_rows: int = 20_000
 ) -> DataFrame:
@@ -65,7 +73,7 @@ def trade_indicators(
             price,
             *averages,
             "rsi",
-            signals.average_signal(price, F.col(f"ma_{settings.mid_period}")).alias("ma_signal"),
+            signals.average_signal(price, F.col(settings.signal_average_column)).alias("ma_signal"),
             (session_total("turnover") / session_total("shares")).alias("session_vwap"),
         )
     )

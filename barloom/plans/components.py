@@ -49,6 +49,6 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("node").agg(F.min("neighbour").alias("lowest"))
-    moved = F.when(F.col("neighbour") == F.col("lowest"), F.col("node")).otherwise(F.col("neighbour"))
+    moved = F.expr("if(neighbour = lowest, node, neighbour)")
     joined = salted_join(edges, lowest, ["node"], spread_by="neighbour")
     return joined.select(moved.alias("node"), F.col("lowest").alias("neighbour")).distinct()

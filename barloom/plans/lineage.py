@@ -20,7 +20,9 @@ def measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Obser
     return rows.observe(observation, *named), observation
 
 
-def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, /, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and return aggregates of the rows from the same pass."""
     observed, observation = measured(rows, **aggregates)
     return materialize(observed), observation.get

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.queries import (
+    audits,
     clients,
     dashboards,
     indicators,
@@ -20,7 +21,19 @@ from barloom.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_AREAS = (loading, publishing, indicators, maintenance, dashboards, strategies, risk, clients, models, streams)
+_AREAS = (
+    loading,
+    publishing,
+    indicators,
+    maintenance,
+    audits,
+    dashboards,
+    strategies,
+    risk,
+    clients,
+    models,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Query]:

@@ -11,11 +11,22 @@ from barloom.sources.tables import distinct_symbols, read_table
 from barloom.storage import new_work_folder
 
 # The tickers whose closes are tabulated unless the caller names others.
-WATCHLIST = ("QALDO", "QEBRI", "QIMTA", "QOSVE", "QURVO", "ZALPO", "ZEMVI", "ZIVTA", "ZOKNE", "ZUDVO")
+WATCHLIST = (
+    "QALDO",
+    "QEBRI",
+    "QIMTA",
+    "QOSVE",
+    "QURVO",
+    "ZALPO",
+    "ZEMVI",
+    "ZIVTA",
+    "ZOKNE",
+    "ZUDVO",
+)
 
 
 def extract_raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each listed symbol's first usable provider answer into tagged raw bars, stored as CSV."""
+    """Store each listed symbol's first usable provider answer as tagged raw bars in CSV."""
     return ingest.extract_bars(
         read_table(spark, data_dir, "provider_responses"),
         read_table(spark, data_dir, "symbol_universe"),
@@ -25,7 +36,7 @@ def extract_raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every provider answer whether it can be loaded and why not; quarantine the bad ones."""
+    """Say whether each provider answer can be loaded and why not; quarantine the bad ones."""
     answers = read_table(spark, data_dir, "provider_responses")
     return ingest.screen_responses(answers, new_work_folder(spark, "response-quarantine"))
 
@@ -62,7 +73,8 @@ def load_report_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_report_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the whole load against the symbols expected; fail if it is empty."""
-    return ingest.report_load(read_raw(spark, data_dir), read_table(spark, data_dir, "symbol_universe"))
+    universe = read_table(spark, data_dir, "symbol_universe")
+    return ingest.report_load(read_raw(spark, data_dir), universe)
 
 
 def recent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +89,8 @@ def aligned_close_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retag_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw bars under today's company names, sectors and industries."""
-    retagged = tagging.retag(read_raw(spark, data_dir), read_table(spark, data_dir, "symbol_metadata"))
+    metadata = read_table(spark, data_dir, "symbol_metadata")
+    retagged = tagging.retag(read_raw(spark, data_dir), metadata)
     return write_parquet(retagged, new_work_folder(spark, "retagged"))
 
 
@@ -93,9 +106,11 @@ def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of trading sessions that are missing from each history."""
-    return quality.session_gaps(read_raw(spark, data_dir), read_table(spark, data_dir, "trading_calendar"))
+    calendar = read_table(spark, data_dir, "trading_calendar")
+    return quality.session_gaps(read_raw(spark, data_dir), calendar)
 
 
 def price_jump_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """List large jumps from close to close and say which of them a split explains."""
-    return splits.price_jumps(read_bars(spark, data_dir), read_table(spark, data_dir, "stock_splits"))
+    announced = read_table(spark, data_dir, "stock_splits")
+    return splits.price_jumps(read_bars(spark, data_dir), announced)

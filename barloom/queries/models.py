@@ -51,4 +51,5 @@ def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _held_out_forecasts(spark: SparkSession, data_dir: str, task: ForecastTask) -> DataFrame:
     technical = read_technical(spark, data_dir)
-    return fit_and_evaluate(task, technical, HELD_OUT_FROM, new_work_folder(spark, "model")).forecasts
+    model_path = new_work_folder(spark, "model")
+    return fit_and_evaluate(task, technical, HELD_OUT_FROM, model_path).forecasts

@@ -12,7 +12,6 @@ from barloom.queries.inputs import read_bars, read_raw, read_risk, read_technica
 from barloom.schemas import BAR_TAGS
 from barloom.sinks.csv_folder import CsvFolder
 from barloom.sinks.database import configured_database
-from barloom.sinks.parquet import ParquetFolder
 from barloom.sinks.warehouse import Warehouse
 from barloom.sources.tables import read_table
 from barloom.storage import new_work_folder
@@ -45,7 +44,7 @@ def daily_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_market_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run from provider answers to the four datasets, and return control totals of all outputs."""
     run = _run_market(spark, data_dir, "full")
-    return reports.control_totals({RAW: run.raw_bars} | run.datasets)
+    return reports.control_totals({RAW: run.load.loaded} | run.datasets)
 
 
 def compact_market_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,11 +59,18 @@ def custom_universe_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.run_for_symbols(read_raw(spark, data_dir), symbols, folder).datasets[PORTFOLIO]
 
 
+def landed_csv_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run from landed CSV lines to the four datasets, and return their control totals."""
+    lines = read_table(spark, data_dir, "raw_csv_lines")
+    run = analysis.run_landed_lines(lines, new_work_folder(spark, "landed-run"))
+    return reports.control_totals(run.datasets)
+
+
 def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four datasets as tables of a new catalog database, and total them by year."""
     location = new_work_folder(spark, "market")
     warehouse = Warehouse(location.rpartition("/")[2].replace("-", "_"), location)
-    tables = analysis.publish_datasets(read_raw(spark, data_dir), warehouse)
+    tables = analysis.publish_datasets(read_bars(spark, data_dir, *BAR_TAGS), warehouse)
     return reports.control_totals(tables, by_year=True).drop("first_date", "last_date")
 
 
@@ -72,8 +78,8 @@ def database_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the four datasets into the configured database, and total its tables."""
     folder = new_work_folder(spark, "export")
     database = configured_database(spark, f"{folder}/database")
-    datasets = analysis.publish_datasets(read_raw(spark, data_dir), ParquetFolder(folder))
-    return reports.control_totals({d: database.upsert(d, rows) for d, rows in datasets.items()})
+    tables = analysis.export_datasets(read_bars(spark, data_dir, *BAR_TAGS), database, folder)
+    return reports.control_totals(tables)
 
 
 def dataset_totals(spark: SparkSession, data_dir: str) -> DataFrame:

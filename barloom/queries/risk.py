@@ -13,6 +13,11 @@ def yearly_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.yearly_risk_ranking(read_bars(spark, data_dir, "sector"))
 
 
+def total_return_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each stock's return and risk from close to close, adjusted for splits."""
+    return risk.total_return_metrics(read_adjusted(spark, data_dir))
+
+
 def max_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each stock's deepest split-adjusted fall from a peak, and its recovery."""
     return downside.max_drawdowns(read_adjusted(spark, data_dir))

@@ -17,4 +17,5 @@ _DEFAULTS = {
 
 def build_session(name: str = "barloom", config: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session or join the running one. Master and sizing come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=_DEFAULTS | dict(config or {})).getOrCreate()
+    settings = _DEFAULTS | dict(config or {})
+    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()

@@ -1,7 +1,9 @@
 """Periods, bounds and market conventions that shape the analysis."""
 
+import tomllib
 from collections.abc import Callable
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -37,6 +39,11 @@ class IndicatorSettings:
         periods = (self.short_period, self.mid_period, self.long_period)
         return {f"ma_{period}": period for period in periods}
 
+    @property
+    def signal_average_column(self) -> str:
+        """The moving average that prices are held against for BUY and SELL."""
+        return f"ma_{self.mid_period}"
+
     @property
     def volatility_column(self) -> str:
         return f"volatility_{self.volatility_period}d"
@@ -88,3 +95,13 @@ class AnalysisSettings:
 
 
 DEFAULT_ANALYSIS = AnalysisSettings()
+
+
+def load_settings(path: str) -> AnalysisSettings:
+    """Read a TOML file whose ``[indicators]`` and ``[risk]`` tables override the defaults."""
+    tables = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    if unknown := tables.keys() - {"indicators", "risk"}:
+        raise ValueError(f"unknown settings in {path}: {', '.join(sorted(unknown))}")
+    return AnalysisSettings(
+        IndicatorSettings(**tables.get("indicators", {})), RiskSettings(**tables.get("risk", {}))
+    )

@@ -21,7 +21,7 @@ _READ_OPTIONS = _DIALECT | {
     "multiLine": True,
     "mode": "FAILFAST",
     # An empty field stays null with any marker. With one that no text holds, "" stays empty text.
-    "nullValue": "￿",
+    "nullValue": "\uffff",
 }
 
 
@@ -50,9 +50,10 @@ def write_report_csv(
 
 
 def write_raw_csv(bars: DataFrame, path: str) -> DataFrame:
-    """Write raw bars under their file headings, by symbol and date, and return them as read back."""
-    columns = (format_decimal(F.col(name)) if name in BAR_NUMBERS else name for name in RAW_HEADINGS)
-    write_csv(bars.sortWithinPartitions(*BAR_KEY).select(*columns).toDF(*RAW_HEADINGS.values()), path)
+    """Write raw bars under their file headings, by symbol and date; return them as read back."""
+    numbers = {name: format_decimal(F.col(name)) for name in BAR_NUMBERS}
+    lines = bars.sortWithinPartitions(*BAR_KEY).withColumns(numbers).select(*RAW_HEADINGS)
+    write_csv(lines.toDF(*RAW_HEADINGS.values()), path)
     return read_raw_csv(bars.sparkSession, path)
 
 

@@ -1,7 +1,7 @@
 """Upserting datasets into a relational database over JDBC."""
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
@@ -28,7 +28,7 @@ class Database:
     """
 
     url: str = field(repr=False)
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    properties: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     text_length: int = 2_000
 
@@ -39,29 +39,30 @@ class Database:
         all of the rows or none, and repeating the call changes nothing.
         """
         spark = rows.sparkSession
-        key = F.to_json(F.struct(*dataset.key))
-        keyed = rows.withColumn(_ROW_KEY, F.sha2(key, 256).substr(1, _ROW_KEY_CHARACTERS))
+        digest = F.sha2(F.to_json(F.struct(*dataset.key)), 256).substr(1, _ROW_KEY_CHARACTERS)
+        keyed = rows.withColumn(_ROW_KEY, digest)
+        texts = [name for name, kind in rows.dtypes if kind == "string"]
         table, staging = dataset.name, f"{dataset.name}_{uuid.uuid4().hex[:12]}"
+        self._append(keyed.limit(0), staging)
         with self._session(spark) as session:
-            row_key = session.quote(_ROW_KEY)
-            if not session.has_table(table):
-                texts = [name for name, kind in rows.dtypes if kind == "string"]
-                self._append(keyed.limit(0), table, bounded_texts=texts)
-                session.run(f"CREATE UNIQUE INDEX {table}_key ON {table} ({row_key})")
-            self._append(keyed.limit(0), staging)
             try:
                 self._append(keyed, staging)
+                row_key = session.quote(_ROW_KEY)
+                if not session.has_table(table):
+                    self._append(keyed.limit(0), table, bounded_texts=texts)
+                    session.run(f"CREATE UNIQUE INDEX {table}_key ON {table} ({row_key})")
+                columns = values = ", ".join(map(session.quote, keyed.columns))
                 # A task that is retried after it committed has staged its rows twice.
-                distinct = "DISTINCT" if session.count(staging) > rows.count() else ""
-                columns = ", ".join(map(session.quote, keyed.columns))
+                if session.count(staging) > rows.count():
+                    values = self._distinct_values(session, keyed.columns, texts)
                 session.run(
                     f"DELETE FROM {table} WHERE {row_key} IN (SELECT {row_key} FROM {staging})",
-                    f"INSERT INTO {table} ({columns}) SELECT {distinct} {columns} FROM {staging}",
+                    f"INSERT INTO {table} ({columns}) SELECT {values} FROM {staging}",
                 )
             finally:
                 session.run(f"DROP TABLE {staging}")
         shares = [f"{row_key} LIKE '{digit}%'" for digit in _HEX_DIGITS]
-        stored = spark.read.jdbc(self.url, table, predicates=shares, properties=dict(self.properties))
+        stored = spark.read.jdbc(self.url, table, predicates=shares, properties=self.properties)
         return stored.coalesce(self.connections).select(*rows.columns)
 
     def _append(self, keyed: DataFrame, table: str, bounded_texts: Sequence[str] = ()) -> None:
@@ -70,14 +71,23 @@ class Database:
             createTableColumnTypes=", ".join(f"{name} VARCHAR({n})" for name, n in lengths.items()),
             numPartitions=self.connections,
             batchsize=10_000,
-        ).jdbc(self.url, table, mode="append", properties=dict(self.properties))
+        ).jdbc(self.url, table, mode="append", properties=self.properties)
+
+    def _distinct_values(
+        self, session: "_Session", columns: Sequence[str], texts: Sequence[str]
+    ) -> str:
+        """A select list without repeats. Staged text is unbounded, which not all can compare."""
+        values = {name: session.quote(name) for name in columns}
+        values |= {name: f"CAST({values[name]} AS VARCHAR({self.text_length}))" for name in texts}
+        return f"DISTINCT {', '.join(values.values())}"
 
     @contextmanager
     def _session(self, spark: SparkSession) -> Iterator["_Session"]:
-        properties = spark._jvm.java.util.Properties()
+        java = spark._jvm.java
+        properties = java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
-        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             connection.setAutoCommit(False)
             yield _Session(connection)
 
@@ -133,5 +143,7 @@ def configured_database(spark: SparkSession, folder: str) -> Database:
     location = urlparse(folder)
     if not storage.runs_locally(spark) or location.scheme not in ("", "file"):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    spark._jvm.java.lang.System.setProperty(
+        "derby.stream.error.method", "java.io.Writer.nullWriter"
+    )
     return Database(f"jdbc:derby:{location.path};create=true", connections=1)

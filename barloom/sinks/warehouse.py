@@ -35,5 +35,7 @@ class Warehouse:
             writer = rows.select("*", trade_year()).write.partitionBy("trade_year")
         else:
             writer = rows.write
+        # A static overwrite also drops the years that no longer have rows.
+        writer.options(path=f"{self.location}/{dataset.name}", partitionOverwriteMode="static")
         writer.saveAsTable(self.table_name(dataset), format="parquet", mode="overwrite")
         return spark.table(self.table_name(dataset)).select(*rows.columns)

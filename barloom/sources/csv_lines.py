@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barloom.functions.text import parse_date, parse_decimal
 from barloom.functions.windows import Series
 from barloom.plans.lineage import materialize
-from barloom.schemas import BAR_NUMBERS, BAR_TAGS, RAW_BARS, RAW_HEADINGS, ddl
+from barloom.schemas import BAR_KEY, BAR_NUMBERS, BAR_TAGS, RAW_BARS, RAW_HEADINGS, ddl
 
 HEADER_LINE = ",".join(RAW_HEADINGS.values())
 
@@ -66,6 +66,13 @@ def good_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("outcome") == GOOD).select("file_name", "line_no", *RAW_BARS)
 
 
+def last_landed_bars(loaded: DataFrame) -> DataFrame:
+    """One raw bar per symbol and date. Where lines disagree, the last of the last file counts."""
+    values = F.struct(*BAR_NUMBERS, *BAR_TAGS)
+    last = F.max_by(values, F.struct("file_name", "line_no")).alias("last")
+    return loaded.groupBy(*BAR_KEY).agg(last).select(*BAR_KEY, "last.*").select(*RAW_BARS)
+
+
 def malformed_lines(classified: DataFrame) -> DataFrame:
     """The classified lines that can't be loaded, with the reason."""
     malformed = classified.where(F.col("outcome").isin(*FAULTS))

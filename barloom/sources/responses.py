@@ -92,7 +92,9 @@ def unpack_bars(answers: DataFrame, latest: int | None = None) -> DataFrame:
     entries = answers.select("*", F.explode(daily).alias("key", "fields"))
     if latest is not None:
         entries = entries.where(F.col("key") >= F.col("first_key"))
-    numbers = (parse_decimal(F.col("fields")[field]).alias(n) for n, field in PROVIDER_FIELDS.items())
+    numbers = (
+        parse_decimal(F.col("fields")[field]).alias(n) for n, field in PROVIDER_FIELDS.items()
+    )
     return entries.select(F.col("key").try_cast("date").alias("trade_date"), *numbers, *carried)
 
 

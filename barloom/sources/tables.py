@@ -20,7 +20,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = INPUT_TABLES[name]
     stored = spark.read.parquet(table_path(data_dir, name))
     require_columns(stored, schema, name)
-    return stored.selectExpr(*(f"cast({column} as {kind}) {column}" for column, kind in schema.items()))
+    return stored.selectExpr(
+        *(f"cast({column} as {kind}) {column}" for column, kind in schema.items())
+    )
 
 
 def distinct_symbols(spark: SparkSession, symbols: Symbols) -> DataFrame:

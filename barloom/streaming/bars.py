@@ -29,13 +29,22 @@ def risk_job(raw: DataFrame, folder: str, settings: RiskSettings = DEFAULT_RISK)
 
 
 def signal_job(
-    updates: DataFrame, history: DataFrame, folder: str, settings: IndicatorSettings = DEFAULT_INDICATORS
+    updates: DataFrame,
+    history: DataFrame,
+    folder: str,
+    settings: IndicatorSettings = DEFAULT_INDICATORS,
 ) -> StreamJob:
     """Keep indicators and signals current for the streamed bars, on top of the raw ``history``.
 
     The history is read only when the job first starts in ``folder``.
     """
-    columns = ["close_price", *settings.average_columns, settings.volatility_column, "rsi", *SIGNAL_COLUMNS]
+    columns = [
+        "close_price",
+        *settings.average_columns,
+        settings.volatility_column,
+        "rsi",
+        *SIGNAL_COLUMNS,
+    ]
     table = TechnicalTable(updates.sparkSession, f"{folder}/table", settings, columns)
     if not table.exists():
         table.build(history)
@@ -48,7 +57,10 @@ def signal_job(
 
 
 def summary_job(
-    updates: DataFrame, history: DataFrame, folder: str, settings: IndicatorSettings = DEFAULT_INDICATORS
+    updates: DataFrame,
+    history: DataFrame,
+    folder: str,
+    settings: IndicatorSettings = DEFAULT_INDICATORS,
 ) -> StreamJob:
     """Keep the daily market summary of the raw ``history`` current as bars stream in.
 
@@ -57,4 +69,6 @@ def summary_job(
     table = summary_table(updates.sparkSession, f"{folder}/table", settings)
     if not table.exists():
         table.build(history)
-    return StreamJob(folder, updates, apply_batch=lambda batch, _: table.refresh(batch), read=table.read)
+    return StreamJob(
+        folder, updates, apply_batch=lambda batch, _: table.refresh(batch), read=table.read
+    )

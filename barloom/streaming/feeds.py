@@ -9,18 +9,25 @@ from barloom.schemas import INPUT_TABLES, ddl
 from barloom.sources.tables import read_table
 
 
-def landing_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
+def landing_feed(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000
+) -> DataFrame:
     """Stream the files that land in ``folder``, by the declared schema of the input ``table``."""
     reader = spark.readStream.schema(ddl(INPUT_TABLES[table]))
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(
+        folder, recursiveFileLookup=True
+    )
 
 
-def replay_feed(spark: SparkSession, data_dir: str, table: str, folder: str, batches: int = 3) -> DataFrame:
+def replay_feed(
+    spark: SparkSession, data_dir: str, table: str, folder: str, batches: int = 3
+) -> DataFrame:
     """Play a stored table back as a stream of about ``batches`` batches, in no particular order.
 
-    Its rows are dealt unchanged into files in the new ``folder``, in parallel and without a shuffle.
+    Its rows are dealt unchanged into files in the new ``folder``, without a shuffle.
     """
-    dealt = read_table(spark, data_dir, table).withColumn("deal", F.monotonically_increasing_id() % batches)
+    deal = F.monotonically_increasing_id() % batches
+    dealt = read_table(spark, data_dir, table).withColumn("deal", deal)
     dealt.write.parquet(folder, partitionBy="deal")
     files = spark.read.schema(dealt.schema).parquet(folder).inputFiles()
     return landing_feed(spark, folder, table, max(1, math.ceil(len(files) / batches)))

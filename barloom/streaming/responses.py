@@ -13,7 +13,9 @@ from barloom.sources.tables import Symbols, distinct_symbols
 from barloom.streaming.job import StreamJob
 
 
-def raw_bar_job(responses: DataFrame, symbols: Symbols, metadata: DataFrame, folder: str) -> StreamJob:
+def raw_bar_job(
+    responses: DataFrame, symbols: Symbols, metadata: DataFrame, folder: str
+) -> StreamJob:
     """Keep each listed symbol's bars from its earliest usable answer, whenever that arrives.
 
     Unusable answers go to ``quarantine`` in ``folder``, with their status.
@@ -21,16 +23,23 @@ def raw_bar_job(responses: DataFrame, symbols: Symbols, metadata: DataFrame, fol
     spark = responses.sparkSession
     listed = distinct_symbols(spark, symbols)
     # Keyed by symbol alone, so that an earlier answer replaces all bars of a later one.
-    bars = KeyedTable(spark, f"{folder}/raw_bars", RAW_BARS | {"response_id": "bigint"}, ("symbol",))
+    bars = KeyedTable(
+        spark, f"{folder}/raw_bars", RAW_BARS | {"response_id": "bigint"}, ("symbol",)
+    )
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         is_bad = F.col("status") != OK
-        checked = materialize(check_responses(batch).withColumn("body", F.when(is_bad, F.col("body"))))
-        write_parquet(checked.where(is_bad).drop("daily"), f"{folder}/quarantine/batch_id={batch_id}")
+        checked = materialize(
+            check_responses(batch).withColumn("body", F.when(is_bad, F.col("body")))
+        )
+        write_parquet(
+            checked.where(is_bad).drop("daily"), f"{folder}/quarantine/batch_id={batch_id}"
+        )
 
         answers = fetch_outcomes(checked.where(~is_bad)).join(listed, "symbol", "left_semi")
         stored = bars.read().groupBy("symbol").agg(F.min("response_id").alias("stored_id"))
-        earlier = answers.join(stored, "symbol", "left").where("stored_id is null or response_id < stored_id")
+        is_earlier = F.expr("stored_id is null or response_id < stored_id")
+        earlier = answers.join(stored, "symbol", "left").where(is_earlier)
         bars.apply(unpack_bars(with_company_tags(earlier, metadata)))
 
     return StreamJob(folder, responses, ingest, lambda: bars.read().drop("response_id"))

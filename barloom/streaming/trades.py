@@ -12,7 +12,12 @@ from barloom.schemas import BAR_KEY, Schema
 from barloom.sinks.keyed_table import KeyedTable
 from barloom.streaming.job import StreamJob, detach, upsert_job
 
-_CLOSES: Schema = {"symbol": "string", "trade_date": "date", "close_price": "double", "next_date": "date"}
+_CLOSES: Schema = {
+    "symbol": "string",
+    "trade_date": "date",
+    "close_price": "double",
+    "next_date": "date",
+}
 _ALERTS: Schema = {
     "symbol": "string",
     "trade_date": "date",
@@ -25,7 +30,12 @@ _ALERTS: Schema = {
     "largest_move": "double",
     "batch_id": "bigint",
 }
-_POSITIONS: Schema = {"portfolio_id": "bigint", "symbol": "string", "lots": "bigint", "shares": "double"}
+_POSITIONS: Schema = {
+    "portfolio_id": "bigint",
+    "symbol": "string",
+    "lots": "bigint",
+    "shares": "double",
+}
 _PRICES: Schema = {"symbol": "string", "price": "double", "traded_at": "timestamp_ntz"}
 _VALUES: Schema = {
     "portfolio_id": "bigint",
@@ -38,12 +48,14 @@ _VALUES: Schema = {
 
 
 def intraday_bar_job(feed: DataFrame, folder: str, width: str = "1 hour") -> StreamJob:
-    """Keep price bars of the given width. A late trade revises the bar of the time it was traded."""
+    """Keep price bars of the given width. A late trade revises the bar that it belongs to."""
     bars = ticks.intraday_bars(ticks.distinct_trades(feed), width)
     return upsert_job(bars, ("symbol", "bar_start"), folder)
 
 
-def price_alert_job(feed: DataFrame, history: DataFrame, folder: str, threshold: float = 0.05) -> StreamJob:
+def price_alert_job(
+    feed: DataFrame, history: DataFrame, folder: str, threshold: float = 0.05
+) -> StreamJob:
     """Keep a row per symbol, date and direction with trades beyond ``threshold`` of the last close.
 
     The closes of the raw ``history`` are stored once, each with the date of the next, so that a
@@ -53,14 +65,18 @@ def price_alert_job(feed: DataFrame, history: DataFrame, folder: str, threshold:
     alerts = KeyedTable(spark, f"{folder}/table", _ALERTS, ticks.ALERT_KEY)
     closes = KeyedTable(spark, f"{folder}/closes", _CLOSES, BAR_KEY, by_year=True)
     if not closes.exists():
-        closes.replace(clean_bars(history, tags=()).withColumn("next_date", HISTORY.lead("trade_date")))
+        closes.replace(
+            clean_bars(history, tags=()).withColumn("next_date", HISTORY.lead("trade_date"))
+        )
 
     def count_in(batch: DataFrame, batch_id: int) -> None:
         trades = detach(batch, spark)
         first_date = trades.agg(F.min("traded_at").cast("date")).first()[0]
         if first_date is None:
             return
-        in_force = closes.read().where(F.col("next_date").isNull() | (F.col("next_date") >= first_date))
+        in_force = closes.read().where(
+            F.col("next_date").isNull() | (F.col("next_date") >= first_date)
+        )
         stored = alerts.read().where(F.col("trade_date") >= first_date)
         # Counts add up, so a batch that was committed before a stop must not be added again.
         if stored.where(F.col("batch_id") == batch_id).isEmpty():
@@ -69,10 +85,14 @@ def price_alert_job(feed: DataFrame, history: DataFrame, folder: str, threshold:
             combined = ticks.combine_alerts(fresh.unionByName(continued))
             alerts.apply(combined.withColumn("batch_id", F.lit(batch_id)))
 
-    return StreamJob(folder, ticks.distinct_trades(feed), count_in, lambda: alerts.read().drop("batch_id"))
+    return StreamJob(
+        folder, ticks.distinct_trades(feed), count_in, lambda: alerts.read().drop("batch_id")
+    )
 
 
-def portfolio_value_job(feed: DataFrame, holdings: DataFrame, history: DataFrame, folder: str) -> StreamJob:
+def portfolio_value_job(
+    feed: DataFrame, holdings: DataFrame, history: DataFrame, folder: str
+) -> StreamJob:
     """Keep every portfolio valued at the latest trades, or else at the last closes of ``history``.
 
     A batch revalues only the portfolios that hold one of its symbols. Holdings and history are read
@@ -84,12 +104,16 @@ def portfolio_value_job(feed: DataFrame, holdings: DataFrame, history: DataFrame
     values = KeyedTable(spark, f"{folder}/table", _VALUES, ("portfolio_id",))
     if not values.exists():
         positions.replace(clients.positions(holdings))
-        prices.replace(clients.latest_closes(usable_bars(history)).withColumn("traded_at", F.lit(None)))
+        prices.replace(
+            clients.latest_closes(usable_bars(history)).withColumn("traded_at", F.lit(None))
+        )
         values.replace(clients.live_values(positions.read(), prices.read()))
 
     def revalue(batch: DataFrame, _: int) -> None:
         traded = prices.apply(batch).select("symbol")
-        affected = positions.read().join(traded, "symbol", "left_semi").select("portfolio_id").distinct()
+        affected = (
+            positions.read().join(traded, "symbol", "left_semi").select("portfolio_id").distinct()
+        )
         values.apply(clients.live_values(matching(positions.read(), affected), prices.read()))
 
     return StreamJob(folder, ticks.last_prices(ticks.valid_trades(feed)), revalue, values.read)

@@ -1,30 +1,42 @@
 """Comparing results regardless of row order, and running the SQL statements."""
 
+from collections.abc import Mapping
+
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from barloom.queries.sql import statement
 from barloom.schemas import INPUT_TABLES
 from barloom.sources.tables import table_path
+from tests.builders import Row, arrow_table
 
 
 def run_sql(text: str, data_dir: str) -> pa.Table:
-    with duckdb.connect() as database:
-        for table in INPUT_TABLES:
-            database.read_parquet(table_path(data_dir, table)).create_view(table)
-        return database.sql(text).to_arrow_table()
+    """The result of SQL over the input tables in a folder."""
+    tables = {name: pq.read_table(table_path(data_dir, name)) for name in INPUT_TABLES}
+    return _run(text, tables)
+
+
+def stated(name: str, **tables: list[Row]) -> pa.Table:
+    """The result of a SQL statement over input tables given as rows."""
+    return _run(
+        statement(name), {table: arrow_table(table, rows) for table, rows in tables.items()}
+    )
 
 
-def stated_result(name: str, data_dir: str) -> pa.Table:
-    return run_sql(statement(name), data_dir)
+def records(rows: DataFrame, *order: str) -> list[Row]:
+    """The rows as dictionaries, sorted by the given columns."""
+    table = rows.toArrow()
+    return (table.sort_by([(name, "ascending") for name in order]) if order else table).to_pylist()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows; doubles may differ by rounding."""
     actual, expected = _sorted(actual), _sorted(expected)
-    assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
+    assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for name in actual.column_names:
         ours, theirs = actual[name], expected[name]
@@ -32,10 +44,17 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         if pa.types.is_floating(ours.type):
             np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), 1e-8, 1e-9, err_msg=name)
         else:
-            different = [pair for pair in zip(ours.to_pylist(), theirs.to_pylist()) if pair[0] != pair[1]]
+            different = [(a, b) for a, b in zip(ours.to_pylist(), theirs.to_pylist()) if a != b]
             assert not different, f"{name} differs in {len(different)} rows, as in {different[:3]}"
 
 
+def _run(text: str, tables: Mapping[str, pa.Table]) -> pa.Table:
+    with duckdb.connect() as database:
+        for name, table in tables.items():
+            database.register(name, table)
+        return database.sql(text).to_arrow_table()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]
 

@@ -4,12 +4,16 @@ import pytest
 
 from barloom.session import build_session
 
+pytest.register_assert_rewrite("tests.compare")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     config = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # Test inputs are tiny, so the JVM's slower, optimising compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.log.level": "ERROR",
@@ -19,6 +23,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    """The folder that holds the sample markets sf0.001, sf0.01 and sf0.1."""
     return os.environ["TEST_DATA_DIR"]
 
 
