@@ -82,8 +82,7 @@ def indicators_between(
         raise ValueError(f"the range starts on {first}, after its end on {last}")
     in_range = F.col("trade_date") >= first
     usable = raw.where(is_usable() & (F.col("trade_date") <= last))
-    starts = usable.where(in_range).select("symbol", F.lit(first).alias("start_date")).distinct()
-    needed = with_lookback(usable, starts, settings.lookback, first)
+    needed = with_lookback(usable, usable.where(in_range), settings.lookback, first)
     return with_indicators(clean_bars(needed, tags), settings).where(in_range)
 
 

@@ -3,7 +3,7 @@
 Bars are first reduced to one row per date, so running totals only ever see a calendar's worth.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions import signals
@@ -14,46 +14,59 @@ from barloom.functions.windows import HISTORY, TIMELINE, Series
 from barloom.operators.cleaning import with_known_return
 from barloom.settings import SESSIONS_PER_YEAR
 
-_SIGNAL_COUNTS = {
+SIGNAL_COUNTS = {
     "buy_signals": ("ma_signal", signals.BUY),
     "sell_signals": ("ma_signal", signals.SELL),
     "oversold_count": ("rsi_signal", signals.OVERSOLD),
     "overbought_count": ("rsi_signal", signals.OVERBOUGHT),
 }
 
-
-def market_days(technical: DataFrame) -> DataFrame:
-    """One row per date with everything that the portfolio and the summary need, in one pass."""
-    return technical.groupBy("trade_date").agg(
+# The technical columns that the figures of a date are made from.
+DAY_INPUTS = ("close_price", "volume", "daily_return", "rsi", "ma_signal", "rsi_signal")
+
+PORTFOLIO_COLUMNS = (
+    "trade_date",
+    "avg_portfolio_price",
+    "total_volume",
+    "avg_daily_return",
+    "portfolio_volatility",
+    "active_stocks",
+    "avg_rsi",
+    "cumulative_return",
+    "portfolio_value_normalized",
+)
+
+
+def day_measures() -> list[Column]:
+    """Aggregates of a date's technical rows: everything the portfolio and the summary need."""
+    return [
         F.count("*").alias("active_stocks"),
+        F.count("daily_return").alias("known_returns"),
         F.sum("volume").alias("total_volume"),
         F.avg("close_price").alias("avg_portfolio_price"),
         F.avg("daily_return").alias("avg_daily_return"),
         F.stddev_samp("daily_return").alias("portfolio_volatility"),
         F.avg("rsi").alias("avg_rsi"),
-        *(F.count_if(F.col(c) == label).alias(n) for n, (c, label) in _SIGNAL_COUNTS.items()),
-    )
+        *(F.count_if(F.col(c) == label).alias(n) for n, (c, label) in SIGNAL_COUNTS.items()),
+    ]
 
 
-def portfolio_days(days: DataFrame) -> DataFrame:
-    """The portfolio's figures that depend on a single date, from :func:`market_days`."""
-    return days.select(
-        "trade_date",
-        "avg_portfolio_price",
-        "total_volume",
-        "avg_daily_return",
-        "portfolio_volatility",
-        "active_stocks",
-        "avg_rsi",
-    )
+def market_days(technical: DataFrame) -> DataFrame:
+    """One row per date with its :func:`day_measures`."""
+    return technical.groupBy("trade_date").agg(*day_measures())
+
+
+def with_portfolio_growth(days: DataFrame) -> DataFrame:
+    """Add the equal-weight portfolio's cumulative return, uncompounded, and its value from 100."""
+    return _with_growth(days, TIMELINE, "portfolio_value_normalized")
 
 
 def portfolio_performance(days: DataFrame) -> DataFrame:
     """The portfolio that holds every symbol in equal parts, from :func:`market_days`.
 
-    ``portfolio_volatility`` is the spread of returns across symbols. Returns add up, uncompounded.
+    ``portfolio_volatility`` is the spread of returns across symbols, not over time.
     """
-    return _with_growth(portfolio_days(days), TIMELINE, "portfolio_value_normalized")
+    return with_portfolio_growth(days).select(*PORTFOLIO_COLUMNS)
 
 
 def market_summary(days: DataFrame) -> DataFrame:
@@ -64,7 +77,7 @@ def market_summary(days: DataFrame) -> DataFrame:
         "total_volume / active_stocks as market_avg_volume",
         "avg_rsi as market_avg_rsi",
         "active_stocks as stocks_traded",
-        *_SIGNAL_COUNTS,
+        *SIGNAL_COUNTS,
     )
 
 

@@ -81,6 +81,11 @@ def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(1).selectExpr(*columns).limit(0)
 
 
+def conform(rows: DataFrame, schema: Schema) -> DataFrame:
+    """Exactly the schema's columns, in its order and with its types."""
+    return rows.selectExpr(*(f"cast(`{n}` as {kind}) as `{n}`" for n, kind in schema.items()))
+
+
 def require_columns(rows: DataFrame, required: Iterable[str], subject: str) -> None:
     """Fail before any work starts, naming every required column that ``rows`` lacks."""
     present = set(rows.columns)

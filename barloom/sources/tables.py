@@ -5,7 +5,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.schemas import INPUT_TABLES, require_columns
+from barloom.schemas import INPUT_TABLES, conform, require_columns
 
 Symbols = DataFrame | Sequence[str]
 
@@ -20,9 +20,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = INPUT_TABLES[name]
     stored = spark.read.parquet(table_path(data_dir, name))
     require_columns(stored, schema, name)
-    return stored.selectExpr(
-        *(f"cast({column} as {kind}) {column}" for column, kind in schema.items())
-    )
+    return conform(stored, schema)
 
 
 def distinct_symbols(spark: SparkSession, symbols: Symbols) -> DataFrame:

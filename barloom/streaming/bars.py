@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from barloom.datasets import RISK
 from barloom.functions.signals import SIGNAL_COLUMNS
-from barloom.jobs.daily_tables import summary_table
+from barloom.jobs.daily_table import DailyTable
 from barloom.jobs.technical_table import TechnicalTable
 from barloom.operators.cleaning import is_usable, usable_bars, with_session_measures
 from barloom.operators.revisions import newest_versions
@@ -66,9 +66,9 @@ def summary_job(
 
     The history is read only when the job first starts in ``folder``.
     """
-    table = summary_table(updates.sparkSession, f"{folder}/table", settings)
+    table = DailyTable(updates.sparkSession, f"{folder}/table", settings)
     if not table.exists():
         table.build(history)
     return StreamJob(
-        folder, updates, apply_batch=lambda batch, _: table.refresh(batch), read=table.read
+        folder, updates, apply_batch=lambda batch, _: table.refresh(batch), read=table.read_summary
     )

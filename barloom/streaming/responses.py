@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from barloom.operators.tagging import with_company_tags
 from barloom.plans.lineage import materialize
-from barloom.schemas import RAW_BARS
+from barloom.schemas import RAW_BARS, Schema
 from barloom.sinks.keyed_table import KeyedTable
 from barloom.sinks.parquet import write_parquet
-from barloom.sources.responses import OK, check_responses, fetch_outcomes, unpack_bars
+from barloom.sources.responses import OK, check_responses, unpack_bars
 from barloom.sources.tables import Symbols, distinct_symbols
 from barloom.streaming.job import StreamJob
 
+_IN_USE: Schema = {"symbol": "string", "response_id": "bigint"}
+
 
 def raw_bar_job(
     responses: DataFrame, symbols: Symbols, metadata: DataFrame, folder: str
@@ -23,9 +25,9 @@ def raw_bar_job(
     spark = responses.sparkSession
     listed = distinct_symbols(spark, symbols)
     # Keyed by symbol alone, so that an earlier answer replaces all bars of a later one.
-    bars = KeyedTable(
-        spark, f"{folder}/raw_bars", RAW_BARS | {"response_id": "bigint"}, ("symbol",)
-    )
+    bars = KeyedTable(spark, f"{folder}/raw_bars", RAW_BARS, ("symbol",))
+    # Which answer each symbol's bars are from, so that a batch never reads the stored bars.
+    in_use = KeyedTable(spark, f"{folder}/answers_in_use", _IN_USE, ("symbol",))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         is_bad = F.col("status") != OK
@@ -35,11 +37,24 @@ def raw_bar_job(
         write_parquet(
             checked.where(is_bad).drop("daily"), f"{folder}/quarantine/batch_id={batch_id}"
         )
-
-        answers = fetch_outcomes(checked.where(~is_bad)).join(listed, "symbol", "left_semi")
-        stored = bars.read().groupBy("symbol").agg(F.min("response_id").alias("stored_id"))
-        is_earlier = F.expr("stored_id is null or response_id < stored_id")
-        earlier = answers.join(stored, "symbol", "left").where(is_earlier)
-        bars.apply(unpack_bars(with_company_tags(earlier, metadata)))
-
-    return StreamJob(folder, responses, ingest, lambda: bars.read().drop("response_id"))
+        chosen = materialize(_earlier_answers(checked.where(~is_bad), in_use.read(), listed))
+        answers = checked.join(with_company_tags(chosen, metadata), list(_IN_USE))
+        bars.apply(unpack_bars(answers))
+        # Noted last: after a stop before this line, the same bars are simply written again.
+        in_use.apply(chosen)
+
+    return StreamJob(folder, responses, ingest, bars.read)
+
+
+def _earlier_answers(usable: DataFrame, in_use: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each listed symbol's first usable answer, unless it or an earlier one is in use."""
+    first = F.min("response_id").alias("response_id")
+    return (
+        usable.select(*_IN_USE)
+        .unionByName(in_use.toDF("symbol", "used_id"), allowMissingColumns=True)
+        .groupBy("symbol")
+        .agg(first, F.min("used_id").alias("used_id"))
+        .where("used_id is null or response_id < used_id")
+        .join(listed, "symbol", "left_semi")
+        .drop("used_id")
+    )

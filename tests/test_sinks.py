@@ -154,6 +154,26 @@ def test_a_keyed_table_follows_its_changes_through_compaction(table):
     assert len(table.obsolete_folders()) == 4
 
 
+def test_compaction_leaves_a_large_snapshot_alone(spark, table):
+    table.replace(raw_bars(spark, [bar(f"S{n}", 0, n / 7) for n in range(20_000)]))
+    snapshot = set(table.read().inputFiles())
+    for values in ({"S1": 1.0}, {"S2": None}, {"S1": 3.0}):
+        change(table, values)
+    assert len(table.obsolete_folders()) == 3
+    assert snapshot < set(table.read().inputFiles())
+    assert closes(table) == {f"S{n}": n / 7 for n in range(20_000) if n != 2} | {"S1": 3.0}
+
+
+def test_changes_can_be_followed_until_the_table_is_replaced(spark, table):
+    for close in (1.0, 2.0, 3.0, 4.0):
+        change(table, {"A": close})
+    assert sorted(row.close_price for row in table.changes_after(2).collect()) == [3.0, 4.0]
+    table.replace(raw_bars(spark, [bar("B", 0, 5.0)]))
+    assert table.changes_after(2) is None
+    assert table.changes_after(table.last_commit()).isEmpty()
+    assert closes(table) == {"B": 5.0}
+
+
 def test_a_change_replaces_all_rows_of_its_key(spark, table):
     table.replace(raw_bars(spark, history("A", [1.0, 2.0]) + history("B", [3.0, 4.0])))
     before = table.read()
