@@ -71,6 +71,8 @@ def _analyse_options(parser: argparse.ArgumentParser) -> None:
     target.add_argument("--resume", action="store_true", help="keep what a stopped run finished")
     target.add_argument("--warehouse", metavar="DATABASE", help="publish as catalog tables")
     target.add_argument("--jdbc", metavar="URL", help="also upsert into this database")
+    parser.add_argument("--buckets", type=int, help="bucket the warehouse's bars by symbol")
+    parser.add_argument("--feeds", metavar="FOLDER", help="also publish the dashboard feeds")
 
 
 def _closes_options(parser: argparse.ArgumentParser) -> None:
@@ -102,6 +104,11 @@ def _stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--data", help="folder of the tables that stand still")
     parser.add_argument("--folder", required=True, help="folder for the table and its progress")
     parser.add_argument("--every", help='keep running, with a batch every "10 seconds" or so')
+    parser.add_argument(
+        "--redelivery-window",
+        metavar="INTERVAL",
+        help='how long a trade may be sent again, such as "3 days"; by default for ever',
+    )
 
 
 def _query_options(parser: argparse.ArgumentParser) -> None:

@@ -5,9 +5,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.datasets import PORTFOLIO, RISK, TECHNICAL, Dataset
+from barloom.datasets import PORTFOLIO, RISK, TECHNICAL, Dataset, Destination
 from barloom.errors import NoDataError
 from barloom.jobs import analysis, ingest
+from barloom.jobs.dashboards import publish_feeds
 from barloom.jobs.resume import run_resumable
 from barloom.jobs.technical_table import TechnicalTable
 from barloom.operators import reports
@@ -65,10 +66,9 @@ def analyse(spark: SparkSession, args: Namespace) -> None:
         database = Database(args.jdbc)
         datasets = analysis.export_datasets(clean_bars(raw), database, args.output, args.settings)
     else:
-        target = Warehouse(
-            args.warehouse, args.output
-        ) if args.warehouse else CsvFolder(args.output)
-        datasets = analysis.publish_datasets(clean_bars(raw), target, args.settings)
+        datasets = analysis.publish_datasets(clean_bars(raw), _destination(args), args.settings)
+    if args.feeds:
+        publish_feeds(datasets[TECHNICAL], args.feeds, args.settings)
     _show_reports(datasets, args)
 
 
@@ -131,8 +131,15 @@ def _stored_bars(spark: SparkSession, args: Namespace) -> DataFrame:
     return _table(spark, args, "raw_bars")
 
 
+def _destination(args: Namespace) -> Destination:
+    if args.warehouse:
+        return Warehouse(args.warehouse, args.output, args.buckets)
+    return CsvFolder(args.output)
+
+
 def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
-    feed, folder = landing_feed(spark, args.landing, STREAM_FEEDS[args.job]), args.folder
+    feed = landing_feed(spark, args.landing, STREAM_FEEDS[args.job])
+    folder, window = args.folder, args.redelivery_window
 
     def table(name: str) -> DataFrame:
         return _table(spark, args, name)
@@ -150,9 +157,9 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
         case "risk":
             return bars.risk_job(feed, folder, args.settings.risk)
         case "intraday-bars":
-            return trades.intraday_bar_job(feed, folder)
+            return trades.intraday_bar_job(feed, folder, redelivery_window=window)
         case "price-alerts":
-            return trades.price_alert_job(feed, table("raw_bars"), folder)
+            return trades.price_alert_job(feed, table("raw_bars"), folder, redelivery_window=window)
         case _:
             holdings = table("portfolio_holdings")
             return trades.portfolio_value_job(feed, holdings, table("raw_bars"), folder)

@@ -15,7 +15,7 @@ from barloom.operators.tagging import with_company_tags
 from barloom.plans.joins import matching
 from barloom.plans.lineage import materialize, materialize_measured
 from barloom.settings import COMPACT_SESSIONS
-from barloom.sinks.csv_folder import write_csv, write_raw_csv, write_report_csv
+from barloom.sinks.csv_folder import write_csv, write_daily_csv, write_raw_csv
 from barloom.sinks.parquet import write_parquet
 from barloom.sources import csv_lines
 from barloom.sources.responses import OK, check_responses, failures, listed_outcomes, unpack_bars
@@ -100,8 +100,7 @@ def export_close_matrix(
     if found["failed"]:
         _log.warning("no closes for %s", ", ".join(sorted(found["failed"])))
     matrix = close_matrix(unpack_bars(outcomes, latest=sessions), tickers)
-    written = write_report_csv(matrix, f"{folder}/closing_prices", ["trade_date"])
-    return Load(written, failures(outcomes))
+    return Load(write_daily_csv(matrix, f"{folder}/closing_prices"), failures(outcomes))
 
 
 def screen_responses(responses: DataFrame, quarantine_path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barloom import storage
 from barloom.datasets import Dataset
+from barloom.functions.hashing import row_hash
 from barloom.jobs.analysis import publish_datasets
 from barloom.operators.cleaning import clean_bars
 from barloom.operators.reports import control_totals
@@ -80,7 +81,5 @@ class _Journal:
 
 def _fingerprint(raw: DataFrame, settings: AnalysisSettings) -> str:
     """A digest of the settings and the bars that ignores row order and file layout."""
-    # The hash skips nulls, so their positions are hashed as well.
-    row_hash = F.xxhash64(*RAW_BARS, *(F.isnull(name) for name in RAW_BARS))
-    contents = raw.agg(F.count("*"), F.sum(row_hash.cast("decimal(20, 0)"))).first()
+    contents = raw.agg(F.count("*"), F.sum(row_hash(RAW_BARS).cast("decimal(20, 0)"))).first()
     return hashlib.sha256(repr((tuple(contents), settings)).encode()).hexdigest()[:32]

@@ -9,30 +9,34 @@ from barloom.functions import signals
 from barloom.functions.groupings import month_start, sector_or_unknown, trade_year
 from barloom.functions.measures import growth
 from barloom.functions.windows import HISTORY, Series
-from barloom.operators.indicators import signals_by_kind, with_indicators
+from barloom.operators.indicators import signals_by_kind
 from barloom.plans.lineage import materialize_measured
-from barloom.settings import SESSIONS_PER_YEAR
+from barloom.settings import DEFAULT_INDICATORS, SESSIONS_PER_YEAR, IndicatorSettings
 
 GRAINS = ("week", "month", "quarter", "year")
 _CHANGE_PERIODS = (5, 20, SESSIONS_PER_YEAR)
 _SKETCH_BITS = 14
 
 
-def stock_overview(bars: DataFrame) -> DataFrame:
+def last_year(bars: DataFrame) -> DataFrame:
+    """Each symbol's last year of bars and the one before it: all that the overview looks at."""
+    is_recent = HISTORY.lead("trade_date", SESSIONS_PER_YEAR + 1).isNull()
+    return bars.withColumn("is_recent", is_recent).where("is_recent").drop("is_recent")
+
+
+def stock_overview(technical: DataFrame) -> DataFrame:
     """Each symbol's latest bar with its signals, recent changes and range over the last year.
 
     ``is_current`` is false for symbols that stopped trading before the rest of the market.
     """
-    close, age = F.col("close_price"), F.col("age")
-    aged = bars.withColumn("age", F.count("*").over(HISTORY.whole()) - HISTORY.number())
-    last_year = aged.where(age <= SESSIONS_PER_YEAR)
+    close = F.col("close_price")
     changes = (
         growth(close, HISTORY.lag(close, period)).alias(f"change_{period}")
         for period in _CHANGE_PERIODS
     )
-    close_in_year = F.when(age < SESSIONS_PER_YEAR, close)
-    overview = with_indicators(last_year).select(
-        "age",
+    close_in_year = F.when(HISTORY.lead("trade_date", SESSIONS_PER_YEAR).isNull(), close)
+    overview = technical.select(
+        HISTORY.lead("trade_date").isNull().alias("is_latest"),
         "symbol",
         "trade_date",
         "company_name",
@@ -45,7 +49,7 @@ def stock_overview(bars: DataFrame) -> DataFrame:
         F.min(close_in_year).over(HISTORY.whole()).alias(f"low_{SESSIONS_PER_YEAR}"),
     )
     latest, market = materialize_measured(
-        overview.where(age == 0).drop("age"), today=F.max("trade_date")
+        overview.where("is_latest").drop("is_latest"), today=F.max("trade_date")
     )
     return latest.withColumn("is_current", F.col("trade_date") == F.lit(market["today"]))
 
@@ -102,7 +106,9 @@ def chart_points(bars: DataFrame, slots: int = 100) -> DataFrame:
     )
 
 
-def rsi_heatmap(technical: DataFrame) -> DataFrame:
+def rsi_heatmap(
+    technical: DataFrame, settings: IndicatorSettings = DEFAULT_INDICATORS
+) -> DataFrame:
     """RSI by symbol and month, with the sessions spent oversold and overbought."""
     zone = F.col("rsi_signal")
     return technical.groupBy("symbol", month_start()).agg(
@@ -111,7 +117,7 @@ def rsi_heatmap(technical: DataFrame) -> DataFrame:
         F.max_by("rsi", "trade_date").alias("month_end_rsi"),
         F.count_if(zone == signals.OVERSOLD).alias("oversold_sessions"),
         F.count_if(zone == signals.OVERBOUGHT).alias("overbought_sessions"),
-        signals.rsi_zone(F.avg("rsi")).alias("rsi_zone"),
+        signals.rsi_zone(F.avg("rsi"), settings).alias("rsi_zone"),
     )
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.windows import HISTORY, TIMELINE
-from barloom.operators.cleaning import is_positive, is_usable
-from barloom.schemas import BAR_KEY, BAR_NUMBERS
+from barloom.operators.cleaning import distinct_bars, is_positive, is_usable
+from barloom.schemas import BAR_KEY
 
 
 def drop_reason() -> Column:
@@ -27,9 +27,9 @@ def quality_by_symbol(raw: DataFrame) -> DataFrame:
     run_length = kept_no - F.max(F.when(starts_run, kept_no)).over(HISTORY.so_far()) + 1
     has_open = F.coalesce(F.col("open_price") != 0, F.lit(False))
     in_range = F.coalesce(close.between(F.col("low_price"), F.col("high_price")), F.lit(False))
-    return (
-        raw.groupBy(*BAR_KEY, *BAR_NUMBERS)
-        .agg(F.count("*").alias("copies"), drop_reason().alias("reason"))
+    findings = (
+        distinct_bars(raw, tags=())
+        .withColumn("reason", drop_reason())
         .withColumns(
             {
                 "kept_no": F.count_if(kept).over(HISTORY.so_far()),
@@ -39,8 +39,6 @@ def quality_by_symbol(raw: DataFrame) -> DataFrame:
         .withColumn("run_length", run_length)
         .groupBy("symbol")
         .agg(
-            F.sum("copies").alias("raw_rows"),
-            F.sum(F.col("copies") - 1).alias("repeated_rows"),
             F.count_if(reason == "bad_close").alias("bad_close"),
             F.count_if(reason == "bad_volume").alias("bad_volume"),
             F.count_if(kept).alias("kept_rows"),
@@ -49,6 +47,11 @@ def quality_by_symbol(raw: DataFrame) -> DataFrame:
             F.coalesce(F.max("run_length"), F.lit(0)).alias("longest_flat_run"),
         )
     )
+    loaded = raw.groupBy("symbol").agg(F.count("*").alias("raw_rows"))
+    repeated = F.expr("raw_rows - bad_close - bad_volume - kept_rows").alias("repeated_rows")
+    return findings.join(loaded, "symbol").select(
+        *loaded.columns, repeated, *findings.drop("symbol").columns
+    )
 
 
 def session_gaps(raw: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -63,8 +66,8 @@ def session_gaps(raw: DataFrame, calendar: DataFrame) -> DataFrame:
         F.min(usable_day).over(HISTORY.whole()), F.max(usable_day).over(HISTORY.whole())
     )
     edges = (
-        raw.select(*BAR_KEY, is_usable().alias("usable"))
-        .distinct()
+        distinct_bars(raw, tags=())
+        .select(*BAR_KEY, is_usable().alias("usable"))
         .join(F.broadcast(_calendar_positions(raw, calendar)), "trade_date")
         .withColumns(
             {

@@ -19,11 +19,22 @@ def date_span() -> list[Column]:
 
 
 def load_by_symbol(raw: DataFrame) -> DataFrame:
-    """How many rows and distinct sessions each symbol loaded, and the dates they span."""
-    return raw.groupBy("symbol").agg(
-        F.count("*").alias("records"),
-        F.count_distinct("trade_date").alias("sessions"),
-        *date_span(),
+    """How many rows and distinct sessions each symbol loaded, and the dates they span.
+
+    Dates are counted as bits, 64 days to a number. That is exact, merges repeats where they are
+    read, and shuffles a row for every two months of a history instead of one for every bar.
+    """
+    stretch = F.expr("shiftright(unix_date(trade_date), 6)")
+    day_bit = F.expr("shiftleft(1L, unix_date(trade_date) & 63)")
+    return (
+        raw.groupBy("symbol", stretch)
+        .agg(F.count("*").alias("records"), F.bit_or(day_bit).alias("days"), *date_span())
+        .groupBy("symbol")
+        .agg(
+            F.sum("records").alias("records"),
+            F.sum(F.bit_count("days")).alias("sessions"),
+            *_overall_span(),
+        )
     )
 
 
@@ -37,17 +48,16 @@ def load_total(raw: DataFrame, universe: DataFrame) -> DataFrame:
         F.count_if(is_expected).alias("symbols_expected"),
         F.count_if(is_expected & is_loaded).alias("symbols_loaded"),
         F.count_if(~is_expected).alias("symbols_unexpected"),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
+        *_overall_span(),
     )
 
 
 def dataset_totals(bars: DataFrame) -> DataFrame:
-    """One row with the number of bars and symbols, and the dates they span."""
-    return bars.agg(
-        F.count("*").alias("total_records"),
-        F.count_distinct("symbol").alias("symbols"),
-        *date_span(),
+    """One row with the number of distinct bars and symbols, and the dates they span."""
+    return load_by_symbol(bars).agg(
+        F.coalesce(F.sum("sessions"), F.lit(0)).alias("total_records"),
+        F.count("*").alias("symbols"),
+        *_overall_span(),
     )
 
 
@@ -71,6 +81,15 @@ def control_totals(datasets: Mapping[Dataset, DataFrame], by_year: bool = False)
     return reduce(DataFrame.union, (describe(*item) for item in datasets.items()))
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's name as ``dataset``, and its ``row_count``."""
+    counts = (
+        rows.agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"))
+        for name, rows in tables.items()
+    )
+    return reduce(DataFrame.union, counts)
+
+
 def latest_traded_symbols(raw: DataFrame, count: int) -> DataFrame:
     """The raw bars of the ``count`` symbols that traded last.
 
@@ -117,6 +136,10 @@ def top_performers(risk: DataFrame, count: int = 3) -> DataFrame:
     return _best_returns(known, count).select("place", "symbol", "company_name", percent)
 
 
+def _overall_span() -> list[Column]:
+    return [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
+
+
 def _best_returns(risk: DataFrame, count: int) -> DataFrame:
     return _top(risk, [for_ranking("annualized_return").desc_nulls_last(), *RISK.key], count)
 

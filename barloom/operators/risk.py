@@ -34,10 +34,10 @@ def annualized_measures(sessions: int = SESSIONS_PER_YEAR) -> list[Column]:
     ]
 
 
-def risk_metrics(bars: DataFrame, settings: RiskSettings = DEFAULT_RISK) -> DataFrame:
-    """The risk dataset: one row per symbol, company name and sector. Works on streams too."""
+def risk_measures(settings: RiskSettings = DEFAULT_RISK) -> list[Column]:
+    """Aggregates of a stock's clean bars: the figures of the risk dataset."""
     lowest, highest = F.min("close_price"), F.max("close_price")
-    measures = bars.groupBy("symbol", *RISK_TAGS).agg(
+    return [
         F.avg("daily_return").alias("avg_daily_return"),
         deviation("daily_return").alias("volatility"),
         lowest.alias("min_price_period"),
@@ -46,7 +46,12 @@ def risk_metrics(bars: DataFrame, settings: RiskSettings = DEFAULT_RISK) -> Data
         F.max_by("close_price", "trade_date").alias("current_price"),
         *annualized_measures(settings.sessions_per_year),
         ((highest - lowest) / lowest).alias("price_range_pct"),
-    )
+    ]
+
+
+def risk_metrics(bars: DataFrame, settings: RiskSettings = DEFAULT_RISK) -> DataFrame:
+    """The risk dataset: one row per symbol, company name and sector. Works on streams too."""
+    measures = bars.groupBy("symbol", *RISK_TAGS).agg(*risk_measures(settings))
     return with_categories(measures, settings)
 
 

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import dashboards, market, risk
+from barloom.operators.indicators import with_indicators
 from barloom.queries.inputs import read_bars, read_risk, read_technical
 
 
 def stock_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each symbol's latest price and signals, its recent changes and its yearly range."""
-    return dashboards.stock_overview(read_bars(spark, data_dir, "company_name", "sector"))
+    recent = dashboards.last_year(read_bars(spark, data_dir, "company_name", "sector"))
+    return dashboards.stock_overview(with_indicators(recent))
 
 
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.datasets import PORTFOLIO, RAW, RISK, SUMMARY, TECHNICAL, Dataset
 from barloom.jobs import analysis
+from barloom.jobs.dashboards import publish_feeds
 from barloom.operators import cleaning, indicators, market, reports
 from barloom.plans.lookback import latest_dates
 from barloom.queries.inputs import read_bars, read_raw, read_risk, read_technical
 from barloom.schemas import BAR_TAGS
+from barloom.session import shuffle_partitions
 from barloom.sinks.csv_folder import CsvFolder
 from barloom.sinks.database import configured_database
 from barloom.sinks.warehouse import Warehouse
@@ -68,12 +70,17 @@ def landed_csv_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four datasets as tables of a new catalog database, and total them by year."""
-    location = new_work_folder(spark, "market")
-    warehouse = Warehouse(location.rpartition("/")[2].replace("-", "_"), location)
-    tables = analysis.publish_datasets(read_bars(spark, data_dir, *BAR_TAGS), warehouse)
+    tables = analysis.publish_datasets(read_bars(spark, data_dir, *BAR_TAGS), _new_warehouse(spark))
     return reports.control_totals(tables, by_year=True).drop("first_date", "last_date")
 
 
+def dashboard_feeds_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all dashboard feeds from one bucketed technical table, and count their rows."""
+    warehouse = _new_warehouse(spark, buckets=shuffle_partitions(spark))
+    technical = warehouse.publish(TECHNICAL, read_technical(spark, data_dir, *BAR_TAGS))
+    return reports.row_counts(publish_feeds(technical, new_work_folder(spark, "feeds")))
+
+
 def database_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the four datasets into the configured database, and total its tables."""
     folder = new_work_folder(spark, "export")
@@ -84,7 +91,7 @@ def database_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the clean bars and their symbols, and give their date span."""
-    return reports.dataset_totals(read_bars(spark, data_dir))
+    return reports.dataset_totals(cleaning.usable_bars(read_raw(spark, data_dir)))
 
 
 def latest_technical_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +123,12 @@ def _publish_csv(dataset: Dataset, rows: DataFrame) -> DataFrame:
     return CsvFolder(new_work_folder(rows.sparkSession, "dashboard")).publish(dataset, rows)
 
 
+def _new_warehouse(spark: SparkSession, buckets: int | None = None) -> Warehouse:
+    """A database that no other run uses, named after its folder."""
+    location = new_work_folder(spark, "market")
+    return Warehouse(location.rpartition("/")[2].replace("-", "_"), location, buckets)
+
+
 def _run_market(spark: SparkSession, data_dir: str, output_size: str) -> analysis.MarketRun:
     folder = new_work_folder(spark, "market-run")
     return analysis.run_market(

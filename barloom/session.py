@@ -10,6 +10,7 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark then drops the checkpoint files of DataFrames that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.checkpoint.compress": "true",
     # Recording the call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -19,3 +20,8 @@ def build_session(name: str = "barloom", config: Mapping[str, str] | None = None
     """Start a session or join the running one. Master and sizing come from ``spark-submit``."""
     settings = _DEFAULTS | dict(config or {})
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session's shuffles deal their rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -36,6 +36,11 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
+def write_daily_csv(days: DataFrame, path: str) -> DataFrame:
+    """Write one row per date as one file in date order. The calendar bounds its size."""
+    return write_csv(days.repartition(1).sortWithinPartitions("trade_date"), path)
+
+
 def write_report_csv(
     rows: DataFrame, path: str, order: Sequence[str], file_rows: int = SINGLE_FILE_ROWS
 ) -> DataFrame:
@@ -75,4 +80,6 @@ class CsvFolder:
     def publish(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
         if dataset.has_row_per_bar:
             return write_csv(rows, self.path(dataset))
+        if dataset.is_dated:
+            return write_daily_csv(rows, self.path(dataset))
         return write_report_csv(rows, self.path(dataset), dataset.key)

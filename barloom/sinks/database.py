@@ -11,12 +11,23 @@ from pyspark.sql import functions as F
 
 from barloom import storage
 from barloom.datasets import Dataset
+from barloom.functions.hashing import row_hash
+from barloom.plans.lineage import materialize
 
 URL_SETTING = "spark.barloom.database.url"
 
-_ROW_KEY = "row_key"
+_ROW_KEY, _ROW_HASH = "row_key", "row_hash"
 _ROW_KEY_CHARACTERS = 32
-_HEX_DIGITS = "0123456789abcdef"
+_LARGEST_HASH = 2**63 - 1
+
+# No log file in the working directory, and a page cache of up to 128 MB.
+_EMBEDDED_SETTINGS = {
+    "derby.stream.error.method": "java.io.Writer.nullWriter",
+    "derby.storage.pageCacheSize": "4000",
+    "derby.storage.logBufferSize": "1048576",
+    "derby.storage.logSwitchInterval": "33554432",
+    "derby.storage.checkpointInterval": "134217728",
+}
 
 
 @dataclass(frozen=True)
@@ -24,7 +35,8 @@ class Database:
     """A database with one table per dataset. ``properties`` holds user, password and the like.
 
     Databases disagree on whether case, trailing spaces and nulls tell keys apart. So each table has
-    an indexed ``row_key`` column, a digest of the dataset's key, and rows are matched on that.
+    an indexed ``row_key`` column, a digest of the dataset's key, and rows are matched on that. Its
+    ``row_hash`` column shows which rows the database already has.
     """
 
     url: str = field(repr=False)
@@ -35,35 +47,53 @@ class Database:
     def upsert(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
         """Insert the rows or replace those with the same key, and return the table as read back.
 
-        Executors fill a staging table in parallel, and one transaction moves it over. Readers see
-        all of the rows or none, and repeating the call changes nothing.
+        Spark finds the new and changed rows, so a nightly export writes a day and not the history.
+        Executors stage them in parallel, and one transaction moves them over. Readers see all of
+        them or none, and repeating the call changes nothing.
         """
-        spark = rows.sparkSession
+        spark, table = rows.sparkSession, dataset.name
         digest = F.sha2(F.to_json(F.struct(*dataset.key)), 256).substr(1, _ROW_KEY_CHARACTERS)
-        keyed = rows.withColumn(_ROW_KEY, digest)
-        texts = [name for name, kind in rows.dtypes if kind == "string"]
-        table, staging = dataset.name, f"{dataset.name}_{uuid.uuid4().hex[:12]}"
-        self._append(keyed.limit(0), staging)
+        changed = rows.withColumns({_ROW_KEY: digest, _ROW_HASH: row_hash(rows.columns)})
         with self._session(spark) as session:
-            try:
-                self._append(keyed, staging)
-                row_key = session.quote(_ROW_KEY)
-                if not session.has_table(table):
-                    self._append(keyed.limit(0), table, bounded_texts=texts)
-                    session.run(f"CREATE UNIQUE INDEX {table}_key ON {table} ({row_key})")
-                columns = values = ", ".join(map(session.quote, keyed.columns))
-                # A task that is retried after it committed has staged its rows twice.
-                if session.count(staging) > rows.count():
-                    values = self._distinct_values(session, keyed.columns, texts)
-                session.run(
-                    f"DELETE FROM {table} WHERE {row_key} IN (SELECT {row_key} FROM {staging})",
-                    f"INSERT INTO {table} ({columns}) SELECT {values} FROM {staging}",
-                )
-            finally:
-                session.run(f"DROP TABLE {staging}")
-        shares = [f"{row_key} LIKE '{digit}%'" for digit in _HEX_DIGITS]
-        stored = spark.read.jdbc(self.url, table, predicates=shares, properties=self.properties)
-        return stored.coalesce(self.connections).select(*rows.columns)
+            if session.has_table(table):
+                stored = self._read(spark, table)
+                unlike_stored = changed.join(stored, [_ROW_KEY, _ROW_HASH], "left_anti")
+                changed = materialize(unlike_stored)
+            self._merge(session, changed, table)
+        return self._read(spark, table).select(*rows.columns)
+
+    def _read(self, spark: SparkSession, table: str) -> DataFrame:
+        return spark.read.jdbc(
+            self.url,
+            table,
+            column=_ROW_HASH,
+            lowerBound=-_LARGEST_HASH,
+            upperBound=_LARGEST_HASH,
+            numPartitions=self.connections,
+            properties=self.properties,
+        )
+
+    def _merge(self, session: "_Session", changed: DataFrame, table: str) -> None:
+        """Replace or add the rows through a staging table, and create ``table`` if it is new."""
+        texts = [name for name, kind in changed.dtypes if kind == "string" and name != _ROW_KEY]
+        staging, row_key = f"{table}_{uuid.uuid4().hex[:12]}", session.quote(_ROW_KEY)
+        columns = values = ", ".join(map(session.quote, changed.columns))
+        self._append(changed.limit(0), staging)
+        try:
+            self._append(changed, staging)
+            # A task that is retried after it committed has staged its rows twice.
+            if session.count(staging) > changed.count():
+                values = self._distinct_values(session, changed.columns, texts)
+            insert = f"INSERT INTO {table} ({columns}) SELECT {values} FROM {staging}"
+            if session.has_table(table):
+                staged_keys = f"SELECT {row_key} FROM {staging}"
+                session.run(f"DELETE FROM {table} WHERE {row_key} IN ({staged_keys})", insert)
+            else:
+                self._append(changed.limit(0), table, bounded_texts=texts)
+                # Indexing a full table takes one sort, not a random write for every row.
+                session.run(insert, f"CREATE UNIQUE INDEX {table}_key ON {table} ({row_key})")
+        finally:
+            session.run(f"DROP TABLE {staging}")
 
     def _append(self, keyed: DataFrame, table: str, bounded_texts: Sequence[str] = ()) -> None:
         lengths = dict.fromkeys(bounded_texts, self.text_length) | {_ROW_KEY: _ROW_KEY_CHARACTERS}
@@ -143,7 +173,6 @@ def configured_database(spark: SparkSession, folder: str) -> Database:
     location = urlparse(folder)
     if not storage.runs_locally(spark) or location.scheme not in ("", "file"):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-    spark._jvm.java.lang.System.setProperty(
-        "derby.stream.error.method", "java.io.Writer.nullWriter"
-    )
-    return Database(f"jdbc:derby:{location.path};create=true", connections=1)
+    for name, value in _EMBEDDED_SETTINGS.items():
+        spark._jvm.java.lang.System.setProperty(name, value)
+    return Database(f"jdbc:derby:{location.path};create=true", connections=4)

@@ -12,11 +12,14 @@ from barloom.functions.groupings import trade_year
 class Warehouse:
     """Publishes each dataset as the Parquet table ``database.name``, stored under ``location``.
 
-    Bar-level tables gain a ``trade_year`` column and are partitioned by it.
+    Bar-level tables gain a ``trade_year`` column and are partitioned by it. With ``buckets`` they
+    are also bucketed by symbol, so that windows and aggregations per symbol read them without a
+    shuffle. With as many buckets as shuffle partitions, each bucket and year is a single file.
     """
 
     database: str
     location: str
+    buckets: int | None = None
 
     def __post_init__(self) -> None:
         if not self.database.isidentifier():
@@ -33,6 +36,8 @@ class Warehouse:
         )
         if dataset.has_row_per_bar:
             writer = rows.select("*", trade_year()).write.partitionBy("trade_year")
+            if self.buckets:
+                writer.bucketBy(self.buckets, "symbol").sortBy(*dataset.key)
         else:
             writer = rows.write
         # A static overwrite also drops the years that no longer have rows.

@@ -6,28 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.schemas import INPUT_TABLES, ddl
-from barloom.sources.tables import read_table
+from barloom.sources.tables import read_table, table_path
+
+FILES_PER_BATCH = 1_000
 
 
 def landing_feed(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the files that land in ``folder``, by the declared schema of the input ``table``."""
     reader = spark.readStream.schema(ddl(INPUT_TABLES[table]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(
-        folder, recursiveFileLookup=True
-    )
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.parquet(folder)
 
 
 def replay_feed(
     spark: SparkSession, data_dir: str, table: str, folder: str, batches: int = 3
 ) -> DataFrame:
-    """Play a stored table back as a stream of about ``batches`` batches, in no particular order.
+    """Play all of a stored table back in about ``batches`` batches, or more if it is very large.
 
-    Its rows are dealt unchanged into files in the new ``folder``, without a shuffle.
+    A table of many files is streamed where it lies. Otherwise its rows are first dealt, unchanged
+    and without a shuffle, into files in the new ``folder``. They arrive in no particular order.
     """
-    deal = F.monotonically_increasing_id() % batches
-    dealt = read_table(spark, data_dir, table).withColumn("deal", deal)
-    dealt.write.parquet(folder, partitionBy="deal")
-    files = spark.read.schema(dealt.schema).parquet(folder).inputFiles()
-    return landing_feed(spark, folder, table, max(1, math.ceil(len(files) / batches)))
+    source = table_path(data_dir, table)
+    files = _streamable_files(spark.read.parquet(source), table)
+    if len(files) < max(batches, 2):
+        turn = F.pmod(F.monotonically_increasing_id(), F.lit(batches))
+        dealt = read_table(spark, data_dir, table).withColumn("turn", turn)
+        dealt.write.parquet(folder, partitionBy="turn")
+        source, files = folder, spark.read.schema(dealt.schema).parquet(folder).inputFiles()
+    files_per_batch = min(math.ceil(max(len(files), 1) / batches), FILES_PER_BATCH)
+    return landing_feed(spark, source, table, files_per_batch)
+
+
+def _streamable_files(stored: DataFrame, table: str) -> list[str]:
+    """The table's files if they lie in one folder and have the declared types; else none."""
+    files = stored.inputFiles()
+    in_one_folder = len({name.rpartition("/")[0] for name in files}) == 1
+    as_declared = INPUT_TABLES[table].items() <= set(stored.dtypes)
+    return files if in_one_folder and as_declared else []

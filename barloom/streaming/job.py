@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from barloom.plans.lineage import materialize
 from barloom.sinks.keyed_table import DELETED, KeyedTable
 
 # No row is ever too late, so state has no watermark and has to live on disk, not on the heap.
@@ -53,13 +52,13 @@ def upsert_job(aggregated: DataFrame, key: tuple[str, ...], folder: str) -> Stre
     return StreamJob(folder, aggregated, lambda batch, _: table.apply(batch), table.read)
 
 
-def detach(batch: DataFrame, spark: SparkSession) -> DataFrame:
-    """Compute a stateful batch once and hand it to ``spark``.
+def in_session(batch: DataFrame, spark: SparkSession) -> DataFrame:
+    """Hand a stateful stream's batch over to ``spark``.
 
     The stream's own session has adaptive execution switched off, which further joins would miss.
     """
     view = f"batch_{uuid.uuid4().hex}"
-    materialize(batch).createGlobalTempView(view)
+    batch.createGlobalTempView(view)
     try:
         return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:

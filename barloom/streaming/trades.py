@@ -7,10 +7,10 @@ from barloom.functions.windows import HISTORY
 from barloom.operators import clients, ticks
 from barloom.operators.cleaning import clean_bars, usable_bars
 from barloom.plans.joins import matching
-from barloom.plans.lineage import materialize
+from barloom.plans.lineage import materialize, materialize_measured
 from barloom.schemas import BAR_KEY, Schema
 from barloom.sinks.keyed_table import KeyedTable
-from barloom.streaming.job import StreamJob, detach, upsert_job
+from barloom.streaming.job import StreamJob, in_session, upsert_job
 
 _CLOSES: Schema = {
     "symbol": "string",
@@ -47,14 +47,37 @@ _VALUES: Schema = {
 }
 
 
-def intraday_bar_job(feed: DataFrame, folder: str, width: str = "1 hour") -> StreamJob:
+def first_deliveries(feed: DataFrame, redelivery_window: str | None = None) -> DataFrame:
+    """Each valid trade of the feed once. No trade is ever too late.
+
+    By default every trade is remembered for good. With a ``redelivery_window`` such as "3 days", it
+    is forgotten that long after it arrived, which bounds the state of a job that runs for years.
+    """
+    if redelivery_window is None:
+        return ticks.distinct_trades(feed)
+    return (
+        ticks.valid_trades(feed)
+        .withColumn("arrived_at", F.current_timestamp())
+        .withWatermark("arrived_at", redelivery_window)
+        .dropDuplicatesWithinWatermark(["trade_id"])
+        .drop("arrived_at")
+    )
+
+
+def intraday_bar_job(
+    feed: DataFrame, folder: str, width: str = "1 hour", redelivery_window: str | None = None
+) -> StreamJob:
     """Keep price bars of the given width. A late trade revises the bar that it belongs to."""
-    bars = ticks.intraday_bars(ticks.distinct_trades(feed), width)
+    bars = ticks.intraday_bars(first_deliveries(feed, redelivery_window), width)
     return upsert_job(bars, ("symbol", "bar_start"), folder)
 
 
 def price_alert_job(
-    feed: DataFrame, history: DataFrame, folder: str, threshold: float = 0.05
+    feed: DataFrame,
+    history: DataFrame,
+    folder: str,
+    threshold: float = 0.05,
+    redelivery_window: str | None = None,
 ) -> StreamJob:
     """Keep a row per symbol, date and direction with trades beyond ``threshold`` of the last close.
 
@@ -70,13 +93,11 @@ def price_alert_job(
         )
 
     def count_in(batch: DataFrame, batch_id: int) -> None:
-        trades = detach(batch, spark)
-        first_date = trades.agg(F.min("traded_at").cast("date")).first()[0]
-        if first_date is None:
+        batch, found = materialize_measured(batch, first_date=F.min("traded_at").cast("date"))
+        if (first_date := found["first_date"]) is None:
             return
-        in_force = closes.read().where(
-            F.col("next_date").isNull() | (F.col("next_date") >= first_date)
-        )
+        trades, next_date = in_session(batch, spark), F.col("next_date")
+        in_force = closes.read().where(next_date.isNull() | (next_date >= first_date))
         stored = alerts.read().where(F.col("trade_date") >= first_date)
         # Counts add up, so a batch that was committed before a stop must not be added again.
         if stored.where(F.col("batch_id") == batch_id).isEmpty():
@@ -85,9 +106,8 @@ def price_alert_job(
             combined = ticks.combine_alerts(fresh.unionByName(continued))
             alerts.apply(combined.withColumn("batch_id", F.lit(batch_id)))
 
-    return StreamJob(
-        folder, ticks.distinct_trades(feed), count_in, lambda: alerts.read().drop("batch_id")
-    )
+    new_trades = first_deliveries(feed, redelivery_window)
+    return StreamJob(folder, new_trades, count_in, lambda: alerts.read().drop("batch_id"))
 
 
 def portfolio_value_job(
@@ -111,9 +131,8 @@ def portfolio_value_job(
 
     def revalue(batch: DataFrame, _: int) -> None:
         traded = prices.apply(batch).select("symbol")
-        affected = (
-            positions.read().join(traded, "symbol", "left_semi").select("portfolio_id").distinct()
-        )
-        values.apply(clients.live_values(matching(positions.read(), affected), prices.read()))
+        held = positions.read()
+        affected = held.join(traded, "symbol", "left_semi").select("portfolio_id").distinct()
+        values.apply(clients.live_values(matching(held, affected), prices.read()))
 
     return StreamJob(folder, ticks.last_prices(ticks.valid_trades(feed)), revalue, values.read)
