@@ -18,10 +18,12 @@ class Dataset:
 
     @property
     def is_dated(self) -> bool:
+        """Whether each row belongs to one trade date."""
         return "trade_date" in self.key
 
     @property
     def has_row_per_bar(self) -> bool:
+        """Whether the dataset is as long as the bars themselves, and not a summary."""
         return self.key == BAR_KEY
 
 

@@ -21,16 +21,14 @@ from pyspark.sql import functions as F
 from barloom.functions.measures import annualized_volatility, sharpe_ratio
 from barloom.functions.vectors import as_matrix
 from barloom.models.least_squares import EXACT_FIT, MIN_GAIN, solve_non_negative
-from barloom.operators.clients import positions
+from barloom.operators.clients import positions, with_portfolio, with_returns
 from barloom.operators.return_vectors import ReturnVectors
-from barloom.plans.joins import salted_join
 from barloom.plans.lineage import materialize, materialize_measured
 
 Reward = Callable[[np.ndarray], np.ndarray]
 
 # Up to 1,000, Spark trims each task's rows to the best ones before it shuffles for a ranking.
 ENTRANTS = 500
-_VECTORS_PER_LANE = 5_000
 # About one session's move, which puts the reward row on the scale of the others.
 _UNIT_REWARD = 0.01
 _SOLUTION = (
@@ -77,28 +75,13 @@ def _mean_reward(returns: np.ndarray) -> np.ndarray:
 
 
 def _members(holdings: DataFrame, vectors: ReturnVectors) -> DataFrame:
-    held = positions(holdings).select("portfolio_id", "symbol")
-    return materialize(
-        salted_join(
-            held,
-            vectors.rows,
-            ["symbol"],
-            spread_by="portfolio_id",
-            rows_per_lane=_VECTORS_PER_LANE,
-        )
-    )
-
-
-def _with_portfolio(members: DataFrame, portfolios: DataFrame) -> DataFrame:
-    return salted_join(
-        members, portfolios, ["portfolio_id"], spread_by="symbol", rows_per_lane=_VECTORS_PER_LANE
-    )
+    return materialize(with_returns(positions(holdings).select("portfolio_id", "symbol"), vectors))
 
 
 def _per_member(members: DataFrame, figures: DataFrame) -> DataFrame:
     weight = F.coalesce(F.col("weights")[F.col("symbol")], F.lit(0.0)).alias("weight")
     shared = [name for name in figures.columns if name not in ("portfolio_id", "weights")]
-    joined = _with_portfolio(members.drop("returns"), figures)
+    joined = with_portfolio(members.drop("returns"), figures)
     return joined.select("portfolio_id", "symbol", weight, *shared)
 
 
@@ -137,7 +120,7 @@ def _optimize(members: DataFrame, sessions: int, reward: Reward, entrants: int)
         if not progress["unfinished"]:
             return reduce(DataFrame.union, finished)
         scored = materialize(
-            _with_portfolio(members, solutions.where("not is_final")).select(
+            with_portfolio(members, solutions.where("not is_final")).select(
                 *members.columns,
                 F.map_contains_key("weights", F.col("symbol")).alias("is_held"),
                 gain("returns", "residual").alias("gain"),

@@ -34,15 +34,15 @@ def distinct_bars(
     than a calendar can explain. Their repeats are merged ahead of time, spread over all tasks.
     Asking for fewer tags keeps their text out of the scan and the shuffle.
     """
-    columns = ["trade_date", *BAR_NUMBERS, "symbol", *tags]
-    require_columns(raw, columns, "raw bars")
-    bars = (raw if keep is None else raw.where(keep)).select(*columns)
+    bars = _bar_columns(raw, tags)
+    if keep is not None:
+        bars = bars.where(keep)
     hot = _hot_symbols(raw)
     if len(hot) > MAX_HOT_SYMBOLS:
-        bars = bars.dropDuplicates([*BAR_KEY, *tags])
+        bars = _merge_repeats(bars, tags)
     elif hot:
         is_hot = F.col("symbol").isin(hot)
-        bars = bars.where(~is_hot).union(bars.where(is_hot).dropDuplicates([*BAR_KEY, *tags]))
+        bars = bars.where(~is_hot).union(_merge_repeats(bars.where(is_hot), tags))
     is_repeat = F.col("trade_date").eqNullSafe(HISTORY.lag("trade_date"))
     return bars.withColumn("is_repeat", is_repeat).where("not is_repeat").drop("is_repeat")
 
@@ -66,6 +66,15 @@ def clean_bars(raw: DataFrame, tags: Sequence[str] = BAR_TAGS) -> DataFrame:
     return with_session_measures(distinct_bars(raw, tags, keep=is_usable()))
 
 
+def clean_excerpt(excerpt: DataFrame, tags: Sequence[str] = BAR_TAGS) -> DataFrame:
+    """:func:`clean_bars` for a few dates or symbols out of a large table.
+
+    Shuffling so little once more is cheaper than another look at the table for hot symbols.
+    """
+    usable = _bar_columns(excerpt, tags).where(is_usable())
+    return with_session_measures(_merge_repeats(usable, tags))
+
+
 def usable_bars(raw: DataFrame) -> DataFrame:
     """Clean bars with their repeats left in, which saves a shuffle where repeats can't matter."""
     return with_session_measures(raw.where(is_usable()))
@@ -76,6 +85,17 @@ def with_known_return(bars: DataFrame) -> DataFrame:
     return bars.where(F.col("daily_return").isNotNull())
 
 
+def _bar_columns(raw: DataFrame, tags: Sequence[str]) -> DataFrame:
+    columns = ["trade_date", *BAR_NUMBERS, "symbol", *tags]
+    require_columns(raw, columns, "raw bars")
+    return raw.select(*columns)
+
+
+def _merge_repeats(bars: DataFrame, tags: Sequence[str]) -> DataFrame:
+    """Repeats agree in their tags too. Having those in the key keeps the aggregation hash-based."""
+    return bars.dropDuplicates([*BAR_KEY, *tags])
+
+
 def _hot_symbols(raw: DataFrame) -> list[str]:
     crowded = raw.groupBy("symbol").count().where(F.col("count") > HOT_SYMBOL_ROWS)
     return [row.symbol for row in crowded.orderBy("symbol").limit(MAX_HOT_SYMBOLS + 1).collect()]

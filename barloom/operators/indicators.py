@@ -4,13 +4,13 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions import signals
 from barloom.functions.rolling import rolling_mean
 from barloom.functions.windows import HISTORY, Series
-from barloom.operators.cleaning import clean_bars, is_usable
+from barloom.operators.cleaning import clean_excerpt, is_usable
 from barloom.plans.lookback import with_lookback
 from barloom.schemas import BAR_TAGS
 from barloom.settings import DEFAULT_INDICATORS, CustomIndicator, IndicatorSettings
@@ -28,38 +28,19 @@ def with_indicators(
     uses plain means. All windows share one shuffle and one sort, and Spark skips those whose
     columns are never read. A finer ``series`` keeps several versions of a history apart.
     """
-    close, previous = F.col("close_price"), F.col("previous_close")
-    change = close - previous
-    short, mid, long = (F.col(name) for name in settings.average_columns)
-
     averages = {
         name: rolling_mean("close_price", series, period)
         for name, period in settings.average_columns.items()
     }
-    volatility = F.stddev_samp("daily_return").over(series.last(settings.volatility_period))
-    momentum = {
-        "price_change_1d": change,
-        "price_change_pct_1d": F.try_divide(change, previous),
-        settings.volatility_column: volatility,
-        "price_gain": signals.gain(change),
-        "price_loss": signals.loss(change),
-    }
     average_moves = {
         settings.gain_column: rolling_mean("price_gain", series, settings.rsi_period),
         settings.loss_column: rolling_mean("price_loss", series, settings.rsi_period),
     }
-    rsi = signals.relative_strength_index(F.col(settings.gain_column), F.col(settings.loss_column))
-    verdicts = {
-        "rsi": rsi,
-        "ma_signal": signals.average_signal(close, mid),
-        "rsi_signal": signals.rsi_zone(rsi, settings),
-        "trend_signal": signals.trend_signal(short, mid, long),
-    }
     technical = (
-        bars.withColumns(averages | {"previous_close": series.lag(close)})
-        .withColumns(momentum)
+        bars.withColumns(averages | {"previous_close": series.lag("close_price")})
+        .withColumns(_moves(settings, series))
         .withColumns(average_moves)
-        .withColumns(verdicts)
+        .withColumns(_verdicts(settings))
         .drop("previous_close")
     )
     for indicator in custom:
@@ -83,7 +64,7 @@ def indicators_between(
     in_range = F.col("trade_date") >= first
     usable = raw.where(is_usable() & (F.col("trade_date") <= last))
     needed = with_lookback(usable, usable.where(in_range), settings.lookback, first)
-    return with_indicators(clean_bars(needed, tags), settings).where(in_range)
+    return with_indicators(clean_excerpt(needed, tags), settings).where(in_range)
 
 
 def signals_by_kind(technical: DataFrame, *carried: str) -> DataFrame:
@@ -96,6 +77,32 @@ def signals_by_kind(technical: DataFrame, *carried: str) -> DataFrame:
     return technical.select(*carried, F.inline(F.array(*kinds)))
 
 
+def _moves(settings: IndicatorSettings, series: Series) -> dict[str, Column]:
+    """The change from ``previous_close`` in its various forms, and the recent volatility."""
+    previous = F.col("previous_close")
+    change = F.col("close_price") - previous
+    volatility = F.stddev_samp("daily_return").over(series.last(settings.volatility_period))
+    return {
+        "price_change_1d": change,
+        "price_change_pct_1d": F.try_divide(change, previous),
+        settings.volatility_column: volatility,
+        "price_gain": signals.gain(change),
+        "price_loss": signals.loss(change),
+    }
+
+
+def _verdicts(settings: IndicatorSettings) -> dict[str, Column]:
+    """The RSI and the three signals, from the averages."""
+    short, mid, long = map(F.col, settings.average_columns)
+    rsi = signals.relative_strength_index(F.col(settings.gain_column), F.col(settings.loss_column))
+    return {
+        "rsi": rsi,
+        "ma_signal": signals.average_signal(F.col("close_price"), mid),
+        "rsi_signal": signals.rsi_zone(rsi, settings),
+        "trend_signal": signals.trend_signal(short, mid, long),
+    }
+
+
 def _extend(technical: DataFrame, indicator: CustomIndicator) -> DataFrame:
     """Apply a custom indicator, which may add columns but not drop or redefine any."""
     extended = indicator(technical)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barloom.functions.groupings import traded_on, values_along
 from barloom.operators.cleaning import distinct_bars
 from barloom.plans.lookback import latest_dates
+from barloom.schemas import BAR_KEY
 from barloom.settings import COMPACT_SESSIONS
 
 
@@ -35,7 +36,9 @@ def close_vectors(raw: DataFrame, sessions: int = COMPACT_SESSIONS) -> DataFrame
     dates = latest_dates(raw, sessions)
     points = F.collect_list(F.struct("trade_date", F.col("close_price").alias("value")))
     return (
-        distinct_bars(raw.where(traded_on(dates)), tags=())
+        raw.where(traded_on(dates))
+        .select(*BAR_KEY, "close_price")
+        .dropDuplicates(list(BAR_KEY))
         .groupBy("symbol")
         .agg(points.alias("points"), F.count("close_price").cast("int").alias("filled"))
         .select(

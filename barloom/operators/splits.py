@@ -6,21 +6,25 @@ from pyspark.sql import functions as F
 from barloom.functions.measures import exceeds, growth
 from barloom.functions.windows import HISTORY
 
+_PRICES = ("open", "high", "low", "close")
+
+
+def with_split_factor(bars: DataFrame, splits: DataFrame) -> DataFrame:
+    """Add ``split_factor``: how many shares a share of that day is by the symbol's latest bar."""
+    dated = bars.withColumn("last_date", F.max("trade_date").over(HISTORY.whole()))
+    later_splits = _combined_ratio(after=F.col("trade_date"), through=F.col("last_date"))
+    factor = F.coalesce(later_splits, F.lit(1.0)).alias("split_factor")
+    return _with_splits(dated, splits).select(*bars.columns, factor)
+
 
 def split_adjusted(bars: DataFrame, splits: DataFrame) -> DataFrame:
     """Prices and volumes in the shares of the symbol's latest bar. Later splits don't count."""
     factor = F.col("split_factor")
-    later_splits = _combined_ratio(after=F.col("trade_date"), through=F.col("last_date"))
-    prices = (
-        (F.col(f"{p}_price") / factor).alias(f"adj_{p}") for p in ("open", "high", "low", "close")
-    )
-    dated = bars.withColumn("last_date", F.max("trade_date").over(HISTORY.whole()))
+    prices = ((F.col(f"{price}_price") / factor).alias(f"adj_{price}") for price in _PRICES)
+    volume = (F.col("volume") * factor).alias("adj_volume")
     return (
-        _with_splits(dated, splits)
-        .withColumn("split_factor", F.coalesce(later_splits, F.lit(1.0)))
-        .select(
-            "symbol", "trade_date", factor, *prices, (F.col("volume") * factor).alias("adj_volume")
-        )
+        with_split_factor(bars, splits)
+        .select("symbol", "trade_date", factor, *prices, volume)
         .withColumn("adj_change_pct", growth(F.col("adj_close"), HISTORY.lag("adj_close")))
     )
 

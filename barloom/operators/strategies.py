@@ -15,6 +15,9 @@ from barloom.operators.risk import by_falling_sharpe_ratio
 from barloom.plans.lineage import materialize_measured
 from barloom.plans.ordering import with_place
 
+FAST_PERIODS = (5, 10, 20)
+SLOW_PERIODS = (20, 50, 100, 200)
+
 
 def crossovers(
     technical: DataFrame, pairs: Sequence[tuple[int, int]] = ((5, 20), (20, 50))
@@ -123,42 +126,41 @@ def rsi_trades(technical: DataFrame) -> DataFrame:
 
 def average_period_sweep(
     bars: DataFrame,
-    fast_periods: Sequence[int] = (5, 10, 20),
-    slow_periods: Sequence[int] = (20, 50, 100, 200),
+    fast_periods: Sequence[int] = FAST_PERIODS,
+    slow_periods: Sequence[int] = SLOW_PERIODS,
 ) -> DataFrame:
     """Backtest every pair of a fast and a longer slow average, and mark each symbol's best.
 
-    A bar is held if the fast average stood above the slow one on the bar before. Each average is
-    computed once and all pairs are summed side by side, so more pairs don't mean more rows.
+    A bar is held if the fast average stood above the slow one on the bar before.
     """
-    pairs = sorted({(fast, slow) for fast in fast_periods for slow in slow_periods if fast < slow})
-    if not pairs or pairs[0][0] < 1:
-        raise ValueError("the sweep needs a positive fast period that is shorter than a slow one")
-    averages = {
-        f"ma_{period}": rolling_mean("close_price", HISTORY, period)
-        for period in sorted({period for pair in pairs for period in pair})
-    }
-    next_bar = {"next_earning": HISTORY.lead(_earning(F.lit(True)))}
+    outcomes = _pair_outcomes(bars, fast_periods, slow_periods, ["symbol"])
+    return outcomes.withColumn("is_best", _is_best_pair("strategy_return", ["symbol"]))
 
-    def outcome(fast: int, slow: int) -> Column:
-        holds_next = exceeds(F.col(f"ma_{fast}"), F.col(f"ma_{slow}"))
-        earning = F.when(holds_next, F.col("next_earning"))
-        return F.struct(
-            F.lit(fast).alias("fast_period"),
-            F.lit(slow).alias("slow_period"),
-            F.count(earning).alias("sessions_held"),
-            F.coalesce(F.sum(earning), F.lit(0.0)).alias("strategy_return"),
-        )
 
-    best_first = Window.partitionBy("symbol").orderBy(
-        for_ranking("strategy_return").desc(), "fast_period", "slow_period"
-    )
+def walk_forward_sweep(
+    bars: DataFrame,
+    fast_periods: Sequence[int] = FAST_PERIODS,
+    slow_periods: Sequence[int] = SLOW_PERIODS,
+) -> DataFrame:
+    """Trade each year with the pair of averages that did best in the symbol's earlier years.
+
+    The best pair of :func:`average_period_sweep` is chosen with hindsight. Here the choice uses
+    only the past, and ``hindsight_return`` shows what the year's best pair would have earned.
+    """
+    year = ["symbol", "trade_year"]
+    same_pair = Series(keys=("symbol", "fast_period", "slow_period"), order=("trade_year",))
+    verdicts = {
+        "hindsight_return": F.max("strategy_return").over(Window.partitionBy(*year)),
+        "is_chosen": _is_best_pair("training_return", year),
+    }
     return (
-        bars.withColumns(averages | next_bar)
-        .groupBy("symbol")
-        .agg(F.array(*(outcome(*pair) for pair in pairs)).alias("outcomes"))
-        .select("symbol", F.inline("outcomes"))
-        .withColumn("is_best", F.row_number().over(best_first) == 1)
+        _pair_outcomes(bars, fast_periods, slow_periods, year)
+        .where(F.col("trade_year").isNotNull())
+        .withColumn("training_return", F.sum("strategy_return").over(same_pair.earlier()))
+        .where(F.col("training_return").isNotNull())
+        .withColumns(verdicts)
+        .where("is_chosen")
+        .drop("is_chosen")
     )
 
 
@@ -190,6 +192,50 @@ def sharpe_rotation(bars: DataFrame, min_returns: int = 10) -> DataFrame:
     )
 
 
+def _pair_outcomes(
+    bars: DataFrame, fast_periods: Sequence[int], slow_periods: Sequence[int], group: Sequence[str]
+) -> DataFrame:
+    """What each pair of averages earned per symbol, or per symbol and ``trade_year`` held in.
+
+    Each average is computed once and all pairs are summed side by side, so more pairs don't mean
+    more rows.
+    """
+    pairs = sorted({(fast, slow) for fast in fast_periods for slow in slow_periods if fast < slow})
+    if not pairs or pairs[0][0] < 1:
+        raise ValueError("the sweep needs a positive fast period that is shorter than a slow one")
+    averages = {
+        f"ma_{period}": rolling_mean("close_price", HISTORY, period)
+        for period in sorted({period for pair in pairs for period in pair})
+    }
+    next_bar = {
+        "next_earning": HISTORY.lead(_earning(F.lit(True))),
+        "trade_year": F.year(HISTORY.lead("trade_date")),
+    }
+
+    def outcome(fast: int, slow: int) -> Column:
+        holds_next = exceeds(F.col(f"ma_{fast}"), F.col(f"ma_{slow}"))
+        earning = F.when(holds_next, F.col("next_earning"))
+        return F.struct(
+            F.lit(fast).alias("fast_period"),
+            F.lit(slow).alias("slow_period"),
+            F.count(earning).alias("sessions_held"),
+            F.coalesce(F.sum(earning), F.lit(0.0)).alias("strategy_return"),
+        )
+
+    return (
+        bars.withColumns(averages | next_bar)
+        .groupBy(*group)
+        .agg(F.array(*(outcome(*pair) for pair in pairs)).alias("outcomes"))
+        .select(*group, F.inline("outcomes"))
+    )
+
+
+def _is_best_pair(result: str, group: Sequence[str]) -> Column:
+    """True for the one pair of a group with the highest ``result``; ties go to shorter periods."""
+    order = (for_ranking(result).desc(), "fast_period", "slow_period")
+    return F.row_number().over(Window.partitionBy(*group).orderBy(*order)) == 1
+
+
 def _earning(held: Column) -> Column:
     """The bar's return if it is held; 0 if it isn't or has none."""
     return F.coalesce(F.when(held, F.col("daily_return")), F.lit(0.0))

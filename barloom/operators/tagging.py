@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.windows import HISTORY
 from barloom.operators.cleaning import distinct_bars
+from barloom.operators.reports import date_span
 from barloom.schemas import BAR_TAGS, RAW_BARS, UNKNOWN
 
 
@@ -27,3 +29,21 @@ def retag(raw: DataFrame, metadata: DataFrame) -> DataFrame:
     tags = F.struct(*BAR_TAGS)
     tagged = with_company_tags(distinct_bars(raw).withColumn("stored_tags", tags), metadata)
     return tagged.select(*RAW_BARS, (tags != F.col("stored_tags")).alias("retagged"))
+
+
+def tag_history(raw: DataFrame) -> DataFrame:
+    """One row per unbroken stretch of a symbol's raw bars that carry the same three tags.
+
+    A change of name or sector splits a stock into several rows of the risk dataset; this says when.
+    """
+    marks = {
+        "stretch_no": HISTORY.run_number("tags"),
+        "is_last": HISTORY.lead("trade_date").isNull(),
+    }
+    return (
+        distinct_bars(raw)
+        .withColumn("tags", F.struct(*BAR_TAGS))
+        .withColumns(marks)
+        .groupBy("symbol", "stretch_no", *BAR_TAGS)
+        .agg(*date_span(), F.count("*").alias("sessions"), F.bool_or("is_last").alias("is_latest"))
+    )

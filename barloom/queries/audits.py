@@ -1,10 +1,10 @@
-"""Checks of the stored bars against the provider, the trade feed and later corrections."""
+"""Checks of the stored bars against the provider, the trade feed, corrections and splits."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.groupings import traded_on
-from barloom.operators import reconciliation, ticks
-from barloom.operators.cleaning import clean_bars
+from barloom.operators import reconciliation, signal_changes, tagging, ticks
+from barloom.operators.cleaning import clean_excerpt
 from barloom.queries.inputs import read_raw
 from barloom.sources import responses
 from barloom.sources.tables import read_table
@@ -21,10 +21,21 @@ def trade_bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per symbol and session the trades that lie outside the stored bar's price range."""
     feed = read_table(spark, data_dir, "trade_ticks")
     raw = read_raw(spark, data_dir).where(traded_on(ticks.session_dates(feed)))
-    return reconciliation.against_trades(ticks.distinct_trades(feed), clean_bars(raw, tags=()))
+    return reconciliation.against_trades(ticks.distinct_trades(feed), clean_excerpt(raw, tags=()))
 
 
 def restated_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the published signals that later corrections have overturned."""
     updates = read_table(spark, data_dir, "bar_updates")
-    return reconciliation.restated_signals(read_raw(spark, data_dir), updates)
+    return signal_changes.restated_signals(read_raw(spark, data_dir), updates)
+
+
+def split_distorted_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the published signals that are artefacts of a split in the unadjusted prices."""
+    splits = read_table(spark, data_dir, "stock_splits")
+    return signal_changes.split_distorted_signals(read_raw(spark, data_dir), splits)
+
+
+def company_tag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace under which name, sector and industry each symbol was loaded, and when."""
+    return tagging.tag_history(read_raw(spark, data_dir))

@@ -26,6 +26,12 @@ def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.value_at_risk(_read_holdings(spark, data_dir), bars)
 
 
+def portfolio_risk_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each portfolio's volatility over the last year into its positions' parts."""
+    bars, vectors = usable_bars(read_raw(spark, data_dir)), read_return_vectors(spark, data_dir)
+    return clients.risk_contributions(_read_holdings(spark, data_dir), bars, vectors)
+
+
 def min_variance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reweight each portfolio for the lowest volatility over the last year, without shorting."""
     vectors = read_return_vectors(spark, data_dir)

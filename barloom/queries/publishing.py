@@ -97,7 +97,7 @@ def dataset_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_technical_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the five most recent technical rows."""
     raw = reports.latest_traded_symbols(read_raw(spark, data_dir), _LATEST_ROWS)
-    technical = indicators.with_indicators(cleaning.clean_bars(raw, tags=()))
+    technical = indicators.with_indicators(cleaning.clean_excerpt(raw, tags=()))
     return reports.latest_technical(technical, _LATEST_ROWS)
 
 

@@ -31,6 +31,11 @@ def ma_period_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return strategies.average_period_sweep(read_bars(spark, data_dir))
 
 
+def ma_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test year by year whether the moving-average pair that did best so far keeps paying."""
+    return strategies.walk_forward_sweep(read_bars(spark, data_dir))
+
+
 def sharpe_rotation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether one month's Sharpe ranking says anything about the next month's return."""
     return strategies.sharpe_rotation(read_bars(spark, data_dir))

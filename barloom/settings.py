@@ -46,14 +46,17 @@ class IndicatorSettings:
 
     @property
     def volatility_column(self) -> str:
+        """The column with the rolling deviation of returns."""
         return f"volatility_{self.volatility_period}d"
 
     @property
     def gain_column(self) -> str:
+        """The column with the mean rise over the RSI period."""
         return f"avg_gain_{self.rsi_period}"
 
     @property
     def loss_column(self) -> str:
+        """The column with the mean fall over the RSI period."""
         return f"avg_loss_{self.rsi_period}"
 
     @property

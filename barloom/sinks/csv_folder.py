@@ -75,9 +75,11 @@ class CsvFolder:
     folder: str
 
     def path(self, dataset: Dataset) -> str:
+        """The subfolder that holds the dataset."""
         return f"{self.folder}/{dataset.name}"
 
     def publish(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
+        """Replace the dataset's files and return them as read back."""
         if dataset.has_row_per_bar:
             return write_csv(rows, self.path(dataset))
         if dataset.is_dated:

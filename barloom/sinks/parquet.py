@@ -20,4 +20,5 @@ class ParquetFolder:
     folder: str
 
     def publish(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
+        """Replace the dataset's files and return them as read back."""
         return write_parquet(rows, f"{self.folder}/{dataset.name}")

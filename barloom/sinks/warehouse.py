@@ -26,9 +26,11 @@ class Warehouse:
             raise ValueError(f"{self.database!r} is not a plain database name")
 
     def table_name(self, dataset: Dataset) -> str:
+        """The name under which SQL finds the dataset."""
         return f"{self.database}.{dataset.name}"
 
     def publish(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
+        """Replace the dataset's table and return it as read back."""
         spark = rows.sparkSession
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :location",

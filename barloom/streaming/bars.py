@@ -47,7 +47,7 @@ def signal_job(
     ]
     table = TechnicalTable(updates.sparkSession, f"{folder}/table", settings, columns)
     if not table.exists():
-        table.build(history)
+        table.seed(history)
     return StreamJob(
         folder,
         updates,

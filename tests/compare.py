@@ -33,6 +33,16 @@ def records(rows: DataFrame, *order: str) -> list[Row]:
     return (table.sort_by([(name, "ascending") for name in order]) if order else table).to_pylist()
 
 
+def values(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, as sorted tuples."""
+    return sorted(map(tuple, rows.select(*(columns or rows.columns)).collect()))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows; doubles may differ by rounding."""
     actual, expected = _sorted(actual), _sorted(expected)

@@ -1,3 +1,5 @@
+"""The Spark session and the folders that the tests share."""
+
 import os
 
 import pytest
@@ -10,7 +12,8 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     config = {
-        "spark.master": "local[*]",
+        # As on a cluster, a failed task is tried again.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
         # Test inputs are tiny, so the JVM's slower, optimising compiler never pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -8,9 +8,9 @@ import pytest
 from barloom.errors import MissingColumnsError
 from barloom.jobs.cleaning import audit_cleaning, store_clean_bars
 from barloom.operators import cleaning
-from barloom.operators.cleaning import clean_bars
+from barloom.operators.cleaning import clean_bars, clean_excerpt
 from tests.builders import bar, history, raw_bars
-from tests.compare import assert_same_rows, records, stated
+from tests.compare import assert_same_rows, records, stated, values
 
 
 def test_bars_need_a_close_and_a_volume(spark):
@@ -19,9 +19,7 @@ def test_bars_need_a_close_and_a_volume(spark):
         *(bar("VOLUME", day, 1.0, volume=v) for day, v in enumerate([None, 0.0, -1.0, math.nan])),
     ]
     kept = bar("KEPT", 0, 1.0, open_price=None, high_price=None, low_price=-1.0)
-    assert [
-        row.symbol for row in clean_bars(raw_bars(spark, [*dropped, kept])).collect()
-    ] == ["KEPT"]
+    assert values(clean_bars(raw_bars(spark, [*dropped, kept])), "symbol") == [("KEPT",)]
 
 
 def test_session_measures(spark):
@@ -43,6 +41,11 @@ def test_repeats_count_once_however_many_there_are(spark, monkeypatch, listed):
     assert_same_rows(clean_bars(raw_bars(spark, rows)), stated("clean_bars", raw_bars=rows))
 
 
+def test_an_excerpt_is_cleaned_by_the_same_rules(spark):
+    rows = (history("A", [9.0, None, 11.0], sector=None) + history("a", [0.0, 5.0])) * 3
+    assert_same_rows(clean_excerpt(raw_bars(spark, rows)), stated("clean_bars", raw_bars=rows))
+
+
 def test_missing_columns_are_named(spark):
     with pytest.raises(MissingColumnsError, match="open_price, volume"):
         clean_bars(raw_bars(spark, []).drop("volume", "open_price"))

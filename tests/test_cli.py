@@ -60,10 +60,11 @@ def test_analyse_takes_symbols_and_settings(data, folder, capsys):
 def test_analyse_publishes_symbol_files_as_tables(spark, data, folder):
     header = "date,1. open,2. high,3. low,4. close,5. volume"
     Path(folder, "CCC.csv").write_text(f"{header}\n2024-01-02,1,2,1,2,100\n")
-    options = f"--symbol-files {folder} --warehouse cli_test"
+    options = f"--symbol-files {folder} --warehouse cli_test --buckets 2 --feeds {folder}/feeds"
     assert barloom(f"analyse --data {data} --output {folder}/out {options}") == 0
     (row,) = spark.table("cli_test.risk_metrics").collect()
     assert (row.symbol, row.sector, row.current_price) == ("CCC", "Unknown", 2.0)
+    assert "stock_overview" in names_in(f"{folder}/feeds")
 
 
 def test_load_sets_malformed_lines_aside(spark, data, folder):
@@ -82,9 +83,8 @@ def test_refresh_and_backfill_work_on_the_same_table(spark, data, folder):
     table = TechnicalTable(spark, folder)
     assert barloom(f"refresh --data {data} --table {folder}") == 0
     assert table.read().count() == 6
-    assert barloom(
-        f"backfill --data {data} --table {folder} --first 2023-01-04 --last 2023-01-04"
-    ) == 0
+    one_day = "--first 2023-01-04 --last 2023-01-04"
+    assert barloom(f"backfill --data {data} --table {folder} {one_day}") == 0
     assert table.read().count() == 5
 
 

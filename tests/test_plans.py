@@ -18,7 +18,7 @@ from barloom.plans.ordering import overlapping_chunks, with_place, with_row_inde
 from barloom.plans.tiles import map_tiles
 from barloom.queries.inputs import read_risk, read_technical
 from tests.builders import bar, raw_bars, session
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of, values
 
 
 @pytest.fixture(scope="module")
@@ -37,10 +37,6 @@ def skewed(uncoalesced):
     return uncoalesced.range(3_000, numPartitions=4).select("id", key, F.hash("id").alias("value"))
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def largest_task(rows):
     return max(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
 
@@ -78,10 +74,8 @@ def test_places_equal_a_window_without_one_task_per_group(skewed):
 
 
 def test_row_indexes_count_through_all_tasks(skewed):
-    indexed = with_row_index(skewed, [F.desc("id")]).collect()
-    assert sorted((row.row_index, row.id) for row in indexed) == list(
-        enumerate(range(2_999, -1, -1))
-    )
+    indexed = with_row_index(skewed, [F.desc("id")])
+    assert values(indexed, "row_index", "id") == list(enumerate(range(2_999, -1, -1)))
 
 
 def test_chunks_repeat_the_end_of_the_one_before(spark):

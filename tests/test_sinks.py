@@ -102,6 +102,20 @@ def test_the_database_upserts_by_exact_key(spark, database):
     assert_same_rows(database.upsert(RISK, second), kept.union(second))
 
 
+def test_only_new_and_changed_rows_are_sent_again(spark, database, monkeypatch):
+    database.upsert(TECHNICAL, raw_bars(spark, history("A", [1.0, 2.0, 3.0])))
+    sent, append = [], Database._append
+
+    def recording(self, rows, *args, **options):
+        sent.extend(row.trade_date for row in rows.collect())
+        append(self, rows, *args, **options)
+
+    monkeypatch.setattr(Database, "_append", recording)
+    later = raw_bars(spark, history("A", [1.0, None, 3.0, 4.0]))
+    assert_same_rows(database.upsert(TECHNICAL, later), later)
+    assert sorted(sent) == [session(1), session(3)]
+
+
 def test_rows_that_a_retried_task_staged_twice_count_once(spark, database, monkeypatch):
     append = Database._append
     monkeypatch.setattr(
