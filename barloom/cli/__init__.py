@@ -11,7 +11,7 @@ _log = logging.getLogger(__name__)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit status: 1 if its input is empty or lacks columns."""
+    """Run a command and return its exit status: 1 if its input is missing or lacks columns."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("barloom").setLevel(logging.INFO)

@@ -8,7 +8,7 @@ from datetime import date
 from barloom.cli import commands
 from barloom.jobs.ingest import OUTPUT_SIZES
 from barloom.queries.catalog import all_queries
-from barloom.settings import COMPACT_SESSIONS, DEFAULT_ANALYSIS, load_settings
+from barloom.settings import COMPACT_SESSIONS, DEFAULT_ANALYSIS, AnalysisSettings, load_settings
 
 _DATA_HELP = "folder of input tables, each as NAME.parquet"
 _SYMBOLS_HELP = "symbols to work on, in place of the symbol_universe table"
@@ -35,7 +35,7 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument(
                 "--settings",
                 metavar="FILE",
-                type=load_settings,
+                type=_settings_file,
                 default=DEFAULT_ANALYSIS,
                 help="TOML file with [indicators] and [risk] periods and bounds",
             )
@@ -122,6 +122,13 @@ def _query_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", help="new folder for the result as Parquet; else it is shown")
 
 
+def _settings_file(path: str) -> AnalysisSettings:
+    try:
+        return load_settings(path)
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _spark_setting(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:

@@ -1,4 +1,4 @@
-"""The calendar periods and sector labels that reports group and filter by."""
+"""The calendar periods and sector labels that reports group by."""
 
 from collections.abc import Iterable
 from datetime import date
@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barloom.functions.filters import date_literals
 from barloom.schemas import UNKNOWN
 
 
@@ -29,20 +30,10 @@ def values_along(dates: Iterable[date], points: Column, missing: float | None) -
 
     The points may be in any order, but each has to lie on a different one of ``dates``.
     """
-    axis = F.expr(f"cast(array({_date_literals(dates)}) as array<date>)")
+    axis = F.expr(f"cast(array({date_literals(dates)}) as array<date>)")
     filler = F.lit(missing).cast("double").alias("value")
     gaps = F.transform(
         F.array_except(axis, points["trade_date"]),
         lambda day: F.struct(day.alias("trade_date"), filler),
     )
     return F.sort_array(F.concat(points, gaps))["value"]
-
-
-def traded_on(dates: Iterable[date]) -> Column:
-    """Whether ``trade_date`` is one of ``dates``, in a form that reaches the file scan."""
-    literals = _date_literals(dates)
-    return F.expr(f"trade_date in ({literals})") if literals else F.lit(False)
-
-
-def _date_literals(dates: Iterable[date]) -> str:
-    return ", ".join(f"date'{day.isoformat()}'" for day in dates)

@@ -13,15 +13,15 @@ from barloom.sinks.parquet import write_parquet
 _log = logging.getLogger(__name__)
 
 
-def store_clean_bars(raw: DataFrame, path: str) -> DataFrame:
-    """Write the clean bars, log how many there are and return them as read back."""
+def store_clean_bars(raw: DataFrame, folder: str) -> DataFrame:
+    """Write ``clean_bars`` in ``folder``, log how many there are and return them as read back."""
     bars, observation = measured(clean_bars(raw), records=F.count("*"))
-    stored = write_parquet(bars, path)
+    stored = write_parquet(bars, f"{folder}/clean_bars")
     _log.info("%(records)d records after cleaning", observation.get)
     return stored
 
 
-def audit_cleaning(raw: DataFrame, quarantine_path: str) -> DataFrame:
-    """Quarantine the bars that cleaning drops, with the reason, and report on every symbol."""
-    write_parquet(dropped_bars(raw), quarantine_path)
+def audit_cleaning(raw: DataFrame, folder: str) -> DataFrame:
+    """Report on every symbol, and quarantine ``dropped_bars`` in ``folder`` with the reason."""
+    write_parquet(dropped_bars(raw), f"{folder}/dropped_bars")
     return quality_by_symbol(raw)

@@ -103,13 +103,13 @@ def export_close_matrix(
     return Load(write_daily_csv(matrix, f"{folder}/closing_prices"), failures(outcomes))
 
 
-def screen_responses(responses: DataFrame, quarantine_path: str) -> DataFrame:
-    """Give every answer its status, and copy those that aren't ok to the quarantine."""
+def screen_responses(responses: DataFrame, folder: str) -> DataFrame:
+    """Give every answer its status, and quarantine ``rejected_responses`` in ``folder``."""
     is_bad = F.col("status") != OK
     checked = materialize(
         check_responses(responses).drop("daily").withColumn("body", F.when(is_bad, F.col("body")))
     )
-    write_parquet(checked.where(is_bad), quarantine_path)
+    write_parquet(checked.where(is_bad), f"{folder}/rejected_responses")
     return checked.select("response_id", "symbol", "status", "entries", "missing_columns")
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.filters import is_one_of
 from barloom.functions.windows import HISTORY
 from barloom.schemas import BAR_KEY, BAR_NUMBERS, BAR_TAGS, require_columns
 
@@ -41,7 +42,7 @@ def distinct_bars(
     if len(hot) > MAX_HOT_SYMBOLS:
         bars = _merge_repeats(bars, tags)
     elif hot:
-        is_hot = F.col("symbol").isin(hot)
+        is_hot = is_one_of("symbol", hot)
         bars = bars.where(~is_hot).union(_merge_repeats(bars.where(is_hot), tags))
     is_repeat = F.col("trade_date").eqNullSafe(HISTORY.lag("trade_date"))
     return bars.withColumn("is_repeat", is_repeat).where("not is_repeat").drop("is_repeat")

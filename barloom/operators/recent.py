@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.groupings import traded_on, values_along
+from barloom.functions.filters import traded_on
+from barloom.functions.groupings import values_along
 from barloom.operators.cleaning import distinct_bars
 from barloom.plans.lookback import latest_dates
 from barloom.schemas import BAR_KEY

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.datasets import RISK, Dataset
+from barloom.functions.filters import is_one_of
 from barloom.functions.groupings import trade_year
 from barloom.functions.measures import for_ranking
 from barloom.operators.cleaning import is_usable
@@ -97,7 +98,7 @@ def latest_traded_symbols(raw: DataFrame, count: int) -> DataFrame:
     """
     last_dates = raw.where(is_usable()).groupBy("symbol").agg(F.max("trade_date").alias("last"))
     leaders = last_dates.orderBy(F.desc("last"), "symbol").limit(count)
-    return raw.join(F.broadcast(leaders), "symbol", "left_semi")
+    return raw.where(is_one_of("symbol", (row.symbol for row in leaders.collect())))
 
 
 def latest_technical(

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.groupings import traded_on, values_along
+from barloom.functions.filters import traded_on
+from barloom.functions.groupings import values_along
 from barloom.operators.cleaning import clean_bars, is_usable
 from barloom.plans.lookback import latest_dates
 from barloom.settings import SESSIONS_PER_YEAR

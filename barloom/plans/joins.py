@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.filters import is_one_of
 from barloom.functions.windows import Series
 from barloom.plans.lineage import materialize_measured
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_LANE = 50_000
 _FIELD_BYTES = 16
+# About a thousand symbols.
+_FILTER_BYTES = 24 * 1024
 _MAX_HOT_KEYS = 10_000
 _MAX_LANES = 4_096
 
@@ -18,14 +21,18 @@ _MAX_LANES = 4_096
 def matching(rows: DataFrame, keys: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """The rows that agree with some row of ``keys`` on all of its columns.
 
-    The keys are computed first and measured. Small ones are broadcast, so that ``rows`` is filtered
-    where it is read. Larger ones go through a shuffle, in which Spark splits skewed partitions.
+    The keys are computed first and measured. A short list of texts becomes a filter that the file
+    scan applies. Other small keys are broadcast, so that ``rows`` is filtered where it is read.
+    Larger ones go through a shuffle, in which Spark splits skewed partitions.
     """
-    text_bytes = (F.coalesce(F.octet_length(n), F.lit(0)) for n, t in keys.dtypes if t == "string")
+    texts = [name for name, kind in keys.dtypes if kind == "string"]
+    text_bytes = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
     row_bytes = sum(text_bytes, F.lit(_FIELD_BYTES * len(keys.columns)))
     keys, size = materialize_measured(keys, bytes=F.sum(row_bytes))
     if size["bytes"] is None:
         return rows.limit(0)
+    if len(keys.columns) == len(texts) == 1 and size["bytes"] <= _FILTER_BYTES:
+        return rows.where(is_one_of(texts[0], (key for (key,) in keys.dropna().collect())))
     strategy = "broadcast" if size["bytes"] <= broadcast_bytes else "merge"
     return rows.join(keys.hint(strategy), keys.columns, "left_semi").select(*rows.columns)
 

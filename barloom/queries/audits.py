@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.functions.groupings import traded_on
+from barloom.functions.filters import traded_on
 from barloom.operators import reconciliation, signal_changes, tagging, ticks
 from barloom.operators.cleaning import clean_excerpt
 from barloom.queries.inputs import read_raw

@@ -38,7 +38,7 @@ def extract_raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say whether each provider answer can be loaded and why not; quarantine the bad ones."""
     answers = read_table(spark, data_dir, "provider_responses")
-    return ingest.screen_responses(answers, new_work_folder(spark, "response-quarantine"))
+    return ingest.screen_responses(answers, new_work_folder(spark, "screening"))
 
 
 def failed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per symbol what cleaning drops and lets through; quarantine the dropped bars."""
-    return cleaning.audit_cleaning(read_raw(spark, data_dir), new_work_folder(spark, "dropped"))
+    return cleaning.audit_cleaning(read_raw(spark, data_dir), new_work_folder(spark, "quality"))
 
 
 def missing_session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

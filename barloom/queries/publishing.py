@@ -11,7 +11,7 @@ from barloom.operators import cleaning, indicators, market, reports
 from barloom.plans.lookback import latest_dates
 from barloom.queries.inputs import read_bars, read_raw, read_risk, read_technical
 from barloom.schemas import BAR_TAGS
-from barloom.session import shuffle_partitions
+from barloom.session import lasting_partitions
 from barloom.sinks.csv_folder import CsvFolder
 from barloom.sinks.database import configured_database
 from barloom.sinks.warehouse import Warehouse
@@ -76,7 +76,7 @@ def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_feeds_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all dashboard feeds from one bucketed technical table, and count their rows."""
-    warehouse = _new_warehouse(spark, buckets=shuffle_partitions(spark))
+    warehouse = _new_warehouse(spark, buckets=lasting_partitions(spark))
     technical = warehouse.publish(TECHNICAL, read_technical(spark, data_dir, *BAR_TAGS))
     return reports.row_counts(publish_feeds(technical, new_work_folder(spark, "feeds")))
 

@@ -1,5 +1,4 @@
--- uses: extract_raw_bars as raw_bars, control_values
-SELECT dataset, count(*) AS row_count, min(trade_date) AS first_date, max(trade_date) AS last_date,
-    sum(control) AS check_total
-FROM (FROM control_values UNION ALL SELECT 'raw_stock_data', trade_date, close_price FROM raw_bars)
-GROUP BY dataset
+-- uses: extract_raw_bars as raw_bars, control_totals
+SELECT * FROM control_totals
+UNION ALL
+SELECT 'raw_stock_data', count(*), min(trade_date), max(trade_date), sum(close_price) FROM raw_bars

@@ -1,5 +1,2 @@
--- uses: last_landed_bars as raw_bars, control_values
-SELECT dataset, count(*) AS row_count, min(trade_date) AS first_date, max(trade_date) AS last_date,
-    sum(control) AS check_total
-FROM control_values
-GROUP BY dataset
+-- uses: last_landed_bars as raw_bars, control_totals
+SELECT * FROM control_totals

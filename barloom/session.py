@@ -4,6 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from barloom.storage import runs_locally
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -22,6 +26,11 @@ def build_session(name: str = "barloom", config: Mapping[str, str] | None = None
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Into how many partitions the session's shuffles deal their rows."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def lasting_partitions(spark: SparkSession) -> int:
+    """How many buckets or state stores to make, which unlike a shuffle Spark can't merge later.
+
+    That is the number of shuffle partitions, or one per core if a local session leaves it open.
+    """
+    if runs_locally(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom import storage
+from barloom.errors import NoDataError
 from barloom.schemas import INPUT_TABLES, conform, require_columns
 
 Symbols = DataFrame | Sequence[str]
@@ -16,9 +18,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared columns and types; fail if a column is missing."""
-    schema = INPUT_TABLES[name]
-    stored = spark.read.parquet(table_path(data_dir, name))
+    """Read an input table with its declared columns and types; fail if any is missing."""
+    schema, path = INPUT_TABLES[name], table_path(data_dir, name)
+    if not storage.exists(spark, path):
+        raise NoDataError(f"there is no table {name} at {path}")
+    stored = spark.read.parquet(path)
     require_columns(stored, schema, name)
     return conform(stored, schema)
 

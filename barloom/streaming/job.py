@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from barloom.session import SHUFFLE_PARTITIONS, lasting_partitions
 from barloom.sinks.keyed_table import DELETED, KeyedTable
 
 # No row is ever too late, so state has no watermark and has to live on disk, not on the heap.
@@ -36,7 +37,8 @@ class StreamJob:
         """Run a batch ``every`` interval, such as "10 seconds", or else until the feed is empty."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes.writeStream.outputMode("update").foreachBatch(self.apply_batch)
-        with _defaults(self.changes.sparkSession, _STATE_ON_DISK):
+        spark = self.changes.sparkSession
+        with _defaults(spark, _STATE_ON_DISK | {SHUFFLE_PARTITIONS: lasting_partitions(spark)}):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
 
     def drain(self) -> DataFrame:
@@ -66,7 +68,7 @@ def in_session(batch: DataFrame, spark: SparkSession) -> DataFrame:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _defaults(spark: SparkSession, settings: dict[str, str | int]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A starting query takes its own copy."""
     open_settings = [name for name in settings if spark.conf.get(name, None) is None]
     for name in open_settings:

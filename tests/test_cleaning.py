@@ -61,6 +61,6 @@ def test_storing_reports_the_number_of_records(spark, folder, caplog):
 def test_dropped_bars_are_quarantined_once_with_the_first_reason(spark, folder):
     rows = [bar("A", 0, None, volume=0.0), bar("A", 1, 9.0, volume=0.0), bar("A", 2, 9.0)] * 2
     (report,) = records(audit_cleaning(raw_bars(spark, rows), folder))
-    quarantined = records(spark.read.parquet(folder), "trade_date")
+    quarantined = records(spark.read.parquet(f"{folder}/dropped_bars"), "trade_date")
     assert [row["reason"] for row in quarantined] == ["bad_close", "bad_volume"]
     assert (report["raw_rows"], report["repeated_rows"], report["kept_rows"]) == (6, 3, 1)

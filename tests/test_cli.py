@@ -110,3 +110,15 @@ def test_queries_are_listed_in_the_help(capsys):
 def test_a_run_that_loads_nothing_ends_with_an_error(data, folder, caplog):
     assert barloom(f"run --data {data} --symbols BBB --output {folder}") == 1
     assert "no symbol has a usable answer" in caplog.text
+
+
+def test_a_missing_table_is_named(spark, folder, caplog):
+    assert barloom(f"query dataset_totals --data {folder}") == 1
+    assert "there is no table raw_bars" in caplog.text
+
+
+def test_faulty_settings_are_explained(folder, capsys):
+    Path(folder, "settings.toml").write_text("[indicators]\nmid_period = 3\n")
+    with pytest.raises(SystemExit):
+        barloom(f"analyse --output {folder} --settings {folder}/settings.toml")
+    assert "rise from short to long" in capsys.readouterr().err

@@ -57,6 +57,23 @@ def test_keys_are_broadcast_only_within_the_limit(uncoalesced, skewed, limit, jo
     assert_same_rows(matched, skewed.where("key < 5"))
 
 
+def test_a_few_symbols_are_filtered_in_the_scan(spark, folder):
+    chosen = ["A", "o'x", "back\\", "株"]
+    stored = raw_bars(spark, [bar(symbol, 0, 9.0) for symbol in (*chosen, "a", "A ")])
+    stored.write.parquet(f"{folder}/bars")
+    keys = raw_bars(spark, [bar(symbol, 0, 9.0) for symbol in (*chosen, None)]).select("symbol")
+    matched = matching(spark.read.parquet(f"{folder}/bars"), keys)
+    assert "PushedFilters: [In(symbol" in plan_of(matched)
+    assert values(matched, "symbol") == [(symbol,) for symbol in sorted(chosen)]
+
+
+def test_many_symbols_are_joined_and_not_collected(spark):
+    symbols = spark.range(5_000).selectExpr("string(id) as symbol")
+    matched = matching(symbols, symbols.where("length(symbol) = 4"))
+    assert "BroadcastHashJoin" in plan_of(matched)
+    assert matched.count() == 4_000
+
+
 def test_no_keys_match_nothing(uncoalesced, skewed):
     assert matching(skewed, uncoalesced.range(0).toDF("key")).collect() == []
 

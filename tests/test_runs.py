@@ -111,7 +111,7 @@ def test_the_close_matrix_reports_failed_tickers_and_goes_on(spark, folder, capl
 
 def test_bad_answers_are_quarantined_whole(spark, folder):
     ingest.screen_responses(frame(spark, "provider_responses", ANSWERS), folder)
-    quarantined = records(spark.read.parquet(folder), "response_id")
+    quarantined = records(spark.read.parquet(f"{folder}/rejected_responses"), "response_id")
     assert [(row["status"], row["body"]) for row in quarantined] == [
         ("unreadable", None),
         ("empty", '{"daily":{}}'),
