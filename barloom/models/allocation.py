@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from barloom.functions.measures import annualized_volatility, sharpe_ratio
 from barloom.functions.vectors import as_matrix
 from barloom.models.least_squares import EXACT_FIT, MIN_GAIN, solve_non_negative
-from barloom.operators.clients import positions, with_portfolio, with_returns
+from barloom.operators.clients import positions
+from barloom.operators.portfolio_vectors import portfolio_gains, with_portfolio, with_returns
 from barloom.operators.return_vectors import ReturnVectors
 from barloom.plans.lineage import materialize, materialize_measured
 
@@ -43,12 +44,12 @@ def min_variance_weights(
     """Each portfolio's least volatile weights, with its volatility under them and equal weights."""
     members = _members(holdings, vectors)
     solutions = _optimize(members, vectors.sessions, _equal_reward, entrants)
+    equal_spread = F.stddev_samp("gain") / F.max("exposure")
     equal_weights = (
-        members.select("portfolio_id", F.posexplode("returns").alias("session", "daily_return"))
-        .groupBy("portfolio_id", "session")
-        .agg(F.avg("daily_return").alias("daily_return"))
+        portfolio_gains(members.withColumn("exposure", F.lit(1.0)))
+        .withColumn("gain", F.explode("gains"))
         .groupBy("portfolio_id")
-        .agg(annualized_volatility(F.stddev_samp("daily_return")).alias("equal_weight_volatility"))
+        .agg(annualized_volatility(equal_spread).alias("equal_weight_volatility"))
     )
     volatility = annualized_volatility(F.col("spread")).alias("annualized_volatility")
     figures = solutions.select("portfolio_id", "weights", volatility)

@@ -1,4 +1,4 @@
-"""Client portfolios: monthly performance, valued positions, value at risk and its sources.
+"""Client portfolios: monthly performance, valued positions and value at risk.
 
 Half of all portfolios may hold the same fund, and one portfolio may hold much of the market, so the
 joins are salted and no window runs over a portfolio's lots. Where ``bars`` are asked for, they have
@@ -11,17 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.groupings import month_start
-from barloom.functions.measures import annualized_volatility, deviation, growth, value_from_100
+from barloom.functions.measures import annualized_volatility, growth, value_from_100
 from barloom.functions.windows import Series
 from barloom.operators.cleaning import with_known_return
-from barloom.operators.return_vectors import ReturnVectors
 from barloom.plans.joins import latest_bar_as_of, salted_join
 from barloom.plans.lineage import materialize
 
 _DAY_COLUMNS = {day: f"day_{day}" for day in range(1, 32)}
 # Each holder is joined to every month of a history, so lanes are short.
 _HOLDERS_PER_LANE = 1_000
-_VECTORS_PER_LANE = 5_000
 
 
 def open_lots(holdings: DataFrame) -> DataFrame:
@@ -51,6 +49,13 @@ def latest_closes(bars: DataFrame) -> DataFrame:
     return bars.groupBy("symbol").agg(F.max_by("close_price", "trade_date").alias("price"))
 
 
+def exposures(holdings: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each position that has a price, with its value at the latest close as ``exposure``."""
+    held, prices = positions(holdings), latest_closes(bars)
+    priced = salted_join(held, prices, ["symbol"], spread_by="portfolio_id")
+    return materialize(priced.selectExpr("portfolio_id", "symbol", "shares * price as exposure"))
+
+
 def live_values(held: DataFrame, prices: DataFrame) -> DataFrame:
     """Value :func:`positions` at one price per symbol, which is live if it has a ``traded_at``."""
     is_live, is_priced = F.col("traded_at").isNotNull(), F.col("price").isNotNull()
@@ -128,13 +133,13 @@ def value_at_risk(
     """
     if not confidences or not all(0 < confidence < 100 for confidence in confidences):
         raise ValueError("confidences are percentages between 0 and 100")
-    exposures = _exposures(holdings, bars)
-    market_values = exposures.groupBy("portfolio_id").agg(F.sum("exposure").alias("market_value"))
+    held = exposures(holdings, bars)
+    market_values = held.groupBy("portfolio_id").agg(F.sum("exposure").alias("market_value"))
     tail_size = F.expr("cast((scenarios * (100 - confidence) + 99) div 100 as int)")
     threshold = F.element_at("tail", -1)
     beyond = F.aggregate("tail", F.lit(0.0), lambda total, loss: total + (loss - threshold))
     return (
-        _with_monthly_returns(exposures, bars)
+        _with_monthly_returns(held, bars)
         .groupBy("portfolio_id", "month_start")
         .agg(F.array_compact(_by_day("0 - sum(exposure * {column})")).alias("losses"))
         # By now a portfolio has at most one loss per calendar day.
@@ -155,69 +160,6 @@ def value_at_risk(
     )
 
 
-def risk_contributions(holdings: DataFrame, bars: DataFrame, vectors: ReturnVectors) -> DataFrame:
-    """How much of each portfolio's annualised volatility, in money, each position accounts for.
-
-    A position contributes its covariance with the whole portfolio over the portfolio's deviation,
-    so the parts add up to the whole and no pair of positions is ever formed. A hedge has a negative
-    part. Positions in symbols without a return vector are left out.
-    """
-    gains = F.transform("returns", lambda daily: daily * F.col("exposure")).alias("gains")
-    held = with_returns(_exposures(holdings, bars), vectors)
-    members = materialize(held.select("portfolio_id", "symbol", "exposure", gains))
-    products = F.zip_with("gains", "swings", lambda own, whole: own * whole)
-    covariance = F.aggregate(products, F.lit(0.0), lambda a, b: a + b) / (vectors.sessions - 1)
-    part = F.try_divide(F.col("covariance"), F.col("spread"))
-    return (
-        with_portfolio(members, _portfolio_swings(members))
-        .withColumn("covariance", covariance)
-        .select(
-            "portfolio_id",
-            "symbol",
-            F.col("exposure").alias("market_value"),
-            annualized_volatility(part).alias("risk_contribution"),
-            F.try_divide(part, F.col("spread")).alias("risk_share"),
-        )
-    )
-
-
-def with_returns(held: DataFrame, vectors: ReturnVectors) -> DataFrame:
-    """The positions whose symbol has a return vector, with that vector."""
-    return salted_join(
-        held, vectors.rows, ["symbol"], spread_by="portfolio_id", rows_per_lane=_VECTORS_PER_LANE
-    )
-
-
-def with_portfolio(members: DataFrame, portfolios: DataFrame) -> DataFrame:
-    """Give each position the columns of its portfolio, which may hold vectors."""
-    return salted_join(
-        members, portfolios, ["portfolio_id"], spread_by="symbol", rows_per_lane=_VECTORS_PER_LANE
-    )
-
-
-def _exposures(holdings: DataFrame, bars: DataFrame) -> DataFrame:
-    """Each position that has a price, with its value at the latest close as ``exposure``."""
-    held, prices = positions(holdings), latest_closes(bars)
-    priced = salted_join(held, prices, ["symbol"], spread_by="portfolio_id")
-    return materialize(priced.selectExpr("portfolio_id", "symbol", "shares * price as exposure"))
-
-
-def _portfolio_swings(members: DataFrame) -> DataFrame:
-    """Per portfolio, how far each session's gain lies from the mean, and the ``spread`` of that."""
-    return (
-        members.select("portfolio_id", F.posexplode("gains").alias("session", "gain"))
-        .groupBy("portfolio_id", "session")
-        .agg(F.sum("gain").alias("gain"))
-        .groupBy("portfolio_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("session", "gain")))["gain"].alias("totals"),
-            F.avg("gain").alias("mean"),
-            deviation("gain").alias("spread"),
-        )
-        .selectExpr("portfolio_id", "transform(totals, total -> total - mean) as swings", "spread")
-    )
-
-
 def _purchase_quotes(lots: DataFrame, adjusted: DataFrame) -> DataFrame:
     """Per distinct ``symbol`` and ``as_of`` date, the price then and the symbol's latest price."""
     quotes = latest_bar_as_of(lots, adjusted.select("symbol", "trade_date", "adj_close"))

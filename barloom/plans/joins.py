@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barloom.functions.filters import is_one_of
 from barloom.functions.windows import Series
 from barloom.plans.lineage import materialize_measured
+from barloom.session import fixed_partitions
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_LANE = 50_000
@@ -53,7 +54,8 @@ def salted_join(
     bounds the broadcast; any other key holds under a ten-thousandth of the rows and joins as usual.
 
     Spark's own skew handling can't stand in: it skips joins that follow an aggregation, and it goes
-    by the size of the input, not by how much the join multiplies it.
+    by the size of the input, not by how much the join multiplies it. Ask for short lanes if it
+    multiplies a lot; Spark is then also kept from merging the lanes into a few tasks.
     """
     key_hash = F.xxhash64(*on).alias("_key_hash")
     hot_keys = F.broadcast(
@@ -70,6 +72,8 @@ def salted_join(
         return flagged.select(*side.columns, lane.alias("_lane"))
 
     dealt = in_lanes(rows, F.pmod(F.xxhash64(spread_by), lanes))
+    if rows_per_lane < ROWS_PER_LANE:
+        dealt = dealt.repartition(fixed_partitions(rows.sparkSession), *on, "_lane")
     copied = in_lanes(lookup, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [*on, "_lane"], how).drop("_lane")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.models import allocation
-from barloom.operators import clients
+from barloom.operators import clients, portfolio_vectors
 from barloom.operators.cleaning import usable_bars
 from barloom.queries.inputs import read_adjusted, read_raw, read_return_vectors
 from barloom.sources.tables import read_table
@@ -28,8 +28,9 @@ def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_risk_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each portfolio's volatility over the last year into its positions' parts."""
-    bars, vectors = usable_bars(read_raw(spark, data_dir)), read_return_vectors(spark, data_dir)
-    return clients.risk_contributions(_read_holdings(spark, data_dir), bars, vectors)
+    bars = usable_bars(read_raw(spark, data_dir))
+    exposures = clients.exposures(_read_holdings(spark, data_dir), bars)
+    return portfolio_vectors.risk_contributions(exposures, read_return_vectors(spark, data_dir))
 
 
 def min_variance_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ _DEFAULTS = {
     # Spark then drops the checkpoint files of DataFrames that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # One batch of a stream generates more classes than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,8 +28,8 @@ def build_session(name: str = "barloom", config: Mapping[str, str] | None = None
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
-def lasting_partitions(spark: SparkSession) -> int:
-    """How many buckets or state stores to make, which unlike a shuffle Spark can't merge later.
+def fixed_partitions(spark: SparkSession) -> int:
+    """How many partitions to make where Spark won't merge them later, as for buckets and state.
 
     That is the number of shuffle partitions, or one per core if a local session leaves it open.
     """

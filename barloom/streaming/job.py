@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from barloom.session import SHUFFLE_PARTITIONS, lasting_partitions
+from barloom.session import SHUFFLE_PARTITIONS, fixed_partitions
 from barloom.sinks.keyed_table import DELETED, KeyedTable
 
 # No row is ever too late, so state has no watermark and has to live on disk, not on the heap.
@@ -38,7 +38,7 @@ class StreamJob:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes.writeStream.outputMode("update").foreachBatch(self.apply_batch)
         spark = self.changes.sparkSession
-        with _defaults(spark, _STATE_ON_DISK | {SHUFFLE_PARTITIONS: lasting_partitions(spark)}):
+        with _defaults(spark, _STATE_ON_DISK | {SHUFFLE_PARTITIONS: fixed_partitions(spark)}):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
 
     def drain(self) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 
 from barloom.operators import clients
 from barloom.operators.cleaning import clean_bars, usable_bars
+from barloom.operators.portfolio_vectors import risk_contributions
 from barloom.operators.return_vectors import recent_return_vectors
 from barloom.operators.splits import split_adjusted
 from tests.builders import frame, history, lots, raw_bars, session, with_returns
@@ -51,7 +52,8 @@ def test_risk_contributions_equal_those_from_the_covariance_matrix(spark):
     rows = [row for symbol, series in zip("ABC", returns) for row in with_returns(symbol, series)]
     raw = raw_bars(spark, rows + with_returns("YOUNG", [0.1]))
     held = holdings(spark, lots({1: ["A", "A", "B", "C", "YOUNG"]}))
-    parts = clients.risk_contributions(held, usable_bars(raw), recent_return_vectors(raw))
+    exposures = clients.exposures(held, usable_bars(raw))
+    parts = risk_contributions(exposures, recent_return_vectors(raw))
 
     worth = np.array([20, 10, 10]) * 10 * (1 + returns[:, -1])
     covariance = 252 * np.cov(returns)
