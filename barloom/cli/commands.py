@@ -66,7 +66,8 @@ def analyse(spark: SparkSession, args: Namespace) -> None:
         database = Database(args.jdbc)
         datasets = analysis.export_datasets(clean_bars(raw), database, args.output, args.settings)
     else:
-        datasets = analysis.publish_datasets(clean_bars(raw), _destination(args), args.settings)
+        clean = clean_bars(raw, partitions=args.buckets)
+        datasets = analysis.publish_datasets(clean, _destination(args), args.settings)
     if args.feeds:
         publish_feeds(datasets[TECHNICAL], args.feeds, args.settings)
     _show_reports(datasets, args)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from barloom.functions.filters import is_one_of
 from barloom.functions.windows import HISTORY
+from barloom.plans.lineage import measured
+from barloom.plans.sizing import window_tasks
 from barloom.schemas import BAR_KEY, BAR_NUMBERS, BAR_TAGS, require_columns
 
 # A century of sessions. A symbol with more raw rows has been loaded over and over.
@@ -26,24 +28,31 @@ def is_usable() -> Column:
 
 
 def distinct_bars(
-    raw: DataFrame, tags: Sequence[str] = BAR_TAGS, keep: Column | None = None
+    raw: DataFrame,
+    tags: Sequence[str] = BAR_TAGS,
+    keep: Column | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per symbol and date that passes ``keep``, with the numbers and the chosen ``tags``.
 
     The rows come partitioned by symbol and sorted by date, so windows and aggregations per symbol
     need no further shuffle. To make that safe, a quick count first finds the symbols with more rows
     than a calendar can explain. Their repeats are merged ahead of time, spread over all tasks.
+    The same count decides the number of ``partitions`` unless it is given.
+
     Asking for fewer tags keeps their text out of the scan and the shuffle.
     """
     bars = _bar_columns(raw, tags)
     if keep is not None:
         bars = bars.where(keep)
-    hot = _hot_symbols(raw)
+    hot, size = _count_by_symbol(raw)
     if len(hot) > MAX_HOT_SYMBOLS:
         bars = _merge_repeats(bars, tags)
     elif hot:
         is_hot = is_one_of("symbol", hot)
         bars = bars.where(~is_hot).union(_merge_repeats(bars.where(is_hot), tags))
+    if tasks := partitions or window_tasks(raw.sparkSession, size):
+        bars = bars.repartition(tasks, "symbol")
     is_repeat = F.col("trade_date").eqNullSafe(HISTORY.lag("trade_date"))
     return bars.withColumn("is_repeat", is_repeat).where("not is_repeat").drop("is_repeat")
 
@@ -62,9 +71,11 @@ def with_session_measures(bars: DataFrame) -> DataFrame:
     )
 
 
-def clean_bars(raw: DataFrame, tags: Sequence[str] = BAR_TAGS) -> DataFrame:
+def clean_bars(
+    raw: DataFrame, tags: Sequence[str] = BAR_TAGS, partitions: int | None = None
+) -> DataFrame:
     """The distinct usable bars with their session measures: the input of nearly every analysis."""
-    return with_session_measures(distinct_bars(raw, tags, keep=is_usable()))
+    return with_session_measures(distinct_bars(raw, tags, is_usable(), partitions))
 
 
 def clean_excerpt(excerpt: DataFrame, tags: Sequence[str] = BAR_TAGS) -> DataFrame:
@@ -97,6 +108,11 @@ def _merge_repeats(bars: DataFrame, tags: Sequence[str]) -> DataFrame:
     return bars.dropDuplicates([*BAR_KEY, *tags])
 
 
-def _hot_symbols(raw: DataFrame) -> list[str]:
-    crowded = raw.groupBy("symbol").count().where(F.col("count") > HOT_SYMBOL_ROWS)
-    return [row.symbol for row in crowded.orderBy("symbol").limit(MAX_HOT_SYMBOLS + 1).collect()]
+def _count_by_symbol(raw: DataFrame) -> tuple[list[str], int]:
+    """The hot symbols, and about how many rows are left once their repeats are merged."""
+    rows = F.col("count")
+    counts, observation = measured(
+        raw.groupBy("symbol").count(), left=F.sum(F.least(rows, F.lit(HOT_SYMBOL_ROWS)))
+    )
+    hot = counts.where(rows > HOT_SYMBOL_ROWS).orderBy("symbol").limit(MAX_HOT_SYMBOLS + 1)
+    return [row.symbol for row in hot.collect()], observation.get["left"] or 0

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barloom.functions.filters import is_one_of
 from barloom.functions.windows import Series
 from barloom.plans.lineage import materialize_measured
-from barloom.session import fixed_partitions
+from barloom.plans.sizing import fixed_partitions
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_LANE = 50_000

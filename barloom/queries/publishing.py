@@ -9,9 +9,9 @@ from barloom.jobs import analysis
 from barloom.jobs.dashboards import publish_feeds
 from barloom.operators import cleaning, indicators, market, reports
 from barloom.plans.lookback import latest_dates
+from barloom.plans.sizing import fixed_partitions
 from barloom.queries.inputs import read_bars, read_raw, read_risk, read_technical
 from barloom.schemas import BAR_TAGS
-from barloom.session import fixed_partitions
 from barloom.sinks.csv_folder import CsvFolder
 from barloom.sinks.database import configured_database
 from barloom.sinks.warehouse import Warehouse
@@ -77,7 +77,8 @@ def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_feeds_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all dashboard feeds from one bucketed technical table, and count their rows."""
     warehouse = _new_warehouse(spark, buckets=fixed_partitions(spark))
-    technical = warehouse.publish(TECHNICAL, read_technical(spark, data_dir, *BAR_TAGS))
+    bars = cleaning.clean_bars(read_raw(spark, data_dir), partitions=warehouse.buckets)
+    technical = warehouse.publish(TECHNICAL, indicators.with_indicators(bars))
     return reports.row_counts(publish_feeds(technical, new_work_folder(spark, "feeds")))
 
 

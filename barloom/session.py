@@ -4,10 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from barloom.storage import runs_locally
-
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -26,13 +22,3 @@ def build_session(name: str = "barloom", config: Mapping[str, str] | None = None
     """Start a session or join the running one. Master and sizing come from ``spark-submit``."""
     settings = _DEFAULTS | dict(config or {})
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
-
-
-def fixed_partitions(spark: SparkSession) -> int:
-    """How many partitions to make where Spark won't merge them later, as for buckets and state.
-
-    That is the number of shuffle partitions, or one per core if a local session leaves it open.
-    """
-    if runs_locally(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
-        return spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -14,7 +14,7 @@ class Warehouse:
 
     Bar-level tables gain a ``trade_year`` column and are partitioned by it. With ``buckets`` they
     are also bucketed by symbol, so that windows and aggregations per symbol read them without a
-    shuffle. With as many buckets as shuffle partitions, each bucket and year is a single file.
+    shuffle. Clean the bars into as many partitions, and each bucket and year is a single file.
     """
 
     database: str

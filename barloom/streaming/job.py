@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from barloom.session import SHUFFLE_PARTITIONS, fixed_partitions
+from barloom.plans.sizing import SHUFFLE_PARTITIONS, fixed_partitions
 from barloom.sinks.keyed_table import DELETED, KeyedTable
 
 # No row is ever too late, so state has no watermark and has to live on disk, not on the heap.

@@ -10,13 +10,17 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barloom import storage
+from barloom.operators.cleaning import clean_bars
 from barloom.operators.market import market_days
+from barloom.operators.tagging import with_company_tags
 from barloom.plans.components import component_roots
 from barloom.plans.joins import latest_bar_as_of, matching, salted_join
 from barloom.plans.lineage import materialize
 from barloom.plans.ordering import overlapping_chunks, with_place, with_row_index
+from barloom.plans.sizing import window_tasks
 from barloom.plans.tiles import map_tiles
 from barloom.queries.inputs import read_risk, read_technical
+from barloom.sources.tables import read_table
 from tests.builders import bar, raw_bars, session
 from tests.compare import assert_same_rows, plan_of, values
 
@@ -136,6 +140,21 @@ def test_tiles_own_each_pair_of_a_group_once(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("bars", "tasks"), [(0, None), (10**5, None), (10**6, 8), (10**9, 250), (10**13, 100_000)]
+)
+def test_window_tasks_grow_with_the_bars(spark, bars, tasks):
+    assert window_tasks(spark, bars) == tasks
+
+
+@pytest.mark.parametrize("partitions", [None, 8, 250])
+def test_a_large_table_by_symbol_joins_the_bars_where_they_lie(uncoalesced, data_root, partitions):
+    sample = f"{data_root}/sf0.001"
+    bars = clean_bars(read_table(uncoalesced, sample, "raw_bars"), partitions=partitions)
+    plan = plan_of(with_company_tags(bars, read_table(uncoalesced, sample, "symbol_metadata")))
+    assert "SortMergeJoin" in plan and plan.count("Exchange") == 2
+
+
 def test_the_technical_dataset_takes_one_shuffle_and_one_sort(spark, data_root):
     plan = plan_of(read_technical(spark, f"{data_root}/sf0.001"))
     assert (plan.count("Exchange"), plan.count("Sort ")) == (1, 1)
