@@ -1,4 +1,4 @@
-"""Fitting one model for all symbols on the past, and judging it on the dates that follow."""
+"""Fitting one model for all symbols on the past, and scoring it on the dates that follow."""
 
 import logging
 from collections.abc import Callable, Mapping
@@ -17,7 +17,7 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ForecastTask:
-    """What to predict, from what, and how to judge it.
+    """What to predict, from what, and how to score it.
 
     ``examples`` turns technical rows into rows with ``inputs`` (an array that only looks back),
     ``label`` and ``known_on``, the date on which the label became known; the last two are null

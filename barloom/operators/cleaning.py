@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from barloom.functions.filters import is_one_of
 from barloom.functions.windows import HISTORY
-from barloom.plans.lineage import measured
 from barloom.plans.sizing import window_tasks
 from barloom.schemas import BAR_KEY, BAR_NUMBERS, BAR_TAGS, require_columns
 
@@ -111,8 +110,14 @@ def _merge_repeats(bars: DataFrame, tags: Sequence[str]) -> DataFrame:
 def _count_by_symbol(raw: DataFrame) -> tuple[list[str], int]:
     """The hot symbols, and about how many rows are left once their repeats are merged."""
     rows = F.col("count")
-    counts, observation = measured(
-        raw.groupBy("symbol").count(), left=F.sum(F.least(rows, F.lit(HOT_SYMBOL_ROWS)))
+    # All other symbols share the null group, which sorts first.
+    groups = (
+        raw.groupBy("symbol")
+        .count()
+        .groupBy(F.when(rows > HOT_SYMBOL_ROWS, F.col("symbol")).alias("hot"))
+        .agg(F.sum(F.least(rows, F.lit(HOT_SYMBOL_ROWS))).alias("left"))
+        .orderBy("hot")
+        .take(MAX_HOT_SYMBOLS + 2)
     )
-    hot = counts.where(rows > HOT_SYMBOL_ROWS).orderBy("symbol").limit(MAX_HOT_SYMBOLS + 1)
-    return [row.symbol for row in hot.collect()], observation.get["left"] or 0
+    hot = [group.hot for group in groups if group.hot is not None]
+    return hot, sum(group.left for group in groups)

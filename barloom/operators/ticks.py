@@ -23,7 +23,7 @@ def valid_trades(ticks: DataFrame) -> DataFrame:
 
 
 def distinct_trades(ticks: DataFrame) -> DataFrame:
-    """Each valid trade once. On a stream, Spark remembers the trades it has seen."""
+    """Each valid trade once."""
     return valid_trades(ticks).dropDuplicates(["trade_id", "symbol"])
 
 

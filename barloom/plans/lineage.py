@@ -14,7 +14,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observation]:
-    """Attach aggregates that the next action on the rows computes along the way."""
+    """Attach aggregates that the next action on the rows computes along the way.
+
+    Act on them directly: under a later filter or join, Spark may prune the measuring step.
+    """
     observation = Observation()
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
     return rows.observe(observation, *named), observation

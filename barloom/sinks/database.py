@@ -55,10 +55,9 @@ class Database:
         digest = F.sha2(F.to_json(F.struct(*dataset.key)), 256).substr(1, _ROW_KEY_CHARACTERS)
         changed = rows.withColumns({_ROW_KEY: digest, _ROW_HASH: row_hash(rows.columns)})
         with self._session(spark) as session:
-            if session.has_table(table):
+            if session.is_loaded(table):
                 stored = self._read(spark, table)
-                unlike_stored = changed.join(stored, [_ROW_KEY, _ROW_HASH], "left_anti")
-                changed = materialize(unlike_stored)
+                changed = materialize(changed.join(stored, [_ROW_KEY, _ROW_HASH], "left_anti"))
             self._merge(session, changed, table)
         return self._read(spark, table).select(*rows.columns)
 
@@ -85,7 +84,7 @@ class Database:
             if session.count(staging) > changed.count():
                 values = self._distinct_values(session, changed.columns, texts)
             insert = f"INSERT INTO {table} ({columns}) SELECT {values} FROM {staging}"
-            if session.has_table(table):
+            if session.is_loaded(table):
                 staged_keys = f"SELECT {row_key} FROM {staging}"
                 session.run(f"DELETE FROM {table} WHERE {row_key} IN ({staged_keys})", insert)
             else:
@@ -132,13 +131,17 @@ class _Session:
         mark = self._connection.getMetaData().getIdentifierQuoteString()
         return f"{mark}{name}{mark}"
 
-    def has_table(self, table: str) -> bool:
+    def is_loaded(self, table: str) -> bool:
+        """Whether the table exists and has the index that ends its first load."""
         with self._transaction():
             about = self._connection.getMetaData()
             stored_name = table.upper() if about.storesUpperCaseIdentifiers() else table
             place = self._connection.getCatalog(), self._connection.getSchema()
             with closing(about.getTables(*place, stored_name, None)) as tables:
-                return tables.next()
+                if not tables.next():
+                    return False
+            with closing(about.getIndexInfo(*place, stored_name, True, True)) as unique_indexes:
+                return unique_indexes.next()
 
     def count(self, table: str) -> int:
         with self._transaction() as statement:

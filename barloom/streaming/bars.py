@@ -8,11 +8,12 @@ from barloom.jobs.daily_table import DailyTable
 from barloom.jobs.technical_table import TechnicalTable
 from barloom.operators.cleaning import is_usable, usable_bars, with_session_measures
 from barloom.operators.revisions import newest_versions
-from barloom.operators.risk import risk_metrics
+from barloom.operators.risk import RISK_TAGS, risk_metrics
 from barloom.schemas import BAR_KEY, RAW_BARS
 from barloom.settings import DEFAULT_INDICATORS, DEFAULT_RISK, IndicatorSettings, RiskSettings
 from barloom.sinks.keyed_table import DELETED
 from barloom.streaming.job import StreamJob, upsert_job
+from barloom.streaming.repeats import first_deliveries
 
 
 def clean_bar_job(updates: DataFrame, folder: str) -> StreamJob:
@@ -24,8 +25,8 @@ def clean_bar_job(updates: DataFrame, folder: str) -> StreamJob:
 
 def risk_job(raw: DataFrame, folder: str, settings: RiskSettings = DEFAULT_RISK) -> StreamJob:
     """Keep the risk dataset current from raw bars that arrive in any order, some of them again."""
-    bars = usable_bars(raw).dropDuplicates(list(BAR_KEY))
-    return upsert_job(risk_metrics(bars, settings), RISK.key, folder)
+    bars = usable_bars(raw).select(*BAR_KEY, *RISK_TAGS, "close_price", "volume", "daily_return")
+    return upsert_job(risk_metrics(first_deliveries(bars, BAR_KEY), settings), RISK.key, folder)
 
 
 def signal_job(

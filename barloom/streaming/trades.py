@@ -11,6 +11,7 @@ from barloom.plans.lineage import materialize, materialize_measured
 from barloom.schemas import BAR_KEY, Schema
 from barloom.sinks.keyed_table import KeyedTable
 from barloom.streaming.job import StreamJob, in_session, upsert_job
+from barloom.streaming.repeats import first_deliveries
 
 _CLOSES: Schema = {
     "symbol": "string",
@@ -47,28 +48,11 @@ _VALUES: Schema = {
 }
 
 
-def first_deliveries(feed: DataFrame, redelivery_window: str | None = None) -> DataFrame:
-    """Each valid trade of the feed once. No trade is ever too late.
-
-    By default every trade is remembered for good. With a ``redelivery_window`` such as "3 days", it
-    is forgotten that long after it arrived, which bounds the state of a job that runs for years.
-    """
-    if redelivery_window is None:
-        return ticks.distinct_trades(feed)
-    return (
-        ticks.valid_trades(feed)
-        .withColumn("arrived_at", F.current_timestamp())
-        .withWatermark("arrived_at", redelivery_window)
-        .dropDuplicatesWithinWatermark(["trade_id"])
-        .drop("arrived_at")
-    )
-
-
 def intraday_bar_job(
     feed: DataFrame, folder: str, width: str = "1 hour", redelivery_window: str | None = None
 ) -> StreamJob:
     """Keep price bars of the given width. A late trade revises the bar that it belongs to."""
-    bars = ticks.intraday_bars(first_deliveries(feed, redelivery_window), width)
+    bars = ticks.intraday_bars(_new_trades(feed, redelivery_window), width)
     return upsert_job(bars, ("symbol", "bar_start"), folder)
 
 
@@ -106,7 +90,7 @@ def price_alert_job(
             combined = ticks.combine_alerts(fresh.unionByName(continued))
             alerts.apply(combined.withColumn("batch_id", F.lit(batch_id)))
 
-    new_trades = first_deliveries(feed, redelivery_window)
+    new_trades = _new_trades(feed, redelivery_window)
     return StreamJob(folder, new_trades, count_in, lambda: alerts.read().drop("batch_id"))
 
 
@@ -136,3 +120,7 @@ def portfolio_value_job(
         values.apply(clients.live_values(matching(held, affected), prices.read()))
 
     return StreamJob(folder, ticks.last_prices(ticks.valid_trades(feed)), revalue, values.read)
+
+
+def _new_trades(feed: DataFrame, redelivery_window: str | None) -> DataFrame:
+    return first_deliveries(ticks.valid_trades(feed), ["trade_id"], redelivery_window)

@@ -135,6 +135,15 @@ def test_a_failed_upsert_leaves_the_database_as_it_was(spark, database):
     assert_same_rows(stored, first)
 
 
+def test_a_failed_first_load_is_made_up_for_with_its_index(spark, database):
+    with pytest.raises(Py4JJavaError):
+        database.upsert(RISK, named_bars(spark, ["b" * (database.text_length + 1)], 1.0))
+    rows = named_bars(spark, ["a"], 2.0)
+    assert_same_rows(database.upsert(RISK, rows), rows)
+    with database._session(spark) as connection:
+        assert connection.is_loaded(RISK.name)
+
+
 def test_a_configured_database_is_preferred(spark, folder):
     configured = spark.newSession()
     configured.conf.set(URL_SETTING, "jdbc:example:markets")
