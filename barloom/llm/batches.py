@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _BLOCK_BYTES = 1 << 18
 # Charged to every row, so that a block of empty texts has a bounded number of rows too.
@@ -51,6 +53,25 @@ def whole_groups(
         yield pa.concat_batches(held)
 
 
+def map_records(
+    rows: DataFrame, transform: Callable[[Iterator[dict]], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """Stream each partition, which has a column ``text``, through a generator of result rows."""
+    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+
+    def record_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for row in transform(row for block in text_blocks(batches) for row in block.to_pylist()):
+            held.append(row)
+            size += _ROW_BYTES + sum(len(value) for value in row if isinstance(value, str))
+            if size >= _BLOCK_BYTES:
+                yield pa.RecordBatch.from_struct_array(pa.array(held, row_type))
+                held, size = [], 0
+        yield pa.RecordBatch.from_struct_array(pa.array(held, row_type))
+
+    return rows.mapInArrow(record_batches, schema)
+
+
 def with_block_results(
     rows: DataFrame, compute: Callable[..., Mapping], schema: Mapping[str, str], *columns: str
 ) -> DataFrame:

@@ -8,7 +8,7 @@ question says "Tom" twice, a rewording of it says "Ana" twice.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.documents import KEY, keyed, with_findings
+from barloom.llm.documents import KEY, keyed, packed, with_findings
 from barloom.plans.joins import BROADCAST_BYTES
 from barloom.plans.lineage import materialize_measured
 
@@ -100,10 +100,8 @@ def with_contamination(documents: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def without_leaks(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows that :func:`benchmark_leaks` doesn't list, unchanged."""
-    packed = documents.select("doc_id", "text", F.struct("*").alias("document"))
-    own, leaked = keyed(packed, "document").alias("own"), leaks.alias("leaked")
-    same = F.expr("own.doc_id <=> leaked.doc_id and own.text_hash = leaked.text_hash")
-    return own.join(leaked, same, "left_anti").select("document.*")
+    leaking = leaks.select(F.struct(*KEY).alias("key"))
+    return packed(documents).join(leaking, "key", "left_anti").select("document.*")
 
 
 def _is_slot(code: Column) -> Column:

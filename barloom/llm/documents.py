@@ -16,7 +16,12 @@ def word_count(text: str = "text") -> Column:
 
 def keyed(documents: DataFrame, *columns: Column | str) -> DataFrame:
     """The key of every document, and the given columns."""
-    return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), *columns)
+    return documents.select(*_key_columns(), *columns)
+
+
+def packed(documents: DataFrame) -> DataFrame:
+    """Each row as two structs, ``key`` and ``document``. Such keys match where ids are null."""
+    return documents.select(F.struct(*_key_columns()).alias("key"), F.struct("*").alias("document"))
 
 
 def spare_name(rows: DataFrame, wanted: str) -> str:
@@ -41,3 +46,7 @@ def with_findings(documents: DataFrame, findings: DataFrame, /, **defaults: Colu
         .withColumns({name: F.coalesce(finding[name], value) for name, value in defaults.items()})
         .drop(own_hash, found)
     )
+
+
+def _key_columns() -> list[Column]:
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
