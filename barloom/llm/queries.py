@@ -6,14 +6,20 @@ They return digests in place of long texts, so that two runs are cheap to compar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.llm.chat_formatting import format_conversations, read_back
+from barloom.llm.chat_template import BracketTemplate
 from barloom.llm.decontamination import benchmark_leaks, with_contamination
 from barloom.llm.documents import KEY, keyed, word_count
+from barloom.llm.extraction.main_text import Extractor, with_main_text
+from barloom.llm.minhash import Resemblance
 from barloom.llm.mixing import cyclic_weights, plan_mix, with_copies
+from barloom.llm.near_dedup import duplicate_classes, with_classes
 from barloom.llm.quality_classifier import SubwordClassifier, with_quality_score
 from barloom.llm.quality_model import QualityModel
 from barloom.llm.quality_rules import with_quality_verdict
 from barloom.llm.secret_scan import COPIED, LIVE, with_secrets
 from barloom.llm.sharding import record_bytes, with_shards
+from barloom.llm.substring_dedup import with_repeats_removed
 from barloom.llm.tables import read_corpus_table
 from barloom.llm.training import sample_examples
 from barloom.plans.lineage import materialize
@@ -23,6 +29,11 @@ SHARDS = 8
 SOURCE_WEIGHTS = (1, 2, 3)
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return with_main_text(read_corpus_table(spark, data_dir, "pages"), Extractor.fit()).drop("html")
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of each document, which counts as a repository that its source owns."""
 
@@ -44,6 +55,14 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 50 words that earlier ones have."""
+    single_spaced = F.trim(F.regexp_replace("kept_text", r"\s{2,}|[\t-\r]", " "))
+    return with_repeats_removed(_documents(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, calibrated probability of being good, and verdict."""
     documents = _documents(spark, data_dir)
@@ -77,6 +96,17 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The digests of :func:`chat_round_trip` for the stored conversations."""
+    return chat_round_trip(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest the turns and the masked text that the output gives back."""
+    template = BracketTemplate()
+    return read_back(format_conversations(turns, template), template)
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document."""
     documents = _documents(spark, data_dir, "source")
@@ -102,6 +132,13 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, at a similarity of 0.85 over runs of three words."""
+    documents = _documents(spark, data_dir)
+    classes = duplicate_classes(documents, Resemblance(shingle_words=3, threshold=0.85))
+    return with_classes(documents, classes).drop("text")
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, from a model that never saw the labels of a fifth of them."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
