@@ -110,14 +110,16 @@ def _merge_repeats(bars: DataFrame, tags: Sequence[str]) -> DataFrame:
 def _count_by_symbol(raw: DataFrame) -> tuple[list[str], int]:
     """The hot symbols, and about how many rows are left once their repeats are merged."""
     rows = F.col("count")
-    # All other symbols share the null group, which sorts first.
+    # Every symbol counts in the null group, which sorts first, and a hot one in its own too.
+    memberships = F.expr(f"if(count > {HOT_SYMBOL_ROWS}, array(null, symbol), array(null))")
     groups = (
         raw.groupBy("symbol")
         .count()
-        .groupBy(F.when(rows > HOT_SYMBOL_ROWS, F.col("symbol")).alias("hot"))
+        .withColumn("hot", F.explode(memberships))
+        .groupBy("hot")
         .agg(F.sum(F.least(rows, F.lit(HOT_SYMBOL_ROWS))).alias("left"))
         .orderBy("hot")
         .take(MAX_HOT_SYMBOLS + 2)
     )
     hot = [group.hot for group in groups if group.hot is not None]
-    return hot, sum(group.left for group in groups)
+    return hot, sum(group.left for group in groups if group.hot is None)

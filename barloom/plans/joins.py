@@ -19,12 +19,13 @@ _MAX_HOT_KEYS = 10_000
 _MAX_LANES = 4_096
 
 
-def matching(rows: DataFrame, keys: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` on all of its columns.
 
     The keys are computed first and measured. A short list of texts becomes a filter that the file
     scan applies. Other small keys are broadcast, so that ``rows`` is filtered where it is read.
-    Larger ones go through a shuffle, in which Spark splits skewed partitions.
+    Larger ones go through a :func:`salted_join`, in which the first column of ``rows`` that is no
+    key, such as the date of a bar, spreads the hot keys.
     """
     texts = [name for name, kind in keys.dtypes if kind == "string"]
     text_bytes = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
@@ -34,8 +35,13 @@ def matching(rows: DataFrame, keys: DataFrame, broadcast_bytes: int = BROADCAST_
         return rows.limit(0)
     if len(keys.columns) == len(texts) == 1 and size["bytes"] <= _FILTER_BYTES:
         return rows.where(is_one_of(texts[0], (key for (key,) in keys.dropna().collect())))
-    strategy = "broadcast" if size["bytes"] <= broadcast_bytes else "merge"
-    return rows.join(keys.hint(strategy), keys.columns, "left_semi").select(*rows.columns)
+    if size["bytes"] <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*rows.columns)
+    spread_by = next((name for name in rows.columns if name not in keys.columns), keys.columns[0])
+    found = salted_join(
+        rows, keys, keys.columns, spread_by=spread_by, how="left_semi", rows_per_lane=ROWS_PER_LANE
+    )
+    return found.select(*rows.columns)
 
 
 def salted_join(
@@ -47,7 +53,7 @@ def salted_join(
     how: str = "inner",
     rows_per_lane: int = ROWS_PER_LANE,
 ) -> DataFrame:
-    """Inner or left join in which one key may hold any share of ``rows``.
+    """Inner, left or semi join in which one key may hold any share of ``rows``.
 
     A key with more than ``rows_per_lane`` rows is dealt into lanes by a hash of ``spread_by``, and
     its lookup rows are copied to each lane. Only the 10,000 heaviest keys are treated so, which

@@ -24,9 +24,20 @@ def spark(tmp_path_factory):
     return build_session("barloom-tests", config)
 
 
+@pytest.fixture(scope="session")
+def uncoalesced(spark):
+    """A session that keeps small shuffles spread over tasks, as large ones are."""
+    other = spark.newSession()
+    other.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    other.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return other
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample markets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

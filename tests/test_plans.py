@@ -25,15 +25,6 @@ from tests.builders import bar, raw_bars, session
 from tests.compare import assert_same_rows, plan_of, values
 
 
-@pytest.fixture(scope="module")
-def uncoalesced(spark):
-    """A session that keeps small shuffles spread over tasks, as large ones are."""
-    other = spark.newSession()
-    other.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    other.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return other
-
-
 @pytest.fixture(scope="module")
 def skewed(uncoalesced):
     """3,000 rows, of which key 0 holds two thirds and some have no key."""
@@ -55,8 +46,9 @@ def test_a_salted_join_equals_a_plain_one_but_spreads_the_hot_key(uncoalesced, s
 
 
 @pytest.mark.parametrize(("limit", "join"), [(1_000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
-def test_keys_are_broadcast_only_within_the_limit(uncoalesced, skewed, limit, join):
-    matched = matching(skewed, uncoalesced.range(5).toDF("key"), broadcast_bytes=limit)
+def test_keys_are_broadcast_only_within_the_limit(uncoalesced, skewed, limit, join, monkeypatch):
+    monkeypatch.setattr("barloom.plans.joins.BROADCAST_BYTES", limit)
+    matched = matching(skewed, uncoalesced.range(5).toDF("key"))
     assert join in plan_of(matched)
     assert_same_rows(matched, skewed.where("key < 5"))
 
