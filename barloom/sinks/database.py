@@ -1,9 +1,11 @@
 """Upserting datasets into a relational database over JDBC."""
 
+import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +17,12 @@ from barloom.functions.hashing import row_hash
 from barloom.plans.lineage import materialize
 
 URL_SETTING = "spark.barloom.database.url"
+CONNECTIONS_SETTING = "spark.barloom.database.connections"
 
-_ROW_KEY, _ROW_HASH = "row_key", "row_hash"
+_ROW_KEY, _ROW_HASH, _COPY_ID = "row_key", "row_hash", "copy_id"
 _ROW_KEY_CHARACTERS = 32
+# The only texts that are compared. All others get the database's unbounded type.
+_SHORT_TEXTS = {_ROW_KEY: _ROW_KEY_CHARACTERS, _COPY_ID: 36}
 _LARGEST_HASH = 2**63 - 1
 
 # No log file in the working directory, and a page cache of up to 128 MB.
@@ -42,22 +47,25 @@ class Database:
     url: str = field(repr=False)
     properties: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
-    text_length: int = 2_000
+    rows_per_transaction: int = 250_000
 
     def upsert(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
         """Insert the rows or replace those with the same key, and return the table as read back.
 
         Spark finds the new and changed rows, so a nightly export writes a day and not the history.
-        Executors stage them in parallel, and one transaction moves them over. Readers see all of
-        them or none, and repeating the call changes nothing.
+        Executors stage them over so many ``connections``. They are then moved in ranges of their
+        keys, a transaction each. After a stop, repeating the call sends only what is still missing.
         """
         spark, table = rows.sparkSession, dataset.name
         digest = F.sha2(F.to_json(F.struct(*dataset.key)), 256).substr(1, _ROW_KEY_CHARACTERS)
         changed = rows.withColumns({_ROW_KEY: digest, _ROW_HASH: row_hash(rows.columns)})
         with self._session(spark) as session:
-            if session.is_loaded(table):
+            if session.is_ready(table):
                 stored = self._read(spark, table)
                 changed = materialize(changed.join(stored, [_ROW_KEY, _ROW_HASH], "left_anti"))
+            else:
+                self._append(changed.limit(0), table)
+                session.index(table, _ROW_KEY, unique=True)
             self._merge(session, changed, table)
         return self._read(spark, table).select(*rows.columns)
 
@@ -73,43 +81,36 @@ class Database:
         )
 
     def _merge(self, session: "_Session", changed: DataFrame, table: str) -> None:
-        """Replace or add the rows through a staging table, and create ``table`` if it is new."""
-        texts = [name for name, kind in changed.dtypes if kind == "string" and name != _ROW_KEY]
-        staging, row_key = f"{table}_{uuid.uuid4().hex[:12]}", session.quote(_ROW_KEY)
-        columns = values = ", ".join(map(session.quote, changed.columns))
-        self._append(changed.limit(0), staging)
+        """Replace or add the rows through a staging table."""
+        staging = f"{table}_{uuid.uuid4().hex[:12]}"
+        row_key, copy_id = session.quote(_ROW_KEY), session.quote(_COPY_ID)
+        columns, count = ", ".join(map(session.quote, changed.columns)), changed.count()
+        # Unlike Spark's own random numbers, these differ between two attempts of a task.
+        staged = changed.withColumn(_COPY_ID, F.expr("reflect('java.util.UUID', 'randomUUID')"))
+        self._append(staged.limit(0), staging)
         try:
-            self._append(changed, staging)
+            self._append(staged, staging)
+            session.index(staging, _ROW_KEY)
+            once = ""
             # A task that is retried after it committed has staged its rows twice.
-            if session.count(staging) > changed.count():
-                values = self._distinct_values(session, changed.columns, texts)
-            insert = f"INSERT INTO {table} ({columns}) SELECT {values} FROM {staging}"
-            if session.is_loaded(table):
-                staged_keys = f"SELECT {row_key} FROM {staging}"
-                session.run(f"DELETE FROM {table} WHERE {row_key} IN ({staged_keys})", insert)
-            else:
-                self._append(changed.limit(0), table, bounded_texts=texts)
-                # Indexing a full table takes one sort, not a random write for every row.
-                session.run(insert, f"CREATE UNIQUE INDEX {table}_key ON {table} ({row_key})")
+            if session.count(staging) > count:
+                twin = f"twin.{row_key} = own.{row_key} AND twin.{copy_id} < own.{copy_id}"
+                once = f"AND NOT EXISTS (SELECT 1 FROM {staging} twin WHERE {twin})"
+            for in_range in _key_ranges(row_key, math.ceil(count / self.rows_per_transaction)):
+                source = f"FROM {staging} own WHERE {in_range}"
+                session.run(
+                    f"DELETE FROM {table} WHERE {row_key} IN (SELECT {row_key} {source})",
+                    f"INSERT INTO {table} ({columns}) SELECT {columns} {source} {once}",
+                )
         finally:
             session.run(f"DROP TABLE {staging}")
 
-    def _append(self, keyed: DataFrame, table: str, bounded_texts: Sequence[str] = ()) -> None:
-        lengths = dict.fromkeys(bounded_texts, self.text_length) | {_ROW_KEY: _ROW_KEY_CHARACTERS}
+    def _append(self, keyed: DataFrame, table: str) -> None:
+        types = (f"{name} VARCHAR({n})" for name, n in _SHORT_TEXTS.items() if name in keyed.columns)
         keyed.write.options(
-            createTableColumnTypes=", ".join(f"{name} VARCHAR({n})" for name, n in lengths.items()),
-            numPartitions=self.connections,
-            batchsize=10_000,
+            createTableColumnTypes=", ".join(types), numPartitions=self.connections, batchsize=10_000
         ).jdbc(self.url, table, mode="append", properties=self.properties)
 
-    def _distinct_values(
-        self, session: "_Session", columns: Sequence[str], texts: Sequence[str]
-    ) -> str:
-        """A select list without repeats. Staged text is unbounded, which not all can compare."""
-        values = {name: session.quote(name) for name in columns}
-        values |= {name: f"CAST({values[name]} AS VARCHAR({self.text_length}))" for name in texts}
-        return f"DISTINCT {', '.join(values.values())}"
-
     @contextmanager
     def _session(self, spark: SparkSession) -> Iterator["_Session"]:
         java = spark._jvm.java
@@ -131,8 +132,8 @@ class _Session:
         mark = self._connection.getMetaData().getIdentifierQuoteString()
         return f"{mark}{name}{mark}"
 
-    def is_loaded(self, table: str) -> bool:
-        """Whether the table exists and has the index that ends its first load."""
+    def is_ready(self, table: str) -> bool:
+        """Whether the table exists and has its unique index."""
         with self._transaction():
             about = self._connection.getMetaData()
             stored_name = table.upper() if about.storesUpperCaseIdentifiers() else table
@@ -143,6 +144,10 @@ class _Session:
             with closing(about.getIndexInfo(*place, stored_name, True, True)) as unique_indexes:
                 return unique_indexes.next()
 
+    def index(self, table: str, column: str, unique: bool = False) -> None:
+        kind = "UNIQUE INDEX" if unique else "INDEX"
+        self.run(f"CREATE {kind} {table}_key ON {table} ({self.quote(column)})")
+
     def count(self, table: str) -> int:
         with self._transaction() as statement:
             result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
@@ -165,6 +170,11 @@ class _Session:
         self._connection.commit()
 
 
+def database_at(spark: SparkSession, url: str) -> Database:
+    """The database at ``url``, over as many connections as ``spark.barloom.database.connections``."""
+    return Database(url, connections=int(spark.conf.get(CONNECTIONS_SETTING, "8")))
+
+
 def configured_database(spark: SparkSession, folder: str) -> Database:
     """The database named in ``spark.barloom.database.url``.
 
@@ -172,10 +182,20 @@ def configured_database(spark: SparkSession, folder: str) -> Database:
     ``folder``. It is no server: only this process can see it, so it won't do for a cluster.
     """
     if url := spark.conf.get(URL_SETTING, None):
-        return Database(url)
+        return database_at(spark, url)
     location = urlparse(folder)
     if not storage.runs_locally(spark) or location.scheme not in ("", "file"):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     for name, value in _EMBEDDED_SETTINGS.items():
         spark._jvm.java.lang.System.setProperty(name, value)
-    return Database(f"jdbc:derby:{location.path};create=true", connections=4)
+    return database_at(spark, f"jdbc:derby:{location.path};create=true")
+
+
+def _key_ranges(row_key: str, count: int) -> list[str]:
+    """Conditions that cut the hexadecimal digests into so many equal ranges."""
+    width, keys = _ROW_KEY_CHARACTERS, 16**_ROW_KEY_CHARACTERS
+    bounds = [keys * number // max(count, 1) for number in range(count + 1)]
+    return [
+        f"{row_key} BETWEEN '{low:0{width}x}' AND '{high - 1:0{width}x}'"
+        for low, high in pairwise(bounds)
+    ]
