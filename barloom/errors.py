@@ -7,3 +7,7 @@ class MissingColumnsError(ValueError):
 
 class NoDataError(RuntimeError):
     """A job found nothing to work on and stopped before replacing its earlier datasets."""
+
+
+class NotSettledError(RuntimeError):
+    """An iteration ran out of steps before it reached its result."""

@@ -4,26 +4,31 @@ Spark ML's KMeans picks random starting points. Starting from a meaningful group
 repeatable and never worse than that grouping, since no step raises the squared distances.
 """
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from barloom.errors import NotSettledError
 from barloom.plans.lineage import materialize_measured
 
 Centres = list[list[float]]
 
 _SAME_POINT = 1e-24
-_log = logging.getLogger(__name__)
 
 
-def with_standardized_point(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Checkpoint the rows and add ``point``: the features at mean 0 and variance 1, or at 0."""
+def with_standardized_point(
+    rows: DataFrame, features: Sequence[str], fitted_on: Column | None = None
+) -> DataFrame:
+    """Checkpoint the rows and add ``point``: the features at mean 0 and variance 1, or at 0.
+
+    Mean and variance are those of the rows that ``fitted_on`` marks, by default of all.
+    """
     aggregates = {}
     for name in features:
-        aggregates[f"mean_{name}"] = F.avg(name)
-        aggregates[f"spread_{name}"] = F.when(F.max(name) > F.min(name), F.stddev_pop(name))
+        value = F.col(name) if fitted_on is None else F.when(fitted_on, F.col(name))
+        aggregates[f"mean_{name}"] = F.avg(value)
+        aggregates[f"spread_{name}"] = F.when(F.max(value) > F.min(value), F.stddev_pop(value))
     rows, found = materialize_measured(rows, **aggregates)
 
     def coordinate(name: str) -> Column:
@@ -45,12 +50,13 @@ def cluster_points(
     clusters: int,
     dimensions: int,
     settled_share: float = 0.99,
-    max_steps: int = 100,
+    max_steps: int = 1_000,
 ) -> tuple[Column, dict[int, list[float]]]:
     """Improve the grouping ``start`` until ``settled_share`` of points are at their nearest mean.
 
     Returns an expression that assigns any ``point`` to its cluster, and each cluster's mean. Every
-    step is one aggregation; only a row per cluster is collected.
+    step is one aggregation; only a row per cluster is collected. A grouping that still moves after
+    ``max_steps`` is an error.
     """
     centres = [group.mean for group in _groups(points, start, dimensions)]
     if not centres:
@@ -75,8 +81,7 @@ def cluster_points(
         # A cluster that ran empty starts again at the point that is served worst.
         restarts = [outlier.point for outlier in outliers[: clusters - len(groups)]]
         centres = [*means.values(), *restarts]
-    _log.warning("clusters were still moving after %d steps", max_steps)
-    return assignment, means
+    raise NotSettledError(f"clusters were still moving after {max_steps} steps")
 
 
 def _distances(centres: Centres) -> Column:

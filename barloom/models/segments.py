@@ -1,5 +1,7 @@
 """Learned groups: stocks with a similar risk profile, and days in a similar market regime."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from barloom.functions.windows import TIMELINE
 from barloom.models.kmeans import cluster_points, with_standardized_point
 from barloom.operators.cleaning import with_known_return
 from barloom.operators.risk import annualized_measures
-from barloom.plans.lineage import materialize
+from barloom.plans.lineage import materialize, materialize_measured
 from barloom.plans.ordering import with_place
+from barloom.settings import SESSIONS_PER_YEAR
 
 CALM, TRENDING, STRESSED = "calm", "trending", "stressed"
 
@@ -42,13 +45,18 @@ def risk_profiles(bars: DataFrame, clusters: int = 5, min_returns: int = 50) ->
     return points.select("symbol", *_PROFILE, number.alias("cluster"))
 
 
-def market_regimes(bars: DataFrame, period: int = 20) -> DataFrame:
+def market_regimes(
+    bars: DataFrame, period: int = 20, refit_dates: int = 2 * SESSIONS_PER_YEAR
+) -> DataFrame:
     """Label each date calm, trending or stressed by clustering the market's last ``period`` dates.
 
     The measures are the equal-weight market's volatility, the strength of its drift in either
-    direction, and how one-sided its breadth is. They only look back, but the clusters are learned
-    from the whole history. The most volatile cluster is ``stressed``; of the others, the one with
-    the stronger drift is ``trending``.
+    direction, and how one-sided its breadth is. The most volatile cluster is ``stressed``; of the
+    others, the one with the stronger drift is ``trending``.
+
+    Every ``refit_dates`` dates, scales and clusters are learned anew from the dates before, so no
+    label knows the future. Only the first such stretch is labelled by its own clusters, and flagged
+    ``in_sample``.
     """
     recent, market = TIMELINE.last(period), F.col("market_return")
     spread = F.coalesce(F.stddev_samp(market).over(recent), F.lit(0.0))
@@ -70,20 +78,30 @@ def market_regimes(bars: DataFrame, period: int = 20) -> DataFrame:
             F.avg("net_advancing").over(recent).alias("breadth"),
             (F.coalesce(directness, F.lit(0.0)) * maturity).alias("trend_strength"),
             (F.abs(F.avg("net_advancing").over(recent)) * maturity).alias("breadth_tilt"),
+            F.floor((TIMELINE.number() - 1) / refit_dates).alias("stretch"),
         )
     )
-    points = with_standardized_point(days, _CLIMATE)
-    start = F.expr("case when point[0] > 1 then 2 when point[1] > 0.5 then 1 else 0 end")
-    assignment, means = cluster_points(points, start, clusters=3, dimensions=len(_CLIMATE))
-    regime = F.lit(_regime_names(means)).cast("array<string>")[assignment]
+    days, found = materialize_measured(days, last=F.max("stretch"))
+    labelled = (_with_regime(days, stretch) for stretch in range(1, (found["last"] or 1) + 1))
     began = F.when(~F.col("regime").eqNullSafe(TIMELINE.lag("regime")), F.col("trade_date"))
     return (
-        points.withColumn("regime", regime)
+        reduce(DataFrame.union, labelled)
         .withColumn("regime_start", F.max(began).over(TIMELINE.so_far()))
-        .drop("point", "breadth_tilt")
+        .withColumn("in_sample", F.col("stretch") == 0)
+        .drop("point", "breadth_tilt", "stretch")
     )
 
 
+def _with_regime(days: DataFrame, stretch: int) -> DataFrame:
+    """Label a stretch by the clusters of those before it. Stretch 0 goes with stretch 1."""
+    is_past = F.col("stretch") < stretch
+    points = with_standardized_point(days, _CLIMATE, fitted_on=is_past)
+    start = F.expr("case when point[0] > 1 then 2 when point[1] > 0.5 then 1 else 0 end")
+    assignment, means = cluster_points(points.where(is_past), start, 3, len(_CLIMATE))
+    regime = F.lit(_regime_names(means)).cast("array<string>")[assignment]
+    return points.where(F.greatest("stretch", F.lit(1)) == stretch).withColumn("regime", regime)
+
+
 def _band(bands: int) -> Column:
     """Cut the places into near-equal bands, the larger ones first, like ``ntile``."""
     size, larger = f"(group_size div {bands})", f"(group_size % {bands})"

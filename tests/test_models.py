@@ -4,9 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from barloom.errors import NotSettledError
 from barloom.models.direction import NEXT_SESSION_DIRECTION
 from barloom.models.factors import factor_loadings
 from barloom.models.forecasting import fit_and_evaluate, predict
+from barloom.models.kmeans import cluster_points
 from barloom.models.segments import market_regimes, risk_profiles
 from barloom.models.volatility import NEXT_MONTH_VOLATILITY
 from barloom.operators.cleaning import clean_bars
@@ -149,19 +151,31 @@ def test_there_are_no_more_profiles_than_distinct_points(spark):
     assert [row["cluster"] for row in found] == [1, 1, 1, 2, 2, 1]
 
 
-def test_regimes_recover_planted_phases(spark):
+def test_regimes_recover_planted_phases_without_knowing_the_future(spark):
     phases = {"calm": (0.0, 0.003), "trending": (0.006, 0.003), "stressed": (0.0, 0.03)}
-    planted = np.repeat(["calm", "trending", "calm", "stressed", "calm"], 100)
+    planted = np.repeat(["calm", "trending", "calm", "stressed", "calm"] * 2, 100)
     random = np.random.default_rng(9)
     market = np.array([random.normal(*phases[phase]) for phase in planted])
     rows = [row for n in range(8) for row in with_returns(f"S{n}", random.normal(market, 0.005))]
-    regimes = market_regimes(clean_bars(raw_bars(spark, rows + ODD_ROWS[:600])))
-    found = regimes.toPandas().sort_values("trade_date")
+    wild_years = with_returns("S0", random.normal(0.02, 0.1, 600), session(len(planted)))
 
+    def regimes(rows):
+        labelled = market_regimes(clean_bars(raw_bars(spark, rows)), refit_dates=500)
+        return labelled.toPandas().sort_values("trade_date")
+
+    found = regimes(rows + ODD_ROWS[:600])
+    assert list(found.in_sample) == [True] * 500 + [False] * 500
     settled = np.arange(len(planted)) % 100 >= 20
-    assert (found.regime == planted)[settled].mean() > 0.9
+    assert (found.regime == planted)[settled].groupby(found.in_sample).mean().min() > 0.9
     began = found.trade_date.where(found.regime != found.regime.shift()).ffill()
     assert list(found.regime_start) == list(began)
+    assert list(regimes(rows + ODD_ROWS[:600] + wild_years).regime[:1_000]) == list(found.regime)
+
+
+def test_clusters_that_still_move_are_an_error(spark):
+    points = spark.range(100).selectExpr("array(double(id)) as point", "int(id > 0) as start")
+    with pytest.raises(NotSettledError):
+        cluster_points(points, points.start, clusters=2, dimensions=1, max_steps=2)
 
 
 def test_a_market_without_variety_is_calm(spark):
