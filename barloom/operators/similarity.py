@@ -1,12 +1,14 @@
 """Searching the whole market for stocks that move almost alike, without comparing every pair.
 
-Two unit vectors at an angle t fall on the same side of a random hyperplane with probability
-1 - t/pi (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002). Several
-hyperplanes make a band, and only symbols that agree on a whole band are compared.
+Two unit vectors at an angle t fall on different sides of a random hyperplane with probability t/pi
+(Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002). A symbol's sides of 512
+hyperplanes are its signature, and a band is a choice of those bits. Only signatures travel to the
+buckets of the bands. Vectors are fetched for the few pairs whose whole signatures are close.
 """
 
 import math
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,69 +17,122 @@ from pyspark.sql import functions as F
 
 from barloom.functions.vectors import as_matrix, unit_rows
 from barloom.operators.return_vectors import ReturnVectors
-from barloom.plans.lineage import materialize, materialize_measured
+from barloom.plans.joins import salted_join
+from barloom.plans.lineage import materialize
 from barloom.plans.tiles import Tile, map_tiles
 
-_MIN_BITS = 3
+_WORDS = 8
+_PLANES = 64 * _WORDS
+_BAND_BITS = range(8, 41)
+_BLOCK_SERIES = 1_024
 
 
 @dataclass(frozen=True)
 class Banding:
-    """How many ``bands`` are tried, and how many hyperplanes (``bits``) each has."""
+    """How many ``bands`` of how many ``bits`` are tried, and how far signatures may differ."""
 
     bands: int
     bits: int
+    max_distance: int
 
     @classmethod
     def for_search(
-        cls, series: int, bucket_series: int, threshold: float, miss_rate: float
+        cls, sample: np.ndarray, series: int, bucket_series: int, threshold: float, miss_rate: float
     ) -> "Banding":
-        """Enough bits for buckets of the wanted size, and enough bands to keep the miss rate."""
-        bits = max(_MIN_BITS, math.ceil(math.log2(max(series, 1) / bucket_series)))
-        found_per_band = (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(math.ceil(math.log(miss_rate) / math.log1p(-found_per_band)), bits)
+        """Enough bits for buckets of the wanted size, and enough bands to keep the miss rate.
+
+        Stocks share the market's moves, so their buckets are far from even. How often two unrelated
+        series agree on a bit is therefore measured on a ``sample`` of unit vectors.
+        """
+        correlations = (sample @ sample.T)[np.triu_indices(len(sample), 1)]
+        unrelated = np.append(correlations[correlations < threshold], 0)
+        agreements = 1 - np.arccos(np.maximum(unrelated, -1)) / math.pi
+        sparse = (n for n in _BAND_BITS if series * np.mean(agreements**n) <= bucket_series)
+        bits = next(sparse, _BAND_BITS[-1])
+
+        # For a pair at the threshold: how likely each distance is, and that a band then differs.
+        flip, distances = math.acos(threshold) / math.pi, range(_PLANES + 1)
+        chances = [math.comb(_PLANES, d) * flip**d * (1 - flip) ** (_PLANES - d) for d in distances]
+        differs = [1 - math.comb(_PLANES - d, bits) / math.comb(_PLANES, bits) for d in distances]
+        bands = next(n for n in count(1) if np.power(differs, n) @ chances <= miss_rate / 2)
+        return cls(bands, bits, int(np.searchsorted(np.cumsum(chances), 1 - miss_rate / 2)))
+
+    def masks(self, seed: int) -> np.ndarray:
+        """One signature per band, in which the bits of that band are set."""
+        chosen = np.tile(np.arange(_PLANES) < self.bits, (self.bands, 1))
+        return _packed(np.random.default_rng(seed).permuted(chosen, axis=1))
 
 
 def correlated_pairs(
     vectors: ReturnVectors,
     threshold: float = 0.9,
     miss_rate: float = 0.005,
-    bucket_series: int = 1_024,
+    bucket_series: int = 256,
+    sample_series: int = 1_000,
     seed: int = 0,
 ) -> DataFrame:
     """Pairs of symbols whose returns have a correlation of at least ``threshold``.
 
     Every pair returned is checked exactly. A pair right at the threshold is overlooked with
-    probability ``miss_rate``, closer pairs far less often.
+    probability ``miss_rate``, closer pairs far less often. The sample only sizes the bands.
     """
     if not (0 < threshold < 1 and 0 < miss_rate < 1):
         raise ValueError("threshold and miss rate must lie strictly between 0 and 1")
-    sessions = vectors.sessions
-    series, size = materialize_measured(vectors.varying(), count=F.count("*"))
-    banding = Banding.for_search(size["count"], bucket_series, threshold, miss_rate)
-    bands, bits = banding.bands, banding.bits
-
-    @F.arrow_udf("array<bigint>")
-    def buckets(returns: pa.Array) -> pa.Array:
-        planes = np.random.default_rng(seed).standard_normal((sessions, bands * bits))
+    series, sessions = materialize(vectors.varying()), vectors.sessions
+    drawn = series.orderBy(F.xxhash64("symbol")).limit(sample_series).select("symbol")
+    sample = series.join(F.broadcast(drawn), "symbol").toArrow()["returns"]
+    sample = unit_rows(as_matrix(sample, max(sessions, 1)))
+    banding = Banding.for_search(sample, series.count(), bucket_series, threshold, miss_rate)
+
+    @F.arrow_udf("double")
+    def correlation(left: pa.Array, right: pa.Array) -> pa.Array:
+        x, y = (unit_rows(as_matrix(side, sessions)) for side in (left, right))
+        return pa.array(np.minimum((x * y).sum(axis=1), 1.0))
+
+    pairs = candidate_pairs(ReturnVectors(series, sessions), banding, seed)
+    for own, other in (("a", "b"), ("b", "a")):
+        lookup = series.toDF(f"symbol_{own}", f"returns_{own}")
+        pairs = salted_join(
+            materialize(pairs), lookup, [f"symbol_{own}"], spread_by=f"symbol_{other}"
+        )
+    exact = correlation("returns_a", "returns_b").alias("correlation")
+    checked = materialize(pairs.select("symbol_a", "symbol_b", exact))
+    return checked.where(F.col("correlation") >= threshold)
+
+
+def candidate_pairs(vectors: ReturnVectors, banding: Banding, seed: int = 0) -> DataFrame:
+    """Once each, the pairs that agree on a band and whose signatures are close enough."""
+    sessions, masks = vectors.sessions, banding.masks(seed)
+
+    @F.arrow_udf("signature array<bigint>, buckets array<bigint>")
+    def sketch(returns: pa.Array) -> pa.Array:
+        random = np.random.default_rng(seed)
+        planes = random.standard_normal((sessions, _PLANES))
         sides = unit_rows(as_matrix(returns, sessions)) @ planes > 0
-        codes = sides.reshape(-1, bits) @ (1 << np.arange(bits))
-        return pa.FixedSizeListArray.from_arrays(codes, bands).cast(pa.list_(pa.int64()))
+        in_band = np.unpackbits(masks.view(np.uint8), axis=1).view(bool)
+        buckets = [sides[:, own] @ (1 << np.arange(banding.bits)) for own in in_band]
+        columns = [pa.array(list(matrix)) for matrix in (_packed(sides), np.column_stack(buckets))]
+        return pa.StructArray.from_arrays(columns, ["signature", "buckets"])
 
     def close_pairs(tile: Tile) -> pa.Table:
-        blocks = tile.left, tile.right
-        left, right = (unit_rows(as_matrix(block["returns"], sessions)) for block in blocks)
-        left_buckets, right_buckets = (as_matrix(block["buckets"], bands) for block in blocks)
-        correlation = left @ right.T
-        rows, columns = np.nonzero(tile.owned & (correlation >= threshold))
+        left, right = (as_matrix(block["signature"], _WORDS) for block in (tile.left, tile.right))
+        distances = np.zeros(tile.owned.shape, np.uint16)
+        for one, other in zip(left.view(np.uint64).T, right.view(np.uint64).T, strict=True):
+            distances += np.bitwise_count(one[:, None] ^ other)
+        rows, columns = np.nonzero(tile.owned & (distances <= banding.max_distance))
         # A pair belongs to the first band in which it meets, so the result needs no deduplication.
-        for earlier in range(max(tile.left["band"].to_numpy(), default=0)):
-            unseen = left_buckets[rows, earlier] != right_buckets[columns, earlier]
+        for earlier in masks[: tile.left["band"][0].as_py()] if len(rows) else ():
+            unseen = ((left[rows] ^ right[columns]) & earlier).any(axis=1)
             rows, columns = rows[unseen], columns[unseen]
-        found = np.minimum(correlation[rows, columns], 1.0)
-        return pa.table({**tile.symbol_pairs(rows, columns), "correlation": found})
+        return pa.table(tile.symbol_pairs(rows, columns))
+
+    sketches = materialize(vectors.rows.select("symbol", sketch("returns").alias("sketch")))
+    bucketed = sketches.select(
+        "symbol", "sketch.signature", F.posexplode("sketch.buckets").alias("band", "bucket")
+    )
+    schema = "symbol_a string, symbol_b string"
+    return map_tiles(bucketed, ["band", "bucket"], close_pairs, schema, _BLOCK_SERIES)
+
 
-    hashed = materialize(series.withColumn("buckets", buckets("returns")))
-    bucketed = hashed.select("*", F.posexplode("buckets").alias("band", "bucket"))
-    schema = "symbol_a string, symbol_b string, correlation double"
-    return map_tiles(bucketed, ["band", "bucket"], close_pairs, schema, 2 * bucket_series)
+def _packed(bits: np.ndarray) -> np.ndarray:
+    return np.packbits(bits, axis=1).view(np.int64)

@@ -44,7 +44,8 @@ def map_tiles(
 
     ``series`` has one row per group and symbol and is read more than once.
     """
-    sizes = series.groupBy(*group).agg(F.ceil(F.count("*") / block_series).alias("blocks"))
+    blocks = F.ceil(F.col("count") / block_series).alias("blocks")
+    sizes = series.groupBy(*group).count().where("count > 1").select(*group, blocks)
     tiled = (
         salted_join(series, sizes, group, spread_by="symbol", rows_per_lane=block_series)
         .withColumn("block", F.pmod(F.hash("symbol"), F.col("blocks")))

@@ -4,15 +4,19 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from barloom.functions.vectors import unit_rows
+from barloom.operators import similarity
 from barloom.operators.cleaning import clean_bars
 from barloom.operators.correlation import correlation_clusters, industry_correlations
 from barloom.operators.dashboards import signal_reach
 from barloom.operators.downside import return_quantiles
 from barloom.operators.indicators import with_indicators
-from barloom.operators.return_vectors import recent_return_vectors
+from barloom.operators.return_vectors import ReturnVectors, recent_return_vectors
 from barloom.operators.similarity import Banding, correlated_pairs
+from barloom.plans.lineage import materialize
 from tests.builders import bar, history, random_walk, raw_bars, session, with_returns
 from tests.compare import assert_same_rows, stated
 
@@ -74,9 +78,40 @@ def test_the_pair_search_finds_nearly_all_true_pairs_and_no_others(spark):
     assert found == pytest.approx({pair: true_pairs[pair] for pair in found})
 
 
-def test_the_pair_search_grows_far_slower_than_all_pairs():
-    banding = Banding.for_search(10**8, bucket_series=1_024, threshold=0.9, miss_rate=0.005)
-    assert banding.bands / 2**banding.bits < 0.001
+def market_with_twins(series, twins):
+    """Returns that share a market factor. Each of the last ones closely follows one of the first."""
+    random = np.random.default_rng(4)
+    returns = random.uniform(0, 1, (series, 1)) * random.normal(size=252)
+    returns += random.normal(size=(series, 252))
+    returns[-twins:] = returns[:twins] + random.normal(0, 0.48, (twins, 252))
+    return returns
+
+
+def test_few_pairs_of_a_market_with_a_common_factor_are_compared_exactly(spark, monkeypatch):
+    returns = market_with_twins(3_000, twins=300)
+    table = pa.table({"symbol": [f"{n:04}" for n in range(3_000)], "returns": list(returns)})
+    compared, search = [], similarity.candidate_pairs
+
+    def recorded(*args):
+        compared.append(materialize(search(*args)))
+        return compared[0]
+
+    monkeypatch.setattr(similarity, "candidate_pairs", recorded)
+    pairs = correlated_pairs(ReturnVectors(spark.createDataFrame(table), 252)).collect()
+    found = {(int(row.symbol_a), int(row.symbol_b)) for row in pairs}
+    true_pairs = set(map(tuple, np.argwhere(np.triu(np.corrcoef(returns), 1) >= 0.9).tolist()))
+    assert found <= true_pairs and len(found) >= 0.97 * len(true_pairs) > 200
+    assert compared[0].count() < 0.001 * 3_000 * 2_999 / 2
+
+
+@pytest.mark.parametrize(("series", "share"), [(50_000, 0.3), (5_000_000, 0.01)])
+def test_bands_are_sized_by_how_often_real_series_collide(series, share):
+    units = unit_rows(market_with_twins(3_000, twins=1)[:-1])
+    banding = Banding.for_search(units[:1_000], series, 256, threshold=0.9, miss_rate=0.005)
+    planes = np.random.default_rng(5).normal(size=(banding.bands, 252, banding.bits))
+    buckets = (units @ planes > 0) @ (1 << np.arange(banding.bits))
+    sizes = np.concatenate([np.unique_counts(band).counts for band in buckets])
+    assert sizes @ (sizes - 1) / len(units) ** 2 < share
 
 
 def test_quantiles_are_values_of_about_the_right_rank(spark):
