@@ -3,40 +3,46 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.windows import HISTORY
 from barloom.plans.joins import matching, salted_join
 from barloom.plans.lineage import materialize
 from barloom.schemas import BAR_KEY, BAR_NUMBERS
+from barloom.settings import COMPACT_SESSIONS
+from barloom.sources import responses
 
 
-def against_provider(fetched: DataFrame, raw: DataFrame) -> DataFrame:
-    """Per fetched symbol, how the stored bars agree with the provider's over the dates it covers.
+def against_provider(answers: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per symbol that was asked for, how the stored bars agree with its first usable answer.
 
-    ``fetched`` has one row per symbol and date. Nothing is cleaned, and null equals null.
+    An answer should hold every session up to the day it was fetched. Only a ``compact`` one of full
+    length may lack the early ones. Stored bars outside that span, ``expected_from`` to
+    ``expected_to``, are not compared. A symbol without a usable answer has the ``status`` of its
+    last attempt, and the provider lacks all its bars. Nothing is cleaned, and null equals null.
     """
-    day, theirs, ours = F.col("trade_date"), F.col("fetched"), F.col("stored")
-    numbers = F.struct(*BAR_NUMBERS)
-    fetched = materialize(fetched.select(*BAR_KEY, numbers.alias("fetched")))
-    stored = matching(raw, fetched.select("symbol").distinct())
-    pairs = (
-        stored.select(*BAR_KEY, numbers.alias("stored"))
-        .distinct()
-        .join(fetched, list(BAR_KEY), "full")
+    checked, extent = responses.check_responses(answers), responses.answer_extent()
+    outcomes = materialize(responses.fetch_outcomes(checked, "output_size", "fetched_at"))
+    is_cut = (F.col("output_size") == "compact") & (extent["records"] >= COMPACT_SESSIONS)
+    fetched_on = F.coalesce("fetched_at", "last_fetched_at").cast("date")
+    spans = outcomes.select(
+        "symbol",
+        F.nvl2("response_id", F.lit(responses.OK), "last_status").alias("status"),
+        F.when(is_cut, extent["first_date"]).alias("expected_from"),
+        F.greatest(fetched_on, extent["last_date"]).alias("expected_to"),
     )
-    fetched_day = F.when(theirs.isNotNull(), day)
-    span = {
-        "first_date": F.min(fetched_day).over(HISTORY.whole()),
-        "last_date": F.max(fetched_day).over(HISTORY.whole()),
-    }
+    numbers = F.struct(*BAR_NUMBERS)
+    fetched = responses.unpack_bars(outcomes).select(*BAR_KEY, numbers.alias("theirs"))
+    stored = matching(raw, spans.select("symbol")).select(*BAR_KEY, numbers.alias("ours"))
+    pairs = stored.distinct().join(fetched, list(BAR_KEY), "full")
+
+    day, theirs, ours = F.col("trade_date"), F.col("theirs"), F.col("ours")
+    is_expected = day.between(F.coalesce("expected_from", day), F.col("expected_to"))
     return (
-        pairs.withColumns(span)
-        .where(day.between(F.col("first_date"), F.col("last_date")))
-        .groupBy("symbol", *span)
+        spans.join(pairs, "symbol", "left")
+        .groupBy(*spans.columns)
         .agg(
             F.count_if(theirs == ours).alias("matching_bars"),
             F.count_if(theirs != ours).alias("differing_bars"),
-            F.count_if(ours.isNull()).alias("missing_in_store"),
-            F.count_if(theirs.isNull()).alias("missing_at_provider"),
+            F.count_if(is_expected & ours.isNull()).alias("missing_in_store"),
+            F.count_if(is_expected & theirs.isNull()).alias("missing_at_provider"),
             F.max(F.abs(theirs["close_price"] - ours["close_price"])).alias("largest_close_gap"),
         )
     )

@@ -6,15 +6,13 @@ from barloom.functions.filters import traded_on
 from barloom.operators import reconciliation, signal_changes, tagging, ticks
 from barloom.operators.cleaning import clean_excerpt
 from barloom.queries.inputs import read_raw
-from barloom.sources import responses
 from barloom.sources.tables import read_table
 
 
 def provider_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per symbol where the stored bars differ from its first usable provider answer."""
-    checked = responses.check_responses(read_table(spark, data_dir, "provider_responses"))
-    fetched = responses.unpack_bars(responses.fetch_outcomes(checked))
-    return reconciliation.against_provider(fetched, read_raw(spark, data_dir))
+    answers = read_table(spark, data_dir, "provider_responses")
+    return reconciliation.against_provider(answers, read_raw(spark, data_dir))
 
 
 def trade_bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,11 @@ def good_lines(classified: DataFrame) -> DataFrame:
 
 
 def last_landed_bars(loaded: DataFrame) -> DataFrame:
-    """One raw bar per symbol and date. Where lines disagree, the last of the last file counts."""
+    """One raw bar per symbol and date. Where lines disagree, the last of the last file counts.
+
+    Files are ordered by name, as text: ``bars_9.csv`` comes after ``bars_10.csv``. Name them by ISO
+    date or with padded numbers.
+    """
     values = F.struct(*BAR_NUMBERS, *BAR_TAGS)
     last = F.max_by(values, F.struct("file_name", "line_no")).alias("last")
     return loaded.groupBy(*BAR_KEY).agg(last).select(*BAR_KEY, "last.*").select(*RAW_BARS)

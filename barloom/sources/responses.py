@@ -22,6 +22,8 @@ NOT_ASKED = "not_asked"
 
 _PARTS = "array<struct<daily: map<string, map<string, string>>, seal: string>>"
 _SEALED = f"parts {_PARTS}, rejected string"
+# How the parsers spell a very large or small number that the answer has without quotes.
+_NUMBER_TOKEN = r"-?\d(?:\.\d+)?E[+-]?\d+"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -57,12 +59,15 @@ def check_responses(responses: DataFrame, required: Sequence[str] = BAR_NUMBERS)
     )
 
 
-def fetch_outcomes(checked: DataFrame) -> DataFrame:
-    """One row per symbol: its first usable answer, if any, and how its last attempt ended."""
+def fetch_outcomes(checked: DataFrame, *carried: str) -> DataFrame:
+    """One row per symbol: its first usable answer, if any, and how its last attempt ended.
+
+    The ``carried`` columns are those of that answer.
+    """
     usable_id = F.when(F.col("status") == OK, F.col("response_id"))
     return checked.groupBy("symbol").agg(
         F.min(usable_id).alias("response_id"),
-        F.min_by("daily", usable_id).alias("daily"),
+        *(F.min_by(name, usable_id).alias(name) for name in ("daily", *carried)),
         F.count("*").alias("responses"),
         F.max_by("status", "response_id").alias("last_status"),
         F.max_by("fetched_at", "response_id").alias("last_fetched_at"),
@@ -81,23 +86,34 @@ def failures(outcomes: DataFrame) -> DataFrame:
     return failed.select("symbol", "responses", "last_status", "last_fetched_at")
 
 
+def answer_extent(latest: int | None = None) -> dict[str, Column]:
+    """The ``records``, ``first_date`` and ``last_date`` that :func:`unpack_bars` gives an answer."""
+    keys = _kept_keys(latest)
+    return {
+        "records": F.zeroifnull(F.array_size(keys)).cast("bigint"),
+        "first_date": F.array_min(keys).try_cast("date"),
+        "last_date": F.array_max(keys).try_cast("date"),
+    }
+
+
 def unpack_bars(answers: DataFrame, latest: int | None = None) -> DataFrame:
     """Replace ``daily`` by one typed row per entry, or per each of its ``latest`` entries."""
-    daily = F.col("daily")
     carried = [name for name in answers.columns if name != "daily"]
     if latest is not None:
-        # Checked keys are yyyy-MM-dd, so they sort like dates.
-        kept_keys = F.slice(F.sort_array(F.map_keys(daily), asc=False), 1, latest)
-        answers = answers.withColumn("first_key", F.array_min(kept_keys))
-    entries = answers.select("*", F.explode(daily).alias("key", "fields"))
+        answers = answers.withColumn("first_key", F.array_min(_kept_keys(latest)))
+    entries = answers.select("*", F.explode("daily").alias("key", "fields"))
     if latest is not None:
         entries = entries.where(F.col("key") >= F.col("first_key"))
-    numbers = (
-        parse_decimal(F.col("fields")[field]).alias(n) for n, field in PROVIDER_FIELDS.items()
-    )
+    numbers = (_number(F.col("fields")[field]).alias(n) for n, field in PROVIDER_FIELDS.items())
     return entries.select(F.col("key").try_cast("date").alias("trade_date"), *numbers, *carried)
 
 
+def _kept_keys(latest: int | None) -> Column:
+    """Checked keys are yyyy-MM-dd, so they sort like dates."""
+    keys = F.map_keys("daily")
+    return keys if latest is None else F.slice(F.sort_array(keys, asc=False), 1, latest)
+
+
 def _with_daily(responses: DataFrame) -> DataFrame:
     """Add ``readable`` and ``daily``, the entries as a map from date to field name to text.
 
@@ -105,7 +121,10 @@ def _with_daily(responses: DataFrame) -> DataFrame:
     parsed as the first part of an array, and is whole if its own hash turns up as the second.
     """
     seal = F.xxhash64("body").cast("string")
-    sealed = F.concat(F.lit('{"parts":['), "body", F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    # Quoted text is no decimal number if it has an exponent. A space keeps it apart from the tokens.
+    spaced = F.regexp_replace("body", f'"({_NUMBER_TOKEN})"', '"$1 "')
+    body = F.when(F.col("body").rlike(r'E[+-]?\d+"'), spaced).otherwise(F.col("body"))
+    sealed = F.concat(F.lit('{"parts":['), body, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
     # The fast parser also rejects valid JSON of another shape. The slower one tells the two apart.
     second_look = F.try_variant_get(F.try_parse_json("parsed.rejected"), "$.parts", _PARTS)
     parts = F.when(F.col("parsed.rejected").isNull(), F.col("parsed.parts")).otherwise(second_look)
@@ -119,6 +138,11 @@ def _with_daily(responses: DataFrame) -> DataFrame:
     )
 
 
+def _number(text: Column) -> Column:
+    token = F.when(text.rlike(rf"\A{_NUMBER_TOKEN}\z"), text.try_cast("double"))
+    return F.coalesce(parse_decimal(text), token)
+
+
 def _has_field(field: str) -> Column:
     return F.exists(
         F.map_values("daily"), lambda entry: entry.isNotNull() & F.map_contains_key(entry, field)

@@ -73,6 +73,18 @@ def test_values_that_are_no_numbers_become_null(spark):
     assert (row["trade_date"], numbers) == (date(2024, 1, 2), [None, None, None, 9.5, None])
 
 
+@pytest.mark.parametrize("other_entry", ["{%s}" % FIELDS, "[]"], ids=["usual", "odd shape"])
+def test_numbers_load_alike_with_and_without_quotes(spark, other_entry):
+    numbers = ["25000000.0", "12345678.5", "0.0001", "-0.00000001", "1.5", "5000000000"]
+    closes = {form % text: float(text) for text in numbers for form in ("%s", '"%s"')}
+    closes |= {"2.5e7": 25e6} | dict.fromkeys(['"n/a"', '"1,204"', '"2.5E7"', "true", "1e999"])
+    entry = '"%s":{"1. open":1,"2. high":1,"3. low":1,"4. close":%s,"5. volume":1}'
+    entries = ",".join(entry % (date(2024, 1, day), text) for day, text in enumerate(closes, 1))
+    body = '{"daily":{%s,"2024-02-01":%s}}' % (entries, other_entry)
+    bars = records(responses.unpack_bars(checked(spark, [response(1, "A", body)])), "trade_date")
+    assert [row["close_price"] for row in bars[:-1]] == list(closes.values())
+
+
 def test_failures_name_the_last_reason(spark):
     rows = [response(1, "A", None), response(2, "A", "{}"), response(3, "B", GOOD)]
     listed = distinct_symbols(spark, ["A", "A", "B", "b"])
@@ -83,6 +95,16 @@ def test_failures_name_the_last_reason(spark):
     ]
 
 
+def test_the_last_line_of_the_file_with_the_highest_name_as_text_counts(spark):
+    closes = {("bars_10.csv", 5): 1, ("bars_9.csv", 2): 2, ("bars_9.csv", 1): 3}
+    lines = [
+        {"file_name": name, "line_no": number, "line_text": f"2024-01-02,1,1,1,{close},1,A,,,"}
+        for (name, number), close in closes.items()
+    ]
+    loaded = csv_lines.good_lines(csv_lines.classify_lines(frame(spark, "raw_csv_lines", lines)))
+    assert [row["close_price"] for row in records(csv_lines.last_landed_bars(loaded))] == [2.0]
+
+
 def test_every_line_gets_an_outcome(spark):
     # Made-up lines, most of them malformed on purpose.
     outcomes = {
