@@ -20,6 +20,16 @@ def month_start() -> Column:
     return F.trunc("trade_date", "month").alias("month_start")
 
 
+def day_stretch(day: Column) -> Column:
+    """The number of the stretch of 64 days that holds a date."""
+    return F.shiftright(F.unix_date(day), 6)
+
+
+def day_bit(day: Column) -> Column:
+    """The bit that stands for a date among the 64 of its stretch."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.unix_date(day).bitwiseAND(63))
+
+
 def sector_or_unknown() -> Column:
     """The row's sector, with a missing one counted as unknown."""
     return F.coalesce("sector", F.lit(UNKNOWN)).alias("sector")

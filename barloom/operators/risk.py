@@ -50,7 +50,7 @@ def risk_measures(settings: RiskSettings = DEFAULT_RISK) -> list[Column]:
 
 
 def risk_metrics(bars: DataFrame, settings: RiskSettings = DEFAULT_RISK) -> DataFrame:
-    """The risk dataset: one row per symbol, company name and sector. Works on streams too."""
+    """The risk dataset: one row per symbol, company name and sector."""
     measures = bars.groupBy("symbol", *RISK_TAGS).agg(*risk_measures(settings))
     return with_categories(measures, settings)
 

@@ -8,12 +8,11 @@ from barloom.jobs.daily_table import DailyTable
 from barloom.jobs.technical_table import TechnicalTable
 from barloom.operators.cleaning import is_usable, usable_bars, with_session_measures
 from barloom.operators.revisions import newest_versions
-from barloom.operators.risk import RISK_TAGS, risk_metrics
+from barloom.operators.running_risk import RISK_TOTALS, add_bars, risk_from_totals
 from barloom.schemas import BAR_KEY, RAW_BARS
 from barloom.settings import DEFAULT_INDICATORS, DEFAULT_RISK, IndicatorSettings, RiskSettings
-from barloom.sinks.keyed_table import DELETED
+from barloom.sinks.keyed_table import DELETED, KeyedTable
 from barloom.streaming.job import StreamJob, upsert_job
-from barloom.streaming.repeats import first_deliveries
 
 
 def clean_bar_job(updates: DataFrame, folder: str) -> StreamJob:
@@ -24,9 +23,23 @@ def clean_bar_job(updates: DataFrame, folder: str) -> StreamJob:
 
 
 def risk_job(raw: DataFrame, folder: str, settings: RiskSettings = DEFAULT_RISK) -> StreamJob:
-    """Keep the risk dataset current from raw bars that arrive in any order, some of them again."""
-    bars = usable_bars(raw).select(*BAR_KEY, *RISK_TAGS, "close_price", "volume", "daily_return")
-    return upsert_job(risk_metrics(first_deliveries(bars, BAR_KEY), settings), RISK.key, folder)
+    """Keep the risk dataset current from raw bars that arrive in any order, some of them again.
+
+    All that is remembered is one row per stock. Its dates are stored in the same commit as its
+    totals, so a batch that is repeated after a stop adds nothing.
+    """
+    table = KeyedTable(raw.sparkSession, f"{folder}/table", RISK_TOTALS, RISK.key)
+    return StreamJob(
+        folder,
+        raw,
+        apply_batch=lambda batch, _: table.apply(add_bars(table.read(), usable_bars(batch))),
+        read=lambda: risk_from_totals(table.read(), settings),
+    )
+
+
+def technical_job(updates: DataFrame, table: TechnicalTable, folder: str) -> StreamJob:
+    """Keep an existing technical table current, with all its columns, as bars stream in."""
+    return StreamJob(folder, updates, lambda batch, _: table.refresh(batch), table.read)
 
 
 def signal_job(
