@@ -10,15 +10,23 @@ from pyspark.sql import functions as F
 from barloom.datasets import RAW
 from barloom.errors import NoDataError
 from barloom.operators.recent import close_matrix
-from barloom.operators.reports import load_total
+from barloom.operators.reports import extraction_report, load_total
 from barloom.operators.tagging import with_company_tags
 from barloom.plans.joins import matching
 from barloom.plans.lineage import materialize, materialize_measured
+from barloom.schemas import RAW_HEADINGS
 from barloom.settings import COMPACT_SESSIONS
-from barloom.sinks.csv_folder import write_csv, write_daily_csv, write_raw_csv
+from barloom.sinks.csv_folder import write_csv, write_raw_csv, write_report_csv
 from barloom.sinks.parquet import write_parquet
 from barloom.sources import csv_lines
-from barloom.sources.responses import OK, check_responses, failures, listed_outcomes, unpack_bars
+from barloom.sources.responses import (
+    OK,
+    answer_extent,
+    check_responses,
+    failures,
+    listed_outcomes,
+    unpack_bars,
+)
 from barloom.sources.tables import Symbols, distinct_symbols
 
 # How many of each symbol's latest sessions an output size keeps; None keeps all.
@@ -35,34 +43,48 @@ class Load:
     rejected: DataFrame
 
 
+@dataclass(frozen=True)
+class Extraction(Load):
+    """A load from provider answers, with the ``path`` of its raw CSV and its ``report``."""
+
+    path: str
+    report: DataFrame
+
+
 def extract_bars(
     responses: DataFrame,
     symbols: Symbols,
     metadata: DataFrame,
     folder: str,
     output_size: str = "full",
-) -> Load:
+) -> Extraction:
     """Write each listed symbol's first usable answer as tagged raw CSV, and list those without one.
 
-    The bars go to ``raw_stock_data`` and the list to ``failed_symbols`` in ``folder``. If no symbol
-    loads, the job fails and the earlier bars stay.
+    The bars go to ``raw_stock_data``, the list to ``failed_symbols`` and an account of every symbol
+    to ``load_report`` in ``folder``. If no symbol loads, the job fails and the earlier bars stay.
     """
     if output_size not in OUTPUT_SIZES:
         raise ValueError(f"output size must be one of {', '.join(OUTPUT_SIZES)}")
     listed = distinct_symbols(responses.sparkSession, symbols)
     checked = check_responses(matching(responses, listed))
     # Tagging while a symbol is still one row keeps the bars themselves out of the join.
+    tagged = with_company_tags(listed_outcomes(checked, listed), metadata)
     outcomes, counts = materialize_measured(
-        with_company_tags(listed_outcomes(checked, listed), metadata),
+        tagged.withColumns(answer_extent(OUTPUT_SIZES[output_size])),
         expected=F.count("*"),
         loaded=F.count("response_id"),
+        records=F.sum("records"),
     )
     failed = write_csv(failures(outcomes), f"{folder}/failed_symbols")
     _log.info("%(loaded)d of %(expected)d symbols loaded", counts)
     if not counts["loaded"]:
         raise NoDataError(f"no symbol has a usable answer; see {folder}/failed_symbols")
     bars = unpack_bars(outcomes, latest=OUTPUT_SIZES[output_size])
-    return Load(write_raw_csv(bars, f"{folder}/{RAW.name}"), failed)
+    path = f"{folder}/{RAW.name}"
+    loaded = write_raw_csv(bars, path)
+    _log.info("%d records with %s in %s", counts["records"], ", ".join(RAW_HEADINGS.values()), path)
+    report = write_csv(extraction_report(outcomes, responses), f"{folder}/load_report")
+    return Extraction(loaded, failed, path, report)
 
 
 def select_symbols(raw: DataFrame, symbols: Symbols, folder: str) -> Load:
@@ -100,7 +122,8 @@ def export_close_matrix(
     if found["failed"]:
         _log.warning("no closes for %s", ", ".join(sorted(found["failed"])))
     matrix = close_matrix(unpack_bars(outcomes, latest=sessions), tickers)
-    return Load(write_daily_csv(matrix, f"{folder}/closing_prices"), failures(outcomes))
+    written = write_report_csv(matrix, f"{folder}/closing_prices", ["trade_date"])
+    return Load(written, failures(outcomes))
 
 
 def screen_responses(responses: DataFrame, folder: str) -> DataFrame:

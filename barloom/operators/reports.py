@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from barloom.datasets import RISK, Dataset
 from barloom.functions.filters import is_one_of
-from barloom.functions.groupings import trade_year
+from barloom.functions.groupings import day_bit, day_stretch, trade_year
 from barloom.functions.measures import for_ranking
 from barloom.operators.cleaning import is_usable
+from barloom.operators.risk import ALL
+from barloom.plans.joins import salted_join
 from barloom.settings import DEFAULT_INDICATORS, IndicatorSettings
 
 
@@ -25,11 +27,10 @@ def load_by_symbol(raw: DataFrame) -> DataFrame:
     Dates are counted as bits, 64 days to a number. That is exact, merges repeats where they are
     read, and shuffles a row for every two months of a history instead of one for every bar.
     """
-    stretch = F.expr("shiftright(unix_date(trade_date), 6)")
-    day_bit = F.expr("shiftleft(1L, unix_date(trade_date) & 63)")
+    day = F.col("trade_date")
     return (
-        raw.groupBy("symbol", stretch)
-        .agg(F.count("*").alias("records"), F.bit_or(day_bit).alias("days"), *date_span())
+        raw.groupBy("symbol", day_stretch(day))
+        .agg(F.count("*").alias("records"), F.bit_or(day_bit(day)).alias("days"), *date_span())
         .groupBy("symbol")
         .agg(
             F.sum("records").alias("records"),
@@ -53,6 +54,36 @@ def load_total(raw: DataFrame, universe: DataFrame) -> DataFrame:
     )
 
 
+def extraction_report(outcomes: DataFrame, responses: DataFrame) -> DataFrame:
+    """A row for each symbol of an extraction and one for their total, told apart by ``scope``.
+
+    ``outcomes`` has each symbol's ``response_id``, ``records`` and dates. Of the ``responses`` only
+    the ids are read, to count the attempts before the answer that was loaded.
+    """
+    chosen = outcomes.select("symbol", F.col("response_id").alias("loaded_id"))
+    attempts = responses.select("symbol", "response_id")
+    failed = salted_join(attempts, chosen, ["symbol"], spread_by="response_id").where(
+        "loaded_id is null or response_id < loaded_id"
+    )
+    is_total = F.grouping("symbol") == 1
+    return (
+        outcomes.select("symbol", "records", "first_date", "last_date")
+        .unionByName(failed, allowMissingColumns=True)
+        .rollup("symbol")
+        .agg(
+            F.when(is_total, "total").otherwise("symbol").alias("scope"),
+            F.struct(
+                F.count("records").alias("symbols_expected"),
+                F.count_if(F.col("records") > 0).alias("symbols_loaded"),
+                F.count("response_id").alias("failed_attempts"),
+                F.sum("records").alias("records"),
+                *_overall_span(),
+            ).alias("figures"),
+        )
+        .select("scope", F.coalesce("symbol", F.lit(ALL)).alias("symbol"), "figures.*")
+    )
+
+
 def dataset_totals(bars: DataFrame) -> DataFrame:
     """One row with the number of distinct bars and symbols, and the dates they span."""
     return load_by_symbol(bars).agg(

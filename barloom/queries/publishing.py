@@ -49,6 +49,11 @@ def full_market_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.control_totals({RAW: run.load.loaded} | run.datasets)
 
 
+def run_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the full run, and return its account of each listed symbol's records and attempts."""
+    return _run_market(spark, data_dir, "full").load.report
+
+
 def compact_market_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job on each symbol's last 100 sessions, and return its risk dataset."""
     return _run_market(spark, data_dir, "compact").datasets[RISK]

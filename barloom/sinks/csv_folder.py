@@ -1,6 +1,5 @@
 """CSV output for dashboard tools, in a dialect that gives every value back unchanged."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,10 +9,10 @@ from pyspark.sql.types import StructType
 
 from barloom.datasets import Dataset
 from barloom.functions.text import format_decimal
-from barloom.plans.lineage import materialize_measured
 from barloom.schemas import BAR_KEY, BAR_NUMBERS, RAW_BARS, RAW_HEADINGS, ddl
 
-SINGLE_FILE_ROWS = 5_000_000
+# A file whose fields may span lines is read by a single task, so files of bars are kept short.
+_BARS_PER_FILE = 500_000
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _WRITE_OPTIONS = _DIALECT | {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -30,28 +29,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a folder by CSV files with headers, one per task, and return them as read back."""
-    rows.write.options(**_WRITE_OPTIONS).csv(path, mode="overwrite")
-    return read_csv(rows.sparkSession, path, rows.schema)
-
-
-def write_daily_csv(days: DataFrame, path: str) -> DataFrame:
-    """Write one row per date as one file in date order. The calendar bounds its size."""
-    return write_csv(days.repartition(1).sortWithinPartitions("trade_date"), path)
+def write_csv(rows: DataFrame, path: str, file_rows: int = _BARS_PER_FILE) -> DataFrame:
+    """Replace a folder by CSV files with headers, and return them as read back.
 
+    Each task starts a new file every ``file_rows`` rows, or never if that is 0.
+    """
+    rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=file_rows).csv(path, mode="overwrite")
+    return read_csv(rows.sparkSession, path, rows.schema)
 
-def write_report_csv(
-    rows: DataFrame, path: str, order: Sequence[str], file_rows: int = SINGLE_FILE_ROWS
-) -> DataFrame:
-    """Write a result as one sorted file, or as several if it has more than ``file_rows`` rows.
 
-    The rows are computed in parallel and counted first, so only the final copy is serial.
-    """
-    rows, size = materialize_measured(rows, rows=F.count("*"))
-    files = math.ceil(size["rows"] / file_rows)
-    parts = rows.repartitionByRange(files, *order) if files > 1 else rows.coalesce(1)
-    return write_csv(parts.sortWithinPartitions(*order), path)
+def write_report_csv(rows: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
+    """Write a summary as one sorted file. It is computed in parallel; only the copy is serial."""
+    return write_csv(rows.repartition(1).sortWithinPartitions(*order), path, file_rows=0)
 
 
 def write_raw_csv(bars: DataFrame, path: str) -> DataFrame:
@@ -82,6 +71,4 @@ class CsvFolder:
         """Replace the dataset's files and return them as read back."""
         if dataset.has_row_per_bar:
             return write_csv(rows, self.path(dataset))
-        if dataset.is_dated:
-            return write_daily_csv(rows, self.path(dataset))
         return write_report_csv(rows, self.path(dataset), dataset.key)

@@ -22,7 +22,7 @@ from tests.builders import (
     response,
     session,
 )
-from tests.compare import assert_same_rows, records, stated
+from tests.compare import assert_same_rows, records, stated, values
 
 DATASETS = (TECHNICAL, PORTFOLIO, RISK, SUMMARY)
 BARS = history("A", random_walk(130, seed=1)) + history("B", [9.0, None, 11.0])
@@ -53,6 +53,13 @@ def test_a_run_publishes_all_outputs_and_the_next_replaces_them(spark, folder):
         ("C", "empty"),
         ("D", "not_asked"),
     ]
+    assert values(run.load.report) == [
+        ("symbol", "A", 1, 1, 1, 130, session(0), session(129)),
+        ("symbol", "B", 1, 1, 0, 3, session(0), session(2)),
+        ("symbol", "C", 1, 0, 1, 0, None, None),
+        ("symbol", "D", 1, 0, 0, 0, None, None),
+        ("total", "(all)", 4, 2, 2, 133, session(0), session(129)),
+    ]
 
     raw = records(run.load.loaded)
     assert {(row["company_name"], row["sector"]) for row in raw} == {
@@ -68,6 +75,7 @@ def test_a_run_publishes_all_outputs_and_the_next_replaces_them(spark, folder):
 
     compact = run_market(spark, folder, ["A"], output_size="compact")
     assert (compact.clean_records, compact.first_date) == (100, session(30))
+    assert values(compact.load.report, "records", "first_date") == [(100, session(30))] * 2
     assert [compact.datasets[dataset].count() for dataset in DATASETS] == [100, 100, 1, 100]
 
 

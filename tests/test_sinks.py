@@ -1,6 +1,7 @@
 """CSV folders, the warehouse, the database and the keyed table."""
 
 import csv
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,13 @@ from pyspark.sql import functions as F
 
 from barloom.datasets import RISK, TECHNICAL
 from barloom.sinks import csv_folder
-from barloom.sinks.database import URL_SETTING, Database, configured_database
+from barloom.sinks.database import (
+    CONNECTIONS_SETTING,
+    URL_SETTING,
+    Database,
+    _Session,
+    configured_database,
+)
 from barloom.sinks.keyed_table import DELETED, KeyedTable
 from barloom.sinks.warehouse import Warehouse
 from tests.builders import bar, history, raw_bars, session
@@ -31,6 +38,7 @@ AWKWARD_TEXTS = [
     "a\nb",
     "#a",
     "null",
+    "long " * 1_000,
 ]
 
 
@@ -60,12 +68,17 @@ def test_raw_csv_has_headings_and_is_in_date_order(spark, folder):
     ]
 
 
-@pytest.mark.parametrize(("file_rows", "files"), [(100, 1), (40, 3)])
-def test_a_report_is_one_sorted_file_unless_it_is_huge(spark, folder, file_rows, files):
-    csv_folder.write_report_csv(spark.range(99, -1, -1, 5), folder, ["id"], file_rows)
-    written = csv_files(folder)
-    assert len(written) == files
-    assert [int(line[0]) for lines in written for line in lines[1:]] == list(range(100))
+def test_a_report_is_one_sorted_file_whatever_limit_the_session_sets(spark, folder):
+    limited = spark.newSession()
+    limited.conf.set("spark.sql.files.maxRecordsPerFile", 10)
+    csv_folder.write_report_csv(limited.range(99, -1, -1, 5), folder, ["id"])
+    ((_, *lines),) = csv_files(folder)
+    assert [int(line[0]) for line in lines] == list(range(100))
+
+
+def test_other_csv_files_are_of_bounded_length(spark, folder):
+    csv_folder.write_csv(spark.range(100, numPartitions=1), folder, file_rows=40)
+    assert [len(lines) - 1 for lines in csv_files(folder)] == [40, 40, 20]
 
 
 def test_the_warehouse_partitions_by_year_and_keeps_nothing_old(spark, folder):
@@ -123,31 +136,47 @@ def test_rows_that_a_retried_task_staged_twice_count_once(spark, database, monke
         "_append",
         lambda self, rows, *args, **options: append(self, rows.union(rows), *args, **options),
     )
-    rows = named_bars(spark, [None, "a", "a "], 1.0)
+    rows = named_bars(spark, [None, "a", "a ", "long " * 1_000], 1.0)
     assert_same_rows(database.upsert(RISK, rows), rows)
 
 
-def test_a_failed_upsert_leaves_the_database_as_it_was(spark, database):
-    first = named_bars(spark, ["a"], 1.0)
-    stored = database.upsert(RISK, first)
-    with pytest.raises(Py4JJavaError):
-        database.upsert(RISK, named_bars(spark, ["a", "b" * (database.text_length + 1)], 2.0))
-    assert_same_rows(stored, first)
+def stop_at(patch, command, after=0):
+    """Make the transaction with the given command fail, once so many of them have succeeded."""
+    run, seen = _Session.run, []
+
+    def failing(connection, *commands):
+        seen.extend(found := [text for text in commands if text.startswith(command)])
+        run(connection, *commands, *["no such command"] * (bool(found) and len(seen) > after))
+
+    patch.setattr(_Session, "run", failing)
+
+
+def test_a_stopped_export_keeps_whole_ranges_and_can_be_rerun(spark, database, monkeypatch):
+    database = replace(database, rows_per_transaction=25)
+    stored = database.upsert(TECHNICAL, raw_bars(spark, history("A", [1.0] * 100)))
+    corrected = raw_bars(spark, history("A", [2.0] * 100))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="Syntax error"):
+        stop_at(patch, "INSERT", after=1)
+        database.upsert(TECHNICAL, corrected)
+    assert stored.count() == 100 and 10 < stored.where("close_price = 2").count() < 40
+    assert_same_rows(database.upsert(TECHNICAL, corrected), corrected)
 
 
-def test_a_failed_first_load_is_made_up_for_with_its_index(spark, database):
-    with pytest.raises(Py4JJavaError):
-        database.upsert(RISK, named_bars(spark, ["b" * (database.text_length + 1)], 1.0))
+def test_a_failed_first_load_is_made_up_for_with_its_index(spark, database, monkeypatch):
     rows = named_bars(spark, ["a"], 2.0)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="Syntax error"):
+        stop_at(patch, "CREATE UNIQUE INDEX")
+        database.upsert(RISK, rows)
     assert_same_rows(database.upsert(RISK, rows), rows)
     with database._session(spark) as connection:
-        assert connection.is_loaded(RISK.name)
+        assert connection.is_ready(RISK.name)
 
 
 def test_a_configured_database_is_preferred(spark, folder):
     configured = spark.newSession()
     configured.conf.set(URL_SETTING, "jdbc:example:markets")
-    assert configured_database(configured, folder).url == "jdbc:example:markets"
+    configured.conf.set(CONNECTIONS_SETTING, 64)
+    assert configured_database(configured, folder) == Database("jdbc:example:markets", {}, 64)
 
 
 @pytest.fixture
