@@ -23,6 +23,11 @@ def date_literals(dates: Iterable[date]) -> str:
     return ", ".join(f"date'{day.isoformat()}'" for day in dates)
 
 
+def constant_array(numbers: Iterable[int]) -> Column:
+    """A lookup table of integers. ``lit`` would take several calls into the JVM for each one."""
+    return F.from_json(F.lit(str(list(numbers))), "array<bigint>")
+
+
 def _is_in(column: str, literals: str) -> Column:
     """Like ``Column.isin``, without its several calls into the JVM for each value."""
     return F.expr(f"`{column}` in ({literals})") if literals else F.lit(False)

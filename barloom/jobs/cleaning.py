@@ -5,9 +5,13 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.operators.cleaning import clean_bars
+from barloom.functions.sessions import Sessions
+from barloom.operators.cleaning import clean_bars, is_usable
 from barloom.operators.quality import dropped_bars, quality_by_symbol
-from barloom.plans.lineage import measured
+from barloom.operators.repair import repaired_history, with_stray_flag
+from barloom.operators.splits import split_adjusted
+from barloom.plans.lineage import materialize, measured
+from barloom.schemas import BAR_KEY
 from barloom.sinks.parquet import write_parquet
 
 _log = logging.getLogger(__name__)
@@ -25,3 +29,15 @@ def audit_cleaning(raw: DataFrame, folder: str) -> DataFrame:
     """Report on every symbol, and quarantine ``dropped_bars`` in ``folder`` with the reason."""
     write_parquet(dropped_bars(raw), f"{folder}/dropped_bars")
     return quality_by_symbol(raw)
+
+
+def store_repaired_history(
+    raw: DataFrame, splits: DataFrame, calendar: DataFrame, folder: str
+) -> DataFrame:
+    """Write gapless adjusted closes to ``repaired_prices``, and the stray bars to ``stray_bars``."""
+    adjusted = split_adjusted(clean_bars(raw, tags=()), splits)
+    flagged = materialize(with_stray_flag(adjusted.select(*BAR_KEY, "adj_close", "adj_volume")))
+    write_parquet(flagged.where("is_stray").drop("is_stray"), f"{folder}/stray_bars")
+    dropped = raw.where(~is_usable()).select(*BAR_KEY).distinct()
+    repaired = repaired_history(flagged, dropped, Sessions.of(calendar, "session_date"))
+    return write_parquet(repaired, f"{folder}/repaired_prices")

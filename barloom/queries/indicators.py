@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.signals import SIGNAL_COLUMNS
+from barloom.jobs.cleaning import store_repaired_history
 from barloom.operators import smoothing, ticks
 from barloom.operators.extra_indicators import on_balance_volume, price_bands, true_range
 from barloom.operators.indicators import with_indicators
-from barloom.queries.inputs import read_adjusted, read_bars, read_technical
+from barloom.queries.inputs import read_adjusted, read_bars, read_raw, read_technical
 from barloom.schemas import BAR_KEY
 from barloom.settings import IndicatorSettings
 from barloom.sources.tables import read_table
+from barloom.storage import new_work_folder
 
+CHART_INDICATORS = (price_bands, true_range, on_balance_volume)
+CHART_COLUMNS = ("band_upper", "band_lower", "true_range", "avg_true_range_14", "on_balance_volume")
 LONG_TERM = IndicatorSettings(
     short_period=10,
     mid_period=50,
@@ -24,10 +28,8 @@ LONG_TERM = IndicatorSettings(
 
 def custom_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the technical dataset by price bands, true range and on-balance volume."""
-    custom = (price_bands, true_range, on_balance_volume)
-    added = ("band_upper", "band_lower", "true_range", "avg_true_range_14", "on_balance_volume")
-    technical = with_indicators(read_bars(spark, data_dir), custom=custom)
-    return technical.select(*BAR_KEY, "close_price", "ma_20", *added)
+    technical = with_indicators(read_bars(spark, data_dir), custom=CHART_INDICATORS)
+    return technical.select(*BAR_KEY, "close_price", "ma_20", *CHART_COLUMNS)
 
 
 def configured_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +59,13 @@ def tick_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate prices and volumes in today's shares."""
     return read_adjusted(spark, data_dir)
+
+
+def repaired_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every exchange session an adjusted price, with stray prices set aside."""
+    return store_repaired_history(
+        read_raw(spark, data_dir),
+        read_table(spark, data_dir, "stock_splits"),
+        read_table(spark, data_dir, "trading_calendar"),
+        new_work_folder(spark, "repair"),
+    )

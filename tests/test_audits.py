@@ -2,10 +2,22 @@
 
 from datetime import date, timedelta
 
+from barloom.jobs.cleaning import store_repaired_history
 from barloom.operators import quality, reconciliation, reports, signal_changes, tagging
 from barloom.operators.cleaning import clean_bars
 from barloom.operators.splits import price_jumps
-from tests.builders import NOON, bar, frame, history, raw_bars, session, trade, update
+from tests.builders import (
+    NOON,
+    answer_body,
+    bar,
+    frame,
+    history,
+    raw_bars,
+    response,
+    session,
+    trade,
+    update,
+)
 from tests.compare import values
 
 
@@ -55,6 +67,23 @@ def test_a_correction_restates_the_signals_of_later_bars(spark):
     ]
 
 
+def test_a_repaired_history_bridges_stray_dropped_and_missing_sessions(spark, folder):
+    closes = {0: None, 1: 10.0, 2: 110.0, 3: 12.0, 4: None, 6: 13.0, 8: 14.0, 9: None}
+    raw = raw_bars(spark, [bar("A", day, close) for day, close in closes.items()] * 2)
+    calendar = [{"session_date": session(n)} for n in range(12) if n != 6]
+    tables = frame(spark, "stock_splits", []), frame(spark, "trading_calendar", calendar)
+    assert values(store_repaired_history(raw, *tables, folder).drop("symbol")) == [
+        (session(1), "observed", session(1), 0, 10.0, 1_000.0),
+        (session(2), "stray", session(1), 1, 10.0, 0.0),
+        (session(3), "observed", session(3), 0, 12.0, 1_000.0),
+        (session(4), "dropped", session(3), 1, 12.0, 0.0),
+        (session(5), "missing", session(3), 2, 12.0, 0.0),
+        (session(7), "missing", session(6), 1, 13.0, 0.0),
+        (session(8), "observed", session(8), 0, 14.0, 1_000.0),
+    ]
+    assert values(spark.read.parquet(f"{folder}/stray_bars"), "adj_close") == [(110.0,)]
+
+
 def test_tags_that_come_back_start_a_new_stretch(spark):
     sectors = ["Tools", "Tools", None, "Tools"]
     raw = raw_bars(spark, [bar("A", n, 9.0, sector=sector) for n, sector in enumerate(sectors)] * 2)
@@ -65,12 +94,25 @@ def test_tags_that_come_back_start_a_new_stretch(spark):
     ]
 
 
-def test_stored_bars_are_compared_within_the_span_of_the_answer(spark):
-    fetched = raw_bars(spark, [bar("A", day, 10.0) for day in (1, 2, 3, 5)])
-    closes = {0: 7.0, 1: 10.0, 2: 10.5, 4: 10.0, 5: 10.0}
-    stored = raw_bars(spark, [bar("A", day, close) for day, close in closes.items()] * 2)
-    assert values(reconciliation.against_provider(fetched, stored)) == [
-        ("A", session(1), session(5), 2, 1, 1, 1, 0.5)
+def reconciled(spark, answers, stored):
+    answers = frame(spark, "provider_responses", answers)
+    return values(reconciliation.against_provider(answers, raw_bars(spark, stored)))
+
+
+def test_a_full_answer_is_held_to_every_session_up_to_its_fetch(spark):
+    answer = response(1, "A", answer_body([bar("A", day, 10.0) for day in (1, 2, 3, 5)]))
+    closes = {0: 7.0, 1: 10.0, 2: 10.5, 4: 10.0, 5: 10.0, 6: 9.0, 7: 9.0, 900: 9.0}
+    stored = [bar("A", day, close) for day, close in closes.items()] * 2
+    assert reconciled(spark, [answer], stored) == [("A", "ok", None, NOON.date(), 2, 1, 1, 4, 0.5)]
+
+
+def test_compact_answers_may_lack_early_sessions_and_failed_symbols_get_a_row(spark):
+    stored = history("A", [9.0] * 111) + history("B", [9.0] * 3) + history("UNASKED", [9.0])
+    compact = response(1, "A", answer_body(stored[10:110])) | {"output_size": "compact"}
+    assert reconciled(spark, [compact, response(2, "B", "{}"), response(3, "C", None)], stored) == [
+        ("A", "ok", session(10), NOON.date(), 100, 0, 0, 1, 0.0),
+        ("B", "refused", None, NOON.date(), 0, 0, 0, 3, None),
+        ("C", "unreadable", None, NOON.date(), 0, 0, 0, 0, None),
     ]
 
 
