@@ -50,9 +50,9 @@ def latest_closes(bars: DataFrame) -> DataFrame:
 
 
 def exposures(holdings: DataFrame, bars: DataFrame) -> DataFrame:
-    """Each position that has a price, with its value at the latest close as ``exposure``."""
-    held, prices = positions(holdings), latest_closes(bars)
-    priced = salted_join(held, prices, ["symbol"], spread_by="portfolio_id")
+    """Each position with its value at the latest close as ``exposure``; null without a price."""
+    held, prices = materialize(positions(holdings)), latest_closes(bars)
+    priced = salted_join(held, prices, ["symbol"], spread_by="portfolio_id", how="left")
     return materialize(priced.selectExpr("portfolio_id", "symbol", "shares * price as exposure"))
 
 
@@ -79,7 +79,7 @@ def monthly_performance(holdings: DataFrame, bars: DataFrame) -> DataFrame:
     daily_means = _by_day("avg(if({day} > days_before, {column}, null))")
     months = Series(keys=("portfolio_id",), order=("month_start",))
     return (
-        _with_monthly_returns(positions(holdings), bars)
+        _with_monthly_returns(materialize(positions(holdings)), bars)
         .where(bought_month.isNull() | (bought_month <= F.col("month_start")))
         .withColumn("days_before", days_before)
         .where(F.col("last_day") > F.col("days_before"))
@@ -123,6 +123,24 @@ def valued_lots(holdings: DataFrame, adjusted: DataFrame) -> DataFrame:
     )
 
 
+def daily_losses(holdings: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per portfolio, its ``market_value`` and the ``losses`` of today's positions, worst first.
+
+    Every date on which a held symbol has a return gives one loss.
+    """
+    held = exposures(holdings, bars).where(F.col("exposure").isNotNull())
+    market_values = held.groupBy("portfolio_id").agg(F.sum("exposure").alias("market_value"))
+    return (
+        _with_monthly_returns(held, bars)
+        .groupBy("portfolio_id", "month_start")
+        .agg(F.array_compact(_by_day("0 - sum(exposure * {column})")).alias("losses"))
+        # By now a portfolio has at most one loss per calendar day.
+        .groupBy("portfolio_id")
+        .agg(F.sort_array(F.flatten(F.collect_list("losses")), asc=False).alias("losses"))
+        .join(market_values, "portfolio_id")
+    )
+
+
 def value_at_risk(
     holdings: DataFrame, bars: DataFrame, confidences: Sequence[int] = (95, 99)
 ) -> DataFrame:
@@ -133,19 +151,11 @@ def value_at_risk(
     """
     if not confidences or not all(0 < confidence < 100 for confidence in confidences):
         raise ValueError("confidences are percentages between 0 and 100")
-    held = exposures(holdings, bars)
-    market_values = held.groupBy("portfolio_id").agg(F.sum("exposure").alias("market_value"))
     tail_size = F.expr("cast((scenarios * (100 - confidence) + 99) div 100 as int)")
     threshold = F.element_at("tail", -1)
     beyond = F.aggregate("tail", F.lit(0.0), lambda total, loss: total + (loss - threshold))
     return (
-        _with_monthly_returns(held, bars)
-        .groupBy("portfolio_id", "month_start")
-        .agg(F.array_compact(_by_day("0 - sum(exposure * {column})")).alias("losses"))
-        # By now a portfolio has at most one loss per calendar day.
-        .groupBy("portfolio_id")
-        .agg(F.sort_array(F.flatten(F.collect_list("losses")), asc=False).alias("losses"))
-        .join(market_values, "portfolio_id")
+        daily_losses(holdings, bars)
         .withColumn("scenarios", F.size("losses").cast("bigint"))
         .withColumn("confidence", F.explode(F.lit(list(confidences))))
         .withColumn("tail", F.slice("losses", 1, tail_size))

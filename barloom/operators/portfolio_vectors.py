@@ -15,10 +15,15 @@ _VECTORS_PER_LANE = 5_000
 _SLICE_SESSIONS = 21
 
 
-def with_returns(held: DataFrame, vectors: ReturnVectors) -> DataFrame:
-    """The positions whose symbol has a return vector, with that vector."""
+def with_returns(held: DataFrame, vectors: ReturnVectors, how: str = "inner") -> DataFrame:
+    """Join positions to the return vector of their symbol."""
     return salted_join(
-        held, vectors.rows, ["symbol"], spread_by="portfolio_id", rows_per_lane=_VECTORS_PER_LANE
+        held,
+        vectors.rows,
+        ["symbol"],
+        spread_by="portfolio_id",
+        how=how,
+        rows_per_lane=_VECTORS_PER_LANE,
     )
 
 
@@ -55,21 +60,23 @@ def risk_contributions(exposures: DataFrame, vectors: ReturnVectors) -> DataFram
 
     A position contributes its covariance with the whole portfolio over the portfolio's deviation,
     so the parts add up to the whole and no pair of positions is ever formed. A hedge has a negative
-    part. Positions in symbols without a return vector are left out.
+    part. A position without a return vector never moved and contributes 0; one without a price has
+    null figures.
     """
-    sessions = vectors.sessions
+    sessions = max(vectors.sessions, 1)
 
     @F.arrow_udf("double")
     def covariance(left: pa.Array, right: pa.Array) -> pa.Array:
         x, y = (_centred(as_matrix(side, sessions)) for side in (left, right))
         return pa.array((x * y).sum(axis=1) / max(sessions - 1, 1))
 
-    members = materialize(with_returns(exposures, vectors))
+    returns = F.coalesce("returns", F.array_repeat(F.lit(0.0), sessions))
+    members = materialize(with_returns(exposures, vectors, "left").withColumn("returns", returns))
     moments = {
         "shared": F.col("exposure") * covariance("returns", "gains"),
         "variance": covariance("gains", "gains"),
     }
-    part = F.try_divide("shared", F.sqrt("variance"))
+    part = F.when(F.col("shared") == 0, 0.0).otherwise(F.try_divide("shared", F.sqrt("variance")))
     return (
         with_portfolio(members, portfolio_gains(members).drop("exposure"))
         .withColumns(moments)

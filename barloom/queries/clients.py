@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.models import allocation
-from barloom.operators import clients, portfolio_vectors
+from barloom.functions.sessions import Sessions
+from barloom.models import allocation, outlook
+from barloom.operators import clients, portfolio_vectors, valuation
 from barloom.operators.cleaning import usable_bars
+from barloom.operators.return_vectors import recent_return_vectors
 from barloom.queries.inputs import read_adjusted, read_raw, read_return_vectors
+from barloom.queries.risk import BENCHMARK
+from barloom.settings import SESSIONS_PER_YEAR
 from barloom.sources.tables import read_table
 
 
@@ -20,17 +24,33 @@ def client_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.valued_lots(_read_holdings(spark, data_dir), read_adjusted(spark, data_dir))
 
 
+def client_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track each portfolio's daily value, purchases and growth against the benchmark."""
+    sessions = Sessions.of(usable_bars(read_raw(spark, data_dir)))
+    holdings, adjusted = _read_holdings(spark, data_dir), read_adjusted(spark, data_dir)
+    return valuation.value_history(holdings, adjusted, sessions, BENCHMARK)
+
+
 def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each portfolio's one-day value at risk and expected shortfall at 95% and 99%."""
     bars = usable_bars(read_raw(spark, data_dir))
     return clients.value_at_risk(_read_holdings(spark, data_dir), bars)
 
 
-def portfolio_risk_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each portfolio's volatility over the last year into its positions' parts."""
+def portfolio_value_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Project each portfolio's value a month and a year ahead, and its chance of losing a tenth."""
     bars = usable_bars(read_raw(spark, data_dir))
-    exposures = clients.exposures(_read_holdings(spark, data_dir), bars)
-    return portfolio_vectors.risk_contributions(exposures, read_return_vectors(spark, data_dir))
+    return outlook.value_outlook(clients.daily_losses(_read_holdings(spark, data_dir), bars))
+
+
+def portfolio_risk_contributions(
+    spark: SparkSession, data_dir: str, sessions: int = SESSIONS_PER_YEAR
+) -> DataFrame:
+    """Split each portfolio's volatility over the latest 252 sessions into its positions' parts."""
+    raw = read_raw(spark, data_dir)
+    exposures = clients.exposures(_read_holdings(spark, data_dir), usable_bars(raw))
+    vectors = recent_return_vectors(raw, sessions, min_moves=0)
+    return portfolio_vectors.risk_contributions(exposures, vectors)
 
 
 def min_variance_weights(spark: SparkSession, data_dir: str) -> DataFrame:

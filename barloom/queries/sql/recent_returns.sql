@@ -1,12 +1,9 @@
 -- uses: clean_bars
 WITH dates AS (
     SELECT DISTINCT trade_date FROM clean_bars ORDER BY trade_date DESC LIMIT 252
-), active AS (
+), grid AS (
     SELECT symbol, unnest((SELECT list(trade_date) FROM dates)) AS trade_date
-    FROM clean_bars b
-    WHERE b.trade_date IN (SELECT trade_date FROM dates) AND daily_return != 0
-    GROUP BY symbol
-    HAVING count(*) >= 50
+    FROM (SELECT DISTINCT symbol FROM clean_bars)
 )
 SELECT symbol, trade_date, coalesce(daily_return, 0) AS r
-FROM active LEFT JOIN clean_bars USING (symbol, trade_date)
+FROM grid LEFT JOIN clean_bars USING (symbol, trade_date)

@@ -1,13 +1,18 @@
 """Client portfolio reports against figures worked out by hand or in NumPy."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
+from barloom.functions.sessions import Sessions
+from barloom.models.outlook import value_outlook
 from barloom.operators import clients
 from barloom.operators.cleaning import clean_bars, usable_bars
 from barloom.operators.portfolio_vectors import risk_contributions
 from barloom.operators.return_vectors import recent_return_vectors
 from barloom.operators.splits import split_adjusted
+from barloom.operators.valuation import value_history
 from tests.builders import frame, history, lots, raw_bars, session, with_returns
 from tests.compare import values
 
@@ -46,19 +51,52 @@ def test_value_at_risk_is_the_mildest_of_the_worst_losses(spark):
     ]
 
 
-def test_risk_contributions_equal_those_from_the_covariance_matrix(spark):
-    returns = np.random.default_rng(0).normal(0, 0.02, (3, 60))
-    returns[2] = -0.5 * returns[0]
-    rows = [row for symbol, series in zip("ABC", returns) for row in with_returns(symbol, series)]
-    raw = raw_bars(spark, rows + with_returns("YOUNG", [0.1]))
-    held = holdings(spark, lots({1: ["A", "A", "B", "C", "YOUNG"]}))
+def test_risk_contributions_of_all_positions_equal_those_from_the_covariance_matrix(spark):
+    returns = np.random.default_rng(0).normal(0, 0.02, (5, 60))
+    returns[2], returns[3], returns[4] = -0.5 * returns[0], 0, [0] * 59 + [0.1]
+    rows = [row for symbol, series in zip("ABCD", returns) for row in with_returns(symbol, series)]
+    raw = raw_bars(spark, rows + with_returns("NEW", [0.1], session(59)))
+    held = holdings(spark, lots({1: ["A", "A", "B", "C", "D", "NEW", "UNPRICED"], 2: ["D"]}))
     exposures = clients.exposures(held, usable_bars(raw))
-    parts = risk_contributions(exposures, recent_return_vectors(raw))
+    parts = risk_contributions(exposures, recent_return_vectors(raw, min_moves=0))
 
-    worth = np.array([20, 10, 10]) * 10 * (1 + returns[:, -1])
+    worth = np.array([20, 10, 10, 10, 10]) * 10 * (1 + returns[:, -1])
     covariance = 252 * np.cov(returns)
-    expected = worth * (covariance @ worth) / np.sqrt(worth @ covariance @ worth)
-    symbols, found, shares = zip(*values(parts, "symbol", "risk_contribution", "risk_share"))
-    assert symbols == ("A", "B", "C")
-    assert found == pytest.approx(expected)
+    volatility = np.sqrt(worth @ covariance @ worth)
+    *priced, unpriced, flat = values(parts.drop("market_value"))
+    _, symbols, found, shares = zip(*priced)
+    assert symbols == ("A", "B", "C", "D", "NEW")
+    assert found == pytest.approx(worth * (covariance @ worth) / volatility)
+    assert sum(found) == pytest.approx(volatility)
     assert sum(shares) == pytest.approx(1) and shares[2] < 0
+    assert (unpriced, flat) == ((1, "UNPRICED", None, None), (2, "D", 0.0, None))
+
+
+def test_purchases_are_no_growth_and_buy_the_benchmark_at_that_day(spark):
+    rows = history("A", [10.0, 20.0, None, 30.0]) + history("B", [5.0, 10.0], session(2))
+    bars = clean_bars(raw_bars(spark, rows + history("INDEX", [2.0, 4.0, 8.0], session(1))))
+    early, late, before_index = lots({1: ["A", "B"], 2: ["A"]})
+    held = holdings(spark, [early | {"bought_on": session(1)}, late, before_index])
+    adjusted = split_adjusted(bars, frame(spark, "stock_splits", []))
+    found = values(value_history(held, adjusted, Sessions.of(bars), "INDEX"))
+    assert found[:4] == [
+        (1, session(1), 200.0, 200.0, 100.0, 200.0),
+        (1, session(2), 250.0, 50.0, 100.0, 450.0),
+        (1, session(3), 400.0, 0.0, 160.0, 900.0),
+        (2, session(0), 100.0, 100.0, 100.0, None),
+    ]
+    assert found[-1] == (2, session(3), 300.0, 0.0, 300.0, None)
+
+
+def test_the_outlook_agrees_with_listing_every_future(spark):
+    past = [7.0, 4.0, 0.5, -2.0, -6.0]
+    losses = spark.createDataFrame([(1, 100.0, past)], ["portfolio_id", "market_value", "losses"])
+    futures = 100 - np.cumsum(list(product(past, repeat=6)), axis=1)
+    outlook = values(value_outlook(losses, horizons=(2, 6)))
+    assert [row[1] for row in outlook] == [2, 6]
+    for _, horizon, _, *percentiles, dip_chance in outlook:
+        for level, estimate in zip((5, 50, 95), percentiles, strict=True):
+            lowest, highest = np.percentile(futures[:, horizon - 1], [level - 2, level + 2])
+            assert lowest <= estimate <= highest
+        assert dip_chance == pytest.approx((futures[:, :horizon] < 90).any(axis=1).mean(), abs=0.02)
+    assert values(value_outlook(losses, horizons=(2, 6))) == outlook
