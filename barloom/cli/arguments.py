@@ -45,6 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
     _analyse_options(add("analyse", commands.analyse, settings=True))
     _closes_options(add("closes", commands.closes))
     _load_options(add("load", commands.load, settings=True))
+    _nightly_options(add("nightly", commands.nightly, settings=True))
     _refresh_options(add("refresh", commands.refresh, settings=True))
     _backfill_options(add("backfill", commands.backfill, settings=True))
     _stream_options(add("stream", commands.stream, settings=True))
@@ -87,6 +88,12 @@ def _load_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="folder for bars, quarantine and datasets")
 
 
+def _nightly_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, help=_DATA_HELP)
+    parser.add_argument("--store", required=True, help="folder of the tables kept between runs")
+    parser.add_argument("--output", required=True, help="folder for the four datasets")
+
+
 def _refresh_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help=_DATA_HELP)
     parser.add_argument("--table", required=True, help="folder of the technical table")

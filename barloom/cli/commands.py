@@ -4,11 +4,13 @@ from argparse import Namespace
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barloom.datasets import PORTFOLIO, RISK, TECHNICAL, Dataset, Destination
 from barloom.errors import NoDataError
 from barloom.jobs import analysis, ingest
 from barloom.jobs.dashboards import publish_feeds
+from barloom.jobs.nightly import NightlyMarket
 from barloom.jobs.resume import run_resumable
 from barloom.jobs.technical_table import TechnicalTable
 from barloom.operators import reports
@@ -16,7 +18,7 @@ from barloom.operators.cleaning import clean_bars
 from barloom.operators.tagging import with_company_tags
 from barloom.queries.catalog import all_queries
 from barloom.sinks.csv_folder import CsvFolder, read_raw_csv
-from barloom.sinks.database import Database
+from barloom.sinks.database import database_at
 from barloom.sinks.warehouse import Warehouse
 from barloom.sources.csv_lines import read_landed_lines
 from barloom.sources.symbol_files import read_symbol_files
@@ -49,6 +51,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
         output_size=args.output_size,
         settings=args.settings,
     )
+    _show("Extraction", finished.load.report.orderBy(F.desc("scope"), "symbol"))
     _show_reports(finished.datasets, args)
 
 
@@ -63,7 +66,7 @@ def analyse(spark: SparkSession, args: Namespace) -> None:
     if args.resume:
         datasets = run_resumable(raw, CsvFolder(args.output), args.settings).datasets
     elif args.jdbc:
-        database = Database(args.jdbc)
+        database = database_at(spark, args.jdbc)
         datasets = analysis.export_datasets(clean_bars(raw), database, args.output, args.settings)
     else:
         clean = clean_bars(raw, partitions=args.buckets)
@@ -86,6 +89,14 @@ def load(spark: SparkSession, args: Namespace) -> None:
     _show_reports(analysis.run_landed_lines(lines, args.output, args.settings).datasets, args)
 
 
+def nightly(spark: SparkSession, args: Namespace) -> None:
+    """Work bar_updates into a store, loaded from raw_bars if it is new, and publish its datasets."""
+    market = NightlyMarket(spark, args.store, CsvFolder(args.output), args.settings)
+    if not market.exists():
+        market.load(_table(spark, args, "raw_bars"))
+    _show_reports(market.update(_table(spark, args, "bar_updates")), args)
+
+
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Work bar_updates into a technical table, which is built from raw_bars if it is new."""
     table = TechnicalTable(spark, args.table, args.settings.indicators)
@@ -96,7 +107,7 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild one date range of a technical table from raw_bars."""
+    """Rebuild one date range of a technical table from raw_bars, keeping applied updates."""
     table = TechnicalTable(spark, args.table, args.settings.indicators)
     table.backfill(_table(spark, args, "raw_bars"), args.first, args.last)
 

@@ -41,8 +41,10 @@ def names_in(folder):
 
 def test_run_publishes_and_its_raw_csv_can_be_analysed_again(data, folder, capsys):
     assert barloom(f"run --data {data} --output {folder}/first") == 0
-    assert names_in(f"{folder}/first") == DATASETS | {"raw_stock_data", "failed_symbols"}
-    reports = capsys.readouterr().out
+    extracted = {"raw_stock_data", "failed_symbols", "load_report"}
+    assert names_in(f"{folder}/first") == DATASETS | extracted
+    extraction, _, reports = capsys.readouterr().out.partition("\n\n")
+    assert "|total |(all) |2 " in extraction
     assert "ma_20" in reports and "sharpe_ratio" in reports and "avg_rsi" in reports
 
     assert barloom(f"analyse --raw-csv {folder}/first/raw_stock_data --output {folder}/second") == 0
@@ -79,13 +81,19 @@ def test_closes(data, folder, capsys):
     assert "|2023-01-04|12.0|NULL|" in capsys.readouterr().out
 
 
-def test_refresh_and_backfill_work_on_the_same_table(spark, data, folder):
+def test_a_backfill_keeps_what_a_refresh_has_added(spark, data, folder):
     table = TechnicalTable(spark, folder)
     assert barloom(f"refresh --data {data} --table {folder}") == 0
     assert table.read().count() == 6
     one_day = "--first 2023-01-04 --last 2023-01-04"
     assert barloom(f"backfill --data {data} --table {folder} {one_day}") == 0
-    assert table.read().count() == 5
+    assert table.read().count() == 6
+
+
+def test_nightly_loads_the_store_and_applies_the_updates(data, folder, capsys):
+    assert barloom(f"nightly --data {data} --store {folder}/store --output {folder}/out") == 0
+    assert names_in(f"{folder}/out") == DATASETS
+    assert "|18.0 " in capsys.readouterr().out
 
 
 def test_stream_drains_the_landing_folder(data, folder, capsys):
