@@ -20,6 +20,7 @@ from barloom.llm.documents import KEY, keyed, packed, with_findings
 from barloom.llm.minhash import Resemblance
 from barloom.llm.workspace import Store, workspace
 from barloom.plans.components import component_roots
+from barloom.plans.joins import matching
 from barloom.plans.lineage import materialize
 
 _MEMBER = [*KEY, "n_shingles"]
@@ -91,7 +92,7 @@ class _LinkSearch:
 
     def roots(self, sets: DataFrame, texts: DataFrame) -> DataFrame:
         groups = self._groups(sets.select(*_MEMBER, F.explode("bands").alias("bucket")))
-        texts = self._store(texts.join(groups, KEY, "left_semi")).dropDuplicates(KEY)
+        texts = self._store(matching(texts, groups.select(KEY).distinct())).dropDuplicates(KEY)
         crowded = F.col("blocks") > 2
         if not groups.where(crowded).isEmpty():
             rare = self._rare_shingles(texts.join(groups.where(crowded), KEY, "left_semi"))
