@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from barloom.llm import minhash
 from barloom.llm.batches import with_block_results
+from barloom.llm.components import class_roots
 from barloom.llm.documents import KEY, keyed, packed, with_findings
 from barloom.llm.minhash import Resemblance
 from barloom.llm.workspace import Store, workspace
-from barloom.plans.components import component_roots
 from barloom.plans.joins import matching
 from barloom.plans.lineage import materialize
 
@@ -97,11 +97,11 @@ class _LinkSearch:
         if not groups.where(crowded).isEmpty():
             rare = self._rare_shingles(texts.join(groups.where(crowded), KEY, "left_semi"))
             groups = groups.where(~crowded).unionByName(self._groups(rare, overlap="remaining"))
-        roots = component_roots(self._links(_tree_tiles(groups), texts))
+        roots = class_roots(self._links(_tree_tiles(groups), texts), self._store)
         if groups.where(crowded).isEmpty():
             return roots
         links = self._links(self._remaining_tiles(groups.where(crowded), roots), texts)
-        return roots if links.isEmpty() else component_roots(roots.unionByName(links))
+        return roots if links.isEmpty() else class_roots(roots.unionByName(links), self._store)
 
     def _groups(self, buckets: DataFrame, overlap: str = "n_shingles") -> DataFrame:
         """Each ``group``'s members and number of ``blocks``.

@@ -1,14 +1,17 @@
 """Circulant MinHash and the classes of near copies."""
 
+from itertools import pairwise
 from random import Random
 
 import numpy as np
 import pytest
 
 from barloom.llm import near_dedup
+from barloom.llm.components import class_roots
 from barloom.llm.minhash import CirculantMinHash, Resemblance
 from barloom.llm.near_dedup import duplicate_classes, one_per_class, with_classes
-from tests.compare import records
+from barloom.llm.workspace import workspace
+from tests.compare import records, values
 from tests.llm.brute_force import components, shingles_of
 from tests.llm.corpus import ODD_TEXTS, edited, frame, prose, with_clashes
 
@@ -48,6 +51,16 @@ def test_signatures_agree_as_often_as_the_sets_do(shared):
     assert (one == other).mean() == pytest.approx(shared / (2_000 - shared), abs=0.025)
 
 
+def test_long_shuffled_chains_and_a_star_get_their_lowest_ids(spark):
+    ids = Random(5).sample(range(10_000), 600)
+    classes = ids[:300], ids[300:400], ids[400:]
+    pairs = [*pairwise(classes[0]), *pairwise(classes[1]), *((ids[400], n) for n in ids[401:])]
+    links = frame(spark, [(max(pair), min(pair)) for pair in pairs * 2], "node long, root long")
+    with workspace(spark) as store:
+        roots = values(class_roots(links, store))
+    assert roots == sorted((n, min(own)) for own in classes for n in own if n != min(own))
+
+
 def test_copies_chains_short_and_odd_texts(spark):
     random = Random(1)
     chain, long = [prose(random, 150)], prose(random, 20_000)
