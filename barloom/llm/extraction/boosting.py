@@ -27,7 +27,7 @@ class BoostedTrees:
         rows: np.ndarray,
         labels: np.ndarray,
         *,
-        trees: int = 80,
+        trees: int = 100,
         depth: int = 6,
         rate: float = 0.25,
         rows_per_tree: int = 6_000,

@@ -14,7 +14,7 @@ from barloom.llm.extraction.markup import CONTENT, GROUP_OF, HINT_WORDS, INLINE
 def node_features(forest: Forest) -> np.ndarray:
     """A matrix with one row per node."""
     subtrees = _Subtrees(forest)
-    kinds = (_density, _attributes, _place, _siblings)
+    kinds = (_density, _attributes, _place, _landmarks, _siblings)
     columns = [column for kind in kinds for column in kind(forest, subtrees)]
     return np.array(columns, np.float32).T.copy()
 
@@ -76,6 +76,24 @@ def _place(forest: Forest, subtrees: _Subtrees) -> Iterator[np.ndarray]:
     yield subtrees.headlines[forest.root]
 
 
+def _landmarks(forest: Forest, subtrees: _Subtrees) -> Iterator[np.ndarray]:
+    """Whether the page marks its article, and how a node stands to the block of the headline."""
+    is_marked = forest.article != forest.root
+    yield forest.subtree_sums(subtrees.is_headline & is_marked)[forest.root]
+    marked_chars = forest.subtree_sums(forest.chars * (forest.article > forest.suspect))
+    yield marked_chars[forest.root] / np.maximum(subtrees.chars[forest.root], 1)
+
+    texts = forest.subtree_sums(subtrees.is_text)
+    has_story = (subtrees.headlines > 0) & (texts > subtrees.headlines)
+    is_innermost = has_story & (forest.subtree_sums(has_story) == 1)
+    holder = np.where(has_story, np.arange(len(has_story)), forest.parent)
+    while (holder[holder] != holder).any():
+        holder = holder[holder]
+    yield np.where(has_story[holder], is_innermost[holder], -1)
+    yield forest.depth - forest.depth[holder]
+    yield subtrees.page_share[holder]
+
+
 def _siblings(forest: Forest, subtrees: _Subtrees) -> Iterator[np.ndarray]:
     """A text stands alone in most blocks, so it takes the figures of its block."""
     nodes = np.arange(len(forest.parent))

@@ -32,9 +32,15 @@ class _Composer:
     def __init__(self, random: Random):
         self._random = random
         self._style = random.choices(("semantic", "named", "bare"), (4, 4, 2))[0]
+        # The share of parts that go without any hint. Within the article, none do.
+        self._unnamed = 0
+        self._paragraph_form = random.choices(("<p>{}</p>", "<div>{}</div>", "{}<br>"), (8, 1, 1))[0]
 
     def page(self) -> str:
-        middle = self._article() + self._some(0.25, self._advert, self._links_box, self._comments)
+        middle = self._article()
+        self._unnamed = self._random.choice((0, 0, 0.3, 0.7))
+        middle += self._some(0.25, self._advert, self._links_box, self._comments)
+        middle += self._some(0.05, self._sentence)
         if self._chance(0.4):
             middle = self._part("content", self._some(0.3, self._menu) + middle, tag="main")
         columns = [middle, self._some(0.5, self._sidebar)]
@@ -42,7 +48,7 @@ class _Composer:
         if self._chance(0.3):
             names = ("row", "row", "has-sidebar", "content-sidebar-wrap")
             middle = f'<div class="{self._random.choice(names)}">{middle}</div>'
-        top = self._some(0.6, self._header, self._menu) + self._some(0.3, self._advert, self._notice)
+        top = self._some(0.5, self._header, self._menu, self._advert, self._notice)
         bottom = self._some(0.2, self._form, self._advert, self._comments)
         body = top + middle + bottom + self._some(0.85, self._footer) + self._some(0.1, self._notice)
         for _ in range(self._random.choice((0, 0, 0, 1, 1, 3))):
@@ -60,6 +66,8 @@ class _Composer:
             body = self._part("content", body) if self._chance(0.6) else f"<div>{body}</div>"
         tag = self._random.choice(("h1", "h1", "h1", "h1", "h2"))
         headline = f"<{tag}>{self._text(_ARTICLE, 40, 0.9)}</{tag}>" if self._chance(0.9) else ""
+        if self._chance(0.05):
+            return headline + body
         if self._style != "bare":
             headline += self._some(0.15, self._byline)
             headline = self._part("header", headline) if self._chance(0.2) else headline
@@ -91,11 +99,11 @@ class _Composer:
         text = self._text(letter, 200 if self._chance(0.8) else 15)
         if self._chance(0.2):
             text += f" <a>{self._text(letter, 15)}</a> {self._text(letter, 50)}"
-        return f"<p><b>{text}</b></p>" if self._chance(0.15) else f"<p>{text}</p>"
+        return self._paragraph_form.format(f"<b>{text}</b>" if self._chance(0.15) else text)
 
     def _header(self) -> str:
-        tag = self._random.choice(("div", "div", "p", "h1"))
-        name = self._link() if self._chance(0.6) else self._text(_OTHER, 20)
+        tag = self._random.choice(("div", "p", "h1"))
+        name = self._link() if self._chance(0.5) else self._text(_OTHER, 20)
         rest = self._some(0.4, self._sentence, self._menu)
         return self._part("header", f"<{tag}>{name}</{tag}>{rest}")
 
@@ -133,11 +141,12 @@ class _Composer:
         def comment() -> str:
             said = self._paragraph(_OTHER) + self._some(0.2, lambda: self._paragraph(_OTHER))
             said = self._part("content", said) if nested else said
-            return self._part(kind, f"<div>{self._link()}</div>" * signed + said, tag=tag)
+            return self._part(kind, signature.format(self._text(_OTHER, 10, 0.5)) + said, tag=tag)
 
         kind = self._random.choice(("comments", "comments", None))
         tag = self._random.choice(("article", "li", None, None))
-        signed, nested = self._style == "bare" or self._chance(0.6), self._chance(0.15)
+        signature = self._random.choice(("", "<b>{}</b>", "<div>{}</div>", "<div><a>{}</a></div>"))
+        nested = self._chance(0.15)
         thread = "".join(comment() for _ in range(self._random.choice((1, 2, 3, 5, 14))))
         return self._part("comments", self._some(0.6, self._heading) + thread)
 
@@ -169,6 +178,8 @@ class _Composer:
         return "".join(self._paragraph(_OTHER) for _ in range(self._random.randint(1, 3)))
 
     def _part(self, kind: str | None, inner: str, tag: str | None = None) -> str:
+        if kind != "content" and self._chance(self._unnamed):
+            return f"<div>{inner}</div>"
         tag = tag or _SEMANTIC_TAGS.get(kind)
         semantic = self._style == "semantic" and tag is not None and self._chance(0.9)
         tag = tag if semantic else self._random.choice(("div", "div", "section"))
@@ -183,7 +194,8 @@ class _Composer:
         return "".join(f"<{tag}>{make()}</{tag}>" for _ in range(self._random.randint(1, most)))
 
     def _some(self, chance: float, *makers) -> str:
-        return "".join(make() for make in makers if self._chance(chance))
+        shuffled = self._random.sample(makers, len(makers))
+        return "".join(make() for make in shuffled if self._chance(chance))
 
     def _text(self, letter: str, usual_length: int, spread: float = 1.0) -> str:
         return letter * (1 + int(usual_length * self._random.lognormvariate(0, spread)))

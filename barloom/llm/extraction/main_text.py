@@ -22,7 +22,7 @@ class Extractor:
     trees: BoostedTrees
 
     @classmethod
-    def fit(cls, labelled: Sequence[tuple[str, str]] = (), *, composed: int = 1_200) -> "Extractor":
+    def fit(cls, labelled: Sequence[tuple[str, str]] = (), *, composed: int = 2_000) -> "Extractor":
         """Train on pairs of a page and its main text, and on so many pages in common layouts."""
         pages, main_texts = zip(*labelled, *composed_pages(composed), strict=True)
         forest = Forest(pages)

@@ -35,6 +35,10 @@ LAYOUTS = {
         <div class="comments"><p>{CHATTER}</p><p>{CHATTER}</p></div></article>""",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><div id=content>{STORY}</div></form>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}</table><div class=legal>Coast Post</div>",
+    "unnamed prose around": f"""<header><h1>Coast Post</h1><p>News from the shore</p></header>
+        <div><p>{CHATTER}</p></div><article>{STORY}</article><div><b>Kim</b><p>{CHATTER}</div>""",
+    "no paragraph tags": f"""<nav>{LINKS}</nav><article><h1>Harbour opens</h1><div>{FIRST}</div>
+        <div>Yes.</div><h2>Boats</h2>{SECOND}</article>""",
     "alone": STORY,
     "unwrapped": f"<nav>{LINKS}</nav>{STORY}<footer>Coast Post</footer>",
 }
