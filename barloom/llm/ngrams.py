@@ -15,8 +15,8 @@ BUCKETS = 1 << _BUCKET_BITS
 
 _CHARACTER_ORDERS = (2, 3)
 _MULTIPLIER = np.uint32(0x9E3779B1)
-# All pairs of the same word twice share this bucket, or stuttering could only be learned word by
-# word.
+# Each character of a word that repeats the one before counts in this bucket too, or stuttering could
+# only be learned word by word.
 _DOUBLED_WORD = 0
 
 # The buckets of one text, and the share of its n-grams that falls into each.
@@ -62,13 +62,16 @@ def bags(texts: pa.Array) -> list[Bag]:
 
 
 def _word_cells(words: Words) -> Iterator[np.ndarray]:
-    hashes = words.hashes()
-    rows, _ = words.windows(1)
-    yield (rows << _BUCKET_BITS).astype(np.uint32) | (hashes >> 64 - _BUCKET_BITS).astype(np.uint32)
+    def cells(rows: np.ndarray, buckets: np.ndarray | int) -> np.ndarray:
+        return rows.astype(np.uint32) << _BUCKET_BITS | np.uint32(buckets)
+
+    hashes, surplus_bits = words.hashes(), 64 - _BUCKET_BITS
+    yield cells(words.windows(1)[0], hashes >> surplus_bits)
     rows, firsts = words.windows(2)
     first, second = hashes[firsts], hashes[firsts + 1]
-    pairs = np.where(first == second, _DOUBLED_WORD, (scramble(first) + second) >> 64 - _BUCKET_BITS)
-    yield (rows << _BUCKET_BITS).astype(np.uint32) | pairs.astype(np.uint32)
+    yield cells(rows, (scramble(first) + second) >> surplus_bits)
+    doubled_bytes = (words.ends - words.starts)[firsts] * (first == second)
+    yield cells(np.repeat(rows, doubled_bytes), _DOUBLED_WORD)
 
 
 def _character_cells(texts: pa.Array, words: Words) -> Iterator[np.ndarray]:
