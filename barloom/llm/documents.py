@@ -24,12 +24,11 @@ def packed(documents: DataFrame) -> DataFrame:
     return documents.select(F.struct(*_key_columns()).alias("key"), F.struct("*").alias("document"))
 
 
-def spare_name(rows: DataFrame, wanted: str) -> str:
-    """A name for a working column that no column of ``rows`` has."""
-    taken = {name.lower() for name in rows.columns}
-    while wanted in taken:
-        wanted += "_"
-    return wanted
+def unpacked(rows: DataFrame, *added: str) -> DataFrame:
+    """The fields of the struct ``document``, and the ``added`` columns in place of any so named."""
+    fields = rows.schema["document"].dataType.names
+    own = (F.col("document")[name].alias(name) for name in fields if name.lower() not in added)
+    return rows.select(*own, *added)
 
 
 def with_findings(documents: DataFrame, findings: DataFrame, /, **defaults: Column) -> DataFrame:
@@ -37,7 +36,7 @@ def with_findings(documents: DataFrame, findings: DataFrame, /, **defaults: Colu
 
     Documents that it doesn't list get the defaults.
     """
-    own_hash, found = spare_name(documents, "text_hash"), spare_name(documents, "found")
+    own_hash, found = _spare_name(documents, "text_hash"), _spare_name(documents, "found")
     finding = F.col(found)
     same = F.col("doc_id").eqNullSafe(finding.doc_id) & (F.col(own_hash) == finding.text_hash)
     return (
@@ -50,3 +49,11 @@ def with_findings(documents: DataFrame, findings: DataFrame, /, **defaults: Colu
 
 def _key_columns() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
+
+
+def _spare_name(rows: DataFrame, wanted: str) -> str:
+    """A name for a working column that no column of ``rows`` has."""
+    taken = {name.lower() for name in rows.columns}
+    while wanted in taken:
+        wanted += "_"
+    return wanted

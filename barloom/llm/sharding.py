@@ -9,9 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barloom.llm.documents import unpacked
 from barloom.llm.slot_map import SlotMap, SlotMapHistory, lookup
+from barloom.plans.lineage import materialize
+from barloom.plans.ordering import with_place
 
 _MOST_SLOTS = 1 << 17
+# Distinct keys never give a slot twice its share of the rows and this many more.
+_CROWDING_ROWS = 100
 
 
 def record_bytes() -> Column:
@@ -37,17 +42,25 @@ def with_shards(
     in the order of their hashes, so no task sorts a whole shard. ``records`` is read twice.
 
     A null or empty text has size 1, and a long one is never split. Nulls are valid key values.
-    Copies under different ids scatter; rows with one key lie next to each other. An empty table
-    stays empty, and its map deals the slots in turn.
+    Copies under different ids scatter. Rows with one key lie next to each other, unless they are so
+    many that they crowd their slot: then they are numbered, and scatter too. An empty table stays
+    empty, and its map deals the slots in turn.
     """
     history = SlotMapHistory(records.sparkSession, map_folder)
     stored = history.read()
     slots = len(stored.owners) if stored else slots
     if slots > _MOST_SLOTS:
         raise ValueError(f"a map has at most {_MOST_SLOTS} slots")
-    key_hash = F.xxhash64(*key)
-    slot = F.pmod(key_hash, F.lit(slots)).cast("int")
-    slot_bytes, slot_rows = _usage(records, slot, record_bytes() if size is None else size, slots)
+    hashed = records.select(
+        F.xxhash64(*key).alias("hash"),
+        (record_bytes() if size is None else size).alias("size"),
+        F.struct("*").alias("document"),
+    )
+    slot = F.pmod("hash", F.lit(slots)).cast("int")
+    slot_bytes, slot_rows = _usage(hashed, slot, slots)
+    if max(slot_rows) > (most := 2 * sum(slot_rows) // slots + _CROWDING_ROWS):
+        hashed = _with_repeats_scattered(hashed, lookup(slot_rows, slot) > most)
+        slot_bytes, slot_rows = _usage(hashed, slot, slots)
     if stored:
         slot_map = stored.rebalanced(slot_bytes, shards, tolerance)
     else:
@@ -56,14 +69,14 @@ def with_shards(
         history.append(slot_map)
 
     own_slot = F.col("virtual_slot")
-    in_slot = F.row_number().over(Window.partitionBy(own_slot).orderBy(key_hash, *key)) - 1
-    return records.withColumn("virtual_slot", slot).withColumns(
-        {
-            "shard": lookup(slot_map.owners, own_slot).cast("int"),
-            "position": lookup(_first_positions(slot_map, slot_rows), own_slot) + in_slot,
-            "map_version": F.lit(slot_map.version),
-        }
-    )
+    in_slot = F.row_number().over(Window.partitionBy(own_slot).orderBy("hash")) - 1
+    places = {
+        "shard": lookup(slot_map.owners, own_slot).cast("int"),
+        "position": lookup(_first_positions(slot_map, slot_rows), own_slot) + in_slot,
+        "map_version": F.lit(slot_map.version),
+    }
+    placed = hashed.withColumn("virtual_slot", slot).withColumns(places)
+    return unpacked(placed, "virtual_slot", *places)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -71,10 +84,18 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.sortWithinPartitions("shard", "position").write.partitionBy("shard").parquet(folder)
 
 
-def _usage(records: DataFrame, slot: Column, size: Column, slots: int) -> tuple[list, list]:
+def _with_repeats_scattered(hashed: DataFrame, is_crowded: Column) -> DataFrame:
+    """In the crowded slots, give every row but the first of each key a hash of its own."""
+    crowded = materialize(hashed.where(is_crowded).withColumn("row", F.monotonically_increasing_id()))
+    own_hash = F.when(F.col("place") == 1, F.col("hash")).otherwise(F.xxhash64("hash", "place"))
+    scattered = with_place(crowded, ["hash"], ["row"]).withColumn("hash", own_hash)
+    return hashed.where(~is_crowded).union(scattered.select(*hashed.columns))
+
+
+def _usage(hashed: DataFrame, slot: Column, slots: int) -> tuple[list[int], list[int]]:
     """The bytes and rows of every slot."""
     slot_bytes, slot_rows = [0] * slots, [0] * slots
-    for number, total, rows in records.groupBy(slot).agg(F.sum(size), F.count("*")).collect():
+    for number, total, rows in hashed.groupBy(slot).agg(F.sum("size"), F.count("*")).collect():
         slot_bytes[number], slot_rows[number] = total or 0, rows
     return slot_bytes, slot_rows
 

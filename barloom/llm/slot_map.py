@@ -7,11 +7,12 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from barloom import storage
+from barloom.functions.filters import constant_array
 
 
 def lookup(values: Sequence[int], slot: Column) -> Column:
     """``values[slot]``, from a constant array: there are too few slots to need a join."""
-    return F.from_json(F.lit(str(list(values))), "array<bigint>")[slot.cast("int")]
+    return constant_array(values)[slot]
 
 
 @dataclass(frozen=True)

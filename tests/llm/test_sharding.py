@@ -38,6 +38,13 @@ def test_shards_are_even_and_do_not_depend_on_partitioning(documents, folder):
     assert "Python" not in plan_of(sharded) and "Join" not in plan_of(sharded)
 
 
+def test_one_row_repeated_for_a_third_of_the_table_is_scattered(spark, documents, folder):
+    repeated = documents.union(frame(spark, [(None, "again " * 40)] * 1_500))
+    rows = records(with_shards(repeated, 8, folder))
+    assert_even_and_gapless(rows, 8, tolerance=0.001)
+    assert len(rows) == 4_500 and max(Counter(row["virtual_slot"] for row in rows).values()) < 10
+
+
 def test_a_new_shard_takes_its_share_and_little_else_moves(spark, documents, folder):
     before = records(with_shards(documents, 8, folder), "doc_id")
     assert records(with_shards(documents, 8, folder), "doc_id") == before
