@@ -5,7 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.documents import word_count
+from barloom.functions.filters import constant_array
+from barloom.llm.documents import unpacked, word_count
 from barloom.plans.joins import BROADCAST_BYTES, salted_join
 from barloom.plans.lineage import materialize, materialize_measured
 from barloom.plans.ordering import with_row_index
@@ -13,7 +14,8 @@ from barloom.plans.ordering import with_row_index
 # Adds the column ``weight`` to a table with one row per ``source`` and its ``source_size``.
 Weighting = Callable[[DataFrame], DataFrame]
 
-_PLAN_ROW_BYTES = 80
+_DRAW_KEY = ("doc_id", "text")
+_PLAN_ROW_BYTES = 96
 
 
 def named_weights(weights: Mapping[str, float], default: float = 0.0) -> Weighting:
@@ -39,69 +41,81 @@ def plan_mix(
     weighting: Weighting,
     *,
     size: Column | None = None,
+    key: Sequence[str] = _DRAW_KEY,
     budget: float = 1.0,
     max_rate: float = 3.0,
+    seeds: Sequence[int] = range(32),
 ) -> DataFrame:
-    """One row per ``source`` with its ``source_size``, ``weight``, ``target`` and ``rate``.
+    """One row per ``source`` with its ``source_size``, ``weight``, ``target``, ``rate`` and ``seed``.
 
     ``size`` is a document's tokens, by default its words. The sources share ``budget`` times all
     tokens by weight. A target stops at ``max_rate`` times its source's size, and the excess goes to
-    the others by weight. Null is a source like any other. A source without tokens or without a
-    positive weight has target and rate 0. An empty table gives an empty plan.
+    the others by weight. A few long documents can throw a draw far off, so each source gets the one
+    of the ``seeds`` whose draw comes closest to its target.
+
+    Null is a source like any other, and a null text has no tokens. A source without tokens or
+    without a positive weight has target and rate 0. An empty table gives an empty plan.
     """
-    tokens = F.coalesce(F.sum(word_count() if size is None else size), F.lit(0))
-    sizes = materialize(documents.groupBy("source").agg(tokens.alias("source_size")))
+    tokens = F.zeroifnull(word_count() if size is None else size).alias("size")
+    sized = materialize(documents.select("source", F.xxhash64(*key).alias("hash"), tokens))
+    sizes = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     sources = materialize(weighting(sizes).withColumn("weight", F.greatest("weight", F.lit(0.0))))
     ceiling = F.col("source_size") * float(max_rate)
     fair = F.col("weight") * _tokens_per_weight(sources, ceiling, budget)
     rate = F.least(F.lit(float(max_rate)), fair / F.col("source_size"))
-    return sources.withColumns(
-        {
-            "target": F.least(ceiling, fair),
-            "rate": F.when(F.col("source_size") > 0, rate).otherwise(0.0),
-        }
+    plan = sources.select(
+        "source",
+        "source_size",
+        "weight",
+        F.least(ceiling, fair).alias("target"),
+        F.when(F.col("source_size") > 0, rate).otherwise(0.0).alias("rate"),
+    )
+    misses = (F.abs(F.sum(_copies(F.lit(seed)) * F.col("size")) - F.col("target")) for seed in seeds)
+    closest = F.array_position("misses", F.array_min("misses")).cast("int")
+    return materialize(
+        _with_plan(sized, plan)
+        .groupBy(*plan.columns)
+        .agg(F.array(*misses).alias("misses"))
+        .select(*plan.columns, F.element_at(constant_array(seeds), closest).alias("seed"))
     )
 
 
-def with_copies(
-    documents: DataFrame,
-    plan: DataFrame,
-    *,
-    seed: int = 0,
-    key: Sequence[str] = ("doc_id", "text"),
-    broadcast_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
+def with_copies(documents: DataFrame, plan: DataFrame, key: Sequence[str] = _DRAW_KEY) -> DataFrame:
     """Add the ``source_size``, ``target`` and ``rate`` of the plan, and the number of ``copies``.
 
     That is the whole part of the rate, plus one with a probability equal to its fraction. The draw
-    is a hash of the seed and the ``key`` columns, which may be null, so reruns and retried tasks
-    agree, and repeated rows draw alike. A source that the plan lacks gets no copies. A plan of up
-    to ``broadcast_bytes`` is broadcast; a larger one is joined with its hot sources split.
+    is a hash of the source's seed and the ``key`` columns of the plan, which may be null. So reruns
+    and retried tasks agree, and repeated rows draw alike. A long text is never cut. A source that
+    the plan lacks gets no copies.
     """
-    # Structs compare equal where both hold null.
-    source = F.struct("source").alias("source")
-    row_bytes = F.coalesce(F.octet_length("source.source"), F.lit(0)) + _PLAN_ROW_BYTES
-    rates, measured = materialize_measured(
-        plan.select(source, "source_size", "target", "rate"), bytes=F.sum(row_bytes)
-    )
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / float(1 << 53)
-    packed = documents.select(source, draw.alias("draw"), F.struct("*").alias("document"))
-    if (measured["bytes"] or 0) <= broadcast_bytes:
-        rated = packed.join(F.broadcast(rates), "source", "left")
-    else:
-        rated = salted_join(packed, rates, ["source"], spread_by="draw", how="left")
-    rate = F.coalesce("rate", F.lit(0.0))
-    copies = F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("long")
-    added = ("source_size", "target", "rate", "copies")
-    own = (F.col("document")[n].alias(n) for n in documents.columns if n.lower() not in added)
-    return rated.withColumn("copies", copies).select(*own, *added)
-
-
-def mix(documents: DataFrame, plan: DataFrame, *, seed: int = 0) -> DataFrame:
+    packed = documents.select("source", F.xxhash64(*key), F.struct("*"))
+    rated = _with_plan(packed.toDF("source", "hash", "document"), plan)
+    counted = rated.withColumn("copies", F.zeroifnull(_copies(F.col("seed"))))
+    return unpacked(counted, "source_size", "target", "rate", "copies")
+
+
+def mix(documents: DataFrame, plan: DataFrame, key: Sequence[str] = _DRAW_KEY) -> DataFrame:
     """Emit each document, with all its columns unchanged, as often as :func:`with_copies` says."""
-    packed = documents.select("doc_id", "text", "source", F.struct("*").alias("document"))
+    packed = documents.select(*dict.fromkeys([*key, "source"]), F.struct("*").alias("original"))
     each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return with_copies(packed, plan, seed=seed).select("document", each_copy).select("document.*")
+    return with_copies(packed, plan, key).select("original", each_copy).select("original.*")
+
+
+def _copies(seed: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(seed.cast("long"), "hash"), 11) / float(1 << 53)
+    return F.floor("rate") + (draw < F.col("rate") % 1).cast("long")
+
+
+def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Broadcast the plan if its measured size allows; else join it with the hot sources split."""
+    # Structs compare equal where both hold null.
+    origin = F.struct("source").alias("origin")
+    row_bytes = F.zeroifnull(F.octet_length("origin.source")) + _PLAN_ROW_BYTES
+    plan, size = materialize_measured(plan.select("*", origin).drop("source"), bytes=F.sum(row_bytes))
+    rows = rows.select("*", origin)
+    if (size["bytes"] or 0) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(plan), "origin", "left")
+    return salted_join(rows, plan, ["origin"], spread_by="hash", how="left")
 
 
 def _tokens_per_weight(sources: DataFrame, ceiling: Column, budget: float) -> float:

@@ -111,7 +111,7 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document."""
     documents = _documents(spark, data_dir, "source")
     sized = materialize(keyed(documents, "source", word_count().alias("size")))
-    plan = plan_mix(sized, cyclic_weights(SOURCE_WEIGHTS), size=F.col("size"))
+    plan = plan_mix(sized, cyclic_weights(SOURCE_WEIGHTS), size=F.col("size"), key=KEY)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return with_copies(sized, plan, key=KEY).select(
         "doc_id", "size", "source_size", "target", taken, "source", "copies"

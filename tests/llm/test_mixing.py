@@ -1,6 +1,7 @@
 """Targets by weight, and the copies that reach them."""
 
 from collections import Counter
+from random import Random
 
 import pytest
 
@@ -34,11 +35,25 @@ def test_documents_come_as_often_as_the_rate_rounded_either_way(documents):
         assert set(own) == counts and sum(own) == pytest.approx(target, rel=0.04)
 
 
-def test_the_draw_depends_on_the_seed_but_not_on_partitions_or_the_join(documents):
-    plan = plan_mix(documents, cyclic_weights([1, 2, 3]))
-    first = records(with_copies(documents, plan), "doc_id")
-    assert records(with_copies(documents.repartition(5), plan, broadcast_bytes=0), "doc_id") == first
-    assert records(with_copies(documents, plan, seed=1), "doc_id") != first
+def test_the_draw_depends_on_the_seed_but_not_on_partitions_or_the_join(documents, monkeypatch):
+    def drawn(rows, seeds):
+        plan = plan_mix(rows, cyclic_weights([1, 2, 3]), seeds=seeds)
+        return records(with_copies(rows, plan), "doc_id")
+
+    first = drawn(documents, [0, 1])
+    assert drawn(documents, [2]) != first
+    monkeypatch.setattr("barloom.llm.mixing.BROADCAST_BYTES", 0)
+    assert drawn(documents.repartition(5), [0, 1]) == first
+
+
+def test_small_sources_of_uneven_documents_come_near_their_targets(spark):
+    random = Random(1)
+    rows = [(n, "w " * int(random.lognormvariate(4, 1)), f"s{n % 6}") for n in range(300)]
+    documents = frame(spark, rows, SCHEMA)
+    plan, taken = plan_mix(documents, cyclic_weights([1, 2, 3])), Counter()
+    for row in records(mix(documents, plan)):
+        taken[row["source"]] += len(row["text"].split())
+    assert taken == pytest.approx({row["source"]: row["target"] for row in records(plan)}, rel=0.03)
 
 
 def test_a_budget_beyond_reach_fills_every_weighted_source(documents):
