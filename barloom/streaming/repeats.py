@@ -1,42 +1,33 @@
 """Removing redelivered rows from a stream, however many copies of one row there are."""
 
-from collections.abc import Iterator, Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_deliveries(
-    feed: DataFrame, key: Sequence[str], redelivery_window: str | None = None
-) -> DataFrame:
-    """The first row of each ``key``. No row is ever too late.
+def first_deliveries(feed: DataFrame, key: str, redelivery_window: str | None = None) -> DataFrame:
+    """The first row of each value of the integer column ``key``. No row is ever too late.
 
     By default every key is remembered for good. With a ``redelivery_window`` such as "3 days", it
     is forgotten that long after it arrived, which bounds this state in a job that runs for years.
     """
-    thinned = _without_nearby_repeats(feed, list(key))
+    thinned = feed.where(F.arrow_udf(_is_first_nearby, "boolean").asNondeterministic()(key))
     if redelivery_window is None:
-        return thinned.dropDuplicates(list(key))
+        return thinned.dropDuplicates([key])
     return (
         thinned.withColumn("arrived_at", F.current_timestamp())
         .withWatermark("arrived_at", redelivery_window)
-        .dropDuplicatesWithinWatermark(list(key))
+        .dropDuplicatesWithinWatermark([key])
         .drop("arrived_at")
     )
 
 
-def _without_nearby_repeats(feed: DataFrame, key: list[str]) -> DataFrame:
-    """Drop the repeats within each batch of rows where it is read.
+def _is_first_nearby(keys: pa.Array) -> pa.Array:
+    """Mark the first of each key in a batch of rows where it is read; only the keys leave the JVM.
 
-    On a stream, Spark doesn't do so itself and would send all copies of a row to the same task.
+    On a stream, Spark merges no repeats before the shuffle, and would send them all to one task.
     """
-
-    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table(batch.select(key)).append_column("_row", [np.arange(len(batch))])
-            kept = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(kept["_row_min"].combine_chunks())
-
-    return feed.mapInArrow(firsts, feed.schema)
+    is_first = np.zeros(len(keys), bool)
+    is_first[np.unique(keys.to_numpy(zero_copy_only=False), return_index=True)[1]] = True
+    return pa.array(is_first)

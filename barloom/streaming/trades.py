@@ -123,4 +123,4 @@ def portfolio_value_job(
 
 
 def _new_trades(feed: DataFrame, redelivery_window: str | None) -> DataFrame:
-    return first_deliveries(ticks.valid_trades(feed), ["trade_id"], redelivery_window)
+    return first_deliveries(ticks.valid_trades(feed), "trade_id", redelivery_window)
