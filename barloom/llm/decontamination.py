@@ -30,8 +30,8 @@ _WORD = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%°]"
 # In a template, every other word is represented by its hash.
 _NUMBER, _UNIT, _NAME = 1, 2, 3
 _ITEM = ["item_id", "item_hash", "item_words"]
-_INDEX_ROW_BYTES = 96
-_INDEX_WORD_BYTES = 24
+_KEY_BYTES = 48
+_WORD_BYTES = 24
 
 
 def benchmark_leaks(
@@ -54,15 +54,10 @@ def benchmark_leaks(
     empty, so is the result. The benchmark's windows are broadcast if they measure at most
     ``broadcast_bytes``, so that only matches are shuffled; otherwise all windows are.
     """
-    item_bytes = F.octet_length(F.array_join("asked", "")) + window * _INDEX_WORD_BYTES
-    index, size = materialize_measured(
-        _item_windows(benchmark, window), bytes=F.sum(item_bytes + _INDEX_ROW_BYTES)
-    )
-    strategy = "broadcast" if (size["bytes"] or 0) <= broadcast_bytes else "merge"
+    item_bytes = F.octet_length(F.array_join("asked", "")) + window * _WORD_BYTES + 2 * _KEY_BYTES
+    index = _measured_side(_item_windows(benchmark, window), item_bytes, broadcast_bytes)
     windows = _windows(keyed(documents, "text"), KEY, window)
-    hits = windows.select(*KEY, "start", "words", "window_hash").join(
-        index.hint(strategy), "window_hash"
-    )
+    hits = windows.select(*KEY, "start", "words", "window_hash").join(index, "window_hash")
     covered = F.transform("starts", lambda start: F.sequence(start, start + window - 1))
     return (
         _alignments(hits)
@@ -99,11 +94,20 @@ def with_contamination(documents: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 def without_leaks(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The rows that :func:`benchmark_leaks` doesn't list, unchanged."""
-    leaking = leaks.select(F.struct(*KEY).alias("key"))
+    """The rows that :func:`benchmark_leaks` doesn't list, unchanged.
+
+    Leaks are rare, so as a rule their keys can be broadcast and the corpus need not be shuffled.
+    """
+    leaking = _measured_side(leaks.select(F.struct(*KEY).alias("key")), F.lit(_KEY_BYTES))
     return packed(documents).join(leaking, "key", "left_anti").select("document.*")
 
 
+def _measured_side(rows: DataFrame, row_bytes: Column, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Compute one side of a join, and have it broadcast only if it is within the limit."""
+    rows, size = materialize_measured(rows, bytes=F.sum(row_bytes))
+    return rows.hint("broadcast" if (size["bytes"] or 0) <= limit else "merge")
+
+
 def _is_slot(code: Column) -> Column:
     return code.between(_NUMBER, _NAME)
 
