@@ -7,8 +7,7 @@ moving the system prompt, would get its masks wrong that way; it is detected and
 
 from bisect import bisect_left
 from collections.abc import Collection, Iterable, Iterator, Sequence
-from hashlib import sha256
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -16,17 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.batches import map_records
-from barloom.llm.chat_template import BracketTemplate, ChatTemplate, Turn
+from barloom.llm.chat_template import ChatTemplate, Turn
 
 _FORMATTED = """
-    conv_id long, section long, piece int, text string, rewrites_history boolean,
+    conv_id long, section long, piece int, is_whole boolean, text string, rewrites_history boolean,
     spans array<struct<role: string, start: int, end: int, text_start: int, text_end: int>>,
     loss_mask array<struct<start: int, end: int>>
 """
-_DIGESTS = """
-    conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
-    formatted_chars long, rewrites_history boolean
-"""
 
 
 class Span(NamedTuple):
@@ -77,6 +72,7 @@ def format_conversations(
     ``loss_roles``. It has one row per conversation, except that every ``section_turns`` turn numbers
     start a new ``section``, and as many rows within that a new ``piece``. Each is a training text of
     its own, so a conversation of any length is spread over tasks, and no turn is cut or lost.
+    ``is_whole`` marks the rows that are known to be all of their conversation.
 
     A null text or role is an empty one. Rows are ordered by turn, null last, then by role and text;
     repeated rows are repeated turns. Rows without an id form one conversation. An empty table stays
@@ -84,55 +80,33 @@ def format_conversations(
     """
 
     def render(records: Iterable[dict]) -> Iterator[tuple]:
-        for section, rows in groupby(records, itemgetter("conv_id", "section")):
-            for piece, own in enumerate(_pieces(rows, section_turns)):
+        for (conv_id, section), rows in groupby(records, itemgetter("conv_id", "section")):
+            first = next(rows)
+            is_note = first["role"] is None
+            pieces = _pieces(rows if is_note else chain([first], rows), section_turns)
+            for piece, own in enumerate(pieces):
+                is_whole = section == piece == 0 and len(own) < section_turns and not is_note
                 rendering = render_incrementally(template, own)
                 learned = (span for span in rendering.spans if span.role in loss_roles)
                 mask = [(span.text_start, span.text_end) for span in learned]
-                yield (*section, piece, *rendering, mask)
+                yield conv_id, section, piece, is_whole, *rendering, mask
 
+    said = turns.select(
+        "conv_id",
+        F.floor(F.col("turn") / section_turns).alias("section"),
+        "turn",
+        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
+    )
+    # A row without a role sorts first in section 0, and tells it that there are other sections.
+    notes = said.where("not section <=> 0").select("conv_id", F.lit(0).alias("section")).distinct()
     ordered = (
-        turns.select(
-            "conv_id",
-            F.floor(F.col("turn") / section_turns).alias("section"),
-            "turn",
-            *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
-        )
+        said.unionByName(notes, allowMissingColumns=True)
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
     )
     return map_records(ordered, render, _FORMATTED)
 
 
-def read_back(formatted: DataFrame, template: BracketTemplate) -> DataFrame:
-    """Digests of each conversation's turns and of the text under its mask, from the output alone.
-
-    They equal those of the input exactly if nothing was lost. A digest can't be split, so one task
-    streams all pieces of a conversation, holding one at a time.
-    """
-
-    def digest(records: Iterable[dict]) -> Iterator[tuple]:
-        for conv_id, pieces in groupby(records, itemgetter("conv_id")):
-            said, learned = sha256(), sha256()
-            turns = loss_chars = chars = 0
-            rewritten = False
-            for piece in pieces:
-                for role, text in template.parse(piece["text"]):
-                    said.update(f"{role}\n{text}\n".encode())
-                    turns += 1
-                for span in piece["loss_mask"]:
-                    text = template.unescape(piece["text"][span["start"] : span["end"]])
-                    learned.update(text.encode())
-                    loss_chars += len(text)
-                chars += len(piece["text"])
-                rewritten |= piece["rewrites_history"]
-            yield conv_id, turns, said.hexdigest(), loss_chars, learned.hexdigest(), chars, rewritten
-
-    in_order = ("conv_id", F.asc_nulls_last("section"), "piece")
-    together = formatted.drop("spans").repartition("conv_id").sortWithinPartitions(*in_order)
-    return map_records(together, digest, _DIGESTS)
-
-
 def _pieces(rows: Iterator[dict], size: int) -> Iterator[list[Turn]]:
     while piece := [Turn(row["role"], row["text"]) for row in islice(rows, size)]:
         yield piece

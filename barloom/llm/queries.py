@@ -6,7 +6,8 @@ They return digests in place of long texts, so that two runs are cheap to compar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.llm.chat_formatting import format_conversations, read_back
+from barloom.llm.chat_digests import read_back
+from barloom.llm.chat_formatting import format_conversations
 from barloom.llm.chat_template import BracketTemplate
 from barloom.llm.decontamination import benchmark_leaks, with_contamination
 from barloom.llm.documents import KEY, keyed, word_count
