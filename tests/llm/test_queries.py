@@ -7,13 +7,14 @@ from html import unescape
 from itertools import groupby
 from zlib import crc32
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from barloom.llm import queries
+from barloom.llm import queries, statements
 from barloom.sources.tables import table_path
-from tests.compare import records
+from tests.compare import assert_same_rows, records
 from tests.llm import brute_force
 from tests.llm.corpus import words_of
 
@@ -33,6 +34,12 @@ def stored(folder, table, *columns):
     return sorted(tuple(row.values()) for row in rows)
 
 
+def stated(statement, folder):
+    with duckdb.connect() as database:
+        database.register("documents", pq.read_table(table_path(folder, "documents")))
+        return database.sql(statement).to_arrow_table()
+
+
 def digest(text):
     return sha256(text.encode()).hexdigest()
 
@@ -60,11 +67,10 @@ def test_secret_scan(spark, sample, documents):
     assert any(column(result, "n_hex"))
 
 
-def test_substring_dedup(spark, sample, documents):
-    result = records(queries.substring_dedup(spark, sample), "doc_id")
-    expected = brute_force.kept_words(documents, 50)
-    assert column(result, "kept_sha256") == [digest(" ".join(words)) for words in expected]
-    assert [row["n_words"] - row["n_removed"] for row in result] == list(map(len, expected))
+def test_substring_dedup(spark, sample):
+    expected = stated(statements.SUBSTRING_DEDUP_SQL, sample)
+    assert_same_rows(queries.substring_dedup(spark, sample), expected)
+    assert any(0 < row["n_removed"] < row["n_words"] for row in expected.to_pylist())
 
 
 def test_quality_rules(spark, sample, documents):
@@ -114,11 +120,10 @@ def test_benchmark_decontamination(spark, sample, documents):
     assert column(result, "contaminated") == expected and any(expected)
 
 
-def test_near_dedup(spark, sample, documents):
-    result = records(queries.near_dedup(spark, sample), "doc_id")
-    expected = brute_force.components(documents, 3, "0.85")
-    assert {row["doc_id"]: row["component_id"] for row in result} == expected
-    assert max(Counter(expected.values()).values()) > 2
+def test_near_dedup(spark, sample):
+    expected = stated(statements.NEAR_DEDUP_SQL, sample)
+    assert_same_rows(queries.near_dedup(spark, sample), expected)
+    assert max(Counter(expected["component_id"].to_pylist()).values()) > 2
 
 
 def test_quality_classifier(spark, sample):
