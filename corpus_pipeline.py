@@ -5,6 +5,8 @@ but the last return rows of ``docs`` unchanged, with all their columns, whatever
 texts are read whole, and an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.llm.decontamination import benchmark_leaks, without_leaks
@@ -13,9 +15,10 @@ from barloom.llm.near_dedup import duplicate_classes, one_per_class
 from barloom.llm.quality_model import QualityModel
 from barloom.llm.quality_rules import good_documents
 from barloom.llm.queries import SHARDS, SOURCE_WEIGHTS
-from barloom.llm.sharding import with_shards
+from barloom.llm.sharding import with_shards, write_shards
 from barloom.llm.tables import read_corpus_table
 from barloom.llm.training import sample_examples
+from barloom.session import build_session
 from barloom.sinks.parquet import write_parquet
 from barloom.storage import new_work_folder
 
@@ -75,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline and write its shards."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder of documents, labels and benchmark, as NAME.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args(arguments)
+    write_shards(run(build_session("corpus-pipeline"), options.data), options.output)
+
+
+if __name__ == "__main__":
+    main()
