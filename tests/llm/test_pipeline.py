@@ -48,7 +48,7 @@ def ids_after_each_stage(spark, docs, corpus):
     return ids
 
 
-def test_each_stage_removes_its_own_faults_whatever_other_columns_there_are(spark, corpus):
+def test_each_stage_removes_its_own_faults_whatever_the_other_columns(spark, corpus, folder):
     names = ("kept", "key", "document", "text_hash", "copies", "n_words", "a.b")
     docs = with_clashes(read_corpus_table(spark, corpus, "documents"), *names)
     filtered, distinct, clean, mixed, sharded = ids_after_each_stage(spark, docs, corpus)
@@ -59,7 +59,8 @@ def test_each_stage_removes_its_own_faults_whatever_other_columns_there_are(spar
     assert mixed.keys() < sound.keys() and 1 < max(mixed.values()) <= 3
     assert sharded == mixed
 
-    result = records(corpus_pipeline.run(spark, corpus))
+    corpus_pipeline.main([corpus, f"{folder}/shards"])
+    result = records(spark.read.parquet(f"{folder}/shards"))
     assert Counter(row["doc_id"] for row in result) == sharded
     assert len({(row["shard"], row["position"]) for row in result}) == len(result)
 
