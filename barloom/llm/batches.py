@@ -38,7 +38,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def whole_groups(
     batches: Iterable[pa.RecordBatch], key: str, min_bytes: int = _BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Regroup rows sorted by an integer ``key`` into batches that end only where the key changes."""
+    """Regroup rows sorted by an integer ``key`` into batches that end only where it changes."""
     held, held_bytes = [], 0
     for block in text_blocks(batches):
         keys = block[key].to_numpy()

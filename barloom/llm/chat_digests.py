@@ -20,8 +20,8 @@ _DIGESTS = """
 def read_back(formatted: DataFrame, template: BracketTemplate) -> DataFrame:
     """Digests of each conversation's turns and of the text under its mask, from the output alone.
 
-    A whole conversation is digested where it lies. A digest can't be split, so the pieces of a longer
-    one are streamed through one task, which holds one at a time. An empty table stays empty.
+    A whole conversation is digested where it lies. A digest can't be split, so the pieces of a
+    longer one are streamed through one task, which holds one at a time. An empty table stays empty.
     """
     pieces = formatted.drop("spans")
 

@@ -1,7 +1,7 @@
 """Turning conversations into training texts with loss masks, under any template.
 
-The template is a black box. Rendering one more turn must extend the text so far, and what it adds is
-that turn's span. A template that changes earlier output instead, say by hiding old answers or by
+The template is a black box. Rendering one more turn must extend the text so far, and what it adds
+is that turn's span. A template that changes earlier output instead, say by hiding old answers or by
 moving the system prompt, would get its masks wrong that way; it is detected and flagged.
 """
 
@@ -69,10 +69,10 @@ def format_conversations(
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
     The result has the fields of :class:`Rendering`, and the ``loss_mask`` over the texts of the
-    ``loss_roles``. It has one row per conversation, except that every ``section_turns`` turn numbers
-    start a new ``section``, and as many rows within that a new ``piece``. Each is a training text of
-    its own, so a conversation of any length is spread over tasks, and no turn is cut or lost.
-    ``is_whole`` marks the rows that are known to be all of their conversation.
+    ``loss_roles``. It has one row per conversation, except that every ``section_turns`` turn
+    numbers start a new ``section``, and as many rows within that a new ``piece``. Each is a
+    training text of its own, so a conversation of any length is spread over tasks, and no turn is
+    cut or lost. ``is_whole`` marks the rows that are known to be all of their conversation.
 
     A null text or role is an empty one. Rows are ordered by turn, null last, then by role and text;
     repeated rows are repeated turns. Rows without an id form one conversation. An empty table stays

@@ -16,9 +16,9 @@ from barloom.plans.lineage import materialize_measured
 UNITS = """
     mm cm km meter meters metre metres kilometer kilometers kilometre kilometres inch inches foot
     feet ft yard yards mile miles mph mg kg gram grams kilogram kilograms ounce ounces oz pound
-    pounds lb lbs ton tons ml liter liters litre litres gallon gallons cup cups second seconds minute
-    minutes hour hours day days week weeks month months year years cent cents dollar dollars euro
-    euros $ € £ ¥ % percent ° degree degrees
+    pounds lb lbs ton tons ml liter liters litre litres gallon gallons cup cups second seconds
+    minute minutes hour hours day days week weeks month months year years cent cents dollar dollars
+    euro euros $ € £ ¥ % percent ° degree degrees
 """.split()
 # Words that often start a sentence, where their capital letter doesn't make them a name.
 OPENERS = """
@@ -61,7 +61,7 @@ def benchmark_leaks(
     covered = F.transform("starts", lambda start: F.sequence(start, start + window - 1))
     return (
         _alignments(hits)
-        .select(*KEY, *_ITEM, "changed", F.explode(F.array_distinct(F.flatten(covered))).alias("at"))
+        .withColumn("at", F.explode(F.array_distinct(F.flatten(covered))))
         .groupBy(*KEY, *_ITEM)
         .agg(
             F.size(F.collect_set("at")).cast("long").alias("matched_words"),

@@ -40,9 +40,9 @@ class Forest:
     """The nodes of some pages in document order, as arrays with one entry per node.
 
     Nodes are a root per page, block elements, inline elements with hints against them, and runs of
-    visible text. A node's subtree reaches up to ``end``. ``chars``, ``link_chars`` and ``inline_tags``
-    are a text's own. ``suspect`` and ``article`` name the nearest node, itself or above, with a hint
-    against it or for it; failing that, the root.
+    visible text. A node's subtree reaches up to ``end``. ``chars``, ``link_chars`` and
+    ``inline_tags`` are a text's own. ``suspect`` and ``article`` name the nearest node, itself or
+    above, with a hint against it or for it; failing that, the root.
     """
 
     def __init__(self, pages: Iterable[str | None]):
@@ -89,7 +89,7 @@ class _Reader:
         self._run, self._link_chars, self._inline_tags = [], 0, 0
         pieces = _MARKUP.split(page)
         self._text(pieces[0])
-        for closing, tag, attributes, text in zip(*(pieces[n::5] for n in range(2, 6)), strict=True):
+        for closing, tag, attributes, text in zip(*(pieces[n::5] for n in range(2, 6))):
             if tag:
                 self._tag(tag.lower(), attributes, closing)
             if text:
@@ -122,7 +122,8 @@ class _Reader:
             node = self._add((node, depth + 1, group, hints, suspect, article, 0, 0, 0))
         else:
             self._inline_tags += 1
-        self._stack.append((tag, node, block if group == INLINE else tag, unseen or hints >= UNSEEN))
+        block = block if group == INLINE else tag
+        self._stack.append((tag, node, block, unseen or hints >= UNSEEN))
         self._open[tag] += 1
 
     def _close(self, tag: str) -> None:

@@ -34,7 +34,7 @@ class _Composer:
         self._style = random.choices(("semantic", "named", "bare"), (4, 4, 2))[0]
         # The share of parts that go without any hint. Within the article, none do.
         self._unnamed = 0
-        self._paragraph_form = random.choices(("<p>{}</p>", "<div>{}</div>", "{}<br>"), (8, 1, 1))[0]
+        self._paragraph_form = random.choice(["<p>{}</p>"] * 8 + ["<div>{}</div>", "{}<br>"])
 
     def page(self) -> str:
         middle = self._article()
@@ -50,7 +50,8 @@ class _Composer:
             middle = f'<div class="{self._random.choice(names)}">{middle}</div>'
         top = self._some(0.5, self._header, self._menu, self._advert, self._notice)
         bottom = self._some(0.2, self._form, self._advert, self._comments)
-        body = top + middle + bottom + self._some(0.85, self._footer) + self._some(0.1, self._notice)
+        bottom += self._some(0.85, self._footer) + self._some(0.1, self._notice)
+        body = top + middle + bottom
         for _ in range(self._random.choice((0, 0, 0, 1, 1, 3))):
             body = f"<div>{body}</div>"
         return f"<form>{body}</form>" if self._chance(0.04) else body
@@ -60,7 +61,8 @@ class _Composer:
         for _ in range(int(self._random.lognormvariate(1.2, 1.1))):
             blocks.append(self._article_block())
             if self._style != "bare":
-                blocks.append(self._some(0.025, self._advert, self._links_box, self._form, self._notice))
+                inserts = (self._advert, self._links_box, self._form, self._notice)
+                blocks.append(self._some(0.025, *inserts))
         body = "".join(blocks)
         if self._chance(0.3):
             body = self._part("content", body) if self._chance(0.6) else f"<div>{body}</div>"
@@ -111,7 +113,8 @@ class _Composer:
         return self._part("menu", self._links())
 
     def _sidebar(self) -> str:
-        boxes = self._some(0.5, self._links_box, self._advert, self._prose, self._form, self._teasers)
+        kinds = (self._links_box, self._advert, self._prose, self._form, self._teasers)
+        boxes = self._some(0.5, *kinds)
         return self._part("sidebar", boxes or self._links())
 
     def _links_box(self) -> str:

@@ -59,11 +59,11 @@ def decode(parents: np.ndarray, depths: np.ndarray, margins: np.ndarray) -> np.n
 def with_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
     """Add the ``text`` of the article in the column ``html``, and its code points as ``n_chars``.
 
-    Character references are decoded, white space becomes single spaces, and blocks are joined by one
-    in page order. Nothing is shuffled.
+    Character references are decoded, white space becomes single spaces, and blocks are joined by
+    one in page order. Nothing is shuffled.
 
-    A page that is null, empty or has no article gives an empty text. Broken markup is read as far as
-    it goes, and pages of any length or depth are read whole. Every row is treated on its own,
+    A page that is null, empty or has no article gives an empty text. Broken markup is read as far
+    as it goes, and pages of any length or depth are read whole. Every row is treated on its own,
     repeated or not. An empty table stays empty.
     """
 

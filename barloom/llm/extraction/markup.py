@@ -32,7 +32,8 @@ HINT_WORDS = {
     "advert": """ad ads adsense adslot adv advert advertisement advertising adverts promo promoted
         promotion sponsor sponsored""",
     "form": "button form label login newsletter search select signin signup subscribe subscription",
-    "comments": "comment comments discussion feedback replies reply respond responses reviews thread",
+    "comments": """comment comments discussion feedback replies reply respond responses reviews
+        thread""",
     "social": "author byline follow meta share sharing social tags",
 }
 

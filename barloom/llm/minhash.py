@@ -25,7 +25,7 @@ _COLUMNS_AT_ONCE = 4_096
 
 @dataclass(frozen=True)
 class Resemblance:
-    """When two texts count as near copies, and how surely their signatures must bring them together.
+    """When two texts count as near copies, and how surely their signatures must meet.
 
     A pair right at the Jaccard ``threshold`` shares no band with a chance of ``miss_rate``.
     """
@@ -113,7 +113,9 @@ def shingle_lists(texts: pa.Array, width: int) -> dict[str, pa.Array]:
     return {"shingles": pa.array(sets, pa.list_(pa.int64()))}
 
 
-def tile_links(batches: Iterable[pa.RecordBatch], settings: Resemblance) -> Iterator[pa.RecordBatch]:
+def tile_links(
+    batches: Iterable[pa.RecordBatch], settings: Resemblance
+) -> Iterator[pa.RecordBatch]:
     """Compare the full sets in each ``tile``, and tie each text to the lowest id it is linked to.
 
     Links are followed through the tile, which therefore gives fewer rows than it has texts.
@@ -126,7 +128,7 @@ def tile_links(batches: Iterable[pa.RecordBatch], settings: Resemblance) -> Iter
             sizes = np.array([len(own) for own in sets[tile]])
             linked = settings.is_reached(_intersections(sets[tile]), sizes[:, None], sizes)
             labels = lowest[tile]
-            while ((passed := np.where(linked, labels, labels[:, None]).min(axis=1)) < labels).any():
+            while ((passed := np.where(linked, labels, labels[:, None]).min(1)) < labels).any():
                 np.minimum(labels, passed, out=labels)
         yield pa.record_batch({"node": ids, "root": lowest}).filter(lowest < ids)
 

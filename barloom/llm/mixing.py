@@ -46,7 +46,7 @@ def plan_mix(
     max_rate: float = 3.0,
     seeds: Sequence[int] = range(32),
 ) -> DataFrame:
-    """One row per ``source`` with its ``source_size``, ``weight``, ``target``, ``rate`` and ``seed``.
+    """Per ``source``, its ``source_size``, ``weight``, ``target``, ``rate`` and ``seed``.
 
     ``size`` is a document's tokens, by default its words. The sources share ``budget`` times all
     tokens by weight. A target stops at ``max_rate`` times its source's size, and the excess goes to
@@ -70,7 +70,8 @@ def plan_mix(
         F.least(ceiling, fair).alias("target"),
         F.when(F.col("source_size") > 0, rate).otherwise(0.0).alias("rate"),
     )
-    misses = (F.abs(F.sum(_copies(F.lit(seed)) * F.col("size")) - F.col("target")) for seed in seeds)
+    taken = (F.sum(_copies(F.lit(seed)) * F.col("size")) for seed in seeds)
+    misses = (F.abs(total - F.col("target")) for total in taken)
     closest = F.array_position("misses", F.array_min("misses")).cast("int")
     return materialize(
         _with_plan(sized, plan)
@@ -111,7 +112,8 @@ def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
     # Structs compare equal where both hold null.
     origin = F.struct("source").alias("origin")
     row_bytes = F.zeroifnull(F.octet_length("origin.source")) + _PLAN_ROW_BYTES
-    plan, size = materialize_measured(plan.select("*", origin).drop("source"), bytes=F.sum(row_bytes))
+    plan = plan.select("*", origin).drop("source")
+    plan, size = materialize_measured(plan, bytes=F.sum(row_bytes))
     rows = rows.select("*", origin)
     if (size["bytes"] or 0) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(plan), "origin", "left")
@@ -124,7 +126,9 @@ def _tokens_per_weight(sources: DataFrame, ceiling: Column, budget: float) -> fl
     while True:
         full = (F.col("weight") > 0) & (F.col("weight") * level >= ceiling)
         total, spent, open_weight = sources.agg(
-            F.sum("source_size"), F.sum(F.when(full, ceiling)), F.sum(F.when(~full, F.col("weight")))
+            F.sum("source_size"),
+            F.sum(F.when(full, ceiling)),
+            F.sum(F.when(~full, F.col("weight"))),
         ).first()
         if not open_weight:
             return level

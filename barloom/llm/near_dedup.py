@@ -138,11 +138,12 @@ class _LinkSearch:
         size = F.size("shingles").cast("long").alias("n_shingles")
         shingles = listed.select(*KEY, size, F.explode("shingles").alias("bucket"))
         shared = self._store(shingles.groupBy("bucket").count().where("count > 1"))
+        commonest_first = F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False)
         remaining = F.col("remaining")
         return self._store(
             shingles.join(shared, "bucket")
             .groupBy(_MEMBER)
-            .agg(F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False).alias("order"))
+            .agg(commonest_first.alias("order"))
             .select(*_MEMBER, F.posexplode("order.bucket").alias("commoner", "bucket"))
             .select(*_MEMBER, "bucket", (F.col("commoner").cast("long") + 1).alias("remaining"))
             .where(self._settings.is_reached(remaining, F.col("n_shingles"), remaining))
@@ -194,9 +195,9 @@ def _block(blocks: Column) -> Column:
 def _tree_tiles(groups: DataFrame) -> DataFrame:
     """One tile per block and its parent in a tree. That is all pairs for up to two blocks."""
     blocks, own = F.col("blocks"), F.col("own")
-    first_child = own * _TREE_BRANCHES
-    last_child = F.least(first_child + _TREE_BRANCHES, blocks) - 1
-    children = F.when(first_child < blocks, F.sequence(first_child, last_child)).otherwise(F.array())
+    first = own * _TREE_BRANCHES
+    last = F.least(first + _TREE_BRANCHES, blocks) - 1
+    children = F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
     return (
         groups.withColumn("own", _block(blocks))
         .withColumn("child", F.explode(F.array_union(F.array(own), children)))

@@ -15,7 +15,7 @@ BUCKETS = 1 << _BUCKET_BITS
 
 _CHARACTER_ORDERS = (2, 3)
 _MULTIPLIER = np.uint32(0x9E3779B1)
-# Each character of a word that repeats the one before counts in this bucket too, or stuttering could
+# Each byte of a word that repeats the one before counts in this bucket too, or stuttering could
 # only be learned word by word.
 _DOUBLED_WORD = 0
 

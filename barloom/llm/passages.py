@@ -107,6 +107,7 @@ def cut_spans(texts: pa.Array, spans: pa.Array) -> dict[str, np.ndarray | pa.Arr
         kept[start:end] = False
     span_bounds = np.searchsorted(firsts, words.bounds)
     cut_bytes = segment_sums(resumes - words.starts[firsts], span_bounds)
+    kept_bytes = np.diff(words.text_bounds) - 1 - cut_bytes
     merged = [(places - words.bounds[owners]).astype(np.int32) for places in (firsts, lasts + 1)]
     return {
         "n_words": words.counts(),
@@ -114,7 +115,7 @@ def cut_spans(texts: pa.Array, spans: pa.Array) -> dict[str, np.ndarray | pa.Arr
         "removed": pa.ListArray.from_arrays(
             span_bounds.astype(np.int32), pa.StructArray.from_arrays(merged, ["start", "end"])
         ),
-        "kept_text": _strings(words.data[kept], offsets(np.diff(words.text_bounds) - 1 - cut_bytes)),
+        "kept_text": _strings(words.data[kept], offsets(kept_bytes)),
     }
 
 

@@ -76,7 +76,7 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 def with_quality_score(
     documents: DataFrame, model: SubwordClassifier, threshold: float = 0.5
 ) -> DataFrame:
-    """Add ``score``, the probability of label 1, and ``predicted``: 1 from the threshold on, else 0.
+    """Add ``score``, the probability of label 1, and ``predicted``: 1 from the threshold on.
 
     Null and empty texts average to the zero vector and get the score of the bias. Long texts are
     read whole. Every row is scored by its text alone, repeated or not. An empty table stays empty.
@@ -86,7 +86,8 @@ def with_quality_score(
 
     def score(texts: pa.Array) -> dict[str, np.ndarray]:
         matrix = NgramShares.of(texts)
-        logits = [matrix.row_sums(row.take(matrix.buckets) * matrix.shares) for row in bucket_logits]
+        terms = (own.take(matrix.buckets) * matrix.shares for own in bucket_logits)
+        logits = [matrix.row_sums(own) for own in terms]
         return {"score": softmax(np.column_stack(logits) + bias.astype(float))[:, 1]}
 
     scored = with_block_results(documents, score, {"score": "double"}, "text")

@@ -28,7 +28,7 @@ class QualityModel:
         labels, weights = examples.labels, np.zeros(BUCKETS, np.float32)
         if len(set(labels.tolist())) < 2:
             return cls(weights, examples.prior_margin())
-        vectors = [(buckets, np.sqrt(shares, out=shares)) for buckets, shares in bags(examples.texts)]
+        vectors = [(buckets, np.sqrt(own, out=own)) for buckets, own in bags(examples.texts)]
         fold_of = np.empty(len(labels), int)
         fold_of[np.argsort(labels, kind="stable")] = np.arange(len(labels)) % folds
         margins, bias = np.zeros(len(labels)), 0.0

@@ -50,7 +50,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_secrets(documents, repository="doc_id", owner="source").select(
         "doc_id",
         *(count("kind", kind) for kind in ("assign", "access", "hex")),
-        F.sha2(listed(F.filter("secrets", lambda secret: secret["base"])), 256).alias("base_sha256"),
+        F.sha2(listed(F.filter("secrets", lambda found: found["base"])), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
         *(count("verdict", verdict) for verdict in (LIVE, COPIED)),
     )

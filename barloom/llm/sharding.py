@@ -86,7 +86,8 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 
 def _with_repeats_scattered(hashed: DataFrame, is_crowded: Column) -> DataFrame:
     """In the crowded slots, give every row but the first of each key a hash of its own."""
-    crowded = materialize(hashed.where(is_crowded).withColumn("row", F.monotonically_increasing_id()))
+    told_apart = F.monotonically_increasing_id()
+    crowded = materialize(hashed.where(is_crowded).withColumn("row", told_apart))
     own_hash = F.when(F.col("place") == 1, F.col("hash")).otherwise(F.xxhash64("hash", "place"))
     scattered = with_place(crowded, ["hash"], ["row"]).withColumn("hash", own_hash)
     return hashed.where(~is_crowded).union(scattered.select(*hashed.columns))

@@ -59,7 +59,7 @@ class SlotMapHistory:
     def versions(self) -> list[int]:
         """The versions that were written to the end, oldest first."""
         names = storage.list_names(self.spark, self.folder)
-        begun = (int(name.removeprefix("version=")) for name in names if name.startswith("version="))
+        begun = (int(name.partition("=")[2]) for name in names if name.startswith("version="))
         return sorted(n for n in begun if storage.exists(self.spark, f"{self._path(n)}/_COMPLETE"))
 
     def read(self, version: int | None = None) -> SlotMap | None:

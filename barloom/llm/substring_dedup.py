@@ -111,7 +111,7 @@ def _spans_by_document(
     start = F.col("start")
     in_document = F.transform(
         "intervals",
-        lambda own: F.struct((start + own["start"]).alias("start"), (start + own["end"]).alias("end")),
+        lambda own: F.struct(*((start + own[name]).alias(name) for name in ("start", "end"))),
     )
     whole = F.array(F.struct("start", "end"))
     spans = F.when(F.col("doc_id") > F.col("earliest"), whole).otherwise(in_document)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from barloom.llm.documents import WORD
 
-VOCABULARY = ["".join(parts) for parts in product("bdfgklmnñst", "aeiouéü", "lnrs", ("", "a", "en"))]
+VOCABULARY = list(map("".join, product("bdfgklmnñst", "aeiouéü", "lnrs", ("", "a", "en"))))
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "no\xa0break \x00 \x1c 😀 İß", "a\n\na\n \n \na"]
 
 

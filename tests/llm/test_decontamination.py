@@ -38,7 +38,7 @@ CASES = {
 @pytest.fixture(scope="module")
 def benchmark(spark):
     numbers = " ".join(map(str, range(1, 15)))
-    rows = [(1, ORIGINAL), (1, ORIGINAL), (None, SHORT), (3, numbers), (4, "yes"), (5, None), (6, "")]
+    rows = [(1, ORIGINAL), (1, ORIGINAL), (None, SHORT), *enumerate([numbers, "yes", None, ""], 3)]
     return frame(spark, rows, ITEMS)
 
 
@@ -51,7 +51,8 @@ def test_rewordings_leak_only_if_their_slots_are_consistent(spark, benchmark, li
     result = records(with_contamination(documents, leaks), "doc_id")
     found = [(row["contaminated"], row["reparameterised"]) for row in result]
     assert dict(zip(CASES, found, strict=True)) == CASES
-    assert (result[6]["item_ids"], result[6]["coverage"], result[3]["matched_words"]) == ([1], 1, 13)
+    assert (result[6]["item_ids"], result[6]["coverage"]) == ([1], 1)
+    assert result[3]["matched_words"] == 13
     assert join in plan_of(leaks) and "Python" not in plan_of(leaks)
 
 

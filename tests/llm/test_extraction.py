@@ -13,7 +13,7 @@ from tests.compare import records
 from tests.llm.corpus import frame, with_clashes
 
 SCHEMA = "page_id long, html string"
-FIRST = "The harbour wall was mended last spring, after two winters of storms had worn it thin. " * 3
+FIRST = "The harbour wall was mended last spring, after two stormy winters had worn it thin. " * 3
 SECOND = "Boats came back within a week, and the fish market opened again on the quay. " * 2
 CHATTER = "I grew up there and remember the old wall well, it was a fine place to sit. " * 4
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/news>News</a><li><a href=/sport>Sport</a></ul>"

@@ -30,7 +30,8 @@ def test_the_excess_of_full_sources_is_shared_until_none_is_over(spark):
 def test_documents_come_as_often_as_the_rate_rounded_either_way(documents):
     plan = plan_mix(documents, named_weights({"web": 3, "books": 5}, default=2))
     copies = Counter((row["source"], row["doc_id"]) for row in records(mix(documents, plan)))
-    for source, counts, target in (("web", {1}, 3_000), ("books", {2, 3}, 5_000), (None, {1}, 2_000)):
+    expected = (("web", {1}, 3_000), ("books", {2, 3}, 5_000), (None, {1}, 2_000))
+    for source, counts, target in expected:
         own = [count for (name, _), count in copies.items() if name == source]
         assert set(own) == counts and sum(own) == pytest.approx(target, rel=0.04)
 
@@ -62,7 +63,7 @@ def test_a_budget_beyond_reach_fills_every_weighted_source(documents):
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    rows = [(None, "a b", "s"), (1, None, "s"), (2, "c " * 100_000, "s"), (3, "d", "s"), (3, "d", "s")]
+    rows = [(None, "a b", "s"), (1, None, "s"), (2, "c " * 100_000, "s"), *[(3, "d", "s")] * 2]
     documents = frame(spark, [*rows, (4, "", "wordless")], SCHEMA)
     documents = with_clashes(documents, "copies", "rate", "draw", "document", "weight", "col")
     mixed = records(mix(documents, plan_mix(documents, cyclic_weights([1]), budget=2)))

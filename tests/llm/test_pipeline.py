@@ -29,7 +29,7 @@ def corpus(spark, tmp_path_factory):
     origin = {"lang": F.lit("xx"), "source": F.expr("nullif(concat('s', doc_id % 3), 's0')")}
     tables = {
         "documents": frame(spark, rows).withColumns(origin | {"n_chars": F.length("text")}),
-        "labels": frame(spark, [(n, good) for n, _, good in LABELLED[:180]], "doc_id long, quality int"),
+        "labels": frame(spark, [row[::2] for row in LABELLED[:180]], "doc_id long, quality int"),
         "benchmark": frame(spark, [(1, item)], "item_id long, text string"),
     }
     for name, table in tables.items():

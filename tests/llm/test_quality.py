@@ -50,7 +50,8 @@ def test_platt_scaling_recovers_the_true_curve():
 
 
 def test_the_rules_sort_unseen_texts(spark, regression):
-    result = records(with_quality_verdict(frame(spark, labelled_texts(2, 200), LABELLED), regression))
+    unseen = frame(spark, labelled_texts(2, 200), LABELLED)
+    result = records(with_quality_verdict(unseen, regression))
     assert np.mean([row["kept"] == row["quality"] for row in result]) >= 0.98
     assert np.mean([(row["probability"] - row["quality"]) ** 2 for row in result]) < 0.02
 
@@ -102,7 +103,7 @@ def test_filtering_keeps_rows_unchanged_and_scores_them_once(spark, regression):
 
 
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
-    texts = [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (4, None), (5, "too long"), (None, "d"), (6, "e")]
+    texts = [(1, "a"), (None, "d"), *enumerate(["a", "b", "c", None, "too long", "e"], 1)]
     labels = [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 1), (5, 0), (None, 1), (6, 0), (9, 1)]
     documents, labels = frame(spark, texts), frame(spark, labels, LABELS)
     sample = sample_examples(documents, labels, max_text_bytes=5)

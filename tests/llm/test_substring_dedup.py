@@ -74,7 +74,8 @@ def test_copies_shared_passages_and_odd_rows(spark):
     texts += [f"x {passage.partition(' ')[2]} y", f"{long[-3_000:]} end", "la " * 400, "la " * 70]
     texts += [f"{(own := prose(random, 60))} {own}", *ODD_TEXTS]
     rows = list(zip(random.sample(range(-5, 90), len(texts)), texts))
-    rows += [rows[0], rows[1], (None, base), (95, (twin := prose(random, 80))), (95, f"{twin} more")]
+    twin = prose(random, 80)
+    rows += [rows[0], rows[1], (None, base), (95, twin), (95, f"{twin} more")]
     assert sum(row["n_removed"] > 0 for row in assert_matches_brute_force(spark, rows)) >= 8
 
 
