@@ -1,8 +1,8 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix, shard.
 
-Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables. All
-but the last return rows of ``docs`` unchanged, with all their columns, whatever those are named. Long
-texts are read whole, and an empty table passes through every stage.
+Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables.
+All but the last return rows of ``docs`` unchanged, with all their columns, whatever those are
+named. Long texts are read whole, and an empty table passes through every stage.
 """
 
 import argparse
@@ -26,8 +26,8 @@ from barloom.storage import new_work_folder
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what passes the quality rules, with a model learned from the labelled rows of ``docs``.
 
-    Null and empty texts go. Repeated rows are judged alike. Without labelled rows, only the counting
-    rules reject.
+    Null and empty texts go. Repeated rows are judged alike. Without labelled rows, only the
+    counting rules reject.
     """
     examples = sample_examples(docs, read_corpus_table(spark, sf_dir, "labels"))
     return good_documents(docs, QualityModel.fit(examples))
