@@ -90,7 +90,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 
 def nightly(spark: SparkSession, args: Namespace) -> None:
-    """Work bar_updates into a store, loaded from raw_bars if it is new, and publish its datasets."""
+    """Work bar_updates into a store, loaded from raw_bars if new, and publish its datasets."""
     market = NightlyMarket(spark, args.store, CsvFolder(args.output), args.settings)
     if not market.exists():
         market.load(_table(spark, args, "raw_bars"))

@@ -11,7 +11,7 @@ from barloom.functions.filters import constant_array
 
 @dataclass(frozen=True)
 class Sessions:
-    """Session dates, numbered from 0. The calendar bounds them, so they are constants, not a join."""
+    """Session dates, numbered from 0. The calendar bounds them, so they need no join."""
 
     # In days since 1970, ascending.
     days: tuple[int, ...]

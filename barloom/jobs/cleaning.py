@@ -34,7 +34,7 @@ def audit_cleaning(raw: DataFrame, folder: str) -> DataFrame:
 def store_repaired_history(
     raw: DataFrame, splits: DataFrame, calendar: DataFrame, folder: str
 ) -> DataFrame:
-    """Write gapless adjusted closes to ``repaired_prices``, and the stray bars to ``stray_bars``."""
+    """Write gapless adjusted closes to ``repaired_prices``, and stray bars to ``stray_bars``."""
     adjusted = split_adjusted(clean_bars(raw, tags=()), splits)
     flagged = materialize(with_stray_flag(adjusted.select(*BAR_KEY, "adj_close", "adj_volume")))
     write_parquet(flagged.where("is_stray").drop("is_stray"), f"{folder}/stray_bars")

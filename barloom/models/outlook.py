@@ -22,10 +22,10 @@ def value_outlook(
     futures: int = 6_000,
     seed: int = 0,
 ) -> DataFrame:
-    """Per portfolio and horizon, percentiles of the final value and the chance of a ``dip`` on the way.
+    """Per portfolio and horizon, percentiles of the final value and the chance of a ``dip``.
 
-    ``losses`` comes from :func:`barloom.operators.clients.daily_losses`. A future subtracts one loss
-    a session, each equally likely, without compounding. With 6,000 futures a probability has a
+    ``losses`` comes from :func:`barloom.operators.clients.daily_losses`. A future subtracts one
+    loss a session, each equally likely, without compounding. With 6,000 futures a probability has a
     standard error of at most 0.0065. They never leave the task, and follow from the seed and the
     portfolio's id, so reruns and retried tasks agree.
     """

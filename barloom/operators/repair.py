@@ -27,7 +27,7 @@ def with_stray_flag(adjusted: DataFrame, reach: int = 2, factor: float = 3.0) ->
 
 
 def repaired_history(flagged: DataFrame, dropped: DataFrame, sessions: Sessions) -> DataFrame:
-    """A row for every session between a symbol's first and last sound bar, at its latest sound close.
+    """Every session from a symbol's first sound bar to its last, at its latest sound close.
 
     ``dropped`` has the distinct symbols and dates that failed cleaning. Each stored date fills the
     sessions up to the next one, so the calendar is never joined to the symbols.
@@ -52,7 +52,8 @@ def repaired_history(flagged: DataFrame, dropped: DataFrame, sessions: Sessions)
                 "until": F.least(HISTORY.lead(day), after_last),
             }
         )
-        .withColumns({"start": sessions.first_from(day), "end": sessions.first_from(F.col("until"))})
+        .withColumn("start", sessions.first_from(day))
+        .withColumn("end", sessions.first_from(F.col("until")))
         .where("price_date is not null and start < end")
         .withColumn("session", F.explode(F.sequence("start", F.col("end") - 1)))
         .withColumn("session_date", sessions.date_of(F.col("session")))

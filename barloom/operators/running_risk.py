@@ -1,4 +1,4 @@
-"""The risk dataset as running totals, to which bars can be added in any order and more than once."""
+"""The risk dataset as running totals, to which bars can be added in any order, and again."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,7 +64,7 @@ def risk_from_totals(totals: DataFrame, settings: RiskSettings = DEFAULT_RISK) -
     mean, sessions = F.col("mean"), settings.sessions_per_year
     lowest, highest = F.col("close_range")[0], F.col("close_range")[1]
     varies = F.expr("double(return_range[1] > return_range[0])")
-    spread = F.when(F.col("returns") > 1, F.sqrt(F.col("squares") / (F.col("returns") - 1)) * varies)
+    spread = F.expr("if(returns > 1, sqrt(squares / (returns - 1)), null)") * varies
     measures = totals.select(
         *RISK.key,
         mean.alias("avg_daily_return"),

@@ -1,9 +1,9 @@
 """Searching the whole market for stocks that move almost alike, without comparing every pair.
 
 Two unit vectors at an angle t fall on different sides of a random hyperplane with probability t/pi
-(Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002). A symbol's sides of 512
-hyperplanes are its signature, and a band is a choice of those bits. Only signatures travel to the
-buckets of the bands. Vectors are fetched for the few pairs whose whole signatures are close.
+(Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002). A symbol's sides of
+512 hyperplanes are its signature, and a band is a choice of those bits. Only signatures travel to
+the buckets of the bands. Vectors are fetched for the few pairs whose whole signatures are close.
 """
 
 import math

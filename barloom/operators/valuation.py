@@ -73,16 +73,17 @@ def _entries(holdings: DataFrame, closes: DataFrame, sessions: Sessions) -> Data
 def _session_values(entries: DataFrame, closes: DataFrame) -> DataFrame:
     """Per portfolio and session, the worth of the shares ``carried`` over and of the ``inflow``."""
     places = range(_SLICE)
+    prices = (f"max(if(session % {_SLICE} = {n}, price, null)) as price_{n}" for n in places)
     slices = (
         _by_session(closes)
         .groupBy("symbol", F.expr(f"session - session % {_SLICE} as start"))
-        .agg(*(F.expr(f"max(if(session % {_SLICE} = {n}, price, null)) as price_{n}") for n in places))
+        .agg(*map(F.expr, prices))
     )
 
     def worth(comparison: str, place: int) -> str:
         return f"sum(if(entry {comparison} start + {place}, shares * price_{place}, null))"
 
-    sums = ", ".join(f"struct({worth('<', n)} as carried, {worth('=', n)} as inflow)" for n in places)
+    sums = ", ".join(f"({worth('<', n)} as carried, {worth('=', n)} as inflow)" for n in places)
     return (
         salted_join(
             entries, slices, ["symbol"], spread_by="portfolio_id", rows_per_lane=_HOLDERS_PER_LANE

@@ -106,9 +106,11 @@ class Database:
             session.run(f"DROP TABLE {staging}")
 
     def _append(self, keyed: DataFrame, table: str) -> None:
-        types = (f"{name} VARCHAR({n})" for name, n in _SHORT_TEXTS.items() if name in keyed.columns)
+        short = (name for name in keyed.columns if name in _SHORT_TEXTS)
         keyed.write.options(
-            createTableColumnTypes=", ".join(types), numPartitions=self.connections, batchsize=10_000
+            createTableColumnTypes=", ".join(f"{n} VARCHAR({_SHORT_TEXTS[n]})" for n in short),
+            numPartitions=self.connections,
+            batchsize=10_000,
         ).jdbc(self.url, table, mode="append", properties=self.properties)
 
     @contextmanager
@@ -171,7 +173,7 @@ class _Session:
 
 
 def database_at(spark: SparkSession, url: str) -> Database:
-    """The database at ``url``, over as many connections as ``spark.barloom.database.connections``."""
+    """The database at ``url``, used over ``spark.barloom.database.connections`` connections."""
     return Database(url, connections=int(spark.conf.get(CONNECTIONS_SETTING, "8")))
 
 

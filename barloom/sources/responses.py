@@ -87,7 +87,7 @@ def failures(outcomes: DataFrame) -> DataFrame:
 
 
 def answer_extent(latest: int | None = None) -> dict[str, Column]:
-    """The ``records``, ``first_date`` and ``last_date`` that :func:`unpack_bars` gives an answer."""
+    """The ``records``, ``first_date`` and ``last_date`` of an answer once it is unpacked."""
     keys = _kept_keys(latest)
     return {
         "records": F.zeroifnull(F.array_size(keys)).cast("bigint"),
@@ -121,7 +121,7 @@ def _with_daily(responses: DataFrame) -> DataFrame:
     parsed as the first part of an array, and is whole if its own hash turns up as the second.
     """
     seal = F.xxhash64("body").cast("string")
-    # Quoted text is no decimal number if it has an exponent. A space keeps it apart from the tokens.
+    # Quoted text with an exponent is no decimal number. A space keeps it apart from the tokens.
     spaced = F.regexp_replace("body", f'"({_NUMBER_TOKEN})"', '"$1 "')
     body = F.when(F.col("body").rlike(r'E[+-]?\d+"'), spaced).otherwise(F.col("body"))
     sealed = F.concat(F.lit('{"parts":['), body, F.lit(',{"seal":"'), seal, F.lit('"}]}'))

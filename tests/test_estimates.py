@@ -79,7 +79,7 @@ def test_the_pair_search_finds_nearly_all_true_pairs_and_no_others(spark):
 
 
 def market_with_twins(series, twins):
-    """Returns that share a market factor. Each of the last ones closely follows one of the first."""
+    """Returns that share a market factor. The last ones closely follow the first ones."""
     random = np.random.default_rng(4)
     returns = random.uniform(0, 1, (series, 1)) * random.normal(size=252)
     returns += random.normal(size=(series, 252))

@@ -26,9 +26,11 @@ HOT_ROWS = HISTORIES[0] * 30
 TABLES = {
     "raw_bars": HOT_ROWS + [row for rows in HISTORIES[1:] for row in rows],
     "symbol_universe": listing(*SYMBOLS[:5]),
-    "stock_splits": [{"symbol": s, "ex_date": session(50), "split_ratio": 2.0} for s in SYMBOLS[:5]],
+    "stock_splits": [{"symbol": s, "ex_date": session(50), "split_ratio": 2} for s in SYMBOLS[:5]],
     "bar_updates": [update(n, bar(symbol, 50, 99.0)) for n, symbol in enumerate(SYMBOLS[:5])],
-    "provider_responses": [response(n, SYMBOLS[n], answer_body(HISTORIES[n][9:])) for n in range(5)],
+    "provider_responses": [
+        response(n, SYMBOLS[n], answer_body(HISTORIES[n][9:])) for n in range(5)
+    ],
 }
 JOBS = {
     "custom_universe_run": lambda table, folder: run_for_symbols(
