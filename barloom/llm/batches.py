@@ -77,7 +77,7 @@ def with_block_results(
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` makes from blocks of the named columns.
 
-    The first of these is the text. Only they pass through Python.
+    Only they pass through Python. The first is the text, in which broken UTF-8 becomes U+FFFD.
     """
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in schema.items()))
@@ -86,5 +86,5 @@ def with_block_results(
         fields = ([result[name] for name in schema] for result in results)
         return pa.concat_arrays([pa.StructArray.from_arrays(part, list(schema)) for part in fields])
 
-    result = block_results(*columns)
+    result = block_results(F.make_valid_utf8(columns[0]), *columns[1:])
     return rows.withColumns({name: result[name] for name in schema})

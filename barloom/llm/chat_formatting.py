@@ -95,7 +95,7 @@ def format_conversations(
         "conv_id",
         F.floor(F.col("turn") / section_turns).alias("section"),
         "turn",
-        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
+        *(F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text")),
     )
     # A row without a role sorts first in section 0, and tells it that there are other sections.
     notes = said.where("not section <=> 0").select("conv_id", F.lit(0).alias("section")).distinct()

@@ -34,6 +34,8 @@ class NgramShares:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "NgramShares":
+        if len(texts) > 1 << 32 - _BUCKET_BITS:
+            raise ValueError("too many texts for one matrix; take them in blocks")
         words = Words.of(texts)
         cells = np.sort(np.concatenate([*_word_cells(words), *_character_cells(texts, words)]))
         is_first = np.ones(len(cells), bool)

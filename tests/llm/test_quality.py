@@ -94,6 +94,12 @@ def test_odd_rows_get_defined_results(spark, regression, classifier):
     assert with_quality_score(with_quality_verdict(empty, regression), classifier).collect() == []
 
 
+def test_broken_encoding_is_read_as_replacement_characters(spark, regression):
+    # Corrupted on purpose: FF is no byte of UTF-8.
+    [row] = with_quality_verdict(spark.sql("select string(x'61ff2062') text"), regression).collect()
+    assert (row.n_words, row.word_chars) == (2, 3)
+
+
 def test_filtering_keeps_rows_unchanged_and_scores_them_once(spark, regression):
     documents = frame(spark, [(1, prose(Random(5), 80)), (2, "short")])
     documents = with_clashes(documents, "kept", "document", "probability")
