@@ -8,7 +8,7 @@ question says "Tom" twice, a rewording of it says "Ana" twice.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.documents import KEY, keyed, packed, with_findings
+from barloom.llm.documents import KEY, keyed, packed, single_key, with_findings
 from barloom.plans.joins import BROADCAST_BYTES
 from barloom.plans.lineage import materialize_measured
 
@@ -30,7 +30,7 @@ _WORD = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%°]"
 # In a template, every other word is represented by its hash.
 _NUMBER, _UNIT, _NAME = 1, 2, 3
 _ITEM = ["item_id", "item_hash", "item_words"]
-_KEY_BYTES = 48
+_KEY_BYTES = 56
 _WORD_BYTES = 24
 
 
@@ -98,7 +98,7 @@ def without_leaks(documents: DataFrame, leaks: DataFrame) -> DataFrame:
 
     Leaks are rare, so as a rule their keys can be broadcast and the corpus need not be shuffled.
     """
-    leaking = _measured_side(leaks.select(F.struct(*KEY).alias("key")), F.lit(_KEY_BYTES))
+    leaking = _measured_side(leaks.select(single_key()), F.lit(_KEY_BYTES))
     return packed(documents).join(leaking, "key", "left_anti").select("document.*")
 
 

@@ -20,8 +20,13 @@ def keyed(documents: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def packed(documents: DataFrame) -> DataFrame:
-    """Each row as two structs, ``key`` and ``document``. Such keys match where ids are null."""
-    return documents.select(F.struct(*_key_columns()).alias("key"), F.struct("*").alias("document"))
+    """Each row as the struct ``document``, beside its :func:`single_key`."""
+    return keyed(documents, F.struct("*").alias("document")).select(single_key(), "document")
+
+
+def single_key() -> Column:
+    """The key as the one text ``key``, which also matches where the id is null."""
+    return F.concat_ws(":", *reversed(KEY)).alias("key")
 
 
 def unpacked(rows: DataFrame, *added: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from barloom.llm import minhash
 from barloom.llm.batches import with_block_results
 from barloom.llm.components import class_roots
-from barloom.llm.documents import KEY, keyed, packed, with_findings
+from barloom.llm.documents import KEY, keyed, packed, single_key, with_findings
 from barloom.llm.minhash import Resemblance
 from barloom.llm.workspace import Store, workspace
 from barloom.plans.joins import matching
@@ -77,7 +77,7 @@ def with_classes(documents: DataFrame, classes: DataFrame) -> DataFrame:
 
 def one_per_class(documents: DataFrame, classes: DataFrame) -> DataFrame:
     """The kept documents, unchanged. Of rows with the same id and text, one stays."""
-    copies = classes.where(~F.col("kept")).select(F.struct(*KEY).alias("key"))
+    copies = classes.where(~F.col("kept")).select(single_key())
     once = packed(documents).dropDuplicates(["key"])
     return once.join(copies, "key", "left_anti").select("document.*")
 

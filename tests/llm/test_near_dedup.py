@@ -11,7 +11,7 @@ from barloom.llm.components import class_roots
 from barloom.llm.minhash import CirculantMinHash, Resemblance
 from barloom.llm.near_dedup import duplicate_classes, one_per_class, with_classes
 from barloom.llm.workspace import workspace
-from tests.compare import records, values
+from tests.compare import plan_of, records, values
 from tests.llm.brute_force import components, shingles_of
 from tests.llm.corpus import ODD_TEXTS, edited, frame, prose, with_clashes
 
@@ -100,15 +100,17 @@ def test_boilerplate_and_variants_take_linear_work_in_bounded_tiles(spark, tile_
     assert sum(size * size for size in tile_sizes) < len(texts) ** 2 / 2
 
 
-def test_repeated_rows_missing_ids_and_clashing_columns(spark):
+def test_repeated_rows_missing_ids_and_clashing_columns(uncoalesced):
     text = prose(Random(4), 60)
     rows = [(2, text), (2, text), (5, text), (None, text), (7, None), (8, None)]
-    documents = with_clashes(frame(spark, rows), "key", "document", "text_hash", "kept")
+    documents = with_clashes(frame(uncoalesced, rows), "key", "document", "text_hash", "kept")
     classes = duplicate_classes(documents)
     found = records(with_classes(documents, classes), "doc_id")
     assert [row["component_id"] for row in found] == [2, 2, 2, 7, 8, None]
     assert [row["kept"] for row in found] == [True, True, False, True, True, True]
-    kept = records(one_per_class(documents, classes), "doc_id")
+    kept = one_per_class(documents, classes)
+    assert plan_of(kept).count("Exchange hashpartitioning") == 2
+    kept = records(kept, "doc_id")
     assert [row["doc_id"] for row in kept] == [2, 7, 8, None]
     assert all(row[name] == name for row in kept for name in documents.columns[2:])
 
