@@ -20,13 +20,14 @@ from barloom.llm.components import class_roots
 from barloom.llm.documents import KEY, keyed, packed, single_key, with_findings
 from barloom.llm.minhash import Resemblance
 from barloom.llm.workspace import Store, workspace
-from barloom.plans.joins import matching
+from barloom.plans.joins import BROADCAST_BYTES, matching
 from barloom.plans.lineage import materialize
 
 _MEMBER = [*KEY, "n_shingles"]
 # A longer text takes the room of several in a block.
 _SHINGLES_PER_TEXT = 2_000
 _TREE_BRANCHES = 64
+_LEADER_BYTES = 64
 
 
 def duplicate_classes(
@@ -114,8 +115,11 @@ class _LinkSearch:
             F.min("n_shingles").alias("smallest"),
             F.count("*").alias("members"),
         )
+        leaders = self._store(leaders.where("members > 1").drop("members"))
+        if leaders.count() * _LEADER_BYTES <= BROADCAST_BYTES:
+            leaders = F.broadcast(leaders)
         members = self._store(
-            buckets.join(self._store(leaders.where("members > 1")), "bucket")
+            buckets.join(leaders, "bucket")
             .where(self._settings.is_reached(*map(F.col, (overlap, "n_shingles", "smallest"))))
             .select("group", *_MEMBER)
             .distinct()
