@@ -116,13 +116,13 @@ def shingle_lists(texts: pa.Array, width: int) -> dict[str, pa.Array]:
 def tile_links(
     batches: Iterable[pa.RecordBatch], settings: Resemblance
 ) -> Iterator[pa.RecordBatch]:
-    """Compare the full sets in each ``tile``, and tie each text to the lowest id it is linked to.
+    """Compare the full sets in each ``tile``, and tie each ``node`` to the lowest it is linked to.
 
     Links are followed through the tile, which therefore gives fewer rows than it has texts.
     """
     for batch in whole_groups(batches, "tile"):
         sets = shingle_sets(batch["text"], settings.shingle_words)
-        ids = batch["doc_id"].to_numpy()
+        ids = batch["node"].to_numpy()
         lowest = ids.copy()
         for tile in runs(batch["tile"].to_numpy()):
             sizes = np.array([len(own) for own in sets[tile]])

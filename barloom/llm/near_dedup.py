@@ -93,7 +93,7 @@ class _LinkSearch:
 
     def roots(self, sets: DataFrame, texts: DataFrame) -> DataFrame:
         groups = self._groups(sets.select(*_MEMBER, F.explode("bands").alias("bucket")))
-        texts = self._store(matching(texts, groups.select(KEY).distinct())).dropDuplicates(KEY)
+        texts = self._store(matching(texts, groups.select(KEY).distinct()).dropDuplicates(KEY))
         crowded = F.col("blocks") > 2
         if not groups.where(crowded).isEmpty():
             rare = self._rare_shingles(texts.join(groups.where(crowded), KEY, "left_semi"))
@@ -178,12 +178,13 @@ class _LinkSearch:
         tile = F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other"))
         return (
             classed.join(layout, "group")
-            .select("group", *KEY, own.alias("own"), F.explode(others).alias("other"))
-            .select(*KEY, tile.alias("tile"))
+            .select("*", own.alias("own"), F.explode(others).alias("other"))
+            .select(*KEY, tile.alias("tile"), F.col("root").alias("node"))
         )
 
     def _links(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
-        filled = tiles.join(texts, KEY).select("tile", "doc_id", "text")
+        """The links between the ``node`` ids under which texts take part in their tiles."""
+        filled = tiles.join(texts, KEY).select("tile", "node", "text")
         compare = partial(minhash.tile_links, settings=self._settings)
         by_tile = filled.repartition("tile").sortWithinPartitions("tile")
         return self._store(by_tile.mapInArrow(compare, "node long, root long"))
@@ -206,5 +207,5 @@ def _tree_tiles(groups: DataFrame) -> DataFrame:
         groups.withColumn("own", _block(blocks))
         .withColumn("child", F.explode(F.array_union(F.array(own), children)))
         .where("child > 0 or blocks = 1")
-        .select(*KEY, F.xxhash64("group", "child").alias("tile"))
+        .select(*KEY, F.xxhash64("group", "child").alias("tile"), F.col("doc_id").alias("node"))
     )
