@@ -31,16 +31,15 @@ class QualityModel:
         vectors = [(buckets, np.sqrt(own, out=own)) for buckets, own in bags(examples.texts)]
         fold_of = np.empty(len(labels), int)
         fold_of[np.argsort(labels, kind="stable")] = np.arange(len(labels)) % folds
-        margins, bias = np.zeros(len(labels)), 0.0
+        margins, prior = np.zeros(len(labels)), examples.prior_margin()
         for fold in range(folds):
-            own, own_bias = _descend(vectors, labels, np.flatnonzero(fold_of != fold), epochs, rate)
+            own = _descend(vectors, examples, np.flatnonzero(fold_of != fold), epochs, rate)
             for row in np.flatnonzero(fold_of == fold):
                 buckets, values = vectors[row]
-                margins[row] = own[buckets] @ values + own_bias
+                margins[row] = own[buckets] @ values + prior
             weights += own / folds
-            bias += own_bias / folds
         slope, intercept = platt_scaling(margins, labels)
-        return cls(weights * np.float32(slope), slope * bias + intercept)
+        return cls(weights * np.float32(slope), slope * prior + intercept)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text of a block."""
@@ -75,17 +74,18 @@ def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float
 
 
 def _descend(
-    vectors: Sequence[Bag], labels: np.ndarray, rows: np.ndarray, epochs: int, rate: float
-) -> tuple[np.ndarray, float]:
-    """Stochastic gradient descent over some rows, at a rate that falls to zero."""
+    vectors: Sequence[Bag], examples: Examples, rows: np.ndarray, epochs: int, rate: float
+) -> np.ndarray:
+    """Stochastic gradient descent over some rows, at a rate that falls to zero.
+
+    The bias stays at the prior, so that a text is not rejected merely for being unfamiliar.
+    """
     random = np.random.default_rng(0)
     order = np.concatenate([random.permutation(rows) for _ in range(epochs)])
-    weights, bias = np.zeros(BUCKETS, np.float32), 0.0
+    weights, prior = np.zeros(BUCKETS, np.float32), examples.prior_margin()
     for row, step in zip(order, np.linspace(rate, 0, len(order), endpoint=False), strict=True):
         buckets, values = vectors[row]
         own = weights.take(buckets)
-        change = float(step * (labels[row] - sigmoid(own @ values + bias)))
+        change = float(step * (examples.labels[row] - sigmoid(own @ values + prior)))
         weights.put(buckets, own + change * values)
-        # The bias is in every text, so it takes smaller steps.
-        bias += 0.1 * change
-    return weights, bias
+    return weights

@@ -61,6 +61,11 @@ def test_the_classifier_sorts_unseen_texts(spark, classifier):
     assert np.mean([row["predicted"] == row["quality"] for row in result]) >= 0.98
 
 
+def test_an_unknown_script_is_not_rejected_for_being_unknown(regression):
+    text = " ".join(chr(0x4E00 + n) + chr(0x5E00 + n) for n in range(200))
+    assert regression.probabilities(pa.array([text])) > 0.5
+
+
 def test_the_counting_rules_fail_just_beyond_their_bounds(spark, regression):
     random = Random(3)
     half = prose(random, 25)
