@@ -97,9 +97,7 @@ def _merged_totals() -> dict[str, Column]:
             F.least(bounds[0], F.array_min(values)), F.greatest(bounds[1], F.array_max(values))
         )
 
-    # The mean comes in as an array: named in the lambda, it would be worked out for each return.
-    means = F.array_repeat("mean", F.size("moves"))
-    squares = _total(F.zip_with("moves", means, lambda move, mean: F.pow(move - mean, 2)))
+    squares = _total(F.transform("moves", lambda move: F.pow(move - F.col("mean"), 2)))
     recentred = old.squares + old.returns * F.pow(old.mean - F.col("mean"), 2)
     return {
         "seen": F.map_zip_with(
