@@ -94,13 +94,14 @@ class _LinkSearch:
         groups = self._groups(sets.select(*_MEMBER, F.explode("bands").alias("bucket")))
         texts = self._store(matching(texts, groups.select(KEY).distinct()).dropDuplicates(KEY))
         crowded = F.col("blocks") > 2
-        if not groups.where(crowded).isEmpty():
-            rare = self._rare_shingles(texts.join(groups.where(crowded), KEY, "left_semi"))
-            groups = groups.where(~crowded).unionByName(self._groups(rare, overlap="remaining"))
-        roots = class_roots(self._links(_tree_tiles(groups), texts), self._store)
         if groups.where(crowded).isEmpty():
-            return roots
-        links = self._links(self._remaining_tiles(groups.where(crowded), roots), texts)
+            return class_roots(self._links(_tree_tiles(groups), texts), self._store)
+
+        crowd = self._store(matching(texts, groups.where(crowded).select(KEY).distinct()))
+        regrouped = self._groups(self._rare_shingles(crowd), overlap="remaining")
+        tiles = _tree_tiles(groups.where(~crowded).unionByName(regrouped))
+        roots = class_roots(self._links(tiles, texts), self._store)
+        links = self._links(self._remaining_tiles(regrouped.where(crowded), roots), crowd)
         return roots if links.isEmpty() else class_roots(roots.unionByName(links), self._store)
 
     def _groups(self, buckets: DataFrame, overlap: str = "n_shingles") -> DataFrame:
