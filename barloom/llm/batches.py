@@ -1,6 +1,7 @@
 """Cutting Arrow batches into pieces whose working memory is bounded."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 _BLOCK_BYTES = 1 << 18
 # Charged to every row, so that a block of empty texts has a bounded number of rows too.
 _ROW_BYTES = 64
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def blocks(texts: pa.Array, block_bytes: int = _BLOCK_BYTES) -> Iterator[slice]:
@@ -53,6 +55,11 @@ def whole_groups(
         yield pa.concat_batches(held)
 
 
+def map_batches(rows: DataFrame, transform: Callable, schema: str, **options) -> DataFrame:
+    """Stream each partition through a generator of Arrow batches, which also gets the options."""
+    return _in_small_batches(rows).mapInArrow(partial(transform, **options), schema)
+
+
 def map_records(
     rows: DataFrame, transform: Callable[[Iterator[dict]], Iterator[tuple]], schema: str
 ) -> DataFrame:
@@ -69,7 +76,7 @@ def map_records(
                 held, size = [], 0
         yield pa.RecordBatch.from_struct_array(pa.array(held, row_type))
 
-    return rows.mapInArrow(record_batches, schema)
+    return map_batches(rows, record_batches, schema)
 
 
 def with_block_results(
@@ -87,4 +94,15 @@ def with_block_results(
         return pa.concat_arrays([pa.StructArray.from_arrays(part, list(schema)) for part in fields])
 
     result = block_results(F.make_valid_utf8(columns[0]), *columns[1:])
-    return rows.withColumns({name: result[name] for name in schema})
+    return _in_small_batches(rows).withColumns({name: result[name] for name in schema})
+
+
+def _in_small_batches(rows: DataFrame) -> DataFrame:
+    """Limit the session's Arrow batches, unless it has a limit of its own.
+
+    A task holds several copies of a batch outside the heap, and Spark's default lets one be 64 MB.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows

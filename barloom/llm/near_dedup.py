@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm import minhash
-from barloom.llm.batches import with_block_results
+from barloom.llm.batches import map_batches, with_block_results
 from barloom.llm.components import class_roots
 from barloom.llm.documents import KEY, keyed, packed, single_key, with_findings
 from barloom.llm.minhash import Resemblance
@@ -24,6 +24,7 @@ from barloom.plans.joins import matching
 from barloom.plans.lineage import materialize
 
 _MEMBER = [*KEY, "n_shingles"]
+_LINK = "node long, root long"
 # A longer text takes the room of several in a block.
 _SHINGLES_PER_TEXT = 2_000
 _TREE_BRANCHES = 64
@@ -46,7 +47,7 @@ def duplicate_classes(
     texts = keyed(documents, "text")
     schema = "doc_id long, text_hash long, n_shingles long, set_hash binary, bands array<long>"
     with workspace(documents.sparkSession) as store:
-        sketches = store(texts.mapInArrow(partial(minhash.sketches, settings=settings), schema))
+        sketches = store(map_batches(texts, minhash.sketches, schema, settings=settings))
         sets = store(
             sketches.where("doc_id is not null and n_shingles > 0")
             .groupBy("set_hash")
@@ -182,9 +183,9 @@ class _LinkSearch:
     def _links(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
         """The links between the ``node`` ids under which texts take part in their tiles."""
         filled = tiles.join(texts, KEY).select("tile", "node", "text")
-        compare = partial(minhash.tile_links, settings=self._settings)
         by_tile = filled.repartition("tile").sortWithinPartitions("tile")
-        return self._store(by_tile.mapInArrow(compare, "node long, root long"))
+        links = map_batches(by_tile, minhash.tile_links, _LINK, settings=self._settings)
+        return self._store(links)
 
     def _blocks(self, room: Column) -> Column:
         return F.ceil(room / self._block_room)

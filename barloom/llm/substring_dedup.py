@@ -6,13 +6,11 @@ passage then has to be searched in that shard alone, and not at all if no other
 anchor. Passages with the same wording are indexed once, under their earliest document.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm import passages
-from barloom.llm.batches import with_block_results
+from barloom.llm.batches import map_batches, with_block_results
 from barloom.llm.documents import KEY, keyed, with_findings
 from barloom.llm.workspace import Store, workspace
 from barloom.plans.lineage import materialize
@@ -59,7 +57,7 @@ def with_repeats_removed(
 
 def _passages_with_shared_anchors(texts: DataFrame, window: int, store: Store) -> DataFrame:
     schema = "doc_id long, text_hash long, start int, end int, anchor long, wording long"
-    found = store(texts.mapInArrow(partial(passages.anchored_passages, window=window), schema))
+    found = store(map_batches(texts, passages.anchored_passages, schema, window=window))
     several = (F.min("doc_id") < F.max("doc_id")).alias("several")
     anchors = store(found.groupBy("anchor").agg(several).where("several").select("anchor"))
     return found.join(anchors, "anchor", "left_semi")
@@ -77,19 +75,21 @@ def _rival_texts(texts: DataFrame, wordings: DataFrame, store: Store) -> DataFra
         .agg(F.collect_list(entry).alias("wanted"))
     )
     schema = "anchor long, wording long, doc_id long, earliest long, wordings long, text string"
-    return texts.dropDuplicates(KEY).join(wanted, KEY).mapInArrow(passages.passage_texts, schema)
+    return map_batches(texts.dropDuplicates(KEY).join(wanted, KEY), passages.passage_texts, schema)
 
 
 def _search_shards(rivals: DataFrame, window: int, shard_bytes: int) -> DataFrame:
-    search = partial(passages.repeated_intervals, window=window, shard_bytes=shard_bytes)
+    schema = "anchor long, wording long, start int, end int"
     by_anchor = rivals.drop("wordings").repartition("anchor").sortWithinPartitions("anchor")
-    return by_anchor.mapInArrow(search, "anchor long, wording long, start int, end int")
+    return map_batches(
+        by_anchor, passages.repeated_intervals, schema, window=window, shard_bytes=shard_bytes
+    )
 
 
 def _search_windows(rivals: DataFrame, window: int, store: Store) -> DataFrame:
     schema = "anchor long, wording long, doc_id long, start int, window_hash long"
-    hashed = partial(passages.window_hashes, window=window)
-    windows = store(rivals.select(*_WORDING, "doc_id", "text").mapInArrow(hashed, schema))
+    texts = rivals.select(*_WORDING, "doc_id", "text")
+    windows = store(map_batches(texts, passages.window_hashes, schema, window=window))
     owners = windows.groupBy("window_hash").agg(
         F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")
     )

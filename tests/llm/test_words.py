@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barloom.llm.batches import blocks, whole_groups
+from barloom.llm.batches import blocks, map_batches, whole_groups
 from barloom.llm.ngrams import bags
 from barloom.llm.words import RunHashes, Words
 from tests.llm.corpus import words_of
@@ -52,3 +52,12 @@ def test_regrouping_never_cuts_a_group():
     batches = [rows[start : start + 3] for start in range(0, len(keys), 3)]
     parts = [batch["key"].to_pylist() for batch in whole_groups(batches, "key", min_bytes=1)]
     assert parts == [[1, 1, 2, 2, 2, 2, 2], [3, 4, 4]]
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        yield pa.record_batch({"bytes": [batch.nbytes for batch in batches]})
+
+    texts = spark.newSession().range(40, numPartitions=1).selectExpr("repeat('x', 500000) as text")
+    found = [row.bytes for row in map_batches(texts, sizes, "bytes long").collect()]
+    assert sum(found) > 20_000_000 and max(found) < 5_000_000
