@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from barloom.operators.reports import extraction_report, load_total
 from barloom.operators.tagging import with_company_tags
 from barloom.plans.joins import matching
 from barloom.plans.lineage import materialize, materialize_measured
+from barloom.plans.overlap import side_by_side
 from barloom.schemas import RAW_HEADINGS
 from barloom.settings import COMPACT_SESSIONS
 from barloom.sinks.csv_folder import write_csv, write_raw_csv, write_report_csv
@@ -75,15 +77,19 @@ def extract_bars(
         loaded=F.count("response_id"),
         records=F.sum("records"),
     )
-    failed = write_csv(failures(outcomes), f"{folder}/failed_symbols")
+    list_failures = partial(write_csv, failures(outcomes), f"{folder}/failed_symbols")
     _log.info("%(loaded)d of %(expected)d symbols loaded", counts)
     if not counts["loaded"]:
+        list_failures()
         raise NoDataError(f"no symbol has a usable answer; see {folder}/failed_symbols")
-    bars = unpack_bars(outcomes, latest=OUTPUT_SIZES[output_size])
     path = f"{folder}/{RAW.name}"
-    loaded = write_raw_csv(bars, path)
+    loaded, failed, report = side_by_side(
+        responses.sparkSession,
+        lambda: write_raw_csv(unpack_bars(outcomes, latest=OUTPUT_SIZES[output_size]), path),
+        list_failures,
+        lambda: write_csv(extraction_report(outcomes, responses), f"{folder}/load_report"),
+    )
     _log.info("%d records with %s in %s", counts["records"], ", ".join(RAW_HEADINGS.values()), path)
-    report = write_csv(extraction_report(outcomes, responses), f"{folder}/load_report")
     return Extraction(loaded, failed, path, report)
 
 

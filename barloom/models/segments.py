@@ -1,6 +1,6 @@
 """Learned groups: stocks with a similar risk profile, and days in a similar market regime."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from barloom.operators.cleaning import with_known_return
 from barloom.operators.risk import annualized_measures
 from barloom.plans.lineage import materialize, materialize_measured
 from barloom.plans.ordering import with_place
+from barloom.plans.overlap import side_by_side
 from barloom.settings import SESSIONS_PER_YEAR
 
 CALM, TRENDING, STRESSED = "calm", "trending", "stressed"
@@ -82,7 +83,8 @@ def market_regimes(
         )
     )
     days, found = materialize_measured(days, last=F.max("stretch"))
-    labelled = (_with_regime(days, stretch) for stretch in range(1, (found["last"] or 1) + 1))
+    fits = (partial(_with_regime, days, stretch) for stretch in range(1, (found["last"] or 1) + 1))
+    labelled = side_by_side(bars.sparkSession, *fits)
     began = F.when(~F.col("regime").eqNullSafe(TIMELINE.lag("regime")), F.col("trade_date"))
     return (
         reduce(DataFrame.union, labelled)

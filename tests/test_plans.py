@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from threading import Barrier
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from barloom.plans.components import component_roots
 from barloom.plans.joins import latest_bar_as_of, matching, salted_join
 from barloom.plans.lineage import materialize
 from barloom.plans.ordering import overlapping_chunks, with_place, with_row_index
+from barloom.plans.overlap import side_by_side
 from barloom.plans.sizing import window_tasks
 from barloom.plans.tiles import map_tiles
 from barloom.queries.inputs import read_risk, read_technical
@@ -173,3 +175,19 @@ def test_work_folders_lie_in_the_folder_that_the_session_names(spark):
     shared = spark.conf.get(storage.SHARED_FOLDER_SETTING, None) or storage.shared_folder(spark)
     first, second = (storage.new_work_folder(spark, "work") for _ in range(2))
     assert first != second and first.startswith(shared.rstrip("/"))
+
+
+def test_steps_side_by_side_overlap_keep_the_job_group_and_pass_on_failures(spark):
+    context, both_running = spark.sparkContext, Barrier(2, timeout=30)
+
+    def job_group():
+        both_running.wait()
+        return context.getLocalProperty("spark.jobGroup.id")
+
+    context.setLocalProperty("spark.jobGroup.id", "nightly")
+    try:
+        assert side_by_side(spark, job_group, job_group) == ["nightly", "nightly"]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: None, lambda: 1 / 0)
