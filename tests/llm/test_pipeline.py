@@ -4,13 +4,14 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from barloom.llm.tables import read_corpus_table
 from barloom.plans.lineage import materialize
 from barloom.sources.tables import table_path
-from tests.compare import records
+from tests.compare import assert_same_rows, records
 from tests.llm.corpus import ODD_TEXTS, edited, frame, labelled_texts, prose, with_clashes
 
 LABELLED = labelled_texts(1, 240)
@@ -65,6 +66,18 @@ def test_each_stage_removes_its_own_faults_whatever_the_other_columns(spark, cor
     assert len({(row["shard"], row["position"]) for row in result}) == len(result)
 
 
+def test_stages_give_the_same_rows_when_their_tasks_die_and_are_tried_again(spark, corpus):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionResetError
+
+    docs = read_corpus_table(spark, corpus, "documents")
+    for _, stage in corpus_pipeline.STAGES:
+        retried = stage(spark, docs.mapInArrow(die_once, docs.schema), corpus)
+        assert_same_rows(retried, stage(spark, docs, corpus))
+
+
 def test_an_empty_table_passes_through(spark, corpus):
     docs = read_corpus_table(spark, corpus, "documents").where("doc_id < 0")
     assert not any(ids_after_each_stage(spark, docs, corpus))
