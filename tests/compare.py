@@ -1,6 +1,7 @@
 """Comparing results regardless of row order, and running the SQL statements."""
 
 from collections.abc import Mapping
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -9,15 +10,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from barloom.queries.sql import statement
-from barloom.schemas import INPUT_TABLES
-from barloom.sources.tables import table_path
 from tests.builders import Row, arrow_table
 
 
 def run_sql(text: str, data_dir: str) -> pa.Table:
-    """The result of SQL over the input tables in a folder."""
-    tables = {name: pq.read_table(table_path(data_dir, name)) for name in INPUT_TABLES}
-    return _run(text, tables)
+    """The result of SQL over the tables in a folder."""
+    named = (path for path in Path(data_dir).glob("*.parquet") if path.stem in text)
+    return _run(text, {path.stem: pq.read_table(path) for path in named})
 
 
 def stated(name: str, **tables: list[Row]) -> pa.Table:
