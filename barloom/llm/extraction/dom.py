@@ -12,10 +12,12 @@ from barloom.llm.extraction.markup import CONTENT, GROUP_OF, INLINE, UNSEEN, hin
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"
-    r"|(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1[^>]*+>|\Z)"
+    r"|(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\b[^>]*+>?|\Z)"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+# Eight digits are already beyond Unicode, and Python refuses to read thousands of them.
+_LONG_NUMBER = re.compile(r"(?<=&#)0*([0-9]{8})[0-9]*")
 # Elements without content, and those that only frame the page.
 _SKIPPED = frozenset(
     "area base body col embed head html img input link meta source track wbr".split()
@@ -139,7 +141,7 @@ class _Reader:
 
     def _text(self, text: str) -> None:
         if not self._stack[-1][3]:
-            text = unescape(text)
+            text = unescape(_LONG_NUMBER.sub(r"\1", text) if "&#" in text else text)
             self._run.append(text)
             if self._open["a"]:
                 self._link_chars += len(text.strip())

@@ -59,6 +59,7 @@ def extractor():
         ("<ul><li>a<li>b<ul><li>c</ul></ul></div></span><svg><text>d</text></svg>e", "a b c e"),
         ("a<span class=ad>b</span>c<div><span class=ad>d</span></div>e<p", "abc d e"),
         ("a<script>never closed <p>b", "a"),
+        pytest.param(f"&#{'0' * 5_000}65;&#{'9' * 5_000};", "A\ufffd", id="endless numbers"),
     ],
 )
 def test_visible_text_is_read_as_a_browser_shows_it(page, text):
