@@ -8,28 +8,14 @@ question says "Tom" twice, a rewording of it says "Ana" twice.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.llm.benchmark_index import ITEM, BenchmarkIndex
+from barloom.llm.bloom import likely_members
 from barloom.llm.documents import KEY, keyed, packed, single_key, with_findings
+from barloom.llm.templates import NAME, hashed_windows, is_slot
 from barloom.plans.joins import BROADCAST_BYTES
-from barloom.plans.lineage import materialize_measured
-
-# Units of length, mass, volume, time, money and proportion, in lower case.
-UNITS = """
-    mm cm km meter meters metre metres kilometer kilometers kilometre kilometres inch inches foot
-    feet ft yard yards mile miles mph mg kg gram grams kilogram kilograms ounce ounces oz pound
-    pounds lb lbs ton tons ml liter liters litre litres gallon gallons cup cups second seconds
-    minute minutes hour hours day days week weeks month months year years cent cents dollar dollars
-    euro euros $ € £ ¥ % percent ° degree degrees
-""".split()
-# Words that often start a sentence, where their capital letter doesn't make them a name.
-OPENERS = """
-    a after an and at but by each find for from he how i if in it of on she that the then there they
-    this to we what when where which who why with you
-""".split()
-
-_WORD = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%°]"
-# In a template, every other word is represented by its hash.
-_NUMBER, _UNIT, _NAME = 1, 2, 3
-_ITEM = ["item_id", "item_hash", "item_words"]
+from barloom.plans.lineage import materialize, materialize_measured
+
+_PLACE = [*KEY, "start", "words", "window_hash"]
 _KEY_BYTES = 56
 _WORD_BYTES = 24
 
@@ -40,6 +26,7 @@ def benchmark_leaks(
     *,
     window: int = 8,
     min_words: int = 13,
+    common_items: int = 32,
     broadcast_bytes: int = 4 * BROADCAST_BYTES,
 ) -> DataFrame:
     """One row per document and item of ``benchmark`` (``item_id``, ``text``) that leaks into it.
@@ -49,20 +36,27 @@ def benchmark_leaks(
     same template, at most half of it placeholders, and consistent slots. The result has the
     document's key, ``item_id``, ``matched_words``, ``coverage`` and ``reparameterised``.
 
+    Items with one text are listed under their lowest id. What ``common_items`` or more items share
+    is matched and listed once, as the shortest of them has it. It counts for the others wherever a
+    document also has a window of their own, so no document is paired with all those items.
+
+    The benchmark's windows are broadcast if they measure at most ``broadcast_bytes``. Otherwise a
+    Bloom filter of bounded size is, and only the windows that pass it are shuffled.
+
     Null or empty texts, and texts or items of fewer than ``window`` words, match nothing. Long
-    texts are searched whole. Ids may be null, and repeated rows count once. If either table is
-    empty, so is the result. The benchmark's windows are broadcast if they measure at most
-    ``broadcast_bytes``, so that only matches are shuffled; otherwise all windows are.
+    texts are searched whole. Ids may be null, repeated rows count once, and other columns are
+    ignored. If either table is empty, so is the result.
     """
-    item_bytes = F.octet_length(F.array_join("asked", "")) + window * _WORD_BYTES + 2 * _KEY_BYTES
-    index = _measured_side(_item_windows(benchmark, window), item_bytes, broadcast_bytes)
-    windows = _windows(keyed(documents, "text"), KEY, window)
-    hits = windows.select(*KEY, "start", "words", "window_hash").join(index, "window_hash")
+    index = BenchmarkIndex.of(benchmark, window, common_items)
+    windows = hashed_windows(keyed(documents, "text"), KEY, window).select(_PLACE)
+    hits = _probe_hits(windows, index.probes, broadcast_bytes)
+    if index.common is not None:
+        hits = _with_common_hits(materialize(hits), index.common)
     covered = F.transform("starts", lambda start: F.sequence(start, start + window - 1))
     return (
         _alignments(hits)
         .withColumn("at", F.explode(F.array_distinct(F.flatten(covered))))
-        .groupBy(*KEY, *_ITEM)
+        .groupBy(*KEY, *ITEM)
         .agg(
             F.size(F.collect_set("at")).cast("long").alias("matched_words"),
             F.bool_or("changed").alias("reparameterised"),
@@ -98,65 +92,27 @@ def without_leaks(documents: DataFrame, leaks: DataFrame) -> DataFrame:
 
     Leaks are rare, so as a rule their keys can be broadcast and the corpus need not be shuffled.
     """
-    leaking = _measured_side(leaks.select(single_key()), F.lit(_KEY_BYTES))
-    return packed(documents).join(leaking, "key", "left_anti").select("document.*")
-
-
-def _measured_side(rows: DataFrame, row_bytes: Column, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute one side of a join, and have it broadcast only if it is within the limit."""
-    rows, size = materialize_measured(rows, bytes=F.sum(row_bytes))
-    return rows.hint("broadcast" if (size["bytes"] or 0) <= limit else "merge")
+    leaking, size = materialize_measured(leaks.select(single_key()), rows=F.count("*"))
+    strategy = "broadcast" if size["rows"] * _KEY_BYTES <= BROADCAST_BYTES else "merge"
+    return packed(documents).join(leaking.hint(strategy), "key", "left_anti").select("document.*")
 
 
-def _is_slot(code: Column) -> Column:
-    return code.between(_NUMBER, _NAME)
+def _probe_hits(windows: DataFrame, probes: DataFrame, broadcast_bytes: int) -> DataFrame:
+    words = F.octet_length(F.array_join("asked", "")) + F.size("asked") * _WORD_BYTES
+    probes, size = materialize_measured(probes, bytes=F.sum(words + 2 * _KEY_BYTES))
+    if (size["bytes"] or 0) <= broadcast_bytes:
+        return windows.join(F.broadcast(probes), "window_hash")
+    return likely_members(windows, probes, "window_hash").join(probes.hint("merge"), "window_hash")
 
 
-def _windows(rows: DataFrame, key: list[str], window: int) -> DataFrame:
-    """Two rows per run of words: one hashed as it is (``verbatim``), one as a template."""
+def _with_common_hits(hits: DataFrame, common: DataFrame) -> DataFrame:
+    """Add the hits on an item's common windows, for the documents that hit any other of it.
 
-    def canonical(word: Column, at: Column) -> Column:
-        capitalised = F.ascii(F.get("written", at)) != F.ascii(word)
-        return (
-            F.when(word.between("0", ":"), _NUMBER)
-            .when(word.isin(UNITS), _UNIT)
-            .when(capitalised & ~word.isin(OPENERS), _NAME)
-            .otherwise(F.get("literal", at))
-        )
-
-    def run(name: str) -> Column:
-        return F.slice(name, F.col("start"), window)
-
-    length = F.size("written")
-    starts = F.when(length >= window, F.sequence(F.lit(1), length - window + 1))
-    hashes = F.array(*(F.xxhash64(F.lit(view), run(view)) for view in ("literal", "template")))
-    return (
-        rows.select(*key, F.regexp_extract_all("text", F.lit(_WORD), 0).alias("written"))
-        .withColumn("words", F.split(F.lower(F.array_join("written", " ")), " "))
-        .withColumn("literal", F.transform("words", lambda word: F.xxhash64(word)))
-        .withColumn("template", F.transform("words", canonical))
-        .select("*", length.alias("length"), F.explode(starts).alias("start"))
-        .select("*", F.posexplode(hashes).alias("view", "window_hash"))
-        .select(
-            *key,
-            "length",
-            "start",
-            "window_hash",
-            (F.col("view") == 0).alias("verbatim"),
-            run("words").alias("words"),
-            run("template").alias("template"),
-        )
-    )
-
-
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    items = benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), "text").distinct()
-    distinctive = 2 * F.size(F.filter("template", _is_slot)) <= window
-    return (
-        _windows(items, ["item_id", "item_hash"], window)
-        .where(F.col("verbatim") | distinctive)
-        .withColumnsRenamed({"length": "item_words", "start": "item_start", "words": "asked"})
-    )
+    Every common window is in some stem, so its places in the documents are already known.
+    """
+    places = hits.where("in_stem").select(_PLACE).distinct()
+    suspects = hits.where("not in_stem").select(*KEY, "item_hash").distinct()
+    return hits.unionByName(suspects.join(common, "item_hash").join(places, [*KEY, "window_hash"]))
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
@@ -165,17 +121,17 @@ def _alignments(hits: DataFrame) -> DataFrame:
     All that is gathered is bounded by the length of the item.
     """
     fillings = F.arrays_zip(F.col("template").alias("type"), "asked", F.col("words").alias("found"))
-    slots = F.filter(fillings, lambda filling: _is_slot(filling["type"]))
+    slots = F.filter(fillings, lambda filling: is_slot(filling["type"]))
 
     def unique(values: Column) -> Column:
         return F.size(F.array_distinct(values)) == F.size(values)
 
-    names = F.filter("slots", lambda slot: slot["type"] == _NAME)
+    names = F.filter("slots", lambda slot: slot["type"] == NAME)
     # Each value of the item has one replacement, and different names stay different.
     consistent = unique(F.col("slots.asked")) & unique(names["found"])
     changed = F.exists("slots", lambda slot: slot["asked"] != slot["found"])
     return (
-        hits.groupBy(*KEY, *_ITEM, (F.col("start") - F.col("item_start")).alias("offset"))
+        hits.groupBy(*KEY, *ITEM, (F.col("start") - F.col("item_start")).alias("offset"))
         .agg(
             F.collect_set("item_start").alias("all_starts"),
             F.collect_set(F.when(F.col("verbatim"), F.col("item_start"))).alias("verbatim_starts"),
@@ -184,7 +140,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
         .withColumn("consistent", consistent)
         .select(
             *KEY,
-            *_ITEM,
+            *ITEM,
             F.expr("if(consistent, all_starts, verbatim_starts)").alias("starts"),
             (F.col("consistent") & changed).alias("changed"),
         )

@@ -3,9 +3,13 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from barloom.llm.benchmark_index import BenchmarkIndex
+from barloom.llm.bloom import likely_members
 from barloom.llm.decontamination import benchmark_leaks, with_contamination, without_leaks
 from tests.compare import plan_of, records
+from tests.event_log import task_metrics
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashes
 
 ITEMS = "item_id long, text string"
@@ -42,18 +46,25 @@ def benchmark(spark):
     return frame(spark, rows, ITEMS)
 
 
-@pytest.mark.parametrize(("limit", "join"), [(1 << 20, "BroadcastHashJoin"), (0, "SortMergeJoin")])
-def test_rewordings_leak_only_if_their_slots_are_consistent(spark, benchmark, limit, join):
+@pytest.mark.parametrize(
+    ("options", "step"),
+    [
+        ({"broadcast_bytes": 1 << 20}, "BroadcastHashJoin"),
+        ({"broadcast_bytes": 0}, "SortMergeJoin"),
+        ({"common_items": 1}, "Union"),
+    ],
+)
+def test_rewordings_leak_only_if_their_slots_are_consistent(spark, benchmark, options, step):
     random = Random(1)
     texts = [f"{prose(random, 30)} {case} {prose(random, 30)}" for case in CASES]
     documents = frame(spark, enumerate(texts))
-    leaks = benchmark_leaks(documents, benchmark, broadcast_bytes=limit)
+    leaks = benchmark_leaks(documents, benchmark, **options)
     result = records(with_contamination(documents, leaks), "doc_id")
     found = [(row["contaminated"], row["reparameterised"]) for row in result]
     assert dict(zip(CASES, found, strict=True)) == CASES
     assert (result[6]["item_ids"], result[6]["coverage"]) == ([1], 1)
     assert result[3]["matched_words"] == 13
-    assert join in plan_of(leaks) and "Python" not in plan_of(leaks)
+    assert step in plan_of(leaks) and "Python" not in plan_of(leaks)
 
 
 def test_odd_rows_stay_unless_they_leak(spark, benchmark):
@@ -70,3 +81,43 @@ def test_odd_rows_stay_unless_they_leak(spark, benchmark):
 def test_empty_tables_have_no_leaks(spark, benchmark):
     assert benchmark_leaks(frame(spark, []), benchmark).collect() == []
     assert benchmark_leaks(frame(spark, [(1, ORIGINAL)]), frame(spark, [], ITEMS)).collect() == []
+
+
+def test_a_passage_of_many_items_pairs_no_document_with_them_all(spark):
+    random = Random(3)
+    instruction, closing = prose(random, 20), prose(random, 10)
+    questions = [f"{number} {prose(random, 30 + number)}" for number in range(60)]
+    texts = [f"{instruction} {question} {closing}" for question in questions]
+    items = frame(spark, enumerate(texts + [texts[7]] * 30), ITEMS)
+    last_words = " ".join(questions[9].split()[-3:])
+    passages = [instruction, closing, texts[7], f"{last_words} {closing}", questions[5]]
+    documents = frame(spark, enumerate(f"{prose(random, 9)} {own} end" for own in passages))
+
+    found, paired = (
+        records(with_contamination(documents, benchmark_leaks(documents, items, **how)), "doc_id")
+        for how in ({}, {"common_items": 1_000})
+    )
+    assert [row.pop("item_ids") for row in found] == [[0], [], [0, 7], [9], [5]]
+    assert [len(row.pop("item_ids")) for row in paired] == [60, 0, 60, 1, 1]
+    for figure in ("contaminated", "matched_words", "coverage"):
+        assert [row[figure] for row in found] == [row[figure] for row in paired]
+    holders = BenchmarkIndex.of(items, 8, 32).probes.groupBy("window_hash").count()
+    assert holders.agg(F.max("count")).first()[0] < 4
+
+
+def test_a_benchmark_too_large_to_broadcast_leaves_clean_windows_unshuffled(spark, folder):
+    random = Random(4)
+    texts = [prose(random, 1_000) for _ in range(20)]
+    items = frame(spark, [(1, ORIGINAL)], ITEMS)
+    with task_metrics(spark, folder) as tasks:
+        documents = frame(spark, enumerate([*texts, ORIGINAL]))
+        leaks = benchmark_leaks(documents, items, broadcast_bytes=0).collect()
+    assert [row.doc_id for row in leaks] == [20]
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 1_000
+
+
+def test_a_bloom_filter_loses_no_member_and_passes_few_others(spark):
+    rows = spark.range(100_000).select("id", F.xxhash64("id").alias("hash"))
+    passed = likely_members(rows, rows.where("id < 5000"), "hash", cells=1_024)
+    assert passed.where("id < 5000").count() == 5_000
+    assert passed.where("id >= 5000").count() < 0.015 * 95_000
