@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.filters import is_one_of
 from barloom.functions.windows import HISTORY
+from barloom.plans.joins import matching
 from barloom.plans.sizing import window_tasks
 from barloom.schemas import BAR_KEY, BAR_NUMBERS, BAR_TAGS, require_columns
 
@@ -31,6 +32,7 @@ def distinct_bars(
     tags: Sequence[str] = BAR_TAGS,
     keep: Column | None = None,
     partitions: int | None = None,
+    symbols: DataFrame | None = None,
 ) -> DataFrame:
     """One row per symbol and date that passes ``keep``, with the numbers and the chosen ``tags``.
 
@@ -39,17 +41,20 @@ def distinct_bars(
     than a calendar can explain. Their repeats are merged ahead of time, spread over all tasks.
     The same count decides the number of ``partitions`` unless it is given.
 
-    Asking for fewer tags keeps their text out of the scan and the shuffle.
+    Asking for fewer tags keeps their text out of the scan and the shuffle. Given a table of
+    ``symbols``, only theirs are kept; that join runs once, and after the repeats are merged.
     """
     bars = _bar_columns(raw, tags)
     if keep is not None:
         bars = bars.where(keep)
-    hot, size = _count_by_symbol(raw)
+    hot, size = _count_by_symbol(raw, symbols)
     if len(hot) > MAX_HOT_SYMBOLS:
         bars = _merge_repeats(bars, tags)
     elif hot:
         is_hot = is_one_of("symbol", hot)
         bars = bars.where(~is_hot).union(_merge_repeats(bars.where(is_hot), tags))
+    if symbols is not None:
+        bars = matching(bars, symbols, has_hot_keys=False)
     if tasks := partitions or window_tasks(raw.sparkSession, size):
         bars = bars.repartition(tasks, "symbol")
     is_repeat = F.col("trade_date").eqNullSafe(HISTORY.lag("trade_date"))
@@ -77,6 +82,12 @@ def clean_bars(
     return with_session_measures(distinct_bars(raw, tags, is_usable(), partitions))
 
 
+def clean_bars_of(raw: DataFrame, symbols: DataFrame, tags: Sequence[str] = BAR_TAGS) -> DataFrame:
+    """:func:`clean_bars` for the symbols that a table names, however many those are."""
+    chosen = symbols.select("symbol").distinct()
+    return with_session_measures(distinct_bars(raw, tags, is_usable(), symbols=chosen))
+
+
 def clean_excerpt(excerpt: DataFrame, tags: Sequence[str] = BAR_TAGS) -> DataFrame:
     """:func:`clean_bars` for a few dates or symbols out of a large table.
 
@@ -107,15 +118,16 @@ def _merge_repeats(bars: DataFrame, tags: Sequence[str]) -> DataFrame:
     return bars.dropDuplicates([*BAR_KEY, *tags])
 
 
-def _count_by_symbol(raw: DataFrame) -> tuple[list[str], int]:
+def _count_by_symbol(raw: DataFrame, symbols: DataFrame | None = None) -> tuple[list[str], int]:
     """The hot symbols, and about how many rows are left once their repeats are merged."""
+    counts = raw.groupBy("symbol").count()
+    if symbols is not None:
+        counts = counts.join(symbols, "symbol", "left_semi")
     rows = F.col("count")
     # Every symbol counts in the null group, which sorts first, and a hot one in its own too.
     memberships = F.expr(f"if(count > {HOT_SYMBOL_ROWS}, array(null, symbol), array(null))")
     groups = (
-        raw.groupBy("symbol")
-        .count()
-        .withColumn("hot", F.explode(memberships))
+        counts.withColumn("hot", F.explode(memberships))
         .groupBy("hot")
         .agg(F.sum(F.least(rows, F.lit(HOT_SYMBOL_ROWS))).alias("left"))
         .orderBy("hot")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.signals import SIGNAL_COLUMNS
 from barloom.functions.windows import Series
-from barloom.operators.cleaning import clean_bars, clean_excerpt, is_usable, usable_bars
+from barloom.operators.cleaning import clean_bars_of, clean_excerpt, is_usable, usable_bars
 from barloom.operators.indicators import with_indicators
 from barloom.operators.revisions import newest_versions
 from barloom.operators.splits import with_split_factor
@@ -60,7 +60,7 @@ def split_distorted_signals(
     To the indicators a two-for-one split looks like a crash, and it stays in the averages for
     weeks.
     """
-    bars = clean_bars(matching(raw, splits.select("symbol").distinct()), tags=())
+    bars = clean_bars_of(raw, splits, tags=())
     factor = F.when(F.col("view") == _ADJUSTED, F.col("split_factor")).otherwise(1.0)
     both = (
         with_split_factor(bars, splits)

@@ -19,13 +19,13 @@ _MAX_HOT_KEYS = 10_000
 _MAX_LANES = 4_096
 
 
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def matching(rows: DataFrame, keys: DataFrame, *, has_hot_keys: bool = True) -> DataFrame:
     """The rows that agree with some row of ``keys`` on all of its columns.
 
     The keys are computed first and measured. A short list of texts becomes a filter that the file
     scan applies. Other small keys are broadcast, so that ``rows`` is filtered where it is read.
     Larger ones go through a :func:`salted_join`, in which the first column of ``rows`` that is no
-    key, such as the date of a bar, spreads the hot keys.
+    key, such as the date of a bar, spreads the hot keys. Rows known to have none join plainly.
     """
     texts = [name for name, kind in keys.dtypes if kind == "string"]
     text_bytes = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
@@ -37,6 +37,8 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
         return rows.where(is_one_of(texts[0], (key for (key,) in keys.dropna().collect())))
     if size["bytes"] <= BROADCAST_BYTES:
         return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(*rows.columns)
+    if not has_hot_keys:
+        return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
     spread_by = next((name for name in rows.columns if name not in keys.columns), keys.columns[0])
     found = salted_join(
         rows, keys, keys.columns, spread_by=spread_by, how="left_semi", rows_per_lane=ROWS_PER_LANE

@@ -4,8 +4,10 @@ import pytest
 
 from barloom.datasets import PORTFOLIO
 from barloom.jobs.analysis import run_for_symbols
+from barloom.operators.cleaning import clean_bars_of
 from barloom.operators.reconciliation import against_provider
 from barloom.operators.signal_changes import restated_signals, split_distorted_signals
+from barloom.sinks.parquet import write_parquet
 from tests.builders import (
     answer_body,
     bar,
@@ -46,14 +48,29 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_the_hot_symbol_is_spread_over_tasks(uncoalesced, folder, monkeypatch, name):
+@pytest.fixture(autouse=True)
+def small_limits(monkeypatch):
     for limit in ("BROADCAST_BYTES", "_FILTER_BYTES"):
         monkeypatch.setattr(f"barloom.plans.joins.{limit}", 0)
     monkeypatch.setattr("barloom.plans.joins.ROWS_PER_LANE", 150)
     monkeypatch.setattr("barloom.operators.cleaning.HOT_SYMBOL_ROWS", 150)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_the_hot_symbol_is_spread_over_tasks(uncoalesced, folder, name):
     with task_metrics(uncoalesced, folder) as tasks:
         result = JOBS[name](lambda table: frame(uncoalesced, table, TABLES[table]), folder)
         assert_same_rows(result, stated(name, **TABLES))
     largest = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
     assert len(TABLES["raw_bars"]) / 8 <= largest < 0.75 * len(HOT_ROWS)
+
+
+def test_picking_and_cleaning_shuffle_fewer_rows_than_the_table_has(uncoalesced, folder):
+    rows = TABLES["raw_bars"]
+    raw = write_parquet(frame(uncoalesced, "raw_bars", rows), f"{folder}/raw")
+    symbols = frame(uncoalesced, "symbol_universe", TABLES["symbol_universe"])
+    chosen = [row for row in rows if row["symbol"] in SYMBOLS[:5]]
+    with task_metrics(uncoalesced, folder) as tasks:
+        assert_same_rows(clean_bars_of(raw, symbols), stated("clean_bars", raw_bars=chosen))
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert shuffled < len(rows)
