@@ -10,7 +10,9 @@ import numpy as np
 from barloom.llm.training import sigmoid
 
 _BINS = 32
-_LEAF_PENALTY = 1.0
+_LEAF_PENALTY = 5.0
+# Rows that are confidently wrong have almost no curvature, so a full Newton step would overshoot.
+_LONGEST_STEP = 3.0
 
 
 @dataclass(frozen=True)
@@ -29,36 +31,41 @@ class BoostedTrees:
         *,
         trees: int = 100,
         depth: int = 6,
-        rate: float = 0.25,
+        rate: float = 0.4,
         rows_per_tree: int = 6_000,
         seed: int = 0,
     ) -> "BoostedTrees":
         """Take Newton steps on the logistic loss, with splits chosen from histograms.
 
-        Each tree sees about ``rows_per_tree`` rows, drawn by their error and weighted to make up
-        for it.
+        A tree's splits come from about ``rows_per_tree`` rows, drawn by their error and weighted to
+        make up for it. Its leaves are then set from all rows.
         """
         random = np.random.default_rng(seed)
         levels = np.arange(1, _BINS) / _BINS
         edges = np.array([_edges(column, levels) for column in rows.T])
-        binned = np.array([np.searchsorted(*pair) for pair in zip(edges, rows.T)], np.uint8).T
+        binned = np.array([np.searchsorted(*pair) for pair in zip(edges, rows.T)], np.uint8)
+        binned = np.ascontiguousarray(binned.T)
         margins, grown = np.zeros(len(rows)), []
         for _ in range(trees):
             fitted = sigmoid(margins)
-            errors = fitted - labels
+            errors, curvatures = fitted - labels, fitted * (1 - fitted)
             chances = np.minimum(1, rows_per_tree * np.abs(errors) / (np.abs(errors).sum() + 1e-12))
             drawn = np.flatnonzero(random.random(len(rows)) < chances)
-            gradients = errors[drawn] / chances[drawn]
-            curvatures = (fitted * (1 - fitted))[drawn] / chances[drawn]
-            features, bins, leaves = _grow(binned[drawn], gradients, curvatures, depth)
-            grown.append((features, edges[features, bins], rate * leaves))
-            margins += _descend(rows, *grown[-1])
+            weighted = (values[drawn] / chances[drawn] for values in (errors, curvatures))
+            features, bins = _grow(binned[drawn], *weighted, depth)
+            thresholds = edges[features, bins]
+            reached = _descend(rows, features, thresholds)
+            error = np.bincount(reached, errors, len(bins))
+            curvature = np.bincount(reached, curvatures, len(bins))
+            steps = np.clip(-error / (curvature + _LEAF_PENALTY), -_LONGEST_STEP, _LONGEST_STEP)
+            grown.append((features, thresholds, rate * steps))
+            margins += rate * steps[reached]
         return cls(*map(np.array, zip(*grown, strict=True)))
 
     def margins(self, rows: np.ndarray) -> np.ndarray:
         """The log-odds of label 1."""
         trees = zip(self.features, self.thresholds, self.leaves, strict=True)
-        return sum(_descend(rows, *tree) for tree in trees)
+        return sum(leaves.take(_descend(rows, *splits)) for *splits, leaves in trees)
 
 
 def _edges(column: np.ndarray, levels: np.ndarray) -> np.ndarray:
@@ -87,15 +94,13 @@ def _grow(binned: np.ndarray, gradients: np.ndarray, curvatures: np.ndarray, dep
         feature, bin_ = np.divmod(gain.reshape(size, -1).argmax(axis=1), _BINS)
         features[size : 2 * size], bins[size : 2 * size] = feature, bin_
         nodes = 2 * nodes + (binned[np.arange(count), feature[nodes]] > bin_[nodes])
-    gradient, curvature = (np.bincount(nodes, own, 1 << depth) for own in (gradients, curvatures))
-    return features, bins, -gradient / (curvature + _LEAF_PENALTY)
+    return features, bins
 
 
-def _descend(
-    rows: np.ndarray, features: np.ndarray, thresholds: np.ndarray, leaves: np.ndarray
-) -> np.ndarray:
+def _descend(rows: np.ndarray, features: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """The number of the leaf that each row reaches."""
     row_starts = np.arange(len(rows)) * rows.shape[1]
     nodes = np.ones(len(rows), np.intp)
-    for _ in range(len(leaves).bit_length() - 1):
+    for _ in range(len(features).bit_length() - 1):
         nodes += nodes + (rows.take(row_starts + features.take(nodes)) > thresholds.take(nodes))
-    return leaves.take(nodes - len(leaves))
+    return nodes - len(features)

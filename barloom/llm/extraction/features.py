@@ -14,7 +14,7 @@ from barloom.llm.extraction.markup import CONTENT, GROUP_OF, HINT_WORDS, INLINE
 def node_features(forest: Forest) -> np.ndarray:
     """A matrix with one row per node."""
     subtrees = _Subtrees(forest)
-    kinds = (_density, _attributes, _place, _landmarks, _siblings)
+    kinds = (_density, _attributes, _place, _landmarks, _prose, _siblings)
     columns = [column for kind in kinds for column in kind(forest, subtrees)]
     return np.array(columns, np.float32).T.copy()
 
@@ -94,6 +94,32 @@ def _landmarks(forest: Forest, subtrees: _Subtrees) -> Iterator[np.ndarray]:
     yield subtrees.page_share[holder]
 
 
+def _prose(forest: Forest, subtrees: _Subtrees) -> Iterator[np.ndarray]:
+    """How a node stands to the element that gathers most of the page's running text.
+
+    A text counts for the three elements above it, by the root of its length outside links. That is
+    done twice: for all texts, and for those without a hint against them.
+    """
+    lengths = np.sqrt(np.maximum(forest.chars - forest.link_chars, 0))
+    for weights in (lengths, lengths * (forest.suspect <= forest.article)):
+        credit, above = np.zeros(len(weights)), forest.parent
+        for share in (0.8, 1, 0.4):
+            credit += share * np.bincount(above, weights, len(weights))
+            above = forest.parent[above]
+        most = np.ones(len(credit))
+        np.maximum.at(most, forest.root, credit)
+        credit /= most[forest.root]
+        yield credit
+        yield forest.subtree_sums(credit == 1)
+        above = forest.parent
+        for _ in range(int(forest.depth.max()).bit_length()):
+            credit, above = np.maximum(credit, credit[above]), above[above]
+        yield credit
+    for tag in ("h2", "button"):
+        held = forest.subtree_sums(subtrees.is_text & (forest.group == GROUP_OF[tag]))
+        yield from (held, held[forest.parent[forest.parent]])
+
+
 def _siblings(forest: Forest, subtrees: _Subtrees) -> Iterator[np.ndarray]:
     """A text stands alone in most blocks, so it takes the figures of its block."""
     nodes = np.arange(len(forest.parent))

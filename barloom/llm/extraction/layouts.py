@@ -17,6 +17,14 @@ _SEMANTIC_TAGS = {
     "sidebar": "aside",
     "form": "form",
 }
+# The ways in which pages mark a paragraph, and how often each is drawn.
+_PARAGRAPH_FORMS = {
+    "<p>{}</p>": 16,
+    "<div>{}</div>": 2,
+    "{}<br>": 2,
+    "<div><p>{}</p></div>": 1,
+    "<section><div><p>{}</p></div></section>": 1,
+}
 
 
 def composed_pages(count: int, seed: int = 0) -> list[tuple[str, str]]:
@@ -34,7 +42,9 @@ class _Composer:
         self._style = random.choices(("semantic", "named", "bare"), (4, 4, 2))[0]
         # The share of parts that go without any hint. Within the article, none do.
         self._unnamed = 0
-        self._paragraph_form = random.choice(["<p>{}</p>"] * 8 + ["<div>{}</div>", "{}<br>"])
+        self._marks_content = self._chance(0.8)
+        self._links_in_prose = random.choice((0, 1, 1, 1, 1, 8))
+        self._paragraph_form = random.choices(list(_PARAGRAPH_FORMS), _PARAGRAPH_FORMS.values())[0]
 
     def page(self) -> str:
         middle = self._article()
@@ -43,15 +53,21 @@ class _Composer:
         middle += self._some(0.05, self._sentence)
         if self._chance(0.4):
             middle = self._part("content", self._some(0.3, self._menu) + middle, tag="main")
-        columns = [middle, self._some(0.5, self._sidebar)]
-        middle = "".join(columns[:: self._random.choice((1, 1, -1))])
-        if self._chance(0.3):
-            names = ("row", "row", "has-sidebar", "content-sidebar-wrap")
+        in_table = self._chance(0.12)
+        columns = [middle, self._some(0.5, self._sidebar) or (self._links() if in_table else "")]
+        middle = ("<td>" if in_table else "").join(columns[:: self._random.choice((1, 1, -1))])
+        if not in_table and self._chance(0.3):
+            names = ("row", "row", "sidebar-right", "content-sidebar-wrap")
             middle = f'<div class="{self._random.choice(names)}">{middle}</div>'
         top = self._some(0.5, self._header, self._menu, self._advert, self._notice)
         bottom = self._some(0.2, self._form, self._advert, self._comments)
         bottom += self._some(0.85, self._footer) + self._some(0.1, self._notice)
         body = top + middle + bottom
+        if in_table and self._chance(0.5):
+            body = f"{top}<table><tr><td>{middle}</table>{bottom}"
+        elif in_table:
+            rows = (top or self._text(_OTHER, 20, 0.5), middle, bottom or self._sentence())
+            body = f"<table>{''.join(f'<tr><td>{row}</tr>' for row in rows)}</table>"
         for _ in range(self._random.choice((0, 0, 0, 1, 1, 3))):
             body = f"<div>{body}</div>"
         return f"<form>{body}</form>" if self._chance(0.04) else body
@@ -63,18 +79,26 @@ class _Composer:
             if self._style != "bare":
                 inserts = (self._advert, self._links_box, self._form, self._notice)
                 blocks.append(self._some(0.025, *inserts))
-        body = "".join(blocks)
+        cut = self._random.randint(1, len(blocks)) if self._chance(0.08) else len(blocks)
+        body, rest = "".join(blocks[:cut]), "".join(blocks[cut:])
+        if self._style == "bare" or not self._marks_content:
+            body, rest = body + rest, ""
+        rest = rest and self._some(0.7, self._advert) + self._part("content", rest)
         if self._chance(0.3):
             body = self._part("content", body) if self._chance(0.6) else f"<div>{body}</div>"
         tag = self._random.choice(("h1", "h1", "h1", "h1", "h2"))
-        headline = f"<{tag}>{self._text(_ARTICLE, 40, 0.9)}</{tag}>" if self._chance(0.9) else ""
+        title = self._text(_ARTICLE, 40, 0.9)
+        title = f"<a>{title}</a>" if self._chance(0.15) else title
+        headline = f"<{tag}>{title}</{tag}>" if self._chance(0.82) else ""
         if self._chance(0.05):
-            return headline + body
+            return headline + body + rest
         if self._style != "bare":
             headline += self._some(0.15, self._byline)
-            headline = self._part("header", headline) if self._chance(0.2) else headline
+            if self._chance(0.25):
+                headline = self._part("header", headline, also="content", also_chance=0.5)
             body += self._some(0.12, self._byline, self._links_box, self._footer, self._comments)
-        return self._part("content", headline + body, tag="article")
+        stray = self._random.choice(("social", "comments", "sidebar"))
+        return self._part("content", headline + body, tag="article", also=stray) + rest
 
     def _article_block(self) -> str:
         def short() -> str:
@@ -99,8 +123,8 @@ class _Composer:
 
     def _paragraph(self, letter: str) -> str:
         text = self._text(letter, 200 if self._chance(0.8) else 15)
-        if self._chance(0.2):
-            text += f" <a>{self._text(letter, 15)}</a> {self._text(letter, 50)}"
+        for _ in range(sum(self._chance(0.3) for _ in range(self._links_in_prose))):
+            text += f" <a>{self._text(letter, 15)}</a> {self._text(letter, 25)}"
         return self._paragraph_form.format(f"<b>{text}</b>" if self._chance(0.15) else text)
 
     def _header(self) -> str:
@@ -180,16 +204,24 @@ class _Composer:
             return self._sentence()
         return "".join(self._paragraph(_OTHER) for _ in range(self._random.randint(1, 3)))
 
-    def _part(self, kind: str | None, inner: str, tag: str | None = None) -> str:
-        if kind != "content" and self._chance(self._unnamed):
+    def _part(
+        self,
+        kind: str | None,
+        inner: str,
+        tag: str | None = None,
+        also: str = "content",
+        also_chance: float = 0.08,
+    ) -> str:
+        """Wrap a part in the page's style. Its class may ``also`` hint at a second kind."""
+        is_marked = self._marks_content if kind == "content" else not self._chance(self._unnamed)
+        if not is_marked:
             return f"<div>{inner}</div>"
         tag = tag or _SEMANTIC_TAGS.get(kind)
         semantic = self._style == "semantic" and tag is not None and self._chance(0.9)
         tag = tag if semantic else self._random.choice(("div", "div", "section"))
-        naming = {"bare": 0, "named": 0.8 if kind == "content" else 1, "semantic": 1}[self._style]
-        if kind and self._chance(0.3 if semantic else naming):
-            names = self._random.choice(HINT_WORDS[kind].split())
-            names += " content" if self._chance(0.08) else ""
+        if kind and self._style != "bare" and self._chance(0.4 if semantic else 1):
+            kinds = (kind, also) if self._chance(also_chance) else (kind,)
+            names = " ".join(self._random.choice(HINT_WORDS[own].split()) for own in kinds)
             return f'<{tag} class="{names}">{inner}</{tag}>'
         return f"<{tag}>{inner}</{tag}>"
 

@@ -13,16 +13,17 @@ from barloom.llm.extraction.boosting import BoostedTrees
 from barloom.llm.extraction.dom import Forest
 from barloom.llm.extraction.features import node_features
 from barloom.llm.extraction.layouts import composed_pages
+from barloom.llm.training import sigmoid
 
 
 @dataclass(frozen=True)
 class Extractor:
-    """Trees that give the log-odds that a node holds some of its page's main text."""
+    """Trees that give the log-odds that a node holds main text, given that its parent does."""
 
     trees: BoostedTrees
 
     @classmethod
-    def fit(cls, labelled: Sequence[tuple[str, str]] = (), *, composed: int = 2_000) -> "Extractor":
+    def fit(cls, labelled: Sequence[tuple[str, str]] = (), *, composed: int = 3_000) -> "Extractor":
         """Train on pairs of a page and its main text, and on so many pages in common layouts."""
         pages, main_texts = zip(*labelled, *composed_pages(composed), strict=True)
         forest = Forest(pages)
@@ -30,7 +31,8 @@ class Extractor:
         texts = zip(forest.texts, forest.root.tolist(), strict=True)
         is_main = [bool(text) and " ".join(text.split()) in wanted[root] for text, root in texts]
         labels = forest.subtree_sums(np.array(is_main)) > 0
-        return cls(BoostedTrees.fit(node_features(forest), labels))
+        in_question = labels[forest.parent] | (forest.depth == 0)
+        return cls(BoostedTrees.fit(node_features(forest)[in_question], labels[in_question]))
 
     def main_texts(self, pages: Sequence[str | None]) -> list[str]:
         """The main text of each page of a block."""
@@ -40,20 +42,16 @@ class Extractor:
 
 
 def decode(parents: np.ndarray, depths: np.ndarray, margins: np.ndarray) -> np.ndarray:
-    """The likeliest choice of nodes in which no node is kept under one that is dropped.
+    """The choice of nodes with the fewest expected errors.
 
-    Going up, each node learns the most that keeping it can gain. Going down, it is kept if that is
-    positive and its parent is kept.
+    A node's chance is the product of the trees' chances from the root down to it. That never rises
+    on the way, so no node is kept under one that is dropped, however many descendants that has.
     """
     order = np.argsort(depths, kind="stable")
-    levels = [order[level] for level in runs(depths[order])][1:]
-    gains = margins.astype(float)
-    for nodes in reversed(levels):
-        np.add.at(gains, parents[nodes], np.maximum(gains[nodes], 0))
-    kept = gains > 0
-    for nodes in levels:
-        kept[nodes] &= kept[parents[nodes]]
-    return kept
+    chances = sigmoid(margins)
+    for level in list(runs(depths[order]))[1:]:
+        chances[order[level]] *= chances[parents[order[level]]]
+    return chances > 0.5
 
 
 def with_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:

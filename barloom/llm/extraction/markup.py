@@ -48,6 +48,8 @@ _UNSEEN_TAGS = frozenset("audio canvas datalist object svg template video".split
 _NAMING_ATTRIBUTES = frozenset(("class", "id", "role", "itemprop", "aria-label"))
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Class names that say what an element has or is about, not what it is.
+_QUALIFIER = re.compile(r"(?<![\w-])(?:has|with|without|no|tag|category)[-_][\w-]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -57,7 +59,7 @@ def hints_of(tag: str, attributes: str) -> int:
     for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         name = name.lower()
         if name in _NAMING_ATTRIBUTES:
-            for part in _NAME_PART.findall(value):
+            for part in _NAME_PART.findall(_QUALIFIER.sub("", value)):
                 hints |= _HINT_OF.get(part.lower(), 0)
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
             hints |= UNSEEN

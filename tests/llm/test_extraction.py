@@ -9,6 +9,7 @@ from barloom.llm.extraction.boosting import BoostedTrees
 from barloom.llm.extraction.dom import Forest
 from barloom.llm.extraction.layouts import composed_pages
 from barloom.llm.extraction.main_text import Extractor, decode, with_main_text
+from barloom.llm.training import sigmoid
 from tests.compare import records
 from tests.llm.corpus import frame, with_clashes
 
@@ -39,6 +40,13 @@ LAYOUTS = {
         <div><p>{CHATTER}</p></div><article>{STORY}</article><div><b>Kim</b><p>{CHATTER}</div>""",
     "no paragraph tags": f"""<nav>{LINKS}</nav><article><h1>Harbour opens</h1><div>{FIRST}</div>
         <div>Yes.</div><h2>Boats</h2>{SECOND}</article>""",
+    "blog": f"""<nav>{LINKS}</nav><article class="post has-comments author-kim tag-social">
+        <header class="entry-header"><h1><a href=/harbour>Harbour opens</a></h1></header>
+        <div class="entry-content"><p>{FIRST}<p>Yes.<h2>Boats</h2><p>{SECOND}</div></article>""",
+    "in two parts": f"""<nav>{LINKS}</nav><div class="story"><h1>Harbour opens</h1><p>{FIRST}</div>
+        <div class="ad">Buy a boat.</div><div class="story"><p>Yes.<h2>Boats</h2><p>{SECOND}""",
+    "endless thread": f"""<article>{STORY}</article>
+        <div id="comments">{f'<div><b>Kim</b><p>{CHATTER}</p></div>' * 2_000}</div>""",
     "alone": STORY,
     "unwrapped": f"<nav>{LINKS}</nav>{STORY}<footer>Coast Post</footer>",
 }
@@ -81,9 +89,12 @@ def test_decoding_finds_the_best_choice_without_contradictions(seed):
     for node in range(1, 9):
         parents.append(int(random.integers(node)))
         depths.append(depths[parents[-1]] + 1)
-    margins = random.normal(size=9)
-    choices = map(np.array, product([False, True], repeat=9))
-    best = max((kept for kept in choices if (kept <= kept[parents]).all()), key=margins.__matmul__)
+    margins = random.normal(1, 2, size=9)
+    choices = np.array(list(product([False, True], repeat=9)))
+    choices = choices[(choices <= choices[:, parents]).all(axis=1)]
+    decided = choices[:, parents] | (np.array(depths) == 0)
+    chances = np.where(decided, sigmoid(np.where(choices, margins, -margins)), 1).prod(axis=1)
+    best = min(choices, key=lambda kept: chances @ (choices != kept).sum(axis=1))
     assert decode(np.array(parents), np.array(depths), margins).tolist() == best.tolist()
 
 
