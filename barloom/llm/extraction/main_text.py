@@ -62,7 +62,8 @@ def with_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
 
     A page that is null, empty or has no article gives an empty text. Broken markup is read as far
     as it goes, and pages of any length or depth are read whole. Every row is treated on its own,
-    repeated or not. An empty table stays empty.
+    repeated or not. An empty table stays empty. Other columns are kept, unless a result takes their
+    name.
     """
 
     def extract(html: pa.Array) -> dict[str, pa.Array]:

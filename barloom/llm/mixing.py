@@ -87,7 +87,8 @@ def with_copies(documents: DataFrame, plan: DataFrame, key: Sequence[str] = _DRA
     That is the whole part of the rate, plus one with a probability equal to its fraction. The draw
     is a hash of the source's seed and the ``key`` columns of the plan, which may be null. So reruns
     and retried tasks agree, and repeated rows draw alike. A long text is never cut. A source that
-    the plan lacks gets no copies.
+    the plan lacks gets no copies. An empty table stays empty. Other columns are kept, unless a
+    result takes their name.
     """
     packed = documents.select("source", F.xxhash64(*key), F.struct("*"))
     rated = _with_plan(packed.toDF("source", "hash", "document"), plan)

@@ -42,7 +42,7 @@ def duplicate_classes(
     Texts that are null or have no words have no shingles and no links; long ones are compared
     whole. Repeated rows count once. If an id names several texts, each is compared, and their
     classes may merge. A row without an id has no links and no class, and is kept. An empty table
-    stays empty.
+    stays empty. Other columns are ignored, whatever their names.
     """
     texts = keyed(documents, "text")
     schema = "doc_id long, text_hash long, n_shingles long, set_hash binary, bands array<long>"

@@ -80,6 +80,7 @@ def with_quality_score(
 
     Null and empty texts average to the zero vector and get the score of the bias. Long texts are
     read whole. Every row is scored by its text alone, repeated or not. An empty table stays empty.
+    Other columns are kept, unless a result takes their name.
     """
     # Averaging and the output layer commute, so tasks need two numbers per bucket, not a vector.
     bucket_logits, bias = np.ascontiguousarray((model.embeddings @ model.output).T), model.bias

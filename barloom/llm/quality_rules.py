@@ -43,7 +43,8 @@ def with_quality_verdict(
     the model's probability reaches the threshold. Nothing is shuffled.
 
     A null text is an empty one: its counts are 0 and it fails. Long texts are read whole. Every row
-    is judged by its text alone, repeated or not. An empty table stays empty.
+    is judged by its text alone, repeated or not. An empty table stays empty. Other columns are
+    kept, unless a result takes their name.
     """
 
     def measure(texts: pa.Array) -> dict[str, np.ndarray]:

@@ -44,7 +44,8 @@ def with_shards(
     A null or empty text has size 1, and a long one is never split. Nulls are valid key values.
     Copies under different ids scatter. Rows with one key lie next to each other, unless they are so
     many that they crowd their slot: then they are numbered, and scatter too. An empty table stays
-    empty, and its map deals the slots in turn.
+    empty, and its map deals the slots in turn. Other columns are kept, unless a result takes their
+    name.
     """
     history = SlotMapHistory(records.sparkSession, map_folder)
     stored = history.read()

@@ -38,7 +38,8 @@ def with_repeats_removed(
 
     A null text is an empty one. Texts shorter than a window stay whole, and long ones are searched
     whole. Rows with one id remove nothing from each other, so repeated rows get the same result. A
-    row without an id neither loses words nor takes any. An empty table stays empty.
+    row without an id neither loses words nor takes any. An empty table stays empty. Other columns
+    are kept, unless a result takes their name.
     """
     texts = keyed(documents, "text").where(F.col("doc_id").isNotNull())
     with workspace(documents.sparkSession) as store:
