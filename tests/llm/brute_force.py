@@ -22,7 +22,7 @@ _BASE_SECRETS = {
 
 def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, shortest) in _BASE_SECRETS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
