@@ -38,13 +38,15 @@ def portfolio_gains(members: DataFrame) -> DataFrame:
     """Per portfolio, its total ``exposure`` and its ``gains``: the sum of exposure times returns.
 
     Vectors are summed a slice to a row and a session to a column. Spark combines such sums before
-    the shuffle, so a portfolio may have any number of members.
+    the shuffle, so a portfolio may have any number of members. An unknown exposure counts as 0, so
+    every portfolio has a gain for every session.
     """
     starts = F.expr(f"sequence(0, size(returns) - 1, {_SLICE_SESSIONS})")
     sums = (f"sum(exposure * get(returns, start + {offset}))" for offset in range(_SLICE_SESSIONS))
     slices = F.sort_array(F.collect_list(F.struct("start", "sums")))
     return (
-        members.withColumn("start", F.explode(starts))
+        members.withColumn("exposure", F.coalesce("exposure", F.lit(0.0)))
+        .withColumn("start", F.explode(starts))
         .groupBy("portfolio_id", "start")
         .agg(F.sum("exposure").alias("exposure"), F.expr(f"array({', '.join(sums)}) as sums"))
         .groupBy("portfolio_id")

@@ -72,6 +72,16 @@ def test_risk_contributions_of_all_positions_equal_those_from_the_covariance_mat
     assert (unpriced, flat) == ((1, "UNPRICED", None, None), (2, "D", 0.0, None))
 
 
+def test_a_portfolio_without_any_price_has_null_risk_contributions(spark):
+    raw = raw_bars(spark, with_returns("A", [0.1, -0.1, 0.0]))
+    held = holdings(spark, lots({1: ["A"], 2: ["UNPRICED", "UNTRADED"]}))
+    exposures = clients.exposures(held, usable_bars(raw))
+    parts = risk_contributions(exposures, recent_return_vectors(raw, min_moves=0))
+    priced, *unpriced = values(parts)
+    assert priced == pytest.approx((1, "A", 100.0, 10 * np.sqrt(252), 1.0))
+    assert unpriced == [(2, "UNPRICED", None, None, None), (2, "UNTRADED", None, None, None)]
+
+
 def test_purchases_are_no_growth_and_buy_the_benchmark_at_that_day(spark):
     rows = history("A", [10.0, 20.0, None, 30.0]) + history("B", [5.0, 10.0], session(2))
     bars = clean_bars(raw_bars(spark, rows + history("INDEX", [2.0, 4.0, 8.0], session(1))))
