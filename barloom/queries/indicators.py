@@ -9,11 +9,15 @@ from barloom.operators.extra_indicators import on_balance_volume, price_bands, t
 from barloom.operators.indicators import with_indicators
 from barloom.queries.inputs import read_adjusted, read_bars, read_raw, read_technical
 from barloom.schemas import BAR_KEY
-from barloom.settings import IndicatorSettings
+from barloom.settings import BoundedIndicator, IndicatorSettings
 from barloom.sources.tables import read_table
 from barloom.storage import new_work_folder
 
-CHART_INDICATORS = (price_bands, true_range, on_balance_volume)
+CHART_INDICATORS = (
+    BoundedIndicator(price_bands, lookback=19),
+    BoundedIndicator(true_range, lookback=14),
+    BoundedIndicator(on_balance_volume, lookback=1, totals=("on_balance_volume",)),
+)
 CHART_COLUMNS = ("band_upper", "band_lower", "true_range", "avg_true_range_14", "on_balance_volume")
 LONG_TERM = IndicatorSettings(
     short_period=10,
