@@ -23,7 +23,8 @@ _LATEST_ROWS = 5
 
 def technical_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every clean bar with moving averages, momentum, volatility, RSI and signals."""
-    return _publish_csv(TECHNICAL, read_technical(spark, data_dir, *BAR_TAGS))
+    expected_bars = read_raw(spark, data_dir).count()
+    return _publish_csv(TECHNICAL, read_technical(spark, data_dir, *BAR_TAGS), expected_bars)
 
 
 def portfolio_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +126,9 @@ def top_performers_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_performers(read_risk(spark, data_dir))
 
 
-def _publish_csv(dataset: Dataset, rows: DataFrame) -> DataFrame:
-    return CsvFolder(new_work_folder(rows.sparkSession, "dashboard")).publish(dataset, rows)
+def _publish_csv(dataset: Dataset, rows: DataFrame, expected_bars: int | None = None) -> DataFrame:
+    folder = new_work_folder(rows.sparkSession, "dashboard")
+    return CsvFolder(folder, expected_bars).publish(dataset, rows)
 
 
 def _new_warehouse(spark: SparkSession, buckets: int | None = None) -> Warehouse:

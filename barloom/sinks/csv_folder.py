@@ -18,10 +18,11 @@ COMPRESSION_SETTING = "spark.barloom.csv.compression"
 
 # A file whose fields may span lines is read by a single task, so files of bars are kept short.
 _BARS_PER_FILE = 500_000
-# So much Parquet of raw bars makes over a gigabyte of technical CSV.
+# So many bars make over a gigabyte of technical CSV, and so does so much Parquet of raw bars.
+_PLAIN_BARS = 3_000_000
 _PLAIN_SOURCE_BYTES = 50_000_000
-# Nearly twice as fast as the usual level, for files that are 6% larger.
-_GZIP_LEVEL = {"zlib.compress.level": "FOUR"}
+# Skipping short chance matches among digits is both faster and smaller than the usual level.
+_GZIP_OPTIONS = {"zlib.compress.level": "FOUR", "zlib.compress.strategy": "FILTERED"}
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _WRITE_OPTIONS = _DIALECT | {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -45,7 +46,7 @@ def write_csv(
 
     Each task starts a new file every ``file_rows`` rows, or never if that is 0.
     """
-    writer = rows.write.options(**_WRITE_OPTIONS, **_GZIP_LEVEL, maxRecordsPerFile=file_rows)
+    writer = rows.write.options(**_WRITE_OPTIONS, **_GZIP_OPTIONS, maxRecordsPerFile=file_rows)
     writer.csv(path, mode="overwrite", compression=compression)
     return read_csv(rows.sparkSession, path, rows.schema)
 
@@ -73,11 +74,13 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
 class CsvFolder:
     """Publishes each dataset as a subfolder: summaries as one file, bar-level data as many.
 
-    Bar-level data made from over 50 MB of files is gzipped. To have one form at any size, set
-    ``spark.barloom.csv.compression`` to ``gzip`` or ``none``. Summaries are always plain.
+    Bar-level data is gzipped beyond three million bars or 50 MB of source files. To have one form
+    at any size, set ``spark.barloom.csv.compression`` to ``gzip`` or ``none``. Summaries are always
+    plain. A rough number of ``expected_bars`` saves the pass that counts them.
     """
 
     folder: str
+    expected_bars: int | None = None
 
     def path(self, dataset: Dataset) -> str:
         """The subfolder that holds the dataset."""
@@ -86,14 +89,22 @@ class CsvFolder:
     def publish(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
         """Replace the dataset's files and return them as read back."""
         if dataset.has_row_per_bar:
-            return write_csv(rows, self.path(dataset), compression=_compression_for(rows))
+            compression = _compression_for(rows, self.expected_bars)
+            return write_csv(rows, self.path(dataset), compression=compression)
         return write_report_csv(rows, self.path(dataset), dataset.key)
 
 
-def _compression_for(bars: DataFrame) -> str:
-    """The configured codec, or one that suits the size of the files that the bars come from."""
+def _compression_for(bars: DataFrame, expected: int | None) -> str:
+    """The configured codec, or one that suits the number of bars.
+
+    Large source files settle it without a count. Small ones don't: Parquet may hold several bars
+    per byte, and bars from a cache or a database have no files at all.
+    """
     spark = bars.sparkSession
     if configured := spark.conf.get(COMPRESSION_SETTING, None):
         return configured
     so_far = accumulate(storage.size_in_bytes(spark, unquote(uri)) for uri in bars.inputFiles())
-    return "gzip" if any(size > _PLAIN_SOURCE_BYTES for size in so_far) else "none"
+    if any(size > _PLAIN_SOURCE_BYTES for size in so_far):
+        return "gzip"
+    count = bars.count() if expected is None else expected
+    return "gzip" if count > _PLAIN_BARS else "none"
