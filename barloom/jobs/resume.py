@@ -2,7 +2,7 @@
 
 import hashlib
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +38,8 @@ def run_resumable(
     raw: DataFrame, output: CsvFolder, settings: AnalysisSettings = DEFAULT_ANALYSIS
 ) -> ResumedRun:
     """Publish the four datasets, keeping those that an earlier run finished from the same input."""
-    journal = _Journal(raw.sparkSession, output, _fingerprint(raw, settings))
+    count, fingerprint = _count_and_fingerprint(raw, settings)
+    journal = _Journal(raw.sparkSession, replace(output, expected_bars=count), fingerprint)
     datasets = publish_datasets(clean_bars(raw), journal, settings)
     return ResumedRun(datasets, {dataset: journal.finished_in(dataset) for dataset in datasets})
 
@@ -79,7 +80,7 @@ class _Journal:
         storage.create_marker(self._spark, f"{self._folder}/{self._run:06d}.{dataset.name}.{event}")
 
 
-def _fingerprint(raw: DataFrame, settings: AnalysisSettings) -> str:
-    """A digest of the settings and the bars that ignores row order and file layout."""
-    contents = raw.agg(F.count("*"), F.sum(row_hash(RAW_BARS).cast("decimal(20, 0)"))).first()
-    return hashlib.sha256(repr((tuple(contents), settings)).encode()).hexdigest()[:32]
+def _count_and_fingerprint(raw: DataFrame, settings: AnalysisSettings) -> tuple[int, str]:
+    """The number of bars, and a digest of them and the settings that ignores order and layout."""
+    count, hashes = raw.agg(F.count("*"), F.sum(row_hash(RAW_BARS).cast("decimal(20, 0)"))).first()
+    return count, hashlib.sha256(repr(((count, hashes), settings)).encode()).hexdigest()[:32]
