@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -39,10 +39,14 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Load:
-    """What a loading job wrote, as read back: the ``loaded`` rows and what it ``rejected``."""
+    """What a loading job wrote, as read back: the ``loaded`` rows and what it ``rejected``.
+
+    ``records`` is the number of loaded rows, if the job counted them along the way.
+    """
 
     loaded: DataFrame
     rejected: DataFrame
+    records: int | None = field(default=None, kw_only=True)
 
 
 @dataclass(frozen=True)
@@ -90,7 +94,7 @@ def extract_bars(
         lambda: write_csv(extraction_report(outcomes, responses), f"{folder}/load_report"),
     )
     _log.info("%d records with %s in %s", counts["records"], ", ".join(RAW_HEADINGS.values()), path)
-    return Extraction(loaded, failed, path, report)
+    return Extraction(loaded, failed, path, report, records=counts["records"])
 
 
 def select_symbols(raw: DataFrame, symbols: Symbols, folder: str) -> Load:
@@ -98,18 +102,19 @@ def select_symbols(raw: DataFrame, symbols: Symbols, folder: str) -> Load:
 
     The list goes to ``missing_symbols`` in ``folder``. If no symbol has bars, the job fails.
     """
-    stored = raw.select("symbol", F.lit(True).alias("has_bars")).distinct()
+    stored = raw.groupBy("symbol").agg(F.count("*").alias("records"))
     chosen, counts = materialize_measured(
         distinct_symbols(raw.sparkSession, symbols).join(stored, "symbol", "left"),
         chosen=F.count("*"),
-        found=F.count("has_bars"),
+        found=F.count("records"),
+        records=F.sum("records"),
     )
-    without_bars = chosen.where("has_bars is null").select("symbol")
+    without_bars = chosen.where("records is null").select("symbol")
     missing = write_csv(without_bars, f"{folder}/missing_symbols")
     _log.info("%(found)d of %(chosen)d chosen symbols have bars", counts)
     if not counts["found"]:
         raise NoDataError("none of the chosen symbols has any bars")
-    return Load(matching(raw, chosen.select("symbol")), missing)
+    return Load(matching(raw, chosen.select("symbol")), missing, records=counts["records"])
 
 
 def export_close_matrix(
