Don't clean the bars for a technical CSV that is kept

Symptom: resume_market_run scanned the raw bars twice in its second run, though the technical CSV was already finished.
Evidence: One scan is the input's fingerprint. The other counted rows per symbol, in three stages, to plan a cleaning that never ran.
Fix: A run that keeps the technical CSV cleans an empty frame, which gives it the columns. It decides once what it keeps, so that frame can never be published.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2268 -> 2187 s, shuffle 1.42 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 15.41 -> 11.28 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 11895 -> 9355 s, shuffle 8.54 -> 8.53 GB, spill 0.00 -> 0.00 GB, read 92.13 -> 67.39 GB, longest task 42 -> 34 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2327 -> 1825 s, shuffle 1.58 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 15.77 -> 11.59 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom import storage
-from barloom.datasets import Dataset
+from barloom.datasets import TECHNICAL, Dataset
 from barloom.functions.hashing import row_hash
 from barloom.jobs.analysis import publish_datasets
 from barloom.operators.cleaning import clean_bars
@@ -40,7 +40,9 @@ def run_resumable(
     """Publish the four datasets, keeping those that an earlier run finished from the same input."""
     count, fingerprint = _count_and_fingerprint(raw, settings)
     journal = _Journal(raw.sparkSession, replace(output, expected_bars=count), fingerprint)
-    datasets = publish_datasets(clean_bars(raw), journal, settings)
+    # Cleaning scans its input at once, and a kept output takes nothing from it but the columns.
+    bars = clean_bars(raw.limit(0) if journal.keeps(TECHNICAL) else raw)
+    datasets = publish_datasets(bars, journal, settings)
     return ResumedRun(datasets, {dataset: journal.finished_in(dataset) for dataset in datasets})
 
 
@@ -56,6 +58,7 @@ class _Journal:
         self._folder = f"{output.folder}/_runs"
         self._finished = f"finished-{fingerprint}"
         self._run = max((run for run, _, _ in self._entries()), default=0) + 1
+        self._kept: dict[Dataset, int | None] = {}
 
     def finished_in(self, dataset: Dataset) -> int | None:
         events = [(run, event) for run, name, event in self._entries() if name == dataset.name]
@@ -63,8 +66,12 @@ class _Journal:
         is_present = storage.exists(self._spark, self._output.path(dataset))
         return run if event == self._finished and is_present else None
 
+    def keeps(self, dataset: Dataset) -> int | None:
+        """The earlier run whose output stays, if any. The first answer holds for the whole run."""
+        return self._kept.setdefault(dataset, self.finished_in(dataset))
+
     def publish(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
-        if run := self.finished_in(dataset):
+        if run := self.keeps(dataset):
             _log.info("keeping %s from run %d", dataset.name, run)
             return read_csv(self._spark, self._output.path(dataset), rows.schema)
         self._note(dataset, "begun")

@@ -4,9 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom import storage
+from barloom.datasets import TECHNICAL
+from barloom.jobs.resume import run_resumable
 from barloom.jobs.technical_table import TechnicalTable
 from barloom.operators import cleaning
 from barloom.queries.indicators import CHART_INDICATORS
+from barloom.sinks.csv_folder import CsvFolder
 from barloom.sinks.parquet import write_parquet
 from barloom.sources.tables import table_path
 from tests.builders import bar, history, random_walk, raw_bars, session
@@ -60,3 +63,12 @@ def test_a_backfill_takes_null_keys_or_no_bars_and_leaves_no_copy(spark, folder)
     assert table.read().isEmpty()
     left = storage.list_names(spark, storage.shared_folder(spark))
     assert not [name for name in left if name.startswith("backfill-")]
+
+
+def test_a_run_that_keeps_the_technical_csv_reads_the_raw_bars_once(spark, folder):
+    raw, output = stored_raw(spark, folder, ODD_MARKET), CsvFolder(f"{folder}/out")
+    run_resumable(raw, output)
+    with task_metrics(spark, folder) as tasks:
+        kept = run_resumable(raw, output).datasets[TECHNICAL]
+    assert_same_rows(kept, stated("technical_dataset", raw_bars=ODD_MARKET))
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) == len(ODD_MARKET)
