Total the technical CSV in the read that feeds the summaries

Symptom: resume_market_run parsed the whole technical CSV three times, twice of them in its second run.
Evidence: Describing the outputs read 4.38M rows (414 MB, 26 of 336 CPU seconds) for one count and one sum, right after the summaries had read the same files.
Fix: The pass for the summaries also takes that count and sum by date, and the description adds those up. A run that writes no summary reads the CSV as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2268 -> 2187 s, shuffle 1.42 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 15.41 -> 11.28 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 11895 -> 9355 s, shuffle 8.54 -> 8.53 GB, spill 0.00 -> 0.00 GB, read 92.13 -> 67.39 GB, longest task 42 -> 34 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2327 -> 1825 s, shuffle 1.58 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 15.77 -> 11.59 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -2,13 +2,13 @@
 
 import hashlib
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom import storage
-from barloom.datasets import TECHNICAL, Dataset
+from barloom.datasets import PORTFOLIO, RISK, SUMMARY, TECHNICAL, Dataset
 from barloom.functions.hashing import row_hash
 from barloom.jobs.analysis import publish_datasets
 from barloom.operators.cleaning import clean_bars
@@ -22,16 +22,21 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ResumedRun:
-    """The published datasets, and the number of the run that finished each."""
+    """The published datasets, and the number of the run that finished each.
+
+    ``subtotals`` sum up, by date, the datasets that this run has already read back.
+    """
 
     datasets: dict[Dataset, DataFrame]
     finished_in_run: dict[Dataset, int]
+    subtotals: dict[Dataset, DataFrame] = field(default_factory=dict)
 
     def describe(self) -> DataFrame:
         """Per dataset: the run that finished it, its row count and its control total."""
         runs = (F.lit(value) for d, run in self.finished_in_run.items() for value in (d.name, run))
         finished = F.create_map(*runs)[F.col("dataset")].alias("finished_in_run")
-        return control_totals(self.datasets).select("dataset", finished, "row_count", "check_total")
+        totals = control_totals(self.datasets | self.subtotals)
+        return totals.select("dataset", finished, "row_count", "check_total")
 
 
 def run_resumable(
@@ -42,8 +47,16 @@ def run_resumable(
     journal = _Journal(raw.sparkSession, replace(output, expected_bars=count), fingerprint)
     # Cleaning scans its input at once, and a kept output takes nothing from it but the columns.
     bars = clean_bars(raw.limit(0) if journal.keeps(TECHNICAL) else raw)
-    datasets = publish_datasets(bars, journal, settings)
-    return ResumedRun(datasets, {dataset: journal.finished_in(dataset) for dataset in datasets})
+    subtotals = {}
+
+    def take_subtotals(days: DataFrame) -> None:
+        # A run that writes no summary has not read the technical rows back.
+        if not all(map(journal.keeps, (PORTFOLIO, RISK, SUMMARY))):
+            subtotals[TECHNICAL] = raw.sparkSession.createDataFrame(days.toArrow())
+
+    datasets = publish_datasets(bars, journal, settings, take_subtotals)
+    finished = {dataset: journal.finished_in(dataset) for dataset in datasets}
+    return ResumedRun(datasets, finished, subtotals)
 
 
 class _Journal:

@@ -15,6 +15,8 @@ from barloom.operators.risk import ALL
 from barloom.plans.joins import salted_join
 from barloom.settings import DEFAULT_INDICATORS, IndicatorSettings
 
+_SUMMED_ROWS = "_summed_rows"
+
 
 def date_span() -> list[Column]:
     """Aggregates: the ``first_date`` and ``last_date`` traded."""
@@ -93,18 +95,27 @@ def dataset_totals(bars: DataFrame) -> DataFrame:
     )
 
 
+def control_subtotals(dataset: Dataset) -> list[Column]:
+    """Aggregates: all that :func:`control_totals` needs of the rows of one date."""
+    control = dataset.control_column
+    return [F.count("*").alias(_SUMMED_ROWS), F.sum(control).alias(control)]
+
+
 def control_totals(datasets: Mapping[Dataset, DataFrame], by_year: bool = False) -> DataFrame:
     """Row count, date span and control total of each dataset, to check what was published.
 
     With ``by_year`` there is a row per ``trade_year``; a dataset without dates counts as year 0.
+    A dataset may be given as its :func:`control_subtotals` by ``trade_date``.
     """
 
     def describe(dataset: Dataset, rows: DataFrame) -> DataFrame:
         if not dataset.is_dated:
             rows = rows.withColumn("trade_date", F.lit(None).cast("date"))
         groups = [F.coalesce(trade_year(), F.lit(0)).alias("trade_year")] if by_year else []
+        is_summed = _SUMMED_ROWS in rows.columns
+        count = F.coalesce(F.sum(_SUMMED_ROWS), F.lit(0)) if is_summed else F.count("*")
         totals = rows.groupBy(*groups).agg(
-            F.count("*").alias("row_count"),
+            count.alias("row_count"),
             *date_span(),
             F.sum(dataset.control_column).cast("double").alias("check_total"),
         )

@@ -8,6 +8,7 @@ from barloom.datasets import TECHNICAL
 from barloom.jobs.resume import run_resumable
 from barloom.jobs.technical_table import TechnicalTable
 from barloom.operators import cleaning
+from barloom.operators.reports import control_totals
 from barloom.queries.indicators import CHART_INDICATORS
 from barloom.sinks.csv_folder import CsvFolder
 from barloom.sinks.parquet import write_parquet
@@ -25,6 +26,7 @@ ODD_MARKET = [
     bar("HALT", 990, 12.0, company_name=None, sector=""),
     bar("HALT", 991, None),
 ]
+NULL_KEYS = [bar(None, 990, 1.0), bar("S0", 990, 2.0) | {"trade_date": None}]
 RANGE = session(988), session(992)
 
 
@@ -56,8 +58,7 @@ def test_a_backfill_picks_its_bars_once(spark, folder, monkeypatch, name, custom
 
 def test_a_backfill_takes_null_keys_or_no_bars_and_leaves_no_copy(spark, folder):
     table = TechnicalTable(spark, f"{folder}/table")
-    null_keys = [bar(None, 990, 1.0), bar("S0", 990, 2.0) | {"trade_date": None}]
-    table.backfill(raw_bars(spark, null_keys * 2), *RANGE)
+    table.backfill(raw_bars(spark, NULL_KEYS * 2), *RANGE)
     assert [(row.symbol, row.ma_5) for row in table.read().collect()] == [(None, 1.0)]
     table.backfill(raw_bars(spark, []), *RANGE)
     assert table.read().isEmpty()
@@ -72,3 +73,13 @@ def test_a_run_that_keeps_the_technical_csv_reads_the_raw_bars_once(spark, folde
         kept = run_resumable(raw, output).datasets[TECHNICAL]
     assert_same_rows(kept, stated("technical_dataset", raw_bars=ODD_MARKET))
     assert sum(task["Input Metrics"]["Records Read"] for task in tasks) == len(ODD_MARKET)
+
+
+@pytest.mark.parametrize("rows", [ODD_MARKET + NULL_KEYS * 2, []], ids=["odd", "empty"])
+def test_a_run_is_described_without_reading_its_technical_csv_again(spark, folder, rows):
+    raw = raw_bars(spark, rows)
+    first, second = (run_resumable(raw, CsvFolder(folder)) for _ in range(2))
+    expected = control_totals(first.datasets).drop("first_date", "last_date").toArrow()
+    for run in (first, second):
+        assert_same_rows(run.describe().drop("finished_in_run"), expected)
+    assert not [name for name in first.describe().inputFiles() if TECHNICAL.name in name]
