@@ -12,7 +12,7 @@ from barloom.plans.lookback import latest_dates
 from barloom.plans.sizing import fixed_partitions
 from barloom.queries.inputs import read_bars, read_raw, read_risk, read_technical
 from barloom.schemas import BAR_TAGS
-from barloom.sinks.csv_folder import CsvFolder
+from barloom.sinks.csv_folder import BarCount, CsvFolder
 from barloom.sinks.database import configured_database
 from barloom.sinks.warehouse import Warehouse
 from barloom.sources.tables import read_table
@@ -23,8 +23,8 @@ _LATEST_ROWS = 5
 
 def technical_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every clean bar with moving averages, momentum, volatility, RSI and signals."""
-    expected_bars = read_raw(spark, data_dir).count()
-    return _publish_csv(TECHNICAL, read_technical(spark, data_dir, *BAR_TAGS), expected_bars)
+    count_bars = read_raw(spark, data_dir).count
+    return _publish_csv(TECHNICAL, read_technical(spark, data_dir, *BAR_TAGS), count_bars)
 
 
 def portfolio_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,9 @@ def top_performers_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_performers(read_risk(spark, data_dir))
 
 
-def _publish_csv(dataset: Dataset, rows: DataFrame, expected_bars: int | None = None) -> DataFrame:
+def _publish_csv(
+    dataset: Dataset, rows: DataFrame, expected_bars: BarCount | None = None
+) -> DataFrame:
     folder = new_work_folder(rows.sparkSession, "dashboard")
     return CsvFolder(folder, expected_bars).publish(dataset, rows)
 

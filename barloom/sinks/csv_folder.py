@@ -1,6 +1,6 @@
 """CSV output for dashboard tools, in a dialect that gives every value back unchanged."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from urllib.parse import unquote
@@ -16,6 +16,8 @@ from barloom.schemas import BAR_KEY, BAR_NUMBERS, RAW_BARS, RAW_HEADINGS, ddl
 
 COMPRESSION_SETTING = "spark.barloom.csv.compression"
 
+BarCount = int | Callable[[], int]
+
 # A file whose fields may span lines is read by a single task, so files of bars are kept short.
 _BARS_PER_FILE = 500_000
 # So many bars make over a gigabyte of technical CSV, and so does so much Parquet of raw bars.
@@ -76,11 +78,12 @@ class CsvFolder:
 
     Bar-level data is gzipped beyond three million bars or 50 MB of source files. To have one form
     at any size, set ``spark.barloom.csv.compression`` to ``gzip`` or ``none``. Summaries are always
-    plain. A rough number of ``expected_bars`` saves the pass that counts them.
+    plain. A rough number of ``expected_bars`` saves the pass that counts them. It may be a
+    function, which is called only if neither that setting nor the source files decide.
     """
 
     folder: str
-    expected_bars: int | None = None
+    expected_bars: BarCount | None = None
 
     def path(self, dataset: Dataset) -> str:
         """The subfolder that holds the dataset."""
@@ -94,7 +97,7 @@ class CsvFolder:
         return write_report_csv(rows, self.path(dataset), dataset.key)
 
 
-def _compression_for(bars: DataFrame, expected: int | None) -> str:
+def _compression_for(bars: DataFrame, expected: BarCount | None) -> str:
     """The configured codec, or one that suits the number of bars.
 
     Large source files settle it without a count. Small ones don't: Parquet may hold several bars
@@ -106,5 +109,7 @@ def _compression_for(bars: DataFrame, expected: int | None) -> str:
     so_far = accumulate(storage.size_in_bytes(spark, unquote(uri)) for uri in bars.inputFiles())
     if any(size > _PLAIN_SOURCE_BYTES for size in so_far):
         return "gzip"
+    if callable(expected):
+        expected = expected()
     count = bars.count() if expected is None else expected
     return "gzip" if count > _PLAIN_BARS else "none"

@@ -10,6 +10,8 @@ from barloom.jobs.technical_table import TechnicalTable
 from barloom.operators import cleaning
 from barloom.operators.reports import control_totals
 from barloom.queries.indicators import CHART_INDICATORS
+from barloom.queries.publishing import technical_dataset
+from barloom.sinks import csv_folder
 from barloom.sinks.csv_folder import CsvFolder
 from barloom.sinks.parquet import write_parquet
 from barloom.sources.tables import table_path
@@ -83,3 +85,13 @@ def test_a_run_is_described_without_reading_its_technical_csv_again(spark, folde
     for run in (first, second):
         assert_same_rows(run.describe().drop("finished_in_run"), expected)
     assert not [name for name in first.describe().inputFiles() if TECHNICAL.name in name]
+
+
+def test_large_source_files_are_not_counted_to_choose_a_codec(spark, folder, monkeypatch):
+    monkeypatch.setattr(csv_folder, "_PLAIN_SOURCE_BYTES", 1_000)
+    stored_raw(spark, folder, ODD_MARKET)
+    with task_metrics(spark, folder) as tasks:
+        published = technical_dataset(spark, folder)
+    assert all(name.endswith(".csv.gz") for name in published.inputFiles())
+    assert_same_rows(published, stated("technical_dataset", raw_bars=ODD_MARKET))
+    assert whole_scans(tasks, ODD_MARKET) == 2
